@@ -1,0 +1,41 @@
+"""Aggregates over the newest values of one series.
+
+They read the columns ``obs_value`` and ``recency`` (1 for the latest date, 2 for the one before).
+Periods are counted in dates, not in calendar time, and a date without a row counts as a null value.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from releasedesk.functions.numbers import percent_change, snap_to_zero
+
+PERIODS_PER_YEAR = 12
+# An accumulated change compares one year of periods with the year before it.
+ACCUMULATION_PERIODS = 2 * PERIODS_PER_YEAR
+
+
+def value_before(periods: int) -> Column:
+    """The value ``periods`` dates before the latest one."""
+    return F.expr(f"max(obs_value) FILTER (WHERE recency = {periods + 1})")
+
+
+def latest_value() -> Column:
+    return value_before(0)
+
+
+def latest_change() -> Column:
+    """Percent change of the latest value on the one before."""
+    return percent_change(latest_value(), value_before(1))
+
+
+def full_sum(periods: int, skip: int = 0) -> Column:
+    """Sum of the ``periods`` values that come before the ``skip`` latest; null unless all are there."""
+    within = f"FILTER (WHERE recency BETWEEN {skip + 1} AND {skip + periods})"
+    return snap_to_zero(F.expr(f"CASE WHEN count(obs_value) {within} = {periods} THEN sum(obs_value) {within} END"))
+
+
+def latest_accumulated_change() -> Column:
+    """Percent change of the sum of the last twelve values on the sum of the twelve before."""
+    return percent_change(full_sum(PERIODS_PER_YEAR), full_sum(PERIODS_PER_YEAR, skip=PERIODS_PER_YEAR))
