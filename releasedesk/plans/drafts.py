@@ -1,0 +1,39 @@
+"""Drafts: a publisher's posts and series, computed once for all the steps that use them."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
+from dataclasses import dataclass
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import DataFrame, SparkSession
+
+from releasedesk.plans.publishers.base import Publisher
+from releasedesk.storage.scratch import pin
+
+
+@dataclass(frozen=True)
+class Draft:
+    publisher: Publisher
+    series: DataFrame
+    posts: DataFrame
+    chart_points: DataFrame
+
+    def points_of(self, posts: DataFrame) -> DataFrame:
+        """The chart points of some of the posts, under their ``indicator``."""
+        keys = list(self.publisher.keys)
+        return self.chart_points.join(posts.select(*keys, "indicator"), keys).drop(*keys)
+
+
+def draft(publisher: Publisher, indicators: DataFrame) -> Draft:
+    """Read and parse the input behind these indicators. Later steps do not touch that input again."""
+    indicators = pin(indicators)
+    series = pin(publisher.series(indicators))
+    return Draft(publisher, series, pin(publisher.posts(indicators, series)), publisher.chart_points(series))
+
+
+def run_concurrently(spark: SparkSession, jobs: Mapping[str, Callable[[], object]]) -> dict[str, Future]:
+    """Run independent jobs side by side, so that one's short stages leave no executor idle, and wait for all."""
+    with ThreadPoolExecutor(len(jobs)) as pool:
+        return {name: pool.submit(inheritable_thread_target(spark)(job)) for name, job in jobs.items()}
