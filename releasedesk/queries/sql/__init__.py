@@ -30,6 +30,11 @@ _SHORTHANDS = {
 }
 
 
+def stated_queries() -> list[str]:
+    """The names of the queries that have a statement."""
+    return sorted(path.stem for path in Path(__file__).parent.glob("*.sql"))
+
+
 def statement(name: str) -> str:
     """One self-contained SELECT over the landed tables, with the files that it needs put in front."""
     relations: dict[str, str] = {}
