@@ -20,11 +20,12 @@ _FRIDAY = 4
 def parse_date(text: Column, pattern: str) -> Column:
     """Read text that has exactly the shape of ``pattern`` (made of dd, M, MM and yyyy); else null.
 
-    The shape is checked first because Spark alone also takes signed years and the year zero.
+    The shape is checked first because Spark alone also takes signed years and the year zero, and pays for
+    every other text with an exception.
     """
     digits = {"dd": "[0-9]{2}", "MM": "[0-9]{2}", "M": "[0-9]{1,2}", "yyyy": "(?!0000)[0-9]{4}"}
     shape = re.sub("dd|MM?|yyyy", lambda field: digits[field[0]], pattern)
-    return F.try_to_date(F.regexp_extract(text, rf"\A{shape}\z", 0), pattern)
+    return F.when(text.rlike(rf"\A{shape}\z"), F.try_to_date(text, pattern))
 
 
 def parse_leading_date(text: Column) -> Column:

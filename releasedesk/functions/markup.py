@@ -67,8 +67,9 @@ def visible(html: Column) -> Column:
 
 def text_of(html: Column) -> Column:
     """Content without tags, entities decoded, white space and no-break spaces collapsed and trimmed."""
-    decoded = decode_entities(F.regexp_replace(html, _TAG, ""))
-    return F.trim(F.regexp_replace(decoded, f"{_SPACE}+", " "))
+    cleaned = F.trim(F.regexp_replace(decode_entities(F.regexp_replace(html, _TAG, "")), f"{_SPACE}+", " "))
+    # Most table cells are a bare date or number, which one quick test lets through as they are.
+    return F.when(html.rlike(rf"[<&{_SPACE}]"), cleaned).otherwise(html)
 
 
 def text_runs(html: Column) -> Column:
@@ -90,7 +91,7 @@ def strip(text: Column) -> Column:
 def decode_entities(text: Column) -> Column:
     """Decode named, decimal and hexadecimal entities in one pass, so ``&amp;lt;`` gives ``&lt;``."""
     pieces = F.regexp_extract_all(text, F.lit(r"[^&]++|&#?\w++;|&"), 0)
-    return F.array_join(F.transform(pieces, _decode_piece), "")
+    return F.when(text.contains("&"), F.array_join(F.transform(pieces, _decode_piece), "")).otherwise(text)
 
 
 def _decode_piece(piece: Column) -> Column:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 ZERO_TOLERANCE = 1e-9
 
-_PLAIN_NUMBER = r"\A[\h\v]*+([+-]?[0-9]++(?:\.[0-9]++)?)[\h\v]*+\z"
+_PLAIN_NUMBER = r"\A\s*+[+-]?[0-9]++(?:\.[0-9]++)?\s*+\z"
 
 
 def finite(value: Column) -> Column:
@@ -29,7 +29,7 @@ def percent_change(value: Column, base: Column) -> Column:
 
 def parse_number(text: Column) -> Column:
     """Read ``-12`` or ``0.5``. Placeholders such as ``...``, exponents and decimal commas give null."""
-    return F.regexp_extract(text, _PLAIN_NUMBER, 1).try_cast("double")
+    return F.when(text.rlike(_PLAIN_NUMBER), text.try_cast("double"))
 
 
 def parse_prose_number(text: Column) -> Column:

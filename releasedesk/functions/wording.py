@@ -30,14 +30,13 @@ def fill(template: str, **values: Column) -> Column:
     A field is one of ``values`` or else a column. Its format is a number format with an optional unit,
     as in ``{mom_pct:+.2f%}``, or a Spark date pattern, as in ``{last_date:MM/yyyy}``.
     """
-    parts = []
+    layout, fields, missing = "", [], F.lit(MISSING)
     for literal, name, spec, _ in Formatter().parse(template):
-        if literal:
-            parts.append(F.lit(literal))
+        layout += literal.replace("%", "%%")
         if name:
-            value = values[name] if name in values else F.col(name)
-            parts.append(F.ifnull(_formatted(value, spec), F.lit(MISSING)))
-    return F.concat(*parts)
+            layout += "%s"
+            fields.append(F.ifnull(_formatted(values[name] if name in values else F.col(name), spec), missing))
+    return F.format_string(layout, *fields)
 
 
 def _formatted(value: Column, spec: str) -> Column:

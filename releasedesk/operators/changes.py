@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from releasedesk.functions.frames import PERIODS_PER_YEAR
 from releasedesk.functions.numbers import percent_change, snap_to_zero
-from releasedesk.functions.recent import PERIODS_PER_YEAR
 
 
 def by_date(keys: Sequence[str], date: str = "obs_date") -> WindowSpec:
@@ -45,16 +45,23 @@ def with_accumulated_change(rows: DataFrame, value: str, order: WindowSpec) -> D
     return summed.withColumn("accumulated_pct", snap_to_zero(period_change(F.col("sum_12"), PERIODS_PER_YEAR, order)))
 
 
-def with_moving_average(rows: DataFrame, value: str, periods: int, order: WindowSpec, name: str) -> DataFrame:
-    """Add the mean over the row and the ``periods - 1`` before it; null unless all of them have a value.
+def with_moving_averages(rows: DataFrame, names: Mapping[str, str], periods: int, order: WindowSpec) -> DataFrame:
+    """Add, under its new name, each column's mean over the row and the ``periods - 1`` before it.
 
-    Spark adds up a sliding frame anew for every row. Adding a few short block sums instead takes 33
-    additions for 252 rows, and unlike a difference of running totals it carries no rounding error along.
+    It is null unless all of them have a value. Spark adds up a sliding frame anew for every row. Adding a
+    few short block sums instead takes 33 additions for 252 rows, and unlike a difference of running totals
+    it carries no rounding error along.
     """
     block = min(size for size in range(math.isqrt(periods), periods + 1) if periods % size == 0)
-    blocks = rows.withColumn("block_sum", rolling_sum(F.col(value), block, order))
-    total = sum((F.lag("block_sum", back).over(order) for back in range(block, periods, block)), F.col("block_sum"))
-    return blocks.withColumn(name, total).withColumn(name, snap_to_zero(F.col(name) / periods)).drop("block_sum")
+
+    def sum_of_blocks(name: str) -> Column:
+        return sum((F.lag(name, back).over(order) for back in range(block, periods, block)), F.col(name))
+
+    return (
+        rows.withColumns({name: rolling_sum(F.col(column), block, order) for column, name in names.items()})
+        .withColumns({name: sum_of_blocks(name) for name in names.values()})
+        .withColumns({name: snap_to_zero(F.col(name) / periods) for name in names.values()})
+    )
 
 
 def with_year_ago_change(points: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -49,10 +49,6 @@ def current_points(points: DataFrame) -> DataFrame:
     )
 
 
-def with_recency(rows: DataFrame, keys: Sequence[str], date: str = "obs_date") -> DataFrame:
-    """Add ``recency`` (1 on each key's latest date, 2 on the one before, ...) and that ``last_date``."""
-    newest_first = Window.partitionBy(*keys).orderBy(F.desc(date))
-    from_newest = newest_first.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return rows.withColumns(
-        {"recency": F.dense_rank().over(newest_first), "last_date": F.first(date).over(from_newest)}
-    )
+def with_recency(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add ``recency`` to one row per key and ``obs_date``: 1 on each key's latest date, 2 on the one before."""
+    return rows.withColumn("recency", F.row_number().over(Window.partitionBy(*keys).orderBy(F.desc("obs_date"))))

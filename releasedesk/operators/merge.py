@@ -4,9 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from releasedesk.functions.frames import one_per_date
+from releasedesk.operators.frames import latest_first
+
 
 def upsert(stored: DataFrame, new: DataFrame, keys: Sequence[str], order: Sequence[str] = ()) -> DataFrame:
     """Replace whole rows, nulls included, and name the ``action``: inserted, updated or kept.
@@ -40,20 +43,16 @@ def overlay(stored: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame
     )
 
 
-def pack_points(points: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One row per key with the list of its current ``points``, of which there is at most one a day."""
-    return points.groupBy(*keys).agg(F.collect_list(F.struct("obs_date", "fetched_at", "obs_value")).alias("points"))
-
-
-def merge_packed_points(stored: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Unite two results of ``pack_points``: the latest fetch of each date, latest date first."""
-    both = F.expr("sort_array(flatten(array_compact(array(stored.points, new.points))), false)")
-    united = _side_by_side(stored, new, keys).select(*keys, both.alias("points"))
+def merge_points(stored: DataFrame, current: DataFrame, keys: Sequence[str], depth: int | None = None) -> DataFrame:
+    """Fold current points into each key's stored list of ``points``, which has the latest date first.
 
-    def opens_date(point: Column, index: Column) -> Column:
-        return ~point["obs_date"].eqNullSafe(F.get("points", index - 1)["obs_date"])
-
-    return united.withColumn("points", F.filter("points", opens_date))
+    The latest fetch of a date wins, whichever side it is on. With ``depth`` only that many dates are kept.
+    """
+    point = F.struct("obs_date", "fetched_at", "obs_value")
+    new = current.groupBy(*keys).agg(latest_first(point, depth).alias("points"))
+    united = one_per_date(F.expr("flatten(array_compact(array(stored.points, new.points)))"))
+    points = united if depth is None else F.slice(united, 1, depth)
+    return _side_by_side(stored, new, keys).select(*keys, points.alias("points"))
 
 
 def _side_by_side(stored: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:

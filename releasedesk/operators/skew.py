@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 # Bounds the broadcast. A key that misses this cut holds under a thousandth of the rows, and is
 # processed whole in the ordinary way.
 MAX_CROWDED_KEYS = 1024
+# Bounds the copies of a crowded key's shared rows. Its users are then spread over this many tasks.
+MAX_LANES = 4096
 
 # Rows of one key that a task takes on: few if each meets a whole history, many if each meets one row.
 FAN_OUT_LANE_ROWS = 200
@@ -23,10 +25,33 @@ LOOKUP_LANE_ROWS = 200_000
 
 def crowded_keys(rows: DataFrame, keys: Sequence[str], lane_rows: int) -> DataFrame:
     """The keys with more than ``lane_rows`` rows and the ``lanes`` they fill, marked for broadcast."""
-    lanes = rows.groupBy(*keys).agg(F.expr(f"ceil(count(*) / {lane_rows}) AS lanes"))
+    lanes = rows.groupBy(*keys).agg(F.expr(f"least(ceil(count(*) / {lane_rows}), {MAX_LANES}) AS lanes"))
     return F.broadcast(lanes.where("lanes > 1").orderBy(F.desc("lanes"), *keys).limit(MAX_CROWDED_KEYS))
 
 
+class Lanes:
+    """A salt for the crowded keys alone. Two sides that went through ``deal`` and ``copy`` join on ``join_keys``.
+
+    The users are counted in ``census``. That decides how the work is divided, never the result.
+    """
+
+    def __init__(self, census: DataFrame, keys: Sequence[str], lane_rows: int = FAN_OUT_LANE_ROWS) -> None:
+        self.join_keys = [*keys, "lane"]
+        self._keys = list(keys)
+        self._crowded = crowded_keys(census, keys, lane_rows)
+
+    def deal(self, users: DataFrame, spread_by: str) -> DataFrame:
+        """Put each user of a key in one of its lanes, by the hash of the column ``spread_by``."""
+        return self._with_lane(users, f"pmod(xxhash64({spread_by}), nvl(lanes, 1))")
+
+    def copy(self, shared: DataFrame) -> DataFrame:
+        """Put the shared rows of a key in every one of its lanes."""
+        return self._with_lane(shared, "explode(sequence(0, nvl(lanes, 1) - 1))")
+
+    def _with_lane(self, rows: DataFrame, lane: str) -> DataFrame:
+        return rows.join(self._crowded, self._keys, "left").selectExpr("* EXCEPT (lanes)", f"{lane} AS lane")
+
+
 def spread_join(
     users: DataFrame,
     shared: DataFrame,
@@ -36,19 +61,11 @@ def spread_join(
     lane_rows: int = FAN_OUT_LANE_ROWS,
     census: DataFrame | None = None,
 ) -> DataFrame:
-    """``users.join(shared, keys, how)``, salted only where a key has many users.
-
-    A crowded key's users are dealt into lanes by the hash of their ``spread_by`` column, and its shared
-    rows are copied to every lane. ``census`` is a cheaper frame to count the users in; it changes how
-    the work is divided, never the result.
-    """
+    """``users.join(shared, keys, how)`` in ``Lanes``; ``census`` is a cheaper frame to count the users in."""
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would repeat the shared rows that have no user")
-    keys = list(keys)
-    crowded = crowded_keys(users if census is None else census, keys, lane_rows)
-    dealt = users.join(crowded, keys, "left").selectExpr("*", f"pmod(xxhash64({spread_by}), nvl(lanes, 1)) AS lane")
-    copied = shared.join(crowded, keys, "left").selectExpr("*", "explode(sequence(0, nvl(lanes, 1) - 1)) AS lane")
-    return dealt.drop("lanes").join(copied.drop("lanes"), [*keys, "lane"], how).drop("lane")
+    lanes = Lanes(users if census is None else census, keys, lane_rows)
+    return lanes.deal(users, spread_by).join(lanes.copy(shared), lanes.join_keys, how).drop("lane")
 
 
 def spread_lookup(
@@ -59,5 +76,5 @@ def spread_lookup(
     how: str = "inner",
     census: DataFrame | None = None,
 ) -> DataFrame:
-    """``spread_join`` against a table with one small row per key."""
+    """``spread_join`` against a table with a few small rows per key."""
     return spread_join(rows, lookup, keys, spread_by, how, LOOKUP_LANE_ROWS, census)

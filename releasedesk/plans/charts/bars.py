@@ -1,25 +1,39 @@
-"""Bar charts. Each has a function that shapes its rows and one that turns those into chart points."""
+"""Bar charts. Each has a function that shapes its rows and one that turns those into chart points.
+
+All take frames and keep the columns beside them, so a chart is made in the task that holds its frame.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from releasedesk.functions.dates import month_label
+from releasedesk.functions.frames import (
+    FRAME_COLUMNS,
+    MONTHLY_LABEL,
+    first_values,
+    last_date,
+    total_between,
+    values_of,
+)
 from releasedesk.functions.wording import choose, fixed
-from releasedesk.operators.changes import by_date
-from releasedesk.operators.resample import month_sums, year_end_levels
-from releasedesk.plans.charts.points import BAR_MONTHS, Mark, Style, as_points, bar, latest_dates, sign_colour
+from releasedesk.operators.frames import date_rows, latest_dates
+from releasedesk.plans.charts.points import BAR_MONTHS, Mark, Style, as_points, bar, sign_colour
 from releasedesk.plans.reports.bank import MILLIONS_PER_TRILLION, TOTAL_LABEL
-from releasedesk.sources.bank import ANNUAL_LABEL, MONTHLY_LABEL, labelled_value
+from releasedesk.sources.bank import percent_rows
+from releasedesk.sources.crime import SCOPES
 
 SIGNED_MONTHS = 24
-MONEY_FIRST_DAY = "2019-01-01"
+VEHICLE_MONTHS = 12
+# More days than the bars' months can hold, so one remains to show that a history starts before them.
+FLOW_DAYS = BAR_MONTHS * 31
+MONEY_FIRST_YEAR = 2019
 
 # The lower and the upper component of each kind of credit chart.
 CREDIT_COMPONENTS = {"borrowers": ("Pessoa Física", "Pessoa Jurídica"), "funding": ("Livre", "Direcionado")}
 
-_FISCAL_PANELS = {MONTHLY_LABEL: "No mês", ANNUAL_LABEL: "Soma de 12 meses"}
+_FISCAL_PANELS = {"MoM": "No mês", "YoY": "Soma de 12 meses"}
 _VEHICLE_BARS = {
     "produced": "Produção",
     "exported": "Exportação",
@@ -33,173 +47,141 @@ _SMALL_FISCAL_BAR = 10
 _TINY_BALANCE = 0.01
 
 
+def _month_rows(frames: DataFrame, months: int, **values: Column) -> DataFrame:
+    rows = date_rows(frames, months, **values).drop("back")
+    return rows.select(*(name for name in rows.columns if name not in values), _month_label(), *values)
+
+
 def _month_label() -> Column:
     return month_label(F.col("obs_date")).alias("month_label")
 
 
-def fiscal_stack(cells: DataFrame) -> DataFrame:
+def fiscal_stack(frames: DataFrame) -> DataFrame:
     """Primary result and interest per panel, from its first two labels ``<panel>_...``.
 
     Interest is a cost, so it hangs from the end of a primary deficit and from the axis under a surplus.
     """
-    label = F.col("label")
-    panels = []
-    for name in _FISCAL_PANELS:
-        own_places = F.collect_set(F.when(label.startswith(f"{name}_"), F.col("label_pos")))
-        cells = cells.withColumn(f"places_{name}", F.sort_array(own_places.over(Window.partitionBy("entry_id"))))
-        primary, interest = (f"max(obs_value) FILTER (WHERE label_pos = get(places_{name}, {i}))" for i in (0, 1))
-        fields = f"'{name}' AS panel, {primary} AS primary_value, {interest} AS interest_value"
-        panels.append(F.expr(f"CASE WHEN max(size(places_{name})) > 0 THEN struct({fields}) END"))
-    return (
-        latest_dates(cells, BAR_MONTHS)
-        .groupBy("entry_id", "obs_date")
-        .agg(F.array(*panels).alias("panels"))
-        .select("entry_id", "obs_date", F.inline(F.array_compact("panels")))
-        .select("entry_id", "obs_date", "panel", _month_label(), "primary_value", "interest_value")
-        .selectExpr(
-            "*",
-            "if(primary_value > 0, 0, primary_value) AS interest_base",
-            f"if(abs(primary_value) > {_SMALL_FISCAL_BAR}, primary_value, 0) AS primary_label_y",
-            f"if(abs(interest_value) > {_SMALL_FISCAL_BAR}, interest_base + interest_value, 0) AS interest_label_y",
-        )
+    panels = (
+        frames.withColumn("panel", F.explode(F.lit(list(_FISCAL_PANELS))))
+        .withColumn("series", F.expr("filter(series, s -> startswith(s.label, panel || '_'))"))
+        .where("size(series) > 0")
     )
-
-
-def fiscal_points(cells: DataFrame) -> DataFrame:
-    primary = bar("Resultado primário", "primary_value", 1, colour="skyblue", label_y=F.col("primary_label_y"))
-    interest = bar(
-        "Juros nominais",
-        "interest_value",
-        1,
-        colour="salmon",
-        base=F.col("interest_base"),
-        label_y=F.col("interest_label_y"),
+    values = {"primary_value": first_values(), "interest_value": F.get("series.obs_values", 1)}
+    return _month_rows(panels, BAR_MONTHS, **values).selectExpr(
+        "*",
+        "if(primary_value > 0, 0, primary_value) AS interest_base",
+        f"if(abs(primary_value) > {_SMALL_FISCAL_BAR}, primary_value, 0) AS primary_label_y",
+        f"if(abs(interest_value) > {_SMALL_FISCAL_BAR}, interest_base + interest_value, 0) AS interest_label_y",
     )
-    titled = fiscal_stack(cells).withColumn("panel", choose(F.col("panel"), _FISCAL_PANELS))
-    return as_points(titled, ["entry_id"], Style.STACKED_BARS, [primary, interest])
 
 
-def paired_bars(percents: DataFrame) -> DataFrame:
-    """The latest months of ``mom_pct`` and ``yoy_pct``, numbered from the oldest."""
-    bar_no = F.row_number().over(by_date(["entry_id"])) - 1
-    return latest_dates(percents, BAR_MONTHS).select(
-        "entry_id", "obs_date", bar_no.alias("bar_no"), _month_label(), "mom_pct", "yoy_pct"
-    )
+def fiscal_points(frames: DataFrame) -> DataFrame:
+    primary = bar("Resultado primário", "primary_value", 1, colour="skyblue", label_y=F.col("primary_label_y"))
+    hanging = {"base": F.col("interest_base"), "label_y": F.col("interest_label_y")}
+    interest = bar("Juros nominais", "interest_value", 1, colour="salmon", **hanging)
+    titled = fiscal_stack(frames).withColumn("panel", choose(F.col("panel"), _FISCAL_PANELS))
+    return as_points(titled, Style.STACKED_BARS, [primary, interest])
 
 
-def stats_percents(frames: DataFrame) -> DataFrame:
-    """Statistics frames under the names that ``paired_bars`` expects."""
-    return frames.withColumnsRenamed({"monthly_pct": "mom_pct", "annual_pct": "yoy_pct"})
+def paired_bars(frames: DataFrame) -> DataFrame:
+    """The latest months of ``mom_pct`` and ``yoy_pct``, numbered from the oldest. Frames need ``is_raw``."""
+    counted = frames.withColumn("bar_count", F.least(F.size("dates"), F.lit(BAR_MONTHS)))
+    months = percent_rows(counted, BAR_MONTHS).select("*", _month_label())
+    return months.withColumn("bar_no", F.expr("bar_count - 1 - back")).drop("bar_count", "back")
 
 
-def paired_points(percents: DataFrame) -> DataFrame:
+def paired_points(frames: DataFrame) -> DataFrame:
     marks = [bar("% no mês", "mom_pct", 2), bar("% em 12 meses", "yoy_pct", 2)]
-    return as_points(paired_bars(percents), ["entry_id"], Style.GROUPED_BARS, marks)
-
-
-def flow_bars(cells: DataFrame) -> DataFrame:
-    """The first label's totals in the frame's latest calendar months, empty months included."""
-    days = cells.groupBy("entry_id", "last_date", "obs_date").agg(
-        F.expr("max(obs_value) FILTER (WHERE is_first_label) AS obs_value")
-    )
-    return (
-        month_sums(days, ["entry_id", "last_date"])
-        .where(f"month_end >= add_months(last_date, {1 - BAR_MONTHS})")
-        .select(
-            "entry_id",
-            "month_end",
-            "month_total",
-            sign_colour(F.col("month_total")).alias("colour"),
-            F.col("last_date").alias("through_date"),
-        )
+    return as_points(paired_bars(frames), Style.GROUPED_BARS, marks)
+
+
+def flow_bars(frames: DataFrame) -> DataFrame:
+    """The first series' totals in the frame's latest calendar months, empty months included."""
+    first_month = f"greatest(trunc(element_at(dates, -1), 'month'), add_months(last_month, {1 - BAR_MONTHS}))"
+    months = (
+        latest_dates(frames, FLOW_DAYS)
+        .withColumns({"through_date": last_date(), "last_month": F.trunc(last_date(), "month")})
+        .withColumn("month", F.expr(f"explode(sequence({first_month}, last_month, INTERVAL 1 MONTH))"))
+        .withColumn("month_end", F.last_day("month"))
+        .withColumn("month_total", total_between(first_values(), F.col("month"), F.col("month_end")))
     )
+    return months.withColumn("colour", sign_colour(F.col("month_total"))).drop("month", "last_month", *FRAME_COLUMNS)
 
 
-def flow_points(cells: DataFrame) -> DataFrame:
-    months = flow_bars(cells).withColumnRenamed("month_end", "obs_date")
-    mark = bar("Fluxo no mês", "month_total", 2, colour=F.col("colour"))
-    return as_points(months, ["entry_id"], Style.STACKED_BARS, [mark])
+def flow_points(frames: DataFrame) -> DataFrame:
+    months = flow_bars(frames).withColumnRenamed("month_end", "obs_date")
+    return as_points(months, Style.STACKED_BARS, [bar("Fluxo no mês", "month_total", 2, colour=F.col("colour"))])
 
 
-def signed_bars(cells: DataFrame) -> DataFrame:
+def signed_bars(frames: DataFrame) -> DataFrame:
     """The monthly balance on each of the frame's latest dates; an entry without that label gives nothing."""
-    has_balance = F.bool_or(F.col("label") == MONTHLY_LABEL).over(Window.partitionBy("entry_id"))
-    value = labelled_value(MONTHLY_LABEL)
-    return (
-        latest_dates(cells.withColumn("has_balance", has_balance), SIGNED_MONTHS)
-        .where("has_balance")
-        .groupBy("entry_id", "obs_date")
-        .agg(
-            _month_label(),
-            value.alias("bar_value"),
-            F.when(F.abs(value) < _TINY_BALANCE, 0.0).otherwise(value).alias("shown_value"),
-            sign_colour(value).alias("colour"),
-        )
+    balances = frames.where(F.array_contains("series.label", MONTHLY_LABEL))
+    value = F.col("bar_value")
+    return _month_rows(balances, SIGNED_MONTHS, bar_value=values_of(MONTHLY_LABEL)).withColumns(
+        {"shown_value": F.when(F.abs(value) < _TINY_BALANCE, 0.0).otherwise(value), "colour": sign_colour(value)}
     )
 
 
-def signed_points(cells: DataFrame) -> DataFrame:
+def signed_points(frames: DataFrame) -> DataFrame:
     mark = Mark("Saldo no mês", F.col("bar_value"), fixed(F.col("shown_value"), 2), colour=F.col("colour"))
-    return as_points(signed_bars(cells), ["entry_id"], Style.STACKED_BARS, [mark])
+    return as_points(signed_bars(frames), Style.STACKED_BARS, [mark])
 
 
 def _credit_component(level: int) -> Column:
     return choose(F.col("chart_report"), {kind: labels[level] for kind, labels in CREDIT_COMPONENTS.items()})
 
 
-def credit_stack(cells: DataFrame) -> DataFrame:
+def credit_stack(frames: DataFrame) -> DataFrame:
     """Two stacked components labelled in their middles, and the total as the bank reports it."""
-    return (
-        latest_dates(cells, BAR_MONTHS)
-        .groupBy("entry_id", "chart_report", "obs_date")
-        .agg(
-            _month_label(),
-            labelled_value(_credit_component(0)).alias("lower_value"),
-            labelled_value(_credit_component(1)).alias("upper_value"),
-            labelled_value(TOTAL_LABEL).alias("total"),
-        )
-        .selectExpr("*", "lower_value / 2 AS lower_label_y", "lower_value + upper_value / 2 AS upper_label_y")
+    lower, upper, total = (values_of(label) for label in (_credit_component(0), _credit_component(1), TOTAL_LABEL))
+    return _month_rows(frames, BAR_MONTHS, lower_value=lower, upper_value=upper, total=total).selectExpr(
+        "*", "lower_value / 2 AS lower_label_y", "lower_value + upper_value / 2 AS upper_label_y"
     )
 
 
-def credit_points(cells: DataFrame) -> DataFrame:
+def credit_points(frames: DataFrame) -> DataFrame:
     lower = F.col("lower_value")
     marks = [
         bar(_credit_component(0), "lower_value", 1, colour="skyblue", label_y=F.col("lower_label_y")),
         bar(_credit_component(1), "upper_value", 1, colour="salmon", label_y=F.col("upper_label_y"), base=lower),
         bar(TOTAL_LABEL, "total", 1, colour="none", label_y=lower + F.col("upper_value")),
     ]
-    return as_points(credit_stack(cells), ["entry_id"], Style.STACKED_BARS, marks)
+    return as_points(credit_stack(frames), Style.STACKED_BARS, marks)
 
 
-def money_year_ends(cells: DataFrame) -> DataFrame:
+def money_year_ends(frames: DataFrame) -> DataFrame:
     """The money stock at the end of each year; the last year is labelled with the month that it has reached."""
-    stock = cells.where((F.col("label") == MONTHLY_LABEL) & (F.col("obs_date") >= MONEY_FIRST_DAY))
-    stock = stock.withColumn("reached", F.max("obs_date").over(Window.partitionBy("entry_id")))
-    return year_end_levels(stock, ["entry_id", "reached"]).selectExpr(
-        "entry_id",
-        "year_end",
-        f"year_level / {MILLIONS_PER_TRILLION} AS trillions",
-        "if(year_end >= reached, date_format(reached, 'MMM/yyyy'), date_format(year_end, 'yyyy')) AS tick_label",
+    years = f"array_distinct(transform(filter(dates, day -> year(day) >= {MONEY_FIRST_YEAR}), day -> year(day)))"
+    return (
+        frames.where(F.array_contains("series.label", MONTHLY_LABEL))
+        .withColumns({"stock": values_of(MONTHLY_LABEL), "reached": last_date(), "years": F.expr(years)})
+        .withColumn("year", F.expr("explode(sequence(array_min(years), array_max(years)))"))
+        .selectExpr(
+            "* EXCEPT (dates, series, stock, reached, years, year)",
+            "make_date(year, 12, 31) AS year_end",
+            f"""get(filter(stock, (level, i) -> level IS NOT NULL AND year(dates[i]) = year), 0)
+                / {MILLIONS_PER_TRILLION} AS trillions""",
+            "if(year = year(reached), date_format(reached, 'MMM/yyyy'), string(year)) AS tick_label",
+        )
     )
 
 
-def money_points(cells: DataFrame) -> DataFrame:
-    years = money_year_ends(cells).withColumnRenamed("year_end", "obs_date")
-    return as_points(years, ["entry_id"], Style.STACKED_BARS, [bar("Trilhões de R$", "trillions", 2)])
+def money_points(frames: DataFrame) -> DataFrame:
+    years = money_year_ends(frames).withColumnRenamed("year_end", "obs_date")
+    return as_points(years, Style.STACKED_BARS, [bar("Trilhões de R$", "trillions", 2)])
 
 
-def vehicle_bars(cells: DataFrame) -> DataFrame:
+def vehicle_bars(frames: DataFrame) -> DataFrame:
     """Twelve months of production, exports and registrations, in thousands."""
-    thousands = ((labelled_value(label) / 1000).alias(name) for name, label in _VEHICLE_BARS.items())
-    return latest_dates(cells, 12).groupBy("area", "obs_date").agg(_month_label(), *thousands)
+    units = _month_rows(frames, VEHICLE_MONTHS, **{name: values_of(label) for name, label in _VEHICLE_BARS.items()})
+    return units.withColumns({name: F.col(name) / 1000 for name in _VEHICLE_BARS})
 
 
-def vehicle_points(cells: DataFrame) -> DataFrame:
+def vehicle_points(frames: DataFrame) -> DataFrame:
     marks = [bar(label, name, 0) for name, label in _VEHICLE_BARS.items()]
-    return as_points(vehicle_bars(cells), ["area"], Style.GROUPED_BARS, marks)
+    return as_points(vehicle_bars(frames), Style.GROUPED_BARS, marks)
 
 
-def robbery_points(robberies: DataFrame) -> DataFrame:
-    marks = [bar("Estado", "state_cases", 0), bar("Capital", "capital_cases", 0)]
-    return as_points(latest_dates(robberies, BAR_MONTHS), ["area"], Style.GROUPED_BARS, marks)
+def robbery_points(frames: DataFrame) -> DataFrame:
+    months = date_rows(frames, BAR_MONTHS, **{scope: values_of(scope) for scope in SCOPES})
+    return as_points(months, Style.GROUPED_BARS, [bar(scope.capitalize(), scope, 0) for scope in SCOPES])

@@ -6,9 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from releasedesk.functions.axes import even_ticks, month_ticks, value_ticks
+from releasedesk.functions.frames import last_date
 from releasedesk.functions.wording import fixed
-from releasedesk.operators.latest import with_recency
-from releasedesk.plans.charts.points import Mark, Style, as_points, latest_dates
+from releasedesk.operators.frames import cells, latest_dates
+from releasedesk.plans.charts.points import Mark, Style, as_points
 from releasedesk.plans.fuel_history import ADJUSTMENT_PCT
 from releasedesk.plans.reports.fuel import fuel_title
 from releasedesk.sources.fuel import by_fuel
@@ -21,28 +22,38 @@ _INDEX_TICK_COUNT = 30
 _GAP_GRID_STEP = 5
 
 
-def rate_lines(cells: DataFrame) -> DataFrame:
-    """Five years of interest rates from aligned cells, so that a line breaks where its series has no point."""
-    return _lines(latest_dates(cells, RATE_MONTHS), unit="%")
+def rate_lines(frames: DataFrame) -> DataFrame:
+    """Five years of interest rates. A line breaks where its series has no value."""
+    return _lines(latest_dates(frames, RATE_MONTHS), decimals=2, unit="%")
 
 
-def index_lines(cells: DataFrame) -> DataFrame:
+def index_lines(frames: DataFrame) -> DataFrame:
     """Five years of survey indexes."""
-    return _lines(latest_dates(cells, INDEX_MONTHS), unit="")
+    return _lines(latest_dates(frames, INDEX_MONTHS), decimals=2, unit="")
 
 
-def _lines(cells: DataFrame, unit: str) -> DataFrame:
-    end_label = _end_label(F.col("obs_value"), 2, unit).alias("end_label")
-    return cells.select("entry_id", "label_pos", "obs_date", "label", "obs_value", end_label)
+def _lines(frames: DataFrame, decimals: int, unit: str) -> DataFrame:
+    """The frames' cells, with each series' latest value also as its ``end_label``."""
+    end_label = F.when(F.col("back") == 0, F.concat(fixed(F.col("obs_value"), decimals), F.lit(unit)))
+    return cells(frames).withColumn("end_label", end_label)
 
 
-def _end_label(value: Column, decimals: int, unit: str) -> Column:
-    return F.when(F.col("recency") == 1, F.concat(fixed(value, decimals), F.lit(unit)))
+def rate_points(frames: DataFrame) -> DataFrame:
+    return as_points(rate_lines(frames), Style.RATE_LINES, [_labelled_line()])
 
 
-def line_points(lines: DataFrame, style: Style) -> DataFrame:
-    mark = Mark(F.col("label"), F.col("obs_value"), F.col("end_label"), series_no=F.col("label_pos"))
-    return as_points(lines, ["entry_id"], style, [mark])
+def index_points(frames: DataFrame) -> DataFrame:
+    return as_points(index_lines(frames), Style.INDEX_LINES, [_labelled_line()])
+
+
+def gap_points(frames: DataFrame) -> DataFrame:
+    """A fuel's whole history as one line."""
+    mark = Mark("Defasagem no dia", F.col("obs_value"), F.col("end_label"))
+    return as_points(_lines(frames, decimals=0, unit="%"), Style.GAP_LINE, [mark])
+
+
+def _labelled_line() -> Mark:
+    return Mark(F.col("label"), F.col("obs_value"), F.col("end_label"), series_no=F.col("label_pos"))
 
 
 def rate_ticks(first: Column, last: Column) -> Column:
@@ -53,15 +64,11 @@ def index_ticks(first: Column, last: Column) -> Column:
     return even_ticks(first, last, count=_INDEX_TICK_COUNT)
 
 
-def date_ticks(cells: DataFrame, style: Style) -> DataFrame:
-    """A row per tick on the date axis of each entry's rate or index chart."""
+def date_ticks(frames: DataFrame, style: Style) -> DataFrame:
+    """A row per tick on the date axis of each frame's rate or index chart."""
     months, ticks = (RATE_MONTHS, rate_ticks) if style is Style.RATE_LINES else (INDEX_MONTHS, index_ticks)
-    return (
-        latest_dates(cells, months)
-        .groupBy("entry_id")
-        .agg(F.min("obs_date").alias("first"), F.max("obs_date").alias("last"))
-        .select("entry_id", F.posexplode(ticks(F.col("first"), F.col("last"))).alias("tick_no", "tick_date"))
-    )
+    first_date = F.array_min(F.slice("dates", 1, months))
+    return frames.select("*", F.posexplode(ticks(first_date, last_date())).alias("tick_no", "tick_date"))
 
 
 def gap_grid(lowest: Column, highest: Column) -> Column:
@@ -81,10 +88,3 @@ def gap_axes(history: DataFrame) -> DataFrame:
         )
         .selectExpr("*", f"least(ticks[0], {ADJUSTMENT_PCT}) AS band_bottom")
     )
-
-
-def gap_points(history: DataFrame) -> DataFrame:
-    """Each fuel's whole history as one line."""
-    gap = F.col("gap_pct")
-    days = by_fuel(with_recency(history, ["area"], "gap_date")).withColumnRenamed("gap_date", "obs_date")
-    return as_points(days, ["area", "fuel"], Style.GAP_LINE, [Mark("Defasagem no dia", gap, _end_label(gap, 0, "%"))])

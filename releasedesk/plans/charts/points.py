@@ -9,9 +9,10 @@ from enum import StrEnum
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from releasedesk.functions.dates import month_label
+from releasedesk.functions.structs import struct_of
 from releasedesk.functions.wording import fixed
 
+CHART_KEY = ("publisher", "indicator")
 POINT_SCHEMA = (
     "style STRING, obs_date DATE, tick_label STRING, panel STRING, series STRING, series_no INT, "
     "obs_value DOUBLE, base DOUBLE, colour STRING, label STRING, label_y DOUBLE"
@@ -52,50 +53,45 @@ class Mark:
 
 def bar(series: Column | str, column: str, decimals: int, **options: Column | str) -> Mark:
     """A mark that shows a column and is labelled with its value."""
-    return Mark(series, F.col(column), fixed(F.col(column), decimals), **options)
-
-
-def latest_dates(rows: DataFrame, count: int) -> DataFrame:
-    return rows.where(f"recency <= {count}")
+    value = F.col(column)
+    return Mark(series, value, fixed(value, decimals), **options)
 
 
 def sign_colour(value: Column) -> Column:
     return F.when(value < 0, "firebrick").otherwise("mediumblue")
 
 
-def as_points(shaped: DataFrame, keys: Sequence[str], style: Style, marks: Sequence[Mark]) -> DataFrame:
-    """A row of ``keys`` and ``POINT_SCHEMA`` for each mark of each row.
+def as_points(shaped: DataFrame, style: Style, marks: Sequence[Mark]) -> DataFrame:
+    """A row of ``CHART_KEY`` and ``POINT_SCHEMA`` for each mark of each row.
 
-    ``shaped`` has ``obs_date``, and may have its own ``tick_label`` and ``panel``.
+    ``shaped`` has the key and ``obs_date``, and may have its own ``tick_label`` and ``panel``.
     """
     own = shaped.columns
-    tick_label = "tick_label" if "tick_label" in own else month_label(F.col("obs_date")).alias("tick_label")
-    panel = "panel" if "panel" in own else F.expr("'' AS panel")
     fields = F.array(*(_mark_fields(mark, number) for number, mark in enumerate(marks, start=1)))
-    return shaped.select(*keys, "obs_date", tick_label, panel, F.inline(fields)).selectExpr(
-        *keys,
+    palette = f"elt(pmod(mark.series_no - 1, {len(_PALETTE)}) + 1, {', '.join(map(repr, _PALETTE))})"
+    return shaped.withColumn("mark", F.explode(fields)).selectExpr(
+        *CHART_KEY,
         f"'{style}' AS style",
         "obs_date",
-        "tick_label",
-        "panel",
-        "series",
-        "series_no",
-        "double(obs_value) AS obs_value",
-        "base",
-        f"nvl(colour, elt(pmod(series_no - 1, {len(_PALETTE)}) + 1, {', '.join(map(repr, _PALETTE))})) AS colour",
-        "label",
-        "nvl(label_y, base + obs_value) AS label_y",
+        "tick_label" if "tick_label" in own else "date_format(obs_date, 'MMM/yy') AS tick_label",
+        "panel" if "panel" in own else "'' AS panel",
+        "mark.series",
+        "mark.series_no",
+        "mark.obs_value",
+        "mark.base",
+        f"nvl(mark.colour, {palette}) AS colour",
+        "mark.label",
+        "nvl(mark.label_y, mark.base + mark.obs_value) AS label_y",
     )
 
 
 def _mark_fields(mark: Mark, number: int) -> Column:
-    fields = {
-        "series": mark.series,
-        "series_no": number if mark.series_no is None else mark.series_no,
-        "obs_value": mark.value,
-        "base": 0.0 if mark.base is None else mark.base,
-        "colour": mark.colour,
-        "label": mark.label,
-        "label_y": mark.label_y,
-    }
-    return F.struct(*(F.lit(value).alias(name) for name, value in fields.items()))
+    return struct_of(
+        series=mark.series,
+        series_no=number if mark.series_no is None else mark.series_no,
+        obs_value=mark.value,
+        base=0.0 if mark.base is None else mark.base,
+        colour=mark.colour,
+        label=mark.label,
+        label_y=mark.label_y,
+    )

@@ -1,0 +1,20 @@
+"""Independent Spark jobs side by side, so that one's short stages leave no executor idle."""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+from concurrent.futures import Future, ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import SparkSession
+
+
+class JobPool(ThreadPoolExecutor):
+    """A thread pool whose jobs keep the caller's job group, tags and scheduler pool."""
+
+    def __init__(self, spark: SparkSession, threads: int) -> None:
+        super().__init__(threads)
+        self._spark = spark
+
+    def submit(self, job: Callable, /, *args: object, **kwargs: object) -> Future:
+        return super().submit(inheritable_thread_target(self._spark)(job), *args, **kwargs)

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from releasedesk.functions.dates import is_business_day
-from releasedesk.operators.changes import by_date, with_moving_average
+from releasedesk.operators.changes import by_date, with_moving_averages
 from releasedesk.operators.latest import latest_fetches
 from releasedesk.operators.merge import overlay
 from releasedesk.operators.resample import fill_gaps
@@ -111,24 +111,21 @@ def query_history(history: DataFrame, statement: str | None = None) -> DataFrame
 
 def moving_averages(history: DataFrame) -> DataFrame:
     """Every complete day's gap per fuel, with its mean over the last year of such days."""
-    gaps = by_fuel(complete_history(history))
-    order = by_date(["area", "fuel"], "gap_date")
-    return with_moving_average(gaps, "gap_pct", BUSINESS_DAYS_PER_YEAR, order, "mean_252")
+    means = {fuel: f"{fuel}_mean" for fuel in FUEL_TITLES}
+    days = with_moving_averages(complete_history(history), means, BUSINESS_DAYS_PER_YEAR, by_date(["area"], "gap_date"))
+    return by_fuel(days, mean_252="{fuel}_mean")
 
 
 def adjustment_spells(history: DataFrame) -> DataFrame:
     """The longest runs of complete days on which a fuel's gap stayed in the adjustment zone."""
-    in_zone = F.col("gap_pct") <= ADJUSTMENT_PCT
-    order = by_date(["area", "fuel"], "gap_date")
+    order = by_date(["area"], "gap_date")
+    so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     # The days of one spell have the same number of days outside the zone before them.
-    marked = by_fuel(complete_history(history)).withColumns(
-        {
-            "spell": F.count_if(~in_zone).over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
-            "is_latest": F.lead("gap_date").over(order).isNull(),
-        }
-    )
+    spells = {f"{fuel}_spell": F.count_if(F.col(fuel) > ADJUSTMENT_PCT).over(so_far) for fuel in FUEL_TITLES}
+    marked = complete_history(history).withColumns({**spells, "is_latest": F.lead("gap_date").over(order).isNull()})
     return (
-        marked.where(in_zone)
+        by_fuel(marked, spell="{fuel}_spell")
+        .where(F.col("gap_pct") <= ADJUSTMENT_PCT)
         .groupBy("area", "fuel", "spell")
         .agg(
             F.min("gap_date").alias("first_date"),

@@ -3,52 +3,53 @@
 from __future__ import annotations
 
 from datetime import date
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from releasedesk.functions.frames import FRAME_COLUMNS
 from releasedesk.functions.wording import choose
 from releasedesk.operators.union import union_labelled
+from releasedesk.plans.charts.points import CHART_KEY
 from releasedesk.plans.charts.svg import draw
+from releasedesk.plans.concurrent import JobPool
 from releasedesk.plans.daily_run import DAILY_PUBLISHERS
-from releasedesk.plans.drafts import Draft, draft, run_concurrently
 from releasedesk.plans.outputs import Outputs
 from releasedesk.plans.publishers.base import Publisher
 from releasedesk.plans.publishers.crime import Crime
+from releasedesk.plans.release_run import POST_COLUMNS, chart_points
 from releasedesk.plans.reports.posts import SOURCE_NAMES
 from releasedesk.sources.landing import Landing
 from releasedesk.storage.folder import Folder
-from releasedesk.storage.scratch import pin
+from releasedesk.storage.scratch import pin_as_table
 from releasedesk.storage.versioned import PartitionedTable
 
 ALL_PUBLISHERS = (*DAILY_PUBLISHERS, Crime)
 
-_POST_COLUMNS = ("last_date", "title", "subtitle", "body")
-
 
 def all_posts(landing: Landing, run_day: date, with_images: bool = False) -> DataFrame:
     """The post of every indicator that has data, whether or not it is due, fresh or logged."""
-    jobs = {kind.name: partial(_draft_everything, kind(landing, run_day)) for kind in ALL_PUBLISHERS}
-    drafts = {name: job.result() for name, job in run_concurrently(landing.spark, jobs).items()}
-    chosen = {name: _one_per_indicator(each) for name, each in drafts.items()}
-    posts = union_labelled(chosen, "publisher").select("publisher", "indicator", *_POST_COLUMNS)
-    if not with_images:
-        return posts
-    points = {name: each.points_of(chosen[name]) for name, each in drafts.items()}
-    return illustrate(posts, union_labelled(points, "publisher"))
+    publishers = [kind(landing, run_day) for kind in ALL_PUBLISHERS]
+    with JobPool(landing.spark, threads=len(publishers)) as pool:
+        drafts = {each.name: pool.submit(_one_post_per_indicator, each, with_images) for each in publishers}
+    posts = union_labelled({name: draft.result() for name, draft in drafts.items()}, "publisher")
+    texts = posts.select("publisher", *POST_COLUMNS)
+    return illustrate(texts, chart_points(publishers, posts)) if with_images else texts
 
 
 def illustrate(posts: DataFrame, points: DataFrame) -> DataFrame:
     """Add to each post the image of its chart points, under its title, subtitle and source."""
     source = F.concat(F.lit("Fonte: "), choose(F.col("publisher"), SOURCE_NAMES))
     captioned = posts.withColumn("caption", F.concat_ws(" · ", "subtitle", source))
-    return draw(points, captioned, ["publisher", "indicator"]).drop("caption")
+    return draw(points, captioned, CHART_KEY).drop("caption")
 
 
-def draw_publications(outputs: Outputs, day: date) -> None:
-    """Store an image for each of the day's reports that has none, from the stored chart points alone."""
-    outputs.images.append_day(day, illustrate(outputs.reports.read([day]), outputs.chart_points.read([day])))
+def outbox(outputs: Outputs, day: date) -> DataFrame:
+    """The day's reports, each with its image. Missing images are first drawn from the stored chart points."""
+    reports = outputs.reports.read([day])
+    undrawn = reports.join(outputs.images.read([day]), "indicator", "left_anti")
+    outputs.images.append_day(day, illustrate(undrawn, outputs.chart_points.read([day])))
+    return reports.join(outputs.images.read([day]), ["log_day", *CHART_KEY])
 
 
 def gallery_table(folder: Folder) -> PartitionedTable:
@@ -56,11 +57,9 @@ def gallery_table(folder: Folder) -> PartitionedTable:
     return PartitionedTable(folder, schema, part_by="publisher")
 
 
-def _draft_everything(publisher: Publisher) -> Draft:
-    return draft(publisher, publisher.indicators())
-
-
-def _one_per_indicator(drafted: Draft) -> DataFrame:
+def _one_post_per_indicator(publisher: Publisher, with_frame: bool) -> DataFrame:
     """Of the entries that share a name, the first with a post speaks for it, as it would in a run."""
-    first = F.min(F.struct(*drafted.publisher.keys, *_POST_COLUMNS)).alias("post")
-    return drafted.posts.where("body IS NOT NULL").groupBy("indicator").agg(first).select("indicator", "post.*")
+    posts = publisher.posts(publisher.frames(pin_as_table(publisher.indicators())))
+    kept = [*POST_COLUMNS, *publisher.chart_columns, *FRAME_COLUMNS] if with_frame else POST_COLUMNS
+    first = F.min_by(F.struct(*kept), F.when(F.isnotnull("body"), F.struct(*publisher.keys))).alias("post")
+    return pin_as_table(posts.groupBy("indicator").agg(first).select(F.inline(F.array_compact(F.array("post")))))

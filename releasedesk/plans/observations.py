@@ -8,7 +8,10 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from releasedesk.functions.frames import ANNUAL_LABEL, MONTHLY_LABEL
 from releasedesk.functions.numbers import finite
+from releasedesk.functions.wording import choose
+from releasedesk.operators.frames import cells
 from releasedesk.operators.union import union_labelled
 from releasedesk.plans.fuel_history import combined_history, recent_bulletins
 from releasedesk.sources import bank, crime, fuel, stats, survey, vehicle
@@ -19,35 +22,34 @@ from releasedesk.storage.versioned import PartitionedTable
 
 
 def _bank(landing: Landing, run_day: date) -> DataFrame:
-    cells = bank.frame_cells(landing["bank_catalog"], landing["series_points"])
-    return cells.select("indicator", "obs_date", "label", "obs_value")
+    return _spread(bank.bank_frames(landing["bank_catalog"], landing["series_points"]), "indicator")
 
 
 def _survey(landing: Landing, run_day: date) -> DataFrame:
-    entries = usable_entries(landing, "survey")
-    cells = survey.survey_cells(entries, landing["survey_pages"]).join(entries, "entry_id")
-    return cells.select("indicator", "obs_date", "label", "obs_value")
+    return _spread(survey.survey_frames(usable_entries(landing, "survey"), landing["survey_pages"]), "indicator")
 
 
 def _stats(landing: Landing, run_day: date) -> DataFrame:
-    entries = usable_entries(landing, "stats")
-    frames = stats.entry_frames(entries, landing["stats_payloads"]).join(entries, "entry_id")
-    return frames.unpivot(["indicator", "obs_date"], ["monthly_pct", "annual_pct"], "series", "obs_value")
+    values = _spread(stats.stats_frames(usable_entries(landing, "stats"), landing["stats_payloads"]), "indicator")
+    return values.withColumn("label", choose(F.col("label"), {MONTHLY_LABEL: "monthly_pct", ANNUAL_LABEL: "annual_pct"}))
 
 
 def _fuel(landing: Landing, run_day: date) -> DataFrame:
     history = combined_history(landing["fuel_gap"], recent_bulletins(landing["fuel_pages"], run_day), run_day)
-    return history.unpivot(list(fuel.BULLETIN_KEY), list(fuel.FIGURES), "series", "obs_value")
+    return history.unpivot(list(fuel.BULLETIN_KEY), list(fuel.FIGURES), "label", "obs_value")
 
 
 def _vehicle(landing: Landing, run_day: date) -> DataFrame:
-    cells = vehicle.area_cells(vehicle.sheet_links(landing["site_pages"]), landing["vehicle_sheets"])
-    return cells.select("area", "obs_date", "label", "obs_value")
+    return _spread(vehicle.area_frames(vehicle.sheet_links(landing["site_pages"]), landing["vehicle_sheets"]), "area")
 
 
 def _crime(landing: Landing, run_day: date) -> DataFrame:
     robberies = crime.robbery_series(landing["crime_payloads"])
-    return robberies.unpivot(["area", "obs_date"], ["state_cases", "capital_cases"], "series", "obs_value")
+    return robberies.unpivot(["area", "obs_date"], list(crime.SCOPES.values()), "label", "obs_value")
+
+
+def _spread(frames: DataFrame, name: str) -> DataFrame:
+    return cells(frames).select(name, "obs_date", "label", "obs_value")
 
 
 # Each gives the indicator, the date, the series and the value, in this order.

@@ -8,21 +8,21 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from releasedesk.functions.frames import first_values
 from releasedesk.operators.union import union_all
 from releasedesk.plans.charts import bars, lines
-from releasedesk.plans.charts.points import Style
 from releasedesk.plans.publishers.base import ERROR, NO_DATA, STALE, CatalogPublisher
-from releasedesk.plans.reports.bank import REPORT_KINDS, ReportKinds, all_reports
-from releasedesk.sources.bank import aligned, frame_cells, percent_frames
+from releasedesk.plans.reports.bank import REPORT_KINDS, ReportKinds, with_reports
+from releasedesk.sources.bank import bank_frames
 
-# The values of ``chart_report``, with what turns the cells of such entries into chart points.
+# The values of ``chart_report``, with what turns the frames of such entries into chart points.
 CHART_KINDS: dict[tuple[str, ...], Callable[[DataFrame], DataFrame]] = {
     ("stack",): bars.fiscal_points,
-    ("paired",): lambda cells: bars.paired_points(percent_frames(cells)),
+    ("paired",): bars.paired_points,
     ("signed",): bars.signed_points,
     ("yearly",): bars.money_points,
     tuple(bars.CREDIT_COMPONENTS): bars.credit_points,
-    ("lines",): lambda cells: lines.line_points(lines.rate_lines(aligned(cells)), Style.RATE_LINES),
+    ("lines",): lines.rate_points,
     ("flow",): bars.flow_points,
 }
 
@@ -39,28 +39,25 @@ class Bank(CatalogPublisher):
 
     name = "bank"
     outcome_columns = ("entry_id", "indicator", "reference_date", "last_date", "last_value")
+    chart_columns = ("chart_report", "is_raw")
 
     report_kinds: ReportKinds = field(default_factory=lambda: REPORT_KINDS)
 
-    def series(self, indicators: DataFrame) -> DataFrame:
-        return frame_cells(indicators, self.landing["series_points"])
+    def frames(self, indicators: DataFrame) -> DataFrame:
+        return bank_frames(indicators, self.landing["series_points"])
 
-    def posts(self, indicators: DataFrame, series: DataFrame) -> DataFrame:
-        frames = series.groupBy("entry_id", "last_date").agg(
-            F.expr("max(obs_value) FILTER (WHERE recency = 1 AND is_first_label) AS last_value"),
-            F.count("obs_value").alias("value_count"),
+    def posts(self, frames: DataFrame) -> DataFrame:
+        return with_reports(frames, self.report_kinds).withColumns(
+            {"title": F.col("indicator"), "last_value": F.get(first_values(), 0)}
         )
-        bodies = all_reports(series, self.report_kinds).select("entry_id", "body")
-        titled = indicators.withColumn("title", F.col("indicator"))
-        return titled.join(frames, "entry_id", "left").join(bodies, "entry_id", "left")
-
-    def chart_points(self, series: DataFrame) -> DataFrame:
-        kind = F.col("chart_report")
-        return union_all(shape(series.where(kind.isin(*kinds))) for kinds, shape in CHART_KINDS.items())
 
     def hold(self) -> Column:
         return (
-            F.when(F.zeroifnull("value_count") == 0, NO_DATA)
+            F.when(F.expr("exists(flatten(series.obs_values), value -> value IS NOT NULL) IS NOT TRUE"), NO_DATA)
             .when(self.misses_announced_period(), STALE)
             .when(~has_known_kinds(self.report_kinds), ERROR)
         )
+
+    def chart_points(self, frames: DataFrame) -> DataFrame:
+        kind = F.col("chart_report")
+        return union_all(shape(frames.where(kind.isin(*kinds))) for kinds, shape in CHART_KINDS.items())

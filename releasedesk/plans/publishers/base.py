@@ -31,6 +31,8 @@ class Publisher(ABC):
     keys: ClassVar[tuple[str, ...]]
     # What a run tells about each indicator, beside its status and text.
     outcome_columns: ClassVar[tuple[str, ...]]
+    # What ``chart_points`` reads beside the frame.
+    chart_columns: ClassVar[tuple[str, ...]] = ()
     # Whether a publication bars its indicator for the calendar month instead of the day.
     once_a_month: ClassVar[bool] = False
 
@@ -46,26 +48,26 @@ class Publisher(ABC):
         return self.indicators()
 
     @abstractmethod
-    def series(self, indicators: DataFrame) -> DataFrame:
-        """The data behind these indicators, as ``posts`` and ``chart_points`` take it."""
+    def frames(self, indicators: DataFrame) -> DataFrame:
+        """Those of the indicators that have data, each with as much of its frame as post and chart show."""
 
     @abstractmethod
-    def posts(self, indicators: DataFrame, series: DataFrame) -> DataFrame:
-        """Add ``last_date``, the figures, ``title``, ``subtitle`` and ``body``, which is null without data."""
-
-    @abstractmethod
-    def chart_points(self, series: DataFrame) -> DataFrame:
-        """``keys`` and the points of each indicator's chart."""
+    def posts(self, frames: DataFrame) -> DataFrame:
+        """Add ``last_date``, the figures, ``title``, ``subtitle`` and ``body``, which is null without a frame."""
 
     @abstractmethod
     def hold(self) -> Column:
         """The status that keeps a scheduled post from going out; null if it may."""
 
+    @abstractmethod
+    def chart_points(self, frames: DataFrame) -> DataFrame:
+        """The points of each frame's chart, under its ``publisher`` and ``indicator``."""
+
     def load_state(self, outputs: Outputs) -> None:
         """Called as a run starts, for a publisher that keeps data of its own between runs."""
 
-    def save_state(self, outputs: Outputs, series: DataFrame, outcomes: DataFrame) -> None:
-        """Called once the reports are stored and before they are logged; it must be safe to repeat."""
+    def save_state(self, outputs: Outputs, outcomes: DataFrame) -> None:
+        """Called before the run's publications are logged; it must be safe to repeat."""
 
 
 class CatalogPublisher(Publisher, ABC):
@@ -77,7 +79,7 @@ class CatalogPublisher(Publisher, ABC):
         return usable_entries(self.landing, self.name)
 
     def scheduled(self) -> DataFrame:
-        return entry_releases(self.landing, self.name).where(F.col("release_date") == self.run_day)
+        return entry_releases(self.landing, self.name, on=self.run_day)
 
     @staticmethod
     def misses_announced_period() -> Column:

@@ -6,15 +6,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from releasedesk.functions.dates import previous_month
-from releasedesk.functions.recent import ACCUMULATION_PERIODS
-from releasedesk.functions.wording import fill, joined_in_order
-from releasedesk.operators.latest import restrict
+from releasedesk.functions.frames import ACCUMULATION_PERIODS
+from releasedesk.functions.wording import fill
 from releasedesk.plans.charts.bars import robbery_points
-from releasedesk.plans.charts.points import latest_dates
 from releasedesk.plans.publishers.base import NO_DATA, STALE, Publisher
-from releasedesk.plans.reports.crime import robbery_lines
+from releasedesk.plans.reports.crime import robbery_reports
 from releasedesk.plans.reports.posts import post
-from releasedesk.sources.crime import robbery_series
+from releasedesk.sources.crime import SCOPES, robbery_frames
 
 
 class Crime(Publisher):
@@ -26,30 +24,21 @@ class Crime(Publisher):
     once_a_month = True
 
     def indicators(self) -> DataFrame:
-        return self.landing["crime_payloads"].select("area").distinct().withColumn("indicator", fill("{area}/roubos"))
-
-    def series(self, indicators: DataFrame) -> DataFrame:
-        robberies = latest_dates(robbery_series(self.landing["crime_payloads"]), ACCUMULATION_PERIODS)
-        return restrict(robberies, indicators, self.keys)
-
-    def posts(self, indicators: DataFrame, series: DataFrame) -> DataFrame:
-        reports = (
-            robbery_lines(series)
-            .groupBy("area", "last_date")
-            .agg(
-                F.expr("max(cases) FILTER (WHERE scope = 'estado') AS state_cases"),
-                F.expr("max(cases) FILTER (WHERE scope = 'capital') AS capital_cases"),
-                joined_in_order(F.col("line"), F.expr("scope = 'capital'"), "\n\n").alias("text"),
-            )
-        )
+        return self.landing["crime_payloads"].selectExpr("area", "area || '/roubos' AS indicator").distinct()
+
+    def frames(self, indicators: DataFrame) -> DataFrame:
+        return indicators.join(robbery_frames(self.landing["crime_payloads"], depth=ACCUMULATION_PERIODS), "area")
+
+    def posts(self, frames: DataFrame) -> DataFrame:
         title = fill("Roubos em {area}")
-        body = post(self.name, F.lit("🚨"), title, F.col("text"))
-        return indicators.join(reports, "area", "left").withColumns(
-            {"title": title, "subtitle": F.lit("casos por mês"), "body": body}
+        cases = {column: F.get("lines.cases", place) for place, column in enumerate(SCOPES.values())}
+        body = post(self.name, F.lit("🚨"), title, F.array_join("lines.line", "\n\n"))
+        return robbery_reports(frames).withColumns(
+            {**cases, "title": title, "subtitle": F.lit("casos por mês"), "body": body}
         )
 
-    def chart_points(self, series: DataFrame) -> DataFrame:
-        return robbery_points(series)
-
     def hold(self) -> Column:
         return F.when(F.isnull("last_date"), NO_DATA).when(F.col("last_date") != previous_month(self.run_day), STALE)
+
+    def chart_points(self, frames: DataFrame) -> DataFrame:
+        return robbery_points(frames)

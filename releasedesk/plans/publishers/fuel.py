@@ -7,15 +7,14 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from releasedesk.functions.wording import fill
 from releasedesk.operators.latest import restrict
 from releasedesk.plans.charts.lines import gap_points
 from releasedesk.plans.fuel_history import combined_history, export_snapshot, merge_changes, recent_bulletins
 from releasedesk.plans.outputs import Outputs
 from releasedesk.plans.publishers.base import NO_DATA, PUBLISHED, STALE, Publisher
 from releasedesk.plans.reports.fuel import gap_reports, gap_title
-from releasedesk.sources.fuel import FUEL_TITLES, clean_history, listing_dates
-from releasedesk.storage.scratch import pin
+from releasedesk.sources.fuel import FUEL_TITLES, clean_history, gap_frames, listing_dates
+from releasedesk.storage.scratch import pin_as_table
 
 
 class Fuel(Publisher):
@@ -31,44 +30,46 @@ class Fuel(Publisher):
     def scheduled(self) -> DataFrame:
         return self._per_fuel(listing_dates(self.landing["site_pages"]).select("area", "listed_date"))
 
-    def series(self, indicators: DataFrame) -> DataFrame:
-        return restrict(combined_history(self._history, self._bulletins, self.run_day), indicators, ["area"])
+    def frames(self, indicators: DataFrame) -> DataFrame:
+        return indicators.join(gap_frames(self._combined_history(indicators)), list(self.keys))
 
-    def posts(self, indicators: DataFrame, series: DataFrame) -> DataFrame:
-        return indicators.join(gap_reports(series), list(self.keys), "left").withColumns(
-            {"title": gap_title(), "subtitle": F.lit("preço local sobre o de importação, em %")}
-        )
-
-    def chart_points(self, series: DataFrame) -> DataFrame:
-        return gap_points(series)
+    def posts(self, frames: DataFrame) -> DataFrame:
+        subtitle = F.lit("preço local sobre o de importação, em %")
+        return gap_reports(frames).withColumns({"title": gap_title(), "subtitle": subtitle})
 
     def hold(self) -> Column:
         listed, stored = (F.col(name).eqNullSafe(self.run_day) for name in ("listed_date", "last_date"))
         return F.when(~listed, NO_DATA).when(~stored, STALE)
 
+    def chart_points(self, frames: DataFrame) -> DataFrame:
+        return gap_points(frames)
+
     def load_state(self, outputs: Outputs) -> None:
         """Go on from the history that earlier runs kept; the first run starts it from the landed one."""
         if not outputs.fuel_history.exists():
             outputs.fuel_history.create(clean_history(self._history))
         self._history = outputs.fuel_history.read()
 
-    def save_state(self, outputs: Outputs, series: DataFrame, outcomes: DataFrame) -> None:
+    def save_state(self, outputs: Outputs, outcomes: DataFrame) -> None:
         """Export the history behind the publications, and upsert the bulletins of the areas that were read."""
         publishing = outcomes.where(F.col("status") == PUBLISHED)
         if not publishing.isEmpty():
-            export_snapshot(restrict(series, publishing, ["area"]), outputs.folder / "fuel_snapshot")
+            export_snapshot(self._combined_history(publishing), outputs.folder / "fuel_snapshot")
         crawled = outcomes.where(F.col("status").isin(PUBLISHED, STALE))
         merge_changes(outputs.fuel_history, restrict(self._bulletins, crawled, ["area"]))
 
+    def _combined_history(self, wanted: DataFrame) -> DataFrame:
+        return restrict(combined_history(self._history, self._bulletins, self.run_day), wanted, ["area"])
+
     @cached_property
     def _history(self) -> DataFrame:
         return self.landing["fuel_gap"]
 
     @cached_property
     def _bulletins(self) -> DataFrame:
-        return pin(recent_bulletins(self.landing["fuel_pages"], self.run_day))
+        return pin_as_table(recent_bulletins(self.landing["fuel_pages"], self.run_day))
 
     @staticmethod
     def _per_fuel(areas: DataFrame) -> DataFrame:
         fuels = areas.withColumn("fuel", F.explode(F.lit(list(FUEL_TITLES))))
-        return fuels.withColumn("indicator", fill("{area}/{fuel}"))
+        return fuels.withColumn("indicator", F.expr("area || '/' || fuel"))

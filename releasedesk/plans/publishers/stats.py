@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from releasedesk.plans.charts.bars import paired_points, stats_percents
-from releasedesk.plans.charts.points import BAR_MONTHS, latest_dates
+from releasedesk.plans.charts.bars import paired_points
+from releasedesk.plans.charts.points import BAR_MONTHS
 from releasedesk.plans.publishers.base import ERROR, NO_DATA, STALE, CatalogPublisher
 from releasedesk.plans.reports.posts import change_sentences, post
-from releasedesk.plans.reports.stats import latest_percents
-from releasedesk.sources.stats import entry_frames
+from releasedesk.plans.reports.stats import latest_measures
+from releasedesk.sources.stats import stats_frames
 
 
 class Stats(CatalogPublisher):
@@ -19,20 +19,20 @@ class Stats(CatalogPublisher):
     name = "stats"
     outcome_columns = ("entry_id", "indicator", "reference_date", "last_date", "monthly_pct", "annual_pct")
 
-    def series(self, indicators: DataFrame) -> DataFrame:
-        return latest_dates(entry_frames(indicators, self.landing["stats_payloads"]), BAR_MONTHS)
+    def frames(self, indicators: DataFrame) -> DataFrame:
+        return stats_frames(indicators, self.landing["stats_payloads"], depth=BAR_MONTHS)
 
-    def posts(self, indicators: DataFrame, series: DataFrame) -> DataFrame:
+    def posts(self, frames: DataFrame) -> DataFrame:
         title = F.col("indicator")
         body = post(self.name, F.lit("📊"), title, change_sentences(F.col("monthly_pct"), F.col("annual_pct")))
-        return indicators.join(latest_percents(series), "entry_id", "left").withColumns({"title": title, "body": body})
-
-    def chart_points(self, series: DataFrame) -> DataFrame:
-        return paired_points(stats_percents(series))
+        return latest_measures(frames).withColumns({"title": title, "body": body})
 
     def hold(self) -> Column:
         return (
             F.when(F.isnull("last_date"), NO_DATA)
             .when(self.misses_announced_period(), STALE)
-            .when(F.isnull("monthly_pct") | F.isnull("annual_pct"), ERROR)
+            .when(F.expr("monthly_pct IS NULL OR annual_pct IS NULL"), ERROR)
         )
+
+    def chart_points(self, frames: DataFrame) -> DataFrame:
+        return paired_points(frames.withColumn("is_raw", F.lit(False)))

@@ -5,13 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from releasedesk.functions.wording import joined_in_order
-from releasedesk.plans.charts.lines import INDEX_MONTHS, index_lines, line_points
-from releasedesk.plans.charts.points import Style, latest_dates
+from releasedesk.plans.charts.lines import INDEX_MONTHS, index_points
 from releasedesk.plans.publishers.base import NO_DATA, STALE, CatalogPublisher
 from releasedesk.plans.reports.posts import post
-from releasedesk.plans.reports.survey import confidence_lines
-from releasedesk.sources.survey import survey_cells
+from releasedesk.plans.reports.survey import confidence_reports
+from releasedesk.sources.survey import survey_frames
 
 
 class Survey(CatalogPublisher):
@@ -20,24 +18,16 @@ class Survey(CatalogPublisher):
     name = "survey"
     outcome_columns = ("entry_id", "indicator", "reference_date", "last_date", "mom_pct", "yoy_pct")
 
-    def series(self, indicators: DataFrame) -> DataFrame:
-        return latest_dates(survey_cells(indicators, self.landing["survey_pages"]), INDEX_MONTHS)
-
-    def posts(self, indicators: DataFrame, series: DataFrame) -> DataFrame:
-        reports = (
-            confidence_lines(series)
-            .groupBy("entry_id", "last_date")
-            .agg(
-                F.min_by("mom_pct", "label_pos").alias("mom_pct"),
-                F.min_by("yoy_pct", "label_pos").alias("yoy_pct"),
-                joined_in_order(F.col("line"), F.col("label_pos")).alias("text"),
-            )
-        )
-        body = post(self.name, F.col("emojis"), F.col("indicator"), F.col("text"))
-        return indicators.join(reports, "entry_id", "left").withColumns({"title": F.col("chart_title"), "body": body})
-
-    def chart_points(self, series: DataFrame) -> DataFrame:
-        return line_points(index_lines(series), Style.INDEX_LINES)
+    def frames(self, indicators: DataFrame) -> DataFrame:
+        return survey_frames(indicators, self.landing["survey_pages"], depth=INDEX_MONTHS)
+
+    def posts(self, frames: DataFrame) -> DataFrame:
+        body = post(self.name, F.col("emojis"), F.col("indicator"), F.array_join("lines.line", "\n"))
+        first_index = {name: F.get(f"lines.{name}", 0) for name in ("mom_pct", "yoy_pct")}
+        return confidence_reports(frames).withColumns({**first_index, "title": F.col("chart_title"), "body": body})
 
     def hold(self) -> Column:
         return F.when(F.isnull("last_date"), NO_DATA).when(self.misses_announced_period(), STALE)
+
+    def chart_points(self, frames: DataFrame) -> DataFrame:
+        return index_points(frames)

@@ -6,14 +6,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from releasedesk.functions.dates import previous_month
-from releasedesk.functions.recent import ACCUMULATION_PERIODS
-from releasedesk.functions.wording import fill, joined_in_order
+from releasedesk.functions.frames import ACCUMULATION_PERIODS
+from releasedesk.functions.wording import fill
 from releasedesk.plans.charts.bars import vehicle_points
-from releasedesk.plans.charts.points import latest_dates
 from releasedesk.plans.publishers.base import ERROR, NOT_DUE, STALE, Publisher
+from releasedesk.plans.reports.figures import labelled
 from releasedesk.plans.reports.posts import post
-from releasedesk.plans.reports.vehicle import SECTIONS, sector_lines
-from releasedesk.sources.vehicle import area_cells, release_dates, sheet_links
+from releasedesk.plans.reports.vehicle import SECTIONS, sector_reports, sector_text
+from releasedesk.sources.vehicle import area_frames, release_dates, sheet_links
+
+_HEADLINE_LABEL = "Licenciamento Total"
 
 
 class Vehicle(Publisher):
@@ -30,45 +32,32 @@ class Vehicle(Publisher):
         pages = self.landing["site_pages"]
         return self._named(release_dates(pages).join(sheet_links(pages), "area", "left"))
 
-    def series(self, indicators: DataFrame) -> DataFrame:
-        return latest_dates(area_cells(indicators, self.landing["vehicle_sheets"]), ACCUMULATION_PERIODS)
-
-    def posts(self, indicators: DataFrame, series: DataFrame) -> DataFrame:
-        reports = (
-            sector_lines(series)
-            .groupBy("area")
-            .agg(
-                F.count("*").alias("line_count"),
-                F.expr("max(mom_pct) FILTER (WHERE line_no = 1) AS mom_pct"),
-                F.expr("max(yoy_pct) FILTER (WHERE line_no = 1) AS yoy_pct"),
-                F.concat_ws("\n\n", *map(self._section_text, dict.fromkeys(SECTIONS.values()))).alias("text"),
-            )
-        )
-        title = fill("Veículos em {area}")
-        body = post(self.name, F.lit("🚗"), title, F.col("text"))
-        # A workbook has a latest date even if it has none of the reported columns.
-        return (
-            indicators.join(series.select("area", "last_date").distinct(), "area", "left")
-            .join(reports, "area", "left")
-            .withColumns({"title": title, "subtitle": F.lit("em milhares de unidades"), "body": body})
+    def frames(self, indicators: DataFrame) -> DataFrame:
+        return area_frames(indicators, self.landing["vehicle_sheets"], depth=ACCUMULATION_PERIODS)
+
+    def posts(self, frames: DataFrame) -> DataFrame:
+        title, headline = fill("Veículos em {area}"), labelled(_HEADLINE_LABEL)
+        return sector_reports(frames).withColumns(
+            {
+                "mom_pct": headline["change_pct"],
+                "yoy_pct": headline["accumulated_pct"],
+                "title": title,
+                "subtitle": F.lit("em milhares de unidades"),
+                "body": post(self.name, F.lit("🚗"), title, sector_text()),
+            }
         )
 
-    def chart_points(self, series: DataFrame) -> DataFrame:
-        return vehicle_points(series)
-
     def hold(self) -> Column:
         return (
             F.when(~F.col("release_date").eqNullSafe(self.run_day), NOT_DUE)
             .when(F.isnull("last_date"), ERROR)
             .when(F.trunc("last_date", "month") != previous_month(self.run_day), STALE)
-            .when(F.zeroifnull("line_count") < len(SECTIONS), ERROR)
+            .when(F.size("lines") < len(SECTIONS), ERROR)
         )
 
-    @staticmethod
-    def _named(areas: DataFrame) -> DataFrame:
-        return areas.withColumn("indicator", fill("{area}/veiculos"))
+    def chart_points(self, frames: DataFrame) -> DataFrame:
+        return vehicle_points(frames)
 
     @staticmethod
-    def _section_text(section: str) -> Column:
-        lines = joined_in_order(F.when(F.col("section") == section, F.col("line")), F.col("line_no"))
-        return F.concat(F.lit(f"{section}:\n"), F.nullif(lines, F.lit("")))
+    def _named(areas: DataFrame) -> DataFrame:
+        return areas.withColumn("indicator", F.expr("area || '/veiculos'"))

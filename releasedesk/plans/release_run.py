@@ -1,31 +1,33 @@
 """A run publishes every due indicator of its publishers exactly once.
 
-It drafts all posts, settles which of them go out, and then writes in this order: chart points, reports,
-the publishers' own state, the log. Every write adds only what is missing, and the log is fed from the
-stored reports. So a run that stopped anywhere is finished by simply starting it again.
+It drafts all posts, settles which of them go out, and then writes in this order: chart points, reports, the
+log. The publishers' own state is saved before the log too. Every write adds only what is missing, and the
+log is fed from the stored reports. So a run that stopped anywhere is finished by simply starting it again.
 """
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from concurrent.futures import Future
 from dataclasses import dataclass
-from datetime import date
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from releasedesk.functions.frames import FRAME_COLUMNS
 from releasedesk.operators.skew import spread_lookup
 from releasedesk.operators.union import union_all, union_labelled
-from releasedesk.plans.drafts import Draft, draft, run_concurrently
+from releasedesk.plans.charts.points import CHART_KEY
+from releasedesk.plans.concurrent import JobPool
 from releasedesk.plans.outputs import Outputs
 from releasedesk.plans.publishers.base import ALREADY, PUBLISHED, Publisher
-from releasedesk.sources.landing import Landing
-from releasedesk.storage.scratch import pin
+from releasedesk.storage.scratch import pin_as_table
 
 _logger = logging.getLogger(__name__)
 
+POST_COLUMNS = ("indicator", "last_date", "title", "subtitle", "body")
+
 Deliver = Callable[[DataFrame], None]
 
 
@@ -37,20 +39,30 @@ class RunResult:
     failures: dict[str, Exception]
 
 
-def run_publishers(publishers: Sequence[Publisher], outputs: Outputs, deliver: Deliver | None = None) -> RunResult:
+def run_publishers(
+    publishers: Sequence[Publisher], outputs: Outputs, deliver: Deliver | None = None, read_logged: bool = False
+) -> RunResult:
     """Run the publishers against one log; what an earlier one publishes counts as logged for the later ones.
 
-    A publisher whose input cannot be read is set aside in ``failures`` and stops no other. ``deliver`` gets
-    the stored reports that are not logged yet, to send them on. They are logged only once it returns, so
-    after a stop it gets them again.
+    The data of an indicator that is logged already is not loaded, so its outcome has no figures, unless
+    ``read_logged`` asks for them. A publisher whose input cannot be read is set aside in ``failures`` and
+    stops no other. ``deliver`` gets the stored reports that are not logged yet, to send them on. They are
+    logged only once it returns, so after a stop it gets them again.
     """
     first = publishers[0]
     if any((other.run_day, other.once_a_month) != (first.run_day, first.once_a_month) for other in publishers):
         raise ValueError("the publishers of one run must share their run day and how often they publish")
 
-    drafts, failures = _prepare(publishers, outputs)
-    log = outputs.log.read_month(first.run_day) if first.once_a_month else outputs.log.open_days([first.run_day])
-    outcomes = _publish(drafts, log, outputs, first.run_day) if drafts else {}
+    with JobPool(outputs.folder.spark, threads=len(publishers) + 1) as pool:
+        logged = pool.submit(_logged_indicators, first, outputs)
+        drafts = {each.name: pool.submit(_draft, each, outputs, None if read_logged else logged) for each in publishers}
+        log = logged.result()
+        failures = {name: error for name, draft in drafts.items() if (error := draft.exception())}
+        for name, error in failures.items():
+            _logger.error("Publisher %s is left out of the run", name, exc_info=error)
+        running = [each for each in publishers if each.name not in failures]
+        posts = {each.name: drafts[each.name].result() for each in running}
+        outcomes = _publish(running, posts, log, outputs, pool) if running else {}
 
     reports = outputs.reports.read([first.run_day])
     if deliver:
@@ -60,7 +72,7 @@ def run_publishers(publishers: Sequence[Publisher], outputs: Outputs, deliver: D
 
 
 def settle(posts: DataFrame, log: DataFrame) -> DataFrame:
-    """Give each post its ``status``, and keep the ``body`` of the published ones only.
+    """Give each post its ``status``, and keep the body and frame of the published ones only.
 
     An indicator belongs to its first claim. The log comes first, then the posts without a ``hold`` by
     their publisher's ``turn`` and their ``entry_id``. A claim from an earlier turn overrides a post's own
@@ -69,62 +81,69 @@ def settle(posts: DataFrame, log: DataFrame) -> DataFrame:
     claims = union_all(
         [posts.where("hold IS NULL").select("indicator", "turn", "entry_id"), log.selectExpr("indicator", "-1 AS turn")]
     )
-    owners = claims.groupBy("indicator").agg(F.min(F.struct("turn", "entry_id")).alias("owner"))
+    owners = claims.groupBy("indicator").agg(F.expr("min(struct(turn, entry_id)) AS owner"))
     status = (
         F.when(F.expr("owner.turn < turn"), ALREADY)
         .when(F.isnotnull("hold"), F.col("hold"))
         .when(F.expr("owner.entry_id <=> entry_id"), PUBLISHED)
         .otherwise(ALREADY)
     )
+    is_published = F.col("status") == PUBLISHED
     return (
         spread_lookup(posts, owners, ["indicator"], spread_by="entry_id", how="left")
         .withColumn("status", status)
-        .withColumn("body", F.when(F.col("status") == PUBLISHED, F.col("body")))
+        .withColumns({name: F.when(is_published, F.col(name)) for name in ("body", *FRAME_COLUMNS)})
         .drop("owner", "hold")
     )
 
 
-def _prepare(publishers: Sequence[Publisher], outputs: Outputs) -> tuple[dict[str, Draft], dict[str, Exception]]:
-    """Get the log ready and draft every publisher; return the drafts and the errors, by publisher."""
-    jobs = {publisher.name: partial(_draft_scheduled, publisher, outputs) for publisher in publishers}
-    done = run_concurrently(outputs.folder.spark, {**jobs, "log": partial(_start_log, publishers[0].landing, outputs)})
-    done.pop("log").result()
-    failures = {name: error for name, job in done.items() if (error := job.exception())}
-    for name, error in failures.items():
-        _logger.error("Publisher %s is left out of the run", name, exc_info=error)
-    return {name: job.result() for name, job in done.items() if name not in failures}, failures
+def chart_points(publishers: Sequence[Publisher], posts: DataFrame) -> DataFrame:
+    """The chart points of posts that carry their ``publisher`` and their frame."""
+    return union_all(
+        each.chart_points(
+            posts.where(F.col("publisher") == each.name).select(*CHART_KEY, *each.chart_columns, *FRAME_COLUMNS)
+        )
+        for each in publishers
+    )
 
 
-def _start_log(landing: Landing, outputs: Outputs) -> None:
-    """The first run in a folder carries on from the landed log, if there is one."""
-    if not outputs.log.exists() and "publication_log" in landing:
-        outputs.log.create(landing["publication_log"])
+def _logged_indicators(publisher: Publisher, outputs: Outputs) -> DataFrame:
+    """The names that may not be published again. A folder's first run carries on from the landed log, if any."""
+    log, day = outputs.log, publisher.run_day
+    if not log.exists() and "publication_log" in publisher.landing:
+        log.create(publisher.landing["publication_log"])
+    rows = log.read_month(day) if publisher.once_a_month else log.open_days([day])
+    return pin_as_table(rows.select("indicator").distinct())
 
 
-def _draft_scheduled(publisher: Publisher, outputs: Outputs) -> Draft:
+def _draft(publisher: Publisher, outputs: Outputs, skipped: Future[DataFrame] | None) -> DataFrame:
+    """The post, ``hold`` and frame of every scheduled indicator. Later steps do not touch the input again."""
     publisher.load_state(outputs)
-    return draft(publisher, publisher.scheduled())
-
-
-def _candidates(drafted: Draft, turn: int) -> DataFrame:
-    """A draft's posts in the form that ``settle`` takes."""
-    publisher = drafted.publisher
-    columns = dict.fromkeys([*publisher.outcome_columns, "indicator", "title", "subtitle", "body"])
-    posts = drafted.posts.select(*columns, publisher.hold().alias("hold"), F.lit(turn).alias("turn"))
-    return posts if "entry_id" in columns else posts.withColumn("entry_id", F.lit(None).cast("bigint"))
-
-
-def _publish(drafts: dict[str, Draft], log: DataFrame, outputs: Outputs, run_day: date) -> dict[str, DataFrame]:
+    indicators = pin_as_table(publisher.scheduled())
+    wanted = indicators if skipped is None else indicators.join(skipped.result(), "indicator", "left_anti")
+    frames = publisher.frames(wanted).select(*publisher.keys, *FRAME_COLUMNS)
+    posts = publisher.posts(indicators.join(frames, list(publisher.keys), "left"))
+    columns = dict.fromkeys([*publisher.outcome_columns, *publisher.chart_columns, *POST_COLUMNS, *FRAME_COLUMNS])
+    entry_id = [] if "entry_id" in columns else [F.expr("bigint(NULL) AS entry_id")]
+    return pin_as_table(posts.select(*columns, *entry_id, publisher.hold().alias("hold")))
+
+
+def _publish(
+    publishers: Sequence[Publisher], posts: Mapping[str, DataFrame], log: DataFrame, outputs: Outputs, pool: JobPool
+) -> dict[str, DataFrame]:
     """Settle the drafts, store what goes out and return each publisher's outcomes."""
-    candidates = {name: _candidates(each, turn) for turn, (name, each) in enumerate(drafts.items())}
-    settled = pin(settle(union_labelled(candidates, "publisher"), log))
-    outcomes = {name: settled.where(F.col("publisher") == name) for name in drafts}
-    is_published = F.col("status") == PUBLISHED
-
-    points = {name: each.points_of(outcomes[name].where(is_published)) for name, each in drafts.items()}
-    outputs.chart_points.append_day(run_day, union_labelled(points, "publisher"))
-    outputs.reports.append_day(run_day, settled.where(is_published))
-    for name, each in drafts.items():
-        each.publisher.save_state(outputs, each.series, outcomes[name])
-        outcomes[name] = outcomes[name].select(*each.publisher.outcome_columns, "status", "body")
+    in_turn = {each.name: posts[each.name].withColumn("turn", F.lit(turn)) for turn, each in enumerate(publishers)}
+    settled = pin_as_table(settle(union_labelled(in_turn, "publisher"), log))
+    outcomes = {
+        each.name: settled.where(F.col("publisher") == each.name).select(*each.outcome_columns, "status", "body")
+        for each in publishers
+    }
+    saving = [pool.submit(each.save_state, outputs, outcomes[each.name]) for each in publishers]
+
+    published, day = settled.where(F.col("status") == PUBLISHED), publishers[0].run_day
+    if not published.isEmpty():
+        outputs.chart_points.append_day(day, chart_points(publishers, published))
+        outputs.reports.append_day(day, published)
+    for state in saving:
+        state.result()
     return outcomes

@@ -1,28 +1,37 @@
 """The bank's reports. A catalog entry names its kind in ``text_report``.
 
-Every frame is first condensed to one row by ``entry_figures``. A kind is then only a set of expressions
-over that row, so all kinds come out of a single pass over the points.
+A kind is only a set of expressions over the entry's frame, so all kinds come out of a single pass.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from releasedesk.functions import recent
-from releasedesk.functions.numbers import percent_change, snap_to_zero
+from releasedesk.functions.frames import (
+    ACCUMULATION_PERIODS,
+    ANNUAL_LABEL,
+    MONTHLY_LABEL,
+    first_values,
+    total_between,
+    value_on,
+)
+from releasedesk.functions.numbers import percent_change
+from releasedesk.functions.structs import struct_of
 from releasedesk.functions.wording import MISSING, choose, direction, fill, fixed, trend
+from releasedesk.plans.reports.figures import labelled, with_figures
 from releasedesk.plans.reports.posts import change_sentences, post, rise_or_fall
-from releasedesk.sources.bank import ANNUAL_LABEL, MONTHLY_LABEL, frame_cells
+from releasedesk.sources.bank import bank_frames, percents
 from releasedesk.storage.folder import Folder
 from releasedesk.storage.versioned import CsvSnapshot, PartitionedTable
 
 TOTAL_LABEL = "Total"
 MILLIONS_PER_TRILLION = 1_000_000
 
+_DAYS_PER_LEAP_YEAR = 366
 # The money stock is compared with December of these years.
 _MONEY_BASE_YEARS = (2022, 2019)
 
@@ -38,150 +47,96 @@ _BALANCE_CAPTIONS = {
 
 @dataclass(frozen=True)
 class Report:
-    """A kind of report, as expressions over a row of ``entry_figures``.
+    """A kind of report, as expressions over a frame that went through ``with_figures``.
 
-    ``text`` goes between the post's heading and its source line. ``details`` are the kind's own result
-    columns; a generator among them gives a row per label.
+    ``text`` goes between the post's heading and its source line. A kind shows its figures either as named
+    ``details`` of the entry or as ``lines``, a list with a struct per label. It reads no more than the
+    ``depth`` latest dates, or all of them if that is None.
     """
 
     symbol: str
     headline: Column
     text: Column
-    details: Sequence[Column] = ()
+    details: Mapping[str, Column] = field(default_factory=dict)
+    lines: Column | None = None
+    depth: int | None = None
 
 
 ReportKinds = Mapping[str, Callable[[], Report]]
 
 
-def reported_cells(entries: DataFrame, points: DataFrame) -> DataFrame:
-    """The frames, cut to the dates that ``entry_figures`` looks at."""
-    base_dates = ", ".join(f"DATE '{year}-12-01'" for year in _MONEY_BASE_YEARS)
-    last_stretch = f"recency <= {recent.ACCUMULATION_PERIODS} OR obs_date >= add_months(last_date, -12)"
-    return frame_cells(entries, points, needed=f"{last_stretch} OR obs_date IN ({base_dates})")
-
-
-def entry_figures(cells: DataFrame) -> DataFrame:
-    """One row per entry with ``figures``, a struct for each of its labels in catalog order.
-
-    ``value``, ``previous`` and ``twelve_back`` are the values at the frame's latest date and one and twelve
-    dates before it. ``year_ago``, ``base_<year>`` and the two totals go by the calendar instead.
-    """
-
-    def value_on(day: str) -> Column:
-        return F.expr(f"max(obs_value) FILTER (WHERE obs_date = {day})")
-
-    def total_of_last(months: int) -> Column:
-        since = f"add_months(trunc(last_date, 'month'), {1 - months})"
-        return snap_to_zero(F.expr(f"nvl(sum(obs_value) FILTER (WHERE obs_date >= {since}), 0)"))
-
-    figure = F.struct(
-        "label_pos",
-        "label",
-        recent.latest_value().alias("value"),
-        recent.value_before(1).alias("previous"),
-        recent.value_before(recent.PERIODS_PER_YEAR).alias("twelve_back"),
-        recent.latest_accumulated_change().alias("accumulated_pct"),
-        value_on("add_months(last_date, -12)").alias("year_ago"),
-        *(value_on(f"DATE '{year}-12-01'").alias(f"base_{year}") for year in _MONEY_BASE_YEARS),
-        total_of_last(1).alias("month_total"),
-        total_of_last(12).alias("total_12"),
-    )
-    entry = ("entry_id", "indicator", "text_report", "is_raw", "last_date")
-    return (
-        cells.groupBy(*entry, "label_pos", "label")
-        .agg(figure.alias("figure"))
-        .groupBy(*entry)
-        .agg(F.sort_array(F.collect_list("figure")).alias("figures"))
-    )
-
-
-def labelled(label: str) -> Column:
-    """The entry's figures of one label; null if it has no such label."""
-    return F.get("figures", F.array_position("figures.label", label).cast("int") - 1)
-
-
-def first_label() -> Column:
-    """The figures of the entry's first label."""
-    return F.get("figures", 0)
-
-
-def _named(**columns: Column) -> list[Column]:
-    return [column.alias(name) for name, column in columns.items()]
-
-
 def percent_report() -> Report:
     """Monthly and twelve-month change: computed from index levels if the entry is raw, else as delivered."""
-    is_raw, monthly, annual = F.col("is_raw"), labelled(MONTHLY_LABEL), labelled(ANNUAL_LABEL)
-    mom = F.when(is_raw, snap_to_zero(percent_change(monthly["value"], monthly["previous"]))).otherwise(monthly["value"])
-    yoy = F.when(is_raw, snap_to_zero(annual["accumulated_pct"])).otherwise(annual["value"])
-    details = _named(mom_pct=mom, yoy_pct=yoy, mom_direction=rise_or_fall(mom), yoy_direction=rise_or_fall(yoy))
-    return Report("📊", mom, change_sentences(mom, yoy), details)
+    figures = percents()
+    mom, yoy = figures.values()
+    details = figures | {"mom_direction": rise_or_fall(mom), "yoy_direction": rise_or_fall(yoy)}
+    return Report("📊", mom, change_sentences(mom, yoy), details, depth=ACCUMULATION_PERIODS)
 
 
 def rates_report() -> Report:
     """Each rate with its moves in basis points."""
 
-    def rate_row(figure: Column) -> Column:
+    def rate_line(figure: Column) -> Column:
         label, rate = figure["label"], figure["value"]
         mom, yoy = (rate - figure["previous"]) * 100, (rate - figure["twelve_back"]) * 100
-        line = fill(
-            "{arrow} {label}: {rate:.2f%} ({mom:+.0f bps} no mês, {yoy:+.0f bps} em 12 meses)",
-            arrow=trend(mom, "🔺", "🔻", "▫️"),
-            label=label,
-            rate=rate,
-            mom=mom,
-            yoy=yoy,
+        template = "{arrow} {label}: {rate:.2f%} ({mom:+.0f bps} no mês, {yoy:+.0f bps} em 12 meses)"
+        line = fill(template, arrow=trend(mom, "🔺", "🔻", "▫️"), label=label, rate=rate, mom=mom, yoy=yoy)
+        return struct_of(
+            label=label, rate=rate, mom_bps=mom, yoy_bps=yoy, mom_trend=trend(mom), yoy_trend=trend(yoy), line=line
         )
-        moves = _named(mom_bps=mom, yoy_bps=yoy, mom_trend=trend(mom), yoy_trend=trend(yoy))
-        return F.struct(*_named(label=label, rate=rate), *moves, line.alias("line"))
 
-    rows = F.transform("figures", rate_row)
-    return Report("🏦", labelled(TOTAL_LABEL)["value"], F.array_join(rows["line"], "\n"), [F.inline(rows)])
+    lines = F.transform("figures", rate_line)
+    text = F.array_join(lines["line"], "\n")
+    return Report("🏦", labelled(TOTAL_LABEL)["value"], text, lines=lines, depth=ACCUMULATION_PERIODS)
 
 
 def credit_report() -> Report:
     """The total balance, and each component with its change on one and on twelve dates before."""
     total = labelled(TOTAL_LABEL)["value"]
 
-    def component_row(figure: Column) -> Column:
-        label, balance = figure["label"], figure["value"]
-        mom, yoy = percent_change(balance, figure["previous"]), percent_change(balance, figure["twelve_back"])
-        line = fill(
-            "• {label}: {balance:.2f bi} ({mom:+.2f%} no mês, {yoy:+.2f%} em 12 meses)",
+    def component_line(figure: Column) -> Column:
+        label, balance, mom = figure["label"], figure["value"], figure["change_pct"]
+        yoy = percent_change(balance, figure["twelve_back"])
+        template = "• {label}: {balance:.2f bi} ({mom:+.2f%} no mês, {yoy:+.2f%} em 12 meses)"
+        return struct_of(
             label=label,
             balance=balance,
-            mom=mom,
-            yoy=yoy,
+            total=total,
+            mom_pct=mom,
+            yoy_pct=yoy,
+            mom_direction=direction(mom, "Alta", "Baixa"),
+            yoy_direction=direction(yoy, "Alta", "Baixa"),
+            line=fill(template, label=label, balance=balance, mom=mom, yoy=yoy),
         )
-        figures = _named(label=label, balance=balance, total=total, mom_pct=mom, yoy_pct=yoy)
-        words = _named(mom_direction=direction(mom, "Alta", "Baixa"), yoy_direction=direction(yoy, "Alta", "Baixa"))
-        return F.struct(*figures, *words, line.alias("line"))
 
-    rows = F.transform(F.filter("figures", lambda figure: figure["label"] != TOTAL_LABEL), component_row)
-    text = fill("Saldo total: {total:.2f bi}\n{lines}", total=total, lines=F.array_join(rows["line"], "\n"))
-    return Report("💳", total, text, [F.inline(rows)])
+    lines = F.transform(F.filter("figures", lambda figure: figure["label"] != TOTAL_LABEL), component_line)
+    text = fill("Saldo total: {total:.2f bi}\n{lines}", total=total, lines=F.array_join(lines["line"], "\n"))
+    return Report("💳", total, text, lines=lines, depth=ACCUMULATION_PERIODS)
 
 
 def balances_report(symbol: str, headline_label: str) -> Report:
     """Each balance as a signed amount of money; zero counts as a deficit."""
 
-    def balance_row(figure: Column) -> Column:
+    def balance_line(figure: Column) -> Column:
         amount = figure["value"]
         worded = F.concat(direction(amount, "+R$", "-R$"), fixed(F.abs(amount), 2), F.lit(" bi"))
-        return F.struct(*_named(label=figure["label"], amount=amount, amount_text=F.ifnull(worded, F.lit(MISSING))))
+        return struct_of(label=figure["label"], amount=amount, amount_text=F.ifnull(worded, F.lit(MISSING)))
 
-    def line(row: Column) -> Column:
-        caption = F.ifnull(choose(row["label"], _BALANCE_CAPTIONS), row["label"])
-        return fill("• {caption}: {amount}", caption=caption, amount=row["amount_text"])
+    def captioned(line: Column) -> Column:
+        label = line["label"]
+        caption = F.ifnull(choose(label, _BALANCE_CAPTIONS), label)
+        return fill("• {caption}: {amount}", caption=caption, amount=line["amount_text"])
 
-    rows = F.transform("figures", balance_row)
-    text = F.array_join(F.transform(rows, line), "\n")
-    return Report(symbol, labelled(headline_label)["value"], text, [F.inline(rows)])
+    lines = F.transform("figures", balance_line)
+    text = F.array_join(F.transform(lines, captioned), "\n")
+    return Report(symbol, labelled(headline_label)["value"], text, lines=lines, depth=1)
 
 
 def flow_report() -> Report:
     """A daily flow's total in its latest calendar month and in the last twelve."""
-    month, year = first_label()["month_total"], first_label()["total_12"]
+    flow, last_date = first_values(), F.col("last_date")
+    last_month = F.trunc(last_date, "month")
+    month, year = (total_between(flow, start, last_date) for start in (last_month, F.add_months(last_month, -11)))
 
     def way(total: Column) -> Column:
         return direction(total, "entrada", "saída")
@@ -190,19 +145,24 @@ def flow_report() -> Report:
         template = f"{{light}} {span}: {{way}} de US$ {{size:.2f bi}}."
         return fill(template, light=direction(total, "🟢", "🔴"), way=way(total), size=F.abs(total))
 
-    details = _named(month_total=month, total_12=year, month_direction=way(month), direction_12=way(year))
-    return Report("💱", month, F.concat_ws("\n", line("No mês", month), line("Em 12 meses", year)), details)
+    details = {"month_total": month, "total_12": year, "month_direction": way(month), "direction_12": way(year)}
+    text = F.concat_ws("\n", line("No mês", month), line("Em 12 meses", year))
+    return Report("💱", month, text, details, depth=_DAYS_PER_LEAP_YEAR)
 
 
 def money_report() -> Report:
     """The money stock and its change on the previous date, on a year ago and on the base years."""
-    stock = first_label()
+    stock = F.get("figures", 0)
     value = stock["value"]
+
+    def change_since(day: str) -> Column:
+        return percent_change(value, value_on(first_values(), F.expr(day)))
+
     figures = {
         "trillions": value / MILLIONS_PER_TRILLION,
-        "mom_pct": percent_change(value, stock["previous"]),
-        "yoy_pct": percent_change(value, stock["year_ago"]),
-        **{f"since_{year}_pct": percent_change(value, stock[f"base_{year}"]) for year in _MONEY_BASE_YEARS},
+        "mom_pct": stock["change_pct"],
+        "yoy_pct": change_since("add_months(last_date, -12)"),
+        **{f"since_{year}_pct": change_since(f"DATE '{year}-12-01'") for year in _MONEY_BASE_YEARS},
     }
     lines = [
         "Estoque em R$: {trillions:.2f trilhões}",
@@ -210,7 +170,7 @@ def money_report() -> Report:
         "• Em um ano: {yoy_pct:+.2f%}",
         *(f"• Desde dezembro de {year}: {{since_{year}_pct:+.2f%}}" for year in _MONEY_BASE_YEARS),
     ]
-    return Report("💰", figures["mom_pct"], fill("\n".join(lines), **figures), _named(**figures))
+    return Report("💰", figures["mom_pct"], fill("\n".join(lines), **figures), figures)
 
 
 REPORT_KINDS: ReportKinds = {
@@ -225,32 +185,30 @@ REPORT_KINDS: ReportKinds = {
 
 
 def detailed_report(catalog: DataFrame, points: DataFrame, kind: str, *alike_kinds: str) -> DataFrame:
-    """The ``details`` and ``body`` of the entries of one kind, and of any kinds with the same details."""
+    """The ``lines``, or else ``details`` and ``body``, of the entries of one kind and of any kinds like it."""
     report = REPORT_KINDS[kind]()
     entries = catalog.where(F.col("text_report").isin(kind, *alike_kinds))
+    frames = with_figures(bank_frames(entries, points, report.depth))
+    if report.lines is not None:
+        lines = frames.select("entry_id", "last_date", F.inline(report.lines))
+        return lines.selectExpr("entry_id", "label", "* EXCEPT (entry_id, label)")
     body = post("bank", F.lit(report.symbol), F.col("indicator"), report.text)
-    figures = entry_figures(reported_cells(entries, points))
-    return figures.select("entry_id", "last_date", *report.details, body.alias("body"))
+    return frames.withColumns({**report.details, "body": body}).select("entry_id", "last_date", *report.details, "body")
 
 
-def all_reports(cells: DataFrame, kinds: ReportKinds = REPORT_KINDS) -> DataFrame:
-    """``headline`` and ``body`` of every frame whose entry names one of ``kinds``.
+def with_reports(frames: DataFrame, kinds: ReportKinds = REPORT_KINDS) -> DataFrame:
+    """Add ``last_date``, ``headline`` and ``body``; the body is null unless the entry names one of ``kinds``.
 
     To add a kind, pass ``{**REPORT_KINDS, name: function}`` with a function that returns its ``Report``.
     """
+    kind, indicator = F.col("text_report"), F.col("indicator")
     reports = {name: build() for name, build in kinds.items()}
 
     def by_kind(part: str) -> Column:
-        return choose(F.col("text_report"), {name: getattr(report, part) for name, report in reports.items()})
-
-    return entry_figures(cells.where(F.col("text_report").isin(*kinds))).select(
-        "entry_id",
-        "indicator",
-        "text_report",
-        "last_date",
-        by_kind("headline").cast("double").alias("headline"),
-        post("bank", by_kind("symbol"), F.col("indicator"), by_kind("text")).alias("body"),
-    )
+        return choose(kind, {name: getattr(report, part) for name, report in reports.items()})
+
+    body = F.when(kind.isin(*kinds), post("bank", by_kind("symbol"), indicator, by_kind("text")))
+    return with_figures(frames).withColumns({"headline": by_kind("headline").cast("double"), "body": body})
 
 
 def entries_of_unknown_kind(catalog: DataFrame, kinds: ReportKinds = REPORT_KINDS) -> DataFrame:

@@ -2,31 +2,29 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from releasedesk.functions import recent
+from releasedesk.functions.structs import struct_of
 from releasedesk.functions.wording import fill
+from releasedesk.plans.reports.figures import with_figures
 from releasedesk.plans.reports.posts import change_sentences, rise_or_fall
 
 
-def robbery_lines(robberies: DataFrame) -> DataFrame:
-    """Two rows per area, for state and capital, with the monthly and twelve-month accumulated change."""
-    figures = (
-        robberies.where(F.col("recency") <= recent.ACCUMULATION_PERIODS)
-        .selectExpr("*", "stack(2, 'estado', state_cases, 'capital', capital_cases) AS (scope, obs_value)")
-        .groupBy("area", "scope", "last_date")
-        .agg(
-            recent.latest_value().alias("cases"),
-            recent.latest_change().alias("mom_pct"),
-            recent.latest_accumulated_change().alias("yoy_pct"),
-        )
-    )
-    mom, yoy = F.col("mom_pct"), F.col("yoy_pct")
-    return figures.withColumns(
-        {
-            "mom_direction": rise_or_fall(mom),
-            "yoy_direction": rise_or_fall(yoy),
-            "line": fill("Casos ({scope}): {cases}\n{changes}", changes=change_sentences(mom, yoy)),
-        }
+def robbery_reports(frames: DataFrame) -> DataFrame:
+    """Add ``lines`` for state and capital: the cases with their monthly and twelve-month accumulated change."""
+    return with_figures(frames).withColumn("lines", F.transform("figures", _scope_line))
+
+
+def _scope_line(figure: Column) -> Column:
+    scope, cases = figure["label"], figure["value"].try_cast("bigint")
+    mom, yoy = figure["change_pct"], figure["accumulated_pct"]
+    return struct_of(
+        scope=scope,
+        cases=cases,
+        mom_pct=mom,
+        yoy_pct=yoy,
+        mom_direction=rise_or_fall(mom),
+        yoy_direction=rise_or_fall(yoy),
+        line=fill("Casos ({scope}): {cases}\n{changes}", scope=scope, cases=cases, changes=change_sentences(mom, yoy)),
     )

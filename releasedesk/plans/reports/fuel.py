@@ -5,13 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from releasedesk.functions import recent
+from releasedesk.functions.frames import first_values, full_sum, last_date
 from releasedesk.functions.numbers import snap_to_zero
 from releasedesk.functions.wording import choose, fill
-from releasedesk.operators.latest import with_recency
 from releasedesk.plans.fuel_history import BUSINESS_DAYS_PER_YEAR
 from releasedesk.plans.reports.posts import post
-from releasedesk.sources.fuel import FUEL_TITLES, by_fuel
+from releasedesk.sources.fuel import FUEL_TITLES
 
 
 def fuel_title() -> Column:
@@ -22,21 +21,16 @@ def gap_title() -> Column:
     return fill("Defasagem {fuel} em {area}", fuel=fuel_title())
 
 
-def gap_reports(history: DataFrame) -> DataFrame:
-    """Per area and fuel of a complete history, the latest gap beside its one-year mean."""
-    last_year = with_recency(history, ["area"], "gap_date").where(F.col("recency") <= BUSINESS_DAYS_PER_YEAR)
-    gap = recent.latest_value()
-    figures = (
-        by_fuel(last_year)
-        .withColumnRenamed("gap_pct", "obs_value")
-        .groupBy("area", "fuel", "last_date")
-        .agg(
-            gap.alias("gap_pct"),
-            gap.try_cast("bigint").alias("whole_pct"),
-            snap_to_zero(recent.full_sum(BUSINESS_DAYS_PER_YEAR) / BUSINESS_DAYS_PER_YEAR).alias("mean_252"),
-            F.when(gap < 0, "red").otherwise("green").alias("colour"),
-        )
-    )
+def gap_reports(frames: DataFrame) -> DataFrame:
+    """Add the latest gap, its one-year mean and the ``body`` to the frames of ``gap_frames``."""
+    gap = F.get(first_values(), 0)
+    figures = {
+        "last_date": last_date(),
+        "gap_pct": gap,
+        "whole_pct": gap.try_cast("bigint"),
+        "mean_252": snap_to_zero(full_sum(first_values(), BUSINESS_DAYS_PER_YEAR) / BUSINESS_DAYS_PER_YEAR),
+        "colour": F.when(gap < 0, "red").otherwise("green"),
+    }
     light = choose(F.col("colour"), {"red": "🔴", "green": "🟢"})
     text = fill("• No dia: {whole_pct}%\n• Média de um ano: {mean_252:.2f%}")
-    return figures.withColumn("body", post("fuel", light, gap_title(), text, period="dd/MM/yyyy"))
+    return frames.withColumns(figures).withColumn("body", post("fuel", light, gap_title(), text, period="dd/MM/yyyy"))

@@ -5,27 +5,27 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from releasedesk.functions.frames import ANNUAL_LABEL, MONTHLY_LABEL, last_date, values_of
 from releasedesk.functions.wording import fill, fixed
 from releasedesk.plans.reports.posts import rise_or_fall
 
 
-def latest_percents(frames: DataFrame) -> DataFrame:
-    return frames.where("recency = 1").select("entry_id", "last_date", "monthly_pct", "annual_pct")
+def latest_measures(frames: DataFrame) -> DataFrame:
+    """Add ``last_date`` with its ``monthly_pct`` and ``annual_pct``."""
+    monthly, annual = (F.get(values_of(label), 0) for label in (MONTHLY_LABEL, ANNUAL_LABEL))
+    return frames.withColumns({"last_date": last_date(), "monthly_pct": monthly, "annual_pct": annual})
 
 
-def percent_lines(entries: DataFrame, frames: DataFrame) -> DataFrame:
+def percent_lines(frames: DataFrame) -> DataFrame:
     """Each entry's latest figures with a heading and a line for each figure that it has."""
-    return (
-        latest_percents(frames)
-        .join(entries.select("entry_id", "indicator"), "entry_id")
-        .withColumns(
-            {
-                "heading": fill("## {indicator}, referência {last_date:MM-yyyy}:"),
-                "monthly_line": _line(F.col("monthly_pct"), "mensal"),
-                "annual_line": _line(F.col("annual_pct"), "em 12 meses"),
-            }
-        )
-        .drop("indicator")
+    return latest_measures(frames).select(
+        "entry_id",
+        "last_date",
+        "monthly_pct",
+        "annual_pct",
+        fill("## {indicator}, referência {last_date:MM-yyyy}:").alias("heading"),
+        _line(F.col("monthly_pct"), "mensal").alias("monthly_line"),
+        _line(F.col("annual_pct"), "em 12 meses").alias("annual_line"),
     )
 
 

@@ -2,27 +2,30 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from releasedesk.functions import recent
 from releasedesk.functions.numbers import snap_to_zero
+from releasedesk.functions.structs import struct_of
 from releasedesk.functions.wording import fill, trend
+from releasedesk.plans.reports.figures import with_figures
 
 
-def confidence_lines(cells: DataFrame) -> DataFrame:
-    """Each index's latest value with its monthly and twelve-month accumulated change."""
-    figures = (
-        cells.where(F.col("recency") <= recent.ACCUMULATION_PERIODS)
-        .groupBy("entry_id", "label_pos", "label", "last_date")
-        .agg(
-            recent.latest_value().alias("last_value"),
-            snap_to_zero(recent.latest_change()).alias("mom_pct"),
-            snap_to_zero(recent.latest_accumulated_change()).alias("yoy_pct"),
-        )
-    )
-    mom, yoy = F.col("mom_pct"), F.col("yoy_pct")
-    line = fill(
-        "{arrow} {label}: {mom_pct:+.1f%} no mês, {yoy_pct:+.1f%} em 12 meses", arrow=trend(mom, "📈", "📉", "➡️")
+def confidence_reports(frames: DataFrame) -> DataFrame:
+    """Add ``lines``: each index's latest value with its monthly and twelve-month accumulated change."""
+    return with_figures(frames).withColumn("lines", F.transform("figures", _index_line))
+
+
+def _index_line(figure: Column) -> Column:
+    label, mom, yoy = figure["label"], snap_to_zero(figure["change_pct"]), snap_to_zero(figure["accumulated_pct"])
+    template = "{arrow} {label}: {mom:+.1f%} no mês, {yoy:+.1f%} em 12 meses"
+    return struct_of(
+        label_pos=figure["label_pos"],
+        label=label,
+        last_value=figure["value"],
+        mom_pct=mom,
+        yoy_pct=yoy,
+        mom_trend=trend(mom),
+        yoy_trend=trend(yoy),
+        line=fill(template, arrow=trend(mom, "📈", "📉", "➡️"), label=label, mom=mom, yoy=yoy),
     )
-    return figures.withColumns({"mom_trend": trend(mom), "yoy_trend": trend(yoy), "line": line})

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from releasedesk.functions import recent
+from releasedesk.functions.structs import struct_of
 from releasedesk.functions.wording import choose, fill
+from releasedesk.plans.reports.figures import labelled, with_figures
 
 # The reported workbook columns in the report's order, each with its section.
 SECTIONS = {
@@ -18,26 +19,38 @@ SECTIONS = {
 }
 
 
-def sector_lines(cells: DataFrame) -> DataFrame:
-    """A row per area and reported column with its monthly and twelve-month accumulated change.
-
-    Unlike the other reports, this one calls no change a rise.
-    """
-    label = F.col("label")
-    return (
-        cells.where(label.isin(*SECTIONS) & (F.col("recency") <= recent.ACCUMULATION_PERIODS))
-        .groupBy("area", "label", "last_date")
-        .agg(recent.latest_change().alias("mom_pct"), recent.latest_accumulated_change().alias("yoy_pct"))
-        .select(
-            "area",
-            choose(label, {name: line_no for line_no, name in enumerate(SECTIONS, start=1)}).alias("line_no"),
-            choose(label, SECTIONS).alias("section"),
-            F.replace(label, F.lit("Licenciamento ")).alias("caption"),
-            "last_date",
-            "mom_pct",
-            "yoy_pct",
-            F.expr("if(mom_pct >= 0, 'alta', 'queda') AS mom_direction"),
-            F.expr("if(yoy_pct >= 0, 'alta', 'queda') AS yoy_direction"),
-        )
-        .withColumn("line", fill("• {caption}: {mom_pct:+.1f%} no mês, {yoy_pct:+.1f%} em 12 meses"))
+def sector_reports(frames: DataFrame) -> DataFrame:
+    """Add ``lines``: each reported column that the workbook has, with its monthly and twelve-month change."""
+    in_report_order = F.transform(F.lit(list(SECTIONS)), labelled)
+    lines = F.filter(F.transform(in_report_order, _column_line), lambda line: line["section"].isNotNull())
+    return with_figures(frames).withColumn("lines", lines)
+
+
+def sector_text() -> Column:
+    """The ``lines`` under the headings of their sections; a section without lines is left out."""
+
+    def section_text(section: str) -> Column:
+        own = F.filter("lines", lambda line: line["section"] == section)
+        return F.concat(F.lit(f"{section}:\n"), F.nullif(F.array_join(own["line"], "\n"), F.lit("")))
+
+    return F.concat_ws("\n\n", *map(section_text, dict.fromkeys(SECTIONS.values())))
+
+
+def _column_line(figure: Column, place: Column) -> Column:
+    label, mom, yoy = figure["label"], figure["change_pct"], figure["accumulated_pct"]
+    caption = F.replace(label, F.lit("Licenciamento "))
+    return struct_of(
+        line_no=place + 1,
+        section=choose(label, SECTIONS),
+        caption=caption,
+        mom_pct=mom,
+        yoy_pct=yoy,
+        mom_direction=_direction(mom),
+        yoy_direction=_direction(yoy),
+        line=fill("• {caption}: {mom:+.1f%} no mês, {yoy:+.1f%} em 12 meses", caption=caption, mom=mom, yoy=yoy),
     )
+
+
+def _direction(change: Column) -> Column:
+    """Unlike the other reports, this one calls no change a rise."""
+    return F.when(change >= 0, "alta").otherwise("queda")

@@ -10,21 +10,25 @@ from pyspark.sql import functions as F
 from releasedesk.operators.skew import spread_join, spread_lookup
 from releasedesk.operators.union import union_all, union_labelled
 from releasedesk.sources.calendars import release_days
-from releasedesk.sources.catalogs import CATALOG_PUBLISHERS, all_entries, entry_codes, usable_entries
+from releasedesk.sources.catalogs import CATALOG_PUBLISHERS, all_entries, entry_codes, entry_events, usable_entries
 from releasedesk.sources.landing import Landing
 
 
-def entry_releases(landing: Landing, publisher: str) -> DataFrame:
+def entry_releases(landing: Landing, publisher: str, on: date | None = None) -> DataFrame:
     """A publisher's usable entries, once for each ``release_date`` of their event, with its ``reference_date``."""
-    days = release_days(landing["site_pages"], publisher)
-    return spread_join(usable_entries(landing, publisher), days, ["event"], spread_by="entry_id")
+    return _releases(usable_entries(landing, publisher), release_days(landing["site_pages"], publisher), ["event"], on)
 
 
-def all_releases(landing: Landing) -> DataFrame:
+def all_releases(landing: Landing, on: date | None = None) -> DataFrame:
     """Which indicator is released when and for which period, over all publishers with a calendar."""
-    columns = ("entry_id", "release_date", "indicator", "reference_date")
-    releases = {publisher: entry_releases(landing, publisher).select(*columns) for publisher in CATALOG_PUBLISHERS}
-    return union_labelled(releases, "publisher")
+    days = {publisher: release_days(landing["site_pages"], publisher) for publisher in CATALOG_PUBLISHERS}
+    releases = _releases(entry_events(landing), union_labelled(days, "publisher"), ["publisher", "event"], on)
+    return releases.select("publisher", "entry_id", "release_date", "indicator", "reference_date")
+
+
+def _releases(entries: DataFrame, days: DataFrame, keys: list[str], on: date | None) -> DataFrame:
+    wanted = days if on is None else days.where(F.col("release_date") == on)
+    return spread_lookup(entries, wanted, keys, spread_by="entry_id")
 
 
 def logged_days(log: DataFrame) -> DataFrame:

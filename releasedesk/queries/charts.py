@@ -7,94 +7,96 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from releasedesk.functions.recent import ACCUMULATION_PERIODS
+from releasedesk.functions.frames import ACCUMULATION_PERIODS, FRAME_COLUMNS
 from releasedesk.operators.union import union_labelled
 from releasedesk.plans.charts import bars, lines
 from releasedesk.plans.charts.points import BAR_MONTHS, Style
 from releasedesk.plans.gallery import all_posts, gallery_table
 from releasedesk.queries import DEFAULT_RUN_DAY
 from releasedesk.queries.fuel import fuel_combined_history
-from releasedesk.sources.bank import aligned, frame_cells, percent_frames
+from releasedesk.sources.bank import bank_frames
 from releasedesk.sources.catalogs import usable_entries
 from releasedesk.sources.landing import Landing
-from releasedesk.sources.stats import entry_frames
-from releasedesk.sources.survey import survey_cells
-from releasedesk.sources.vehicle import area_cells, sheet_links
+from releasedesk.sources.stats import stats_frames
+from releasedesk.sources.survey import survey_frames
+from releasedesk.sources.vehicle import area_frames, sheet_links
 from releasedesk.storage.scratch import output_folder
 
-
-def _bank_cells(landing: Landing, *kinds: str, needed: str) -> DataFrame:
-    entries = landing["bank_catalog"].where(F.col("chart_report").isin(*kinds))
-    return frame_cells(entries, landing["series_points"], needed)
+_ENTRY_FRAME = ("entry_id", *FRAME_COLUMNS)
 
 
-def _rate_cells(landing: Landing) -> DataFrame:
-    return _bank_cells(landing, "lines", needed=f"recency <= {lines.RATE_MONTHS}")
+def _charted(landing: Landing, *kinds: str, depth: int | None) -> DataFrame:
+    entries = landing["bank_catalog"].where(F.col("chart_report").isin(*kinds))
+    return bank_frames(entries, landing["series_points"], depth)
 
 
-def _index_cells(landing: Landing) -> DataFrame:
-    return survey_cells(usable_entries(landing, "survey"), landing["survey_pages"])
+def _line_frames(landing: Landing) -> tuple[DataFrame, DataFrame]:
+    """The frames of the interest rates and of the survey indexes."""
+    rates = _charted(landing, "lines", depth=lines.RATE_MONTHS)
+    indexes = survey_frames(usable_entries(landing, "survey"), landing["survey_pages"], lines.INDEX_MONTHS)
+    return rates.select(*_ENTRY_FRAME), indexes.select(*_ENTRY_FRAME)
 
 
 def chart_fiscal_stack(spark: SparkSession, data_dir: str) -> DataFrame:
     """Thirteen months of primary result with interest stacked on it, in a monthly and a twelve-month panel."""
-    return bars.fiscal_stack(_bank_cells(Landing(spark, data_dir), "stack", needed=f"recency <= {BAR_MONTHS}"))
+    months = bars.fiscal_stack(_charted(Landing(spark, data_dir), "stack", depth=BAR_MONTHS).select(*_ENTRY_FRAME))
+    return months.selectExpr("entry_id", "obs_date", "panel", "* EXCEPT (entry_id, obs_date, panel)")
 
 
 def chart_paired_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Thirteen months of monthly and twelve-month change for bank and statistics indicators."""
     landing = Landing(spark, data_dir)
     # The oldest bar's accumulated change reaches two years further back.
-    cells = _bank_cells(landing, "paired", needed=f"recency < {BAR_MONTHS + ACCUMULATION_PERIODS}")
-    frames = entry_frames(usable_entries(landing, "stats"), landing["stats_payloads"])
-    percents = {"bank": percent_frames(cells), "stats": bars.stats_percents(frames)}
-    return union_labelled({publisher: bars.paired_bars(rows) for publisher, rows in percents.items()}, "publisher")
+    bank = _charted(landing, "paired", depth=BAR_MONTHS + ACCUMULATION_PERIODS)
+    stats = stats_frames(usable_entries(landing, "stats"), landing["stats_payloads"], BAR_MONTHS)
+    frames = union_labelled({"bank": bank, "stats": stats}, "publisher").select("publisher", "is_raw", *_ENTRY_FRAME)
+    return bars.paired_bars(frames).select(
+        "publisher", "entry_id", "obs_date", "bar_no", "month_label", "mom_pct", "yoy_pct"
+    )
 
 
 def chart_flow_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily currency flows as thirteen monthly bars coloured by sign."""
-    # More days than the months can hold, so an older one remains to show that the history starts before them.
-    return bars.flow_bars(_bank_cells(Landing(spark, data_dir), "flow", needed=f"recency <= {BAR_MONTHS * 31}"))
+    months = bars.flow_bars(_charted(Landing(spark, data_dir), "flow", depth=bars.FLOW_DAYS))
+    return months.select("entry_id", "month_end", "month_total", "colour", "through_date")
 
 
 def chart_signed_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Two years of external balances as bars coloured by sign."""
-    return bars.signed_bars(_bank_cells(Landing(spark, data_dir), "signed", needed=f"recency <= {bars.SIGNED_MONTHS}"))
+    frames = _charted(Landing(spark, data_dir), "signed", depth=bars.SIGNED_MONTHS)
+    return bars.signed_bars(frames.select(*_ENTRY_FRAME))
 
 
 def chart_credit_stack(spark: SparkSession, data_dir: str) -> DataFrame:
     """Thirteen months of credit balances as two stacked components, with their total and label heights."""
-    cells = _bank_cells(Landing(spark, data_dir), *bars.CREDIT_COMPONENTS, needed=f"recency <= {BAR_MONTHS}")
-    return bars.credit_stack(cells).drop("chart_report")
+    frames = _charted(Landing(spark, data_dir), *bars.CREDIT_COMPONENTS, depth=BAR_MONTHS)
+    return bars.credit_stack(frames.select("chart_report", *_ENTRY_FRAME)).drop("chart_report")
 
 
 def chart_money_year_ends(spark: SparkSession, data_dir: str) -> DataFrame:
     """The money stock at each year's end since 2019."""
-    cells = _bank_cells(Landing(spark, data_dir), "yearly", needed=f"obs_date >= '{bars.MONEY_FIRST_DAY}'")
-    return bars.money_year_ends(cells)
+    return bars.money_year_ends(_charted(Landing(spark, data_dir), "yearly", depth=None).select(*_ENTRY_FRAME))
 
 
 def chart_line_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five years of interest rates and survey indexes as lines, each labelled with its last value."""
-    landing = Landing(spark, data_dir)
-    shaped = {"bank": lines.rate_lines(aligned(_rate_cells(landing))), "survey": lines.index_lines(_index_cells(landing))}
-    return union_labelled(shaped, "publisher")
+    rates, indexes = _line_frames(Landing(spark, data_dir))
+    shaped = union_labelled({"bank": lines.rate_lines(rates), "survey": lines.index_lines(indexes)}, "publisher")
+    return shaped.select("publisher", "entry_id", "label_pos", "obs_date", "label", "obs_value", "end_label")
 
 
 def chart_line_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The date ticks of each line chart: every four months for rates, thirty evenly spaced for surveys."""
-    landing = Landing(spark, data_dir)
-    ticks = {
-        "bank": lines.date_ticks(_rate_cells(landing), Style.RATE_LINES),
-        "survey": lines.date_ticks(_index_cells(landing), Style.INDEX_LINES),
-    }
-    return union_labelled(ticks, "publisher")
+    rates, indexes = _line_frames(Landing(spark, data_dir))
+    ticks = {"bank": lines.date_ticks(rates, Style.RATE_LINES), "survey": lines.date_ticks(indexes, Style.INDEX_LINES)}
+    return union_labelled(ticks, "publisher").drop(*FRAME_COLUMNS)
 
 
 def chart_vehicle_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Twelve months of each area's vehicle production, exports and registrations, in thousands."""
     landing = Landing(spark, data_dir)
-    return bars.vehicle_bars(area_cells(sheet_links(landing["site_pages"]), landing["vehicle_sheets"]))
+    frames = area_frames(sheet_links(landing["site_pages"]), landing["vehicle_sheets"], bars.VEHICLE_MONTHS)
+    return bars.vehicle_bars(frames.select("area", *FRAME_COLUMNS))
 
 
 def chart_fuel_gap_axis(spark: SparkSession, data_dir: str, run_day: date = DEFAULT_RUN_DAY) -> DataFrame:

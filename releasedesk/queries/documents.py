@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from releasedesk.functions.dates import month_label
-from releasedesk.functions.recent import ACCUMULATION_PERIODS
+from releasedesk.functions.frames import ACCUMULATION_PERIODS
+from releasedesk.operators.frames import cells
+from releasedesk.operators.latest import with_recency
 from releasedesk.plans.charts.points import BAR_MONTHS
 from releasedesk.plans.observations import load_observations, observations_table
 from releasedesk.queries import DEFAULT_RUN_DAY
@@ -25,14 +27,14 @@ def stats_payload_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stats_series_frame(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly and the twelve-month measure of each statistics table, for its complete months."""
-    return stats.series_frames(stats_payload_records(spark, data_dir))
+    return stats.monthly_measures(stats_payload_records(spark, data_dir))
 
 
 def survey_table_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dated, labelled values of each complete survey entry's newest result table."""
     landing = Landing(spark, data_dir)
-    cells = survey.survey_cells(usable_entries(landing, "survey"), landing["survey_pages"])
-    return cells.select("entry_id", "obs_date", "label_pos", "label", "obs_value")
+    frames = survey.survey_frames(usable_entries(landing, "survey"), landing["survey_pages"])
+    return cells(frames).select("entry_id", "obs_date", "label_pos", "label", "obs_value")
 
 
 def vehicle_release_dates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,8 +49,8 @@ def vehicle_sheet_links(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def vehicle_sheet_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """The values of every landed workbook; ``recent`` marks the two years that a report uses."""
-    cells = vehicle.workbook_cells(Landing(spark, data_dir)["vehicle_sheets"])
-    return cells.selectExpr("sheet_url", "obs_date", "label", "obs_value", f"recency <= {ACCUMULATION_PERIODS} recent")
+    values = cells(vehicle.workbook_frames(Landing(spark, data_dir)["vehicle_sheets"]))
+    return values.selectExpr("sheet_url", "obs_date", "label", "obs_value", f"back < {ACCUMULATION_PERIODS} AS recent")
 
 
 def crime_monthly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,7 +60,7 @@ def crime_monthly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def crime_state_capital_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Robberies in state and capital; ``recent`` marks the latest month and the two years before it."""
-    return crime.robbery_series(Landing(spark, data_dir)["crime_payloads"]).select(
+    return with_recency(crime.robbery_series(Landing(spark, data_dir)["crime_payloads"]), ["area"]).select(
         "area",
         "obs_date",
         "state_cases",

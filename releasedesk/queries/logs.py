@@ -5,7 +5,6 @@ from __future__ import annotations
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from releasedesk.plans.log_checks import day_activity, fuel_completeness
 from releasedesk.plans.schedule import all_releases
@@ -36,7 +35,7 @@ def log_day_append(
 ) -> DataFrame:
     """Log everything that is scheduled for the run day and not logged yet, and return the whole stored log."""
     log = stored_log(spark, data_dir, output_dir)
-    log.record(run_day, all_releases(Landing(spark, data_dir)).where(F.col("release_date") == run_day))
+    log.record(run_day, all_releases(Landing(spark, data_dir), on=run_day))
     return log.read_all()
 
 

@@ -5,62 +5,69 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from releasedesk.functions.frames import ACCUMULATION_PERIODS, FRAME_COLUMNS
+from releasedesk.plans.fuel_history import BUSINESS_DAYS_PER_YEAR
 from releasedesk.plans.gallery import all_posts
 from releasedesk.plans.reports import bank
-from releasedesk.plans.reports.crime import robbery_lines
+from releasedesk.plans.reports.crime import robbery_reports
 from releasedesk.plans.reports.fuel import gap_reports
 from releasedesk.plans.reports.stats import percent_lines
-from releasedesk.plans.reports.survey import confidence_lines
-from releasedesk.plans.reports.vehicle import sector_lines
+from releasedesk.plans.reports.survey import confidence_reports
+from releasedesk.plans.reports.vehicle import sector_reports
 from releasedesk.queries import DEFAULT_RUN_DAY
 from releasedesk.queries.fuel import fuel_combined_history
+from releasedesk.sources.bank import bank_frames
 from releasedesk.sources.catalogs import usable_entries
-from releasedesk.sources.crime import robbery_series
+from releasedesk.sources.crime import robbery_frames
+from releasedesk.sources.fuel import gap_frames
 from releasedesk.sources.landing import Landing
-from releasedesk.sources.stats import entry_frames
-from releasedesk.sources.survey import survey_cells
-from releasedesk.sources.vehicle import area_cells, sheet_links
+from releasedesk.sources.stats import stats_frames
+from releasedesk.sources.survey import survey_frames
+from releasedesk.sources.vehicle import area_frames, sheet_links
 from releasedesk.storage.scratch import output_folder
 
 
-def _by_entry(spark: SparkSession, data_dir: str, *kinds: str) -> DataFrame:
+def _bank_report(spark: SparkSession, data_dir: str, *kinds: str) -> DataFrame:
     landing = Landing(spark, data_dir)
     return bank.detailed_report(landing["bank_catalog"], landing["series_points"], *kinds)
 
 
-def _by_label(spark: SparkSession, data_dir: str, *kinds: str) -> DataFrame:
-    return _by_entry(spark, data_dir, *kinds).selectExpr("entry_id", "label", "* EXCEPT (entry_id, label, body)")
+def _line_rows(reports: DataFrame, *leading: str) -> DataFrame:
+    """A row for each of a report's ``lines``: the columns that name it, ``last_date`` and its figures."""
+    lines = reports.selectExpr(leading[0], "last_date", "inline_outer(lines)").where("line IS NOT NULL")
+    return lines.selectExpr(*leading, f"* EXCEPT ({', '.join(leading)})")
 
 
 def report_bank_percent(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest monthly and twelve-month change of each activity indicator, with its direction."""
-    return _by_entry(spark, data_dir, "percent")
+    return _bank_report(spark, data_dir, "percent")
 
 
 def report_currency_flow(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each currency flow's total for its latest month and for twelve months, as inflow or outflow."""
-    return _by_entry(spark, data_dir, "flow")
+    return _bank_report(spark, data_dir, "flow")
 
 
 def report_money_supply(spark: SparkSession, data_dir: str) -> DataFrame:
     """The money stock with its change over a month, over a year and since the ends of 2022 and 2019."""
-    return _by_entry(spark, data_dir, "money")
+    return _bank_report(spark, data_dir, "money")
 
 
 def report_interest_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each interest rate with its moves in basis points over one and twelve periods."""
-    return _by_label(spark, data_dir, "rates")
+    return _bank_report(spark, data_dir, "rates")
 
 
 def report_credit_balances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each component of a credit balance beside the total, with its change over one and twelve periods."""
-    return _by_label(spark, data_dir, "credit")
+    return _bank_report(spark, data_dir, "credit")
 
 
 def report_signed_balances(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest fiscal and external balances as signed amounts of money."""
-    return _by_label(spark, data_dir, "fiscal", "external")
+    return _bank_report(spark, data_dir, "fiscal", "external")
 
 
 def reports_table_build(
@@ -73,7 +80,8 @@ def reports_table_build(
     landing, folder = Landing(spark, data_dir), output_folder(spark, output_dir)
     catalog = landing["bank_catalog"]
     table = bank.reports_table(folder / "bank_reports")
-    table.replace(bank.all_reports(bank.reported_cells(catalog, landing["series_points"]), kinds))
+    frames = bank_frames(catalog.where(F.col("text_report").isin(*kinds)), landing["series_points"])
+    table.replace(bank.with_reports(frames, kinds))
     bank.unknown_kinds_list(folder / "unknown_kinds").replace(bank.entries_of_unknown_kind(catalog, kinds))
     return table.read()
 
@@ -81,30 +89,33 @@ def reports_table_build(
 def report_survey_confidence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each survey index's monthly and twelve-month accumulated change, with a three-way trend."""
     landing = Landing(spark, data_dir)
-    return confidence_lines(survey_cells(usable_entries(landing, "survey"), landing["survey_pages"]))
+    frames = survey_frames(usable_entries(landing, "survey"), landing["survey_pages"], ACCUMULATION_PERIODS)
+    return _line_rows(confidence_reports(frames), "entry_id", "label_pos", "label")
 
 
 def report_stats_percent(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest monthly and twelve-month change of each statistics indicator, in words."""
     landing = Landing(spark, data_dir)
-    entries = usable_entries(landing, "stats")
-    return percent_lines(entries, entry_frames(entries, landing["stats_payloads"]))
+    return percent_lines(stats_frames(usable_entries(landing, "stats"), landing["stats_payloads"], depth=1))
 
 
 def report_vehicle_sector(spark: SparkSession, data_dir: str) -> DataFrame:
     """Changes in each area's vehicle registrations, production and exports, in two sections."""
     landing = Landing(spark, data_dir)
-    return sector_lines(area_cells(sheet_links(landing["site_pages"]), landing["vehicle_sheets"]))
+    frames = area_frames(sheet_links(landing["site_pages"]), landing["vehicle_sheets"], ACCUMULATION_PERIODS)
+    return _line_rows(sector_reports(frames), "area", "line_no", "section", "caption")
 
 
 def report_crime_robbery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Robberies in each state and its capital, with monthly and twelve-month accumulated change."""
-    return robbery_lines(robbery_series(Landing(spark, data_dir)["crime_payloads"]))
+    frames = robbery_frames(Landing(spark, data_dir)["crime_payloads"], ACCUMULATION_PERIODS)
+    return _line_rows(robbery_reports(frames), "area", "scope")
 
 
 def report_fuel_gap(spark: SparkSession, data_dir: str, run_day: date = DEFAULT_RUN_DAY) -> DataFrame:
     """Each fuel's latest price gap beside its one-year mean."""
-    return gap_reports(fuel_combined_history(spark, data_dir, run_day))
+    frames = gap_frames(fuel_combined_history(spark, data_dir, run_day), BUSINESS_DAYS_PER_YEAR)
+    return gap_reports(frames).drop(*FRAME_COLUMNS)
 
 
 def report_post_texts(spark: SparkSession, data_dir: str, run_day: date = DEFAULT_RUN_DAY) -> DataFrame:

@@ -9,14 +9,15 @@ from pyspark.sql import functions as F
 
 from releasedesk.functions.dates import month_label
 from releasedesk.operators import changes, resample
+from releasedesk.operators.frames import cells
 from releasedesk.operators.latest import POINT_KEY, current_points, with_recency
 from releasedesk.operators.revisions import revised_points
 from releasedesk.operators.seasonal import latest_surprise
-from releasedesk.plans.charts.points import BAR_MONTHS, latest_dates
+from releasedesk.plans.charts.points import BAR_MONTHS
 from releasedesk.plans.series_health import fetch_coverage, freshness
 from releasedesk.plans.series_store import current_points_table, merge_fetches
 from releasedesk.queries import DEFAULT_RUN_DAY
-from releasedesk.sources.bank import aligned, frame_cells, percent_frames
+from releasedesk.sources.bank import bank_frames, percent_rows
 from releasedesk.sources.landing import Landing
 from releasedesk.storage.scratch import output_folder
 
@@ -30,14 +31,15 @@ def _current(spark: SparkSession, data_dir: str) -> DataFrame:
 def indicator_frames(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each bank entry's series under their labels, aligned on date and scaled by its multiplier."""
     landing = Landing(spark, data_dir)
-    return aligned(frame_cells(landing["bank_catalog"], landing["series_points"])).drop("recency")
+    frames = bank_frames(landing["bank_catalog"], landing["series_points"])
+    return cells(frames).select("entry_id", "obs_date", "label", "label_pos", "obs_value")
 
 
 def raw_index_to_percent(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly and twelve-month accumulated change of the entries that are delivered as index levels."""
     landing = Landing(spark, data_dir)
-    cells = frame_cells(landing["bank_catalog"].where("is_raw"), landing["series_points"])
-    return percent_frames(cells).drop("recency")
+    frames = bank_frames(landing["bank_catalog"].where("is_raw"), landing["series_points"])
+    return percent_rows(frames).select("entry_id", "obs_date", "mom_pct", "yoy_pct")
 
 
 def series_period_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,7 +77,7 @@ def series_year_end_levels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def series_latest_points(spark: SparkSession, data_dir: str, count: int = BAR_MONTHS) -> DataFrame:
     """The latest points of every series, by default the stretch that a bar chart shows."""
-    latest = latest_dates(with_recency(_current(spark, data_dir), _SERIES), count)
+    latest = with_recency(_current(spark, data_dir), _SERIES).where(F.col("recency") <= count)
     return latest.select(*POINT_KEY, "obs_value", "recency", month_label(F.col("obs_date")).alias("month_label"))
 
 

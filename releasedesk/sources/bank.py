@@ -1,25 +1,21 @@
-"""The central bank's series, arranged into one frame per catalog entry.
-
-A frame has a column per label and a row per date of any of its series. It is held as *cells*, one row
-per point that exists, because reports and charts can treat an absent cell as null without building it.
-"""
+"""The central bank's series, arranged into one frame per catalog entry."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from releasedesk.functions.frames import ANNUAL_LABEL, MONTHLY_LABEL, accumulated_change, period_change, values_of
 from releasedesk.functions.numbers import finite, snap_to_zero
-from releasedesk.operators.changes import by_date, period_change, with_accumulated_change
-from releasedesk.operators.latest import current_points, restrict, with_recency
-from releasedesk.operators.skew import spread_join
+from releasedesk.functions.structs import struct_of
+from releasedesk.operators.frames import date_rows, latest_dates, latest_first
+from releasedesk.operators.latest import current_points, restrict
+from releasedesk.operators.skew import Lanes
 from releasedesk.sources.catalogs import multiplier
 
-# The labels of an entry's monthly and twelve-month series.
-MONTHLY_LABEL = "MoM"
-ANNUAL_LABEL = "YoY"
+# What an entry's frame replaces; its other columns stay beside the frame.
+_RECIPE = ("series_ids", "series_labels", "multiplier")
 
-_ENTRY_COLUMNS = ("entry_id", "indicator", "is_raw", "text_report", "chart_report")
 _PAIRS = """
     filter(
         transform(series_labels, (label, i) -> struct(i + 1 AS label_pos, label, get(series_ids, i) AS series_code)),
@@ -29,78 +25,70 @@ _PAIRS = """
 _LAST_PAIR_OF_EACH_LABEL = """
     filter(pairs, pair -> NOT exists(pairs, later -> later.label = pair.label AND later.label_pos > pair.label_pos))
 """
+# Most series have every date of their frame. The others get their missing dates appended, for which
+# arrays_zip supplies nulls, and are sorted again.
+_ALIGNED_SERIES = """
+    transform(parts, part -> struct(part.label_pos, part.label, if(
+        size(part.own_dates) = size(dates),
+        part.obs_values,
+        sort_array(arrays_zip(part.own_dates || array_except(dates, part.own_dates), part.obs_values), false).obs_values
+    ) AS obs_values))
+"""
 
 
-def _labelled_series(entries: DataFrame) -> DataFrame:
-    """Pair labels and codes by position, skipping pairs with a null; a repeated label keeps its last."""
-    return (
-        entries.withColumn("pairs", F.expr(_PAIRS))
-        .select(*_ENTRY_COLUMNS, multiplier().alias("multiplier"), F.expr(_LAST_PAIR_OF_EACH_LABEL).alias("pairs"))
-        .selectExpr("*", "size(pairs) AS label_count", "posexplode(pairs) AS (place, pair)")
-        .selectExpr(*_ENTRY_COLUMNS, "multiplier", "label_count", "pair.*", "place = 0 AS is_first_label")
-    )
-
-
-def frame_cells(entries: DataFrame, points: DataFrame, needed: str | None = None) -> DataFrame:
-    """The current, scaled points of every entry whose series all have points.
-
-    Beside the entry's id, name and kinds, a cell has ``label``, ``label_pos``, ``is_first_label``,
-    ``obs_date`` and ``obs_value``, and the frame's ``recency`` and ``last_date``.
+def bank_frames(entries: DataFrame, points: DataFrame, depth: int | None = None) -> DataFrame:
+    """The frame of every entry whose series all have points: their current values, aligned and scaled.
 
-    ``needed`` is a SQL condition on ``recency``, ``obs_date`` and ``last_date`` that names the recent
-    stretch or the fixed dates that the caller goes on to use. Each series is cut to it before being
-    handed to its entries. That loses nothing, as what is recent in a frame is recent in its own series;
-    other cells may remain.
+    With ``depth`` a frame holds only that many latest dates. Each series is then cut before it is handed to
+    its entries, which loses nothing, as what is recent in a frame is recent in its own series.
     """
-    labelled = _labelled_series(entries)
-    series = restrict(current_points(points), labelled, ["series_code"]).drop("fetched_at")
-    if needed:
-        series = with_recency(series, ["series_code"]).where(f"recency = 1 OR {needed}")
-    cells = with_recency(spread_join(labelled, series, ["series_code"], spread_by="entry_id"), ["entry_id"])
-    return (
-        cells.withColumn("labels_found", F.size(F.collect_set("label_pos").over(Window.partitionBy("entry_id"))))
-        .where("labels_found = label_count")
-        .withColumn("obs_value", finite(F.expr("obs_value * multiplier")))
-        .drop("labels_found", "label_count", "multiplier", "series_code")
+    codes = entries.selectExpr("explode(series_ids) AS series_code")
+    lanes = Lanes(codes, ["series_code"])
+    histories = (
+        lanes.copy(restrict(current_points(points), codes, ["series_code"]))
+        .groupBy(*lanes.join_keys)
+        .agg(latest_first(F.struct("obs_date", "obs_value"), depth).alias("points"))
+        .selectExpr(*lanes.join_keys, "points.obs_date AS own_dates", "points.obs_value AS unscaled")
     )
-
-
-def labelled_value(label: str | Column) -> Column:
-    """Aggregate the cells of one date into the value of a label; null if there is no such cell."""
-    return F.max(F.when(F.col("label") == label, F.col("obs_value")))
-
-
-def aligned(cells: DataFrame) -> DataFrame:
-    """The frames written out in full: a cell for every date and label, null where a series has no point."""
-    labels = F.collect_set(F.struct("label_pos", "label")).over(Window.partitionBy("entry_id"))
-    dated = ("entry_id", "obs_date", "recency")
-    return (
-        cells.withColumn("labels", labels)
-        .groupBy(*dated)
-        .agg(
-            F.any_value("labels").alias("labels"),
-            F.map_from_entries(F.collect_list(F.struct("label_pos", "obs_value"))).alias("row"),
-        )
-        .selectExpr(*dated, "row", "inline(labels)")
-        .selectExpr(*dated, "label", "label_pos", "row[label_pos] AS obs_value")
+    scaled = F.transform("unscaled", lambda value: finite(value * F.col("multiplier")))
+    part = F.struct("label_pos", "label", "own_dates", scaled.alias("obs_values"))
+    described = [name for name in entries.columns if name not in ("entry_id", *_RECIPE)]
+    frames = (
+        lanes.deal(_labelled_codes(entries), spread_by="entry_id")
+        .join(histories, lanes.join_keys)
+        .groupBy("entry_id", "label_count")
+        .agg(F.sort_array(F.collect_list(part)).alias("parts"), *(F.expr(f"any_value({n}) {n}") for n in described))
+        .where("size(parts) = label_count")
+        .withColumn("dates", F.expr("sort_array(array_distinct(flatten(parts.own_dates)), false)"))
+        .selectExpr("entry_id", *described, "dates", f"{_ALIGNED_SERIES} AS series")
     )
+    return frames if depth is None else latest_dates(frames, depth)
 
 
-def percent_frames(cells: DataFrame) -> DataFrame:
-    """``mom_pct`` and ``yoy_pct`` on every date of a frame.
+def percents(back: int | Column = 0) -> dict[str, Column]:
+    """A frame's ``mom_pct`` and ``yoy_pct`` on one of its dates.
 
     A raw entry's series are index levels, which become the change on the previous date and the
     twelve-month accumulated change. Any other entry's series are those percents already.
     """
-    order = by_date(["entry_id"])
-    dates = cells.groupBy("entry_id", "is_raw", "obs_date", "recency").agg(
-        labelled_value(MONTHLY_LABEL).alias("monthly"), labelled_value(ANNUAL_LABEL).alias("annual")
-    )
-    is_raw, monthly = F.col("is_raw"), F.col("monthly")
-    return with_accumulated_change(dates, "annual", order).select(
-        "entry_id",
-        "obs_date",
-        "recency",
-        F.when(is_raw, snap_to_zero(period_change(monthly, 1, order))).otherwise(monthly).alias("mom_pct"),
-        F.when(is_raw, F.col("accumulated_pct")).otherwise(F.col("annual")).alias("yoy_pct"),
+    is_raw, monthly, annual = F.col("is_raw"), values_of(MONTHLY_LABEL), values_of(ANNUAL_LABEL)
+    return {
+        "mom_pct": F.when(is_raw, snap_to_zero(period_change(monthly, back=back))).otherwise(F.get(monthly, back)),
+        "yoy_pct": F.when(is_raw, snap_to_zero(accumulated_change(annual, back))).otherwise(F.get(annual, back)),
+    }
+
+
+def percent_rows(frames: DataFrame, count: int | None = None) -> DataFrame:
+    """The ``percents`` of all of each frame's dates or of its ``count`` latest, as in ``date_rows``."""
+    dates = F.col("dates") if count is None else F.slice("dates", 1, count)
+    figures = F.transform(dates, lambda _, back: struct_of(**percents(back)))
+    return date_rows(frames, count, percents=figures).select("*", "percents.*").drop("percents")
+
+
+def _labelled_codes(entries: DataFrame) -> DataFrame:
+    """Pair labels and codes by position, skipping pairs with a null; a repeated label keeps its last."""
+    return (
+        entries.withColumns({"multiplier": multiplier(), "pairs": F.expr(_PAIRS)})
+        .withColumn("pairs", F.expr(_LAST_PAIR_OF_EACH_LABEL))
+        .selectExpr("* EXCEPT (pairs)", "size(pairs) AS label_count", "inline_outer(pairs)")
     )

@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from releasedesk.functions.dates import MONTH_NAMES, add_business_days, named_month, parse_date, parse_leading_date
 from releasedesk.functions.markup import Element, text_of
 from releasedesk.functions.payloads import json_records
-from releasedesk.sources.site_pages import newest_pages, page_html
-
-EVENT_COLUMNS = ("event", "release_date", "reference_date")
+from releasedesk.functions.structs import struct_of
+from releasedesk.operators.union import union_labelled
+from releasedesk.sources.site_pages import newest_pages, page_html, pages_of_kind
 
 # What the three calendars call their parts.
 _BANK_EVENT_FIELDS = "evento STRING, dataEvento STRING, descricao STRING"
@@ -46,10 +46,10 @@ def read_bank_calendars(pages: DataFrame) -> DataFrame:
     """Events of the bank's JSON calendars; ``reference_date`` is null if the description names no month."""
     items = F.transform(
         json_records(F.col("body"), _BANK_EVENT_FIELDS, ["conteudo"]),
-        lambda item: F.struct(
-            item["evento"].alias("event"),
-            parse_leading_date(item["dataEvento"]).alias("release_date"),
-            F.regexp_extract(text_of(item["descricao"]), _BANK_PERIOD, 0).alias("period"),
+        lambda item: struct_of(
+            event=item["evento"],
+            release_date=parse_leading_date(item["dataEvento"]),
+            period=F.regexp_extract(text_of(item["descricao"]), _BANK_PERIOD, 0),
         ),
     )
     month = named_month(F.substring_index("period", " ", 1), F.substring("period", -4, 4), any_case=True)
@@ -92,18 +92,24 @@ def listed_events(site_pages: DataFrame, publisher: str) -> DataFrame:
     return CALENDAR_READERS[publisher](newest_pages(site_pages, f"{publisher}_calendar")).drop("fetched_at")
 
 
+def polled_events(site_pages: DataFrame) -> DataFrame:
+    """The events on every fetch of every calendar, under their ``publisher``."""
+    events = {name: read(pages_of_kind(site_pages, f"{name}_calendar")) for name, read in CALENDAR_READERS.items()}
+    return union_labelled(events, "publisher")
+
+
 def with_flow_events(bank_events: DataFrame) -> DataFrame:
     """Follow each external-sector release with its currency-flow release, marked as ``derived``.
 
     Both come out of one pass, as a union would parse every calendar twice.
     """
     event, release_date = F.col("event"), F.col("release_date")
-    listed = F.struct(*EVENT_COLUMNS, F.lit(False).alias("derived"))
-    flow = F.struct(
-        F.overlay(event, F.lit(CURRENCY_FLOW_EVENT), 1, len(EXTERNAL_SECTOR_EVENT)).alias("event"),
-        add_business_days(release_date, CURRENCY_FLOW_DELAY).alias("release_date"),
-        release_date.alias("reference_date"),
-        F.lit(True).alias("derived"),
+    listed = F.expr("struct(event, release_date, reference_date, false AS derived)")
+    flow = struct_of(
+        event=F.overlay(event, F.lit(CURRENCY_FLOW_EVENT), 1, len(EXTERNAL_SECTOR_EVENT)),
+        release_date=add_business_days(release_date, CURRENCY_FLOW_DELAY),
+        reference_date=release_date,
+        derived=True,
     )
     releases = F.when(event.startswith(EXTERNAL_SECTOR_EVENT), F.array(listed, flow)).otherwise(F.array(listed))
     return bank_events.select(F.inline(releases))

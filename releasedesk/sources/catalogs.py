@@ -32,6 +32,12 @@ def usable_entries(landing: Landing, publisher: str) -> DataFrame:
     return entries.where("indicator IS NOT NULL" if publisher == "bank" else is_complete(entries))
 
 
+def entry_events(landing: Landing) -> DataFrame:
+    """The ``publisher``, ``entry_id``, ``event`` and ``indicator`` of the usable entries of all three catalogs."""
+    entries = {name: usable_entries(landing, name) for name in CATALOG_PUBLISHERS}
+    return union_labelled(entries, "publisher").select("publisher", "entry_id", "event", "indicator")
+
+
 def distinct_codes() -> Column:
     """An entry's series codes, each once and without nulls."""
     return F.array_distinct(F.array_compact("series_ids"))

@@ -7,10 +7,13 @@ from pyspark.sql import functions as F
 
 from releasedesk.functions.dates import MONTH_NAMES, month_start
 from releasedesk.functions.payloads import json_records
-from releasedesk.operators.latest import newest_documents, with_recency
+from releasedesk.operators.columns import computed_once
+from releasedesk.operators.frames import pack
+from releasedesk.operators.latest import newest_documents
 
 ROBBERY_OFFENCE = "TOTAL DE ROUBO - OUTROS (1)"
 FIRST_ROBBERY_YEAR = 2022
+SCOPES = {"estado": "state_cases", "capital": "capital_cases"}
 
 # The groups under which the service files a whole state and its capital.
 _IS_STATE = "group_type = 'ESTADO' AND group_no = 0"
@@ -31,9 +34,9 @@ def monthly_counts(payloads: DataFrame) -> DataFrame:
 
 
 def robbery_series(payloads: DataFrame) -> DataFrame:
-    """``state_cases`` and ``capital_cases`` of the months that both have, with ``recency`` and ``last_date``."""
+    """``state_cases`` and ``capital_cases`` of each area, in the months that both have."""
     relevant = payloads.where(f"ref_year >= {FIRST_ROBBERY_YEAR} AND ({_IS_STATE} OR {_IS_CAPITAL})")
-    months = (
+    return (
         _released_months(relevant)
         .withColumn("offence_pos", F.array_position("offences", ROBBERY_OFFENCE).cast("int"))
         .where("offence_pos > 0")
@@ -44,8 +47,14 @@ def robbery_series(payloads: DataFrame) -> DataFrame:
             F.expr(f"max(cases) FILTER (WHERE {_IS_CAPITAL}) AS capital_cases"),
             F.count("*").alias("scopes"),
         )
+        .where("scopes = 2")
+        .drop("scopes")
     )
-    return with_recency(months.where("scopes = 2").drop("scopes"), ["area"])
+
+
+def robbery_frames(payloads: DataFrame, depth: int | None = None) -> DataFrame:
+    """Each area's ``robbery_series`` as a frame with a series per scope."""
+    return pack(robbery_series(payloads), ["area"], SCOPES, depth=depth)
 
 
 def _released_months(payloads: DataFrame) -> DataFrame:
@@ -56,8 +65,7 @@ def _released_months(payloads: DataFrame) -> DataFrame:
     records = json_records(F.col("body"), _OFFENCE_FIELDS, ["data", 0, "listaDados"])
     counts_by_month = F.expr(f"array({', '.join(f'records.{month}' for month in _MONTH_FIELDS)})")
     return (
-        newest_documents(payloads, [*_GROUP, "ref_year"])
-        .select(*_GROUP, "ref_year", records.alias("records"))
+        computed_once(newest_documents(payloads, [*_GROUP, "ref_year"]), records=records)
         .select("*", F.posexplode(counts_by_month).alias("months_before", "counts"))
         .select(
             *_GROUP,

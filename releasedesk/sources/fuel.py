@@ -6,8 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from releasedesk.functions.dates import parse_date
-from releasedesk.functions.markup import Element, text_of, text_runs
+from releasedesk.functions.markup import Element, text_runs
 from releasedesk.functions.numbers import finite, parse_prose_number
+from releasedesk.operators.columns import computed_once
+from releasedesk.operators.frames import pack
 from releasedesk.sources.site_pages import newest_pages, page_html
 
 BULLETIN_KEY = ("area", "gap_date")
@@ -27,7 +29,7 @@ _AMOUNT = r"média de:?\n? ?([+\-–]?R\$[0-9]+(?:,[0-9]+)?)"
 def listing_dates(site_pages: DataFrame) -> DataFrame:
     """The title and day of the latest bulletin that each area lists."""
     titles = newest_pages(site_pages, "fuel_listing").select(
-        "area", text_of(LISTING_TITLE.first(page_html())).alias("title")
+        "area", F.get(LISTING_TITLE.texts(page_html()), 0).alias("title")
     )
     return titles.withColumn("listed_date", parse_date(F.substring_index("title", " - ", -1), "dd/MM/yyyy"))
 
@@ -39,9 +41,10 @@ def read_bulletins(pages: DataFrame) -> DataFrame:
     """
     carried = [name for name in pages.columns if name != "body"]
     gap_sentences = F.array_join(F.filter("runs", lambda run: run.startswith(_GAP_SENTENCE)), " ")
-    found = F.struct(
-        F.regexp_extract_all(gap_sentences, F.lit(_PERCENT), 0).alias("percents"),
-        F.regexp_extract_all(F.array_join("runs", ""), F.lit(_AMOUNT), 1).alias("amounts"),
+    searched = computed_once(
+        pages.withColumn("runs", text_runs(BULLETIN_CONTENT.first(page_html()))),
+        percents=F.regexp_extract_all(gap_sentences, F.lit(_PERCENT), 0),
+        amounts=F.regexp_extract_all(F.array_join("runs", ""), F.lit(_AMOUNT), 1),
     )
     is_ok = F.array_size("amounts") >= 2
     figures = {
@@ -50,15 +53,10 @@ def read_bulletins(pages: DataFrame) -> DataFrame:
         "gasolina_pct": F.try_element_at("percents", F.lit(-1)),
         "gasolina_brl": F.get("amounts", 1),
     }
-    # Passing the matches through a generator keeps a later filter from searching the page again.
-    return (
-        pages.withColumn("runs", text_runs(BULLETIN_CONTENT.first(page_html())))
-        .select(*carried, F.isnull("body").alias("failed"), F.inline(F.array(found)))
-        .select(
-            *carried,
-            F.when(F.col("failed"), "failed").when(is_ok, "ok").otherwise("rejected").alias("outcome"),
-            *(F.when(is_ok, parse_prose_number(text)).alias(name) for name, text in figures.items()),
-        )
+    return searched.select(
+        *carried,
+        F.when(F.isnull("body"), "failed").when(is_ok, "ok").otherwise("rejected").alias("outcome"),
+        *(F.when(is_ok, parse_prose_number(text)).alias(name) for name, text in figures.items()),
     )
 
 
@@ -76,7 +74,20 @@ def complete_history(history: DataFrame) -> DataFrame:
     return clean_history(history).where(has_all_figures())
 
 
-def by_fuel(history: DataFrame) -> DataFrame:
-    """Replace the figures of each row by two rows of ``fuel`` and ``gap_pct``."""
-    fuels = ", ".join(f"'{fuel}', {fuel}" for fuel in FUEL_TITLES)
-    return history.selectExpr("*", f"stack({len(FUEL_TITLES)}, {fuels}) AS (fuel, gap_pct)").drop(*FIGURES)
+def by_fuel(history: DataFrame, **per_fuel: str) -> DataFrame:
+    """Replace the figures of each row by two rows of ``fuel`` and ``gap_pct``.
+
+    ``per_fuel`` names further columns that exist once for each fuel, as in ``mean="{fuel}_mean"``.
+    """
+    patterns = {"gap_pct": "{fuel}", **per_fuel}
+    sources = {fuel: [pattern.format(fuel=fuel) for pattern in patterns.values()] for fuel in FUEL_TITLES}
+    rows = ", ".join(f"'{fuel}', {', '.join(columns)}" for fuel, columns in sources.items())
+    stacked = history.selectExpr("*", f"stack({len(sources)}, {rows}) AS (fuel, {', '.join(patterns)})")
+    return stacked.drop(*FIGURES, *(column for columns in sources.values() for column in columns))
+
+
+def gap_frames(history: DataFrame, depth: int | None = None) -> DataFrame:
+    """A frame per ``area`` and ``fuel`` of a complete history, with the gap in percent as its only series."""
+    areas = pack(history, ["area"], {fuel: fuel for fuel in FUEL_TITLES}, "gap_date", depth)
+    fuels = areas.selectExpr("area", "dates", "explode_outer(series) AS own")
+    return fuels.selectExpr("area", "own.label AS fuel", "dates", "array(own) AS series")

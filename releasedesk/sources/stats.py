@@ -1,4 +1,4 @@
-"""The statistics service's JSON answers. After the newest answer is picked, nothing is shuffled again."""
+"""The statistics service's JSON answers. An answer's records stay in the task that picked it."""
 
 from __future__ import annotations
 
@@ -6,9 +6,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from releasedesk.functions.dates import parse_date
+from releasedesk.functions.frames import ANNUAL_LABEL, MONTHLY_LABEL
 from releasedesk.functions.numbers import parse_number
 from releasedesk.functions.payloads import json_records
-from releasedesk.operators.latest import newest_documents, with_recency
+from releasedesk.functions.structs import struct_of
+from releasedesk.operators.frames import pack
+from releasedesk.operators.latest import newest_documents
 from releasedesk.operators.skew import spread_join
 
 # The service's fields for value, period and label.
@@ -23,18 +26,18 @@ def payload_records(payloads: DataFrame, wanted: DataFrame | None = None) -> Dat
     """The readable records of each table's newest answer, numbered from the one after the header."""
     records = F.transform(
         json_records(F.col("body"), _RECORD_FIELDS),
-        lambda record, place: F.struct(
-            place.alias("record_no"),
-            parse_date(record["D3C"], "yyyyMM").alias("obs_date"),
-            record["D2N"].alias("label"),
-            parse_number(record["V"]).alias("obs_value"),
+        lambda record, place: struct_of(
+            record_no=place,
+            obs_date=parse_date(record["D3C"], "yyyyMM"),
+            label=record["D2N"],
+            obs_value=parse_number(record["V"]),
         ),
     )
     newest = newest_documents(payloads, ["table_code"], wanted)
     return newest.select("table_code", F.inline(records)).where("record_no > 0").dropna()
 
 
-def series_frames(records: DataFrame) -> DataFrame:
+def monthly_measures(records: DataFrame) -> DataFrame:
     """One row per table and month in which all its labels have a value, with the two measures.
 
     A period sent twice keeps its first record. Of several labels for a measure, the first in code point
@@ -58,8 +61,8 @@ def series_frames(records: DataFrame) -> DataFrame:
     )
 
 
-def entry_frames(entries: DataFrame, payloads: DataFrame) -> DataFrame:
-    """Each entry's rows of ``series_frames``, with their ``recency`` and ``last_date``."""
-    frames = with_recency(series_frames(payload_records(payloads, wanted=entries)), ["table_code"])
-    users = entries.select("entry_id", "table_code")
-    return spread_join(users, frames, ["table_code"], spread_by="entry_id").drop("table_code", "label_count")
+def stats_frames(entries: DataFrame, payloads: DataFrame, depth: int | None = None) -> DataFrame:
+    """Each entry with the frame of its table's two measures, or with that frame's ``depth`` latest dates."""
+    measures = monthly_measures(payload_records(payloads, wanted=entries))
+    frames = pack(measures, ["table_code"], {MONTHLY_LABEL: "monthly_pct", ANNUAL_LABEL: "annual_pct"}, depth=depth)
+    return spread_join(entries, frames, ["table_code"], spread_by="entry_id")

@@ -1,14 +1,18 @@
-"""The survey portal's HTML result tables."""
+"""The survey portal's HTML result tables. A page becomes a frame inside its own row."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from releasedesk.functions.dates import parse_date
+from releasedesk.functions.frames import one_per_date
 from releasedesk.functions.markup import Element
 from releasedesk.functions.numbers import parse_number
-from releasedesk.operators.latest import newest_documents, with_recency
+from releasedesk.functions.structs import struct_of
+from releasedesk.operators.columns import computed_once
+from releasedesk.operators.frames import from_table
+from releasedesk.operators.latest import newest_documents
 from releasedesk.operators.skew import spread_join
 from releasedesk.sources.catalogs import request_codes
 from releasedesk.sources.site_pages import page_html
@@ -18,45 +22,37 @@ _ROW = Element("tr")
 _CELL = Element("td|th")
 
 
-def survey_cells(entries: DataFrame, pages: DataFrame) -> DataFrame:
-    """A row per entry, date and label, with the table's ``recency`` and ``last_date``.
+def survey_frames(entries: DataFrame, pages: DataFrame, depth: int | None = None) -> DataFrame:
+    """Each entry with the frame of its newest result table, or with that frame's ``depth`` latest dates.
 
     The portal does not name its columns usefully, so the catalog's labels name them by position. An
     entry whose table is not exactly as wide as its labels gives nothing: every name could be off by one.
     """
-    requests = entries.select("entry_id", "series_labels", request_codes().alias("codes"))
-    tables = _dated_rows(newest_documents(pages, ["codes"], wanted=requests))
-    dated = ("entry_id", "obs_date", "recency", "last_date")
-    return (
-        spread_join(requests, tables, ["codes"], spread_by="entry_id")
-        .where("header_cells = size(series_labels) + 1")
-        .selectExpr(*dated, "numbers", "posexplode(series_labels) AS (place, label)")
-        .selectExpr(*dated, "place + 1 AS label_pos", "label", "get(numbers, place) AS obs_value")
+    requests = entries.withColumn("codes", request_codes())
+    tables = _result_tables(newest_documents(pages, ["codes"], wanted=requests), depth)
+    named = spread_join(requests, tables, ["codes"], spread_by="entry_id").where(
+        "header_cells = size(series_labels) + 1 AND size(table_rows) > 0"
     )
+    return from_table(named.withColumnRenamed("series_labels", "labels").drop("codes", "header_cells"))
 
 
-def _dated_rows(pages: DataFrame) -> DataFrame:
-    """The last row of every valid date in each page's table. A page's rows stay in its task throughout."""
-    table = Window.partitionBy("codes")
-    rows = pages.select("codes", F.posexplode(_ROW.contents(RESULT_TABLE.first(page_html()))).alias("row_no", "html"))
-    rows = rows.select("codes", "row_no", _CELL.texts(F.col("html")).alias("cells")).select(
+def _result_tables(pages: DataFrame, depth: int | None) -> DataFrame:
+    """The width of each page's table, and the last of its rows for every valid date."""
+    texts = F.transform(_ROW.contents(RESULT_TABLE.first(page_html())), _CELL.texts)
+    tables = pages.select("codes", texts.alias("texts")).selectExpr(
         "codes",
-        "row_no",
-        F.size("cells").alias("width"),
-        F.get("cells", 0).alias("date_text"),
-        F.transform(F.expr("slice(cells, 2, size(cells))"), parse_number).alias("numbers"),
+        "get(texts, 0) AS header",
+        "slice(texts, 2, size(texts)) AS data_rows",
+        "exists(data_rows, cells -> get(cells, 0) LIKE '%/%/%') AS by_day",
     )
-    date_text = F.col("date_text")
-    by_day = F.max(F.expr("row_no > 0 AND date_text LIKE '%/%/%'")).over(table)
-    dated = rows.withColumns(
-        {
-            "header_cells": F.min_by("width", "row_no").over(table),
-            "obs_date": F.when(by_day, parse_date(date_text, "dd/MM/yyyy")).otherwise(parse_date(date_text, "MM/yyyy")),
-        }
-    )
-    last_rows = (
-        dated.where("row_no > 0 AND obs_date IS NOT NULL")
-        .groupBy("codes", "header_cells", "obs_date")
-        .agg(F.max_by("numbers", "row_no").alias("numbers"))
-    )
-    return with_recency(last_rows, ["codes"])
+
+    def read_row(cells: Column, row_no: Column) -> Column:
+        text = F.get(cells, 0)
+        day = F.when(F.col("by_day"), parse_date(text, "dd/MM/yyyy")).otherwise(parse_date(text, "MM/yyyy"))
+        numbers = F.transform(F.slice(cells, 2, F.size(cells)), parse_number)
+        return struct_of(obs_date=day, row_no=row_no, numbers=numbers)
+
+    rows = one_per_date(F.filter(F.transform("data_rows", read_row), lambda row: row["obs_date"].isNotNull()))
+    table_rows = rows if depth is None else F.slice(rows, 1, depth)
+    read = computed_once(tables, header_cells=F.size("header"), table_rows=table_rows)
+    return read.select("codes", "header_cells", "table_rows")

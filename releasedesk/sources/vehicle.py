@@ -8,7 +8,10 @@ from pyspark.sql import functions as F
 from releasedesk.functions.dates import parse_date, parse_leading_date
 from releasedesk.functions.markup import Element, attribute, strip, text_of
 from releasedesk.functions.numbers import parse_number
-from releasedesk.operators.latest import with_recency
+from releasedesk.functions.structs import struct_of
+from releasedesk.operators.columns import computed_once
+from releasedesk.operators.frames import from_table, latest_first
+from releasedesk.operators.latest import restrict
 from releasedesk.operators.skew import spread_join
 from releasedesk.sources.site_pages import newest_pages, page_html
 
@@ -43,11 +46,10 @@ def sheet_links(site_pages: DataFrame) -> DataFrame:
     """
     links = F.transform(
         _LINK.with_tags(F.coalesce(DOWNLOAD_TAB.first(page_html()), F.lit(""))),
-        lambda link: F.struct(text_of(link).alias("text"), attribute(link, "href").alias("href")),
+        lambda link: struct_of(text=text_of(link), href=attribute(link, "href")),
     )
     return (
-        newest_pages(site_pages, "vehicle_links")
-        .select("area", links.alias("links"))
+        computed_once(newest_pages(site_pages, "vehicle_links"), links=links)
         .withColumn("caption", F.get(F.filter("links.text", lambda text: text.contains(WORKBOOK_CAPTION)), 0))
         .selectExpr(
             "area",
@@ -57,11 +59,11 @@ def sheet_links(site_pages: DataFrame) -> DataFrame:
     )
 
 
-def workbook_cells(sheets: DataFrame) -> DataFrame:
-    """A row per workbook, date and named column, with the workbook's ``recency`` and ``last_date``.
+def workbook_frames(sheets: DataFrame, wanted: DataFrame | None = None, depth: int | None = None) -> DataFrame:
+    """The frame of every workbook's named columns, or of those workbooks whose ``sheet_url`` is ``wanted``.
 
-    A month entered twice keeps its later row. Both sides are aggregated before they meet, so a workbook
-    that landed many times is shuffled about once.
+    A month entered twice keeps its later row, and a name used twice its first column. Rows are aggregated
+    before they are shuffled, so a workbook that landed many times leaves each task once.
     """
     headers = (
         sheets.where(F.col("row_no") == _HEADER_ROW)
@@ -74,20 +76,19 @@ def workbook_cells(sheets: DataFrame) -> DataFrame:
         .agg(F.array(*map(_number_in_last_row, _VALUE_COLUMNS)).alias("numbers"))
         .where("obs_date IS NOT NULL")
     )
-    dated = ("sheet_url", "obs_date", "recency", "last_date")
-    return (
-        with_recency(months, ["sheet_url"])
-        .join(headers, "sheet_url")
-        .selectExpr(*dated, "numbers", "labels", "posexplode(labels) AS (place, label)")
-        .where("label != '' AND array_position(labels, label) = place + 1")
-        .selectExpr(*dated, "label", "numbers[place] AS obs_value")
+    tables = (
+        (months if wanted is None else restrict(months, wanted, ["sheet_url"]))
+        .groupBy("sheet_url")
+        .agg(latest_first(F.struct("obs_date", "numbers"), depth).alias("table_rows"))
+        .join(headers.where("exists(labels, label -> label != '')"), "sheet_url")
     )
+    named = "filter(series, s -> s.label != '' AND array_position(series.label, s.label) = s.label_pos)"
+    return from_table(tables).withColumn("series", F.expr(named))
 
 
-def area_cells(links: DataFrame, sheets: DataFrame) -> DataFrame:
-    """The ``workbook_cells`` of the workbook that each area links to."""
-    users = links.select("area", "sheet_url")
-    return spread_join(users, workbook_cells(sheets), ["sheet_url"], spread_by="area").drop("sheet_url")
+def area_frames(links: DataFrame, sheets: DataFrame, depth: int | None = None) -> DataFrame:
+    """Each area with the frame of the workbook that it links to."""
+    return spread_join(links, workbook_frames(sheets, links, depth), ["sheet_url"], spread_by="area")
 
 
 def _number_in_last_row(column: str) -> Column:

@@ -7,6 +7,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from releasedesk.storage.files import parquet_writer
 from releasedesk.storage.folder import Folder
 
 
@@ -16,6 +17,16 @@ def pin(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def pin_as_table(rows: DataFrame) -> DataFrame:
+    """``pin`` by way of Parquet files, for rows that go on into joins or are read a few columns at a time.
+
+    Spark then knows their true size when it decides what to broadcast, which a checkpoint does not tell it.
+    """
+    path = output_folder(rows.sparkSession, None).path
+    parquet_writer(rows).save(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def output_folder(spark: SparkSession, path: str | None) -> Folder:
     """The folder at ``path`` or, without one, a new folder in the working space."""
     return Folder(spark, path) if path else _shared_root(spark) / f"releasedesk-{uuid4().hex}"

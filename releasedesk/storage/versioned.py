@@ -84,13 +84,14 @@ class PartitionedTable(_Versioned):
         return read_parquet(self.folder.spark, self.schema, paths)
 
     def replace(self, rows: DataFrame, parts: Collection[str] | None = None) -> None:
-        """Make ``rows`` the content of ``parts``, or of the whole table."""
+        """Make the table's columns of ``rows`` the content of ``parts``, or of the whole table."""
         if parts is not None and not parts:
             return
         kept = {} if parts is None else {part: held for part, held in self._holders().items() if part not in parts}
         version = self._next_version()
         target = self._version_folder(version)
-        parquet_writer(rows.withColumn("part", self._part())).partitionBy("part").save(target.path)
+        stored = rows.select(*no_rows(self.folder.spark, self.schema).columns, self._part().alias("part"))
+        parquet_writer(stored).partitionBy("part").save(target.path)
         written = target.partition_values("part")
         if strays := kept.keys() & written:
             raise ValueError(f"rows belong to parts that were not to be replaced: {sorted(strays)}")

@@ -12,6 +12,7 @@ from releasedesk.operators.latest import FETCH_ORDER, latest_fetches
 from releasedesk.plans.fuel_history import CORRECTION_DAYS
 from releasedesk.sources.fuel import BULLETIN_KEY, FIGURES, clean_history, read_bulletins
 from releasedesk.sources.landing import SCHEMAS
+from releasedesk.storage.scratch import pin
 from releasedesk.storage.versioned import KeyedTable
 from releasedesk.streaming.job import StreamJob
 
@@ -36,11 +37,13 @@ class FuelUpsert(StreamJob):
             stored = clean_history(self.landing["fuel_gap"])
             self.history.create(stored.selectExpr("*", "NULL::TIMESTAMP_NTZ AS fetched_at", "NULL::BIGINT AS page_id"))
 
-    def absorb(self, batch: DataFrame) -> None:
+    def select(self, arrivals: DataFrame) -> DataFrame:
         in_time = F.datediff(F.to_date("fetched_at"), "gap_date").between(0, CORRECTION_DAYS)
-        pages = batch.where(in_time & is_business_day(F.col("gap_date")))
-        bulletins = read_bulletins(pages).where("outcome != 'rejected'").drop("outcome")
-        self.history.merge(latest_fetches(bulletins, BULLETIN_KEY), self.history.parts_of(pages))
+        bulletins = read_bulletins(arrivals.where(in_time & is_business_day(F.col("gap_date"))))
+        return bulletins.where("outcome != 'rejected'").drop("outcome")
+
+    def absorb(self, batch: DataFrame) -> None:
+        self.history.merge(pin(latest_fetches(batch, BULLETIN_KEY)))
 
     def result(self) -> DataFrame:
         return self.history.read().select(*BULLETIN_KEY, *FIGURES, "page_id")

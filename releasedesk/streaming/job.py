@@ -32,9 +32,13 @@ class StreamJob(ABC):
     def prepare(self) -> None:
         """Called at every start, before the first batch."""
 
+    def select(self, arrivals: DataFrame) -> DataFrame:
+        """The row-by-row part of the job, which runs in the stream and so reaches down to its file scan."""
+        return arrivals
+
     @abstractmethod
     def absorb(self, batch: DataFrame) -> None:
-        """Fold rows of the ``source`` table into the stored tables."""
+        """Fold one batch of what ``select`` gives into the stored tables."""
 
     @abstractmethod
     def result(self) -> DataFrame:
@@ -48,7 +52,7 @@ class StreamJob(ABC):
         )
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         return (
-            files.parquet(inbox)
+            self.select(files.parquet(inbox))
             .writeStream.foreachBatch(lambda batch, _: self.absorb(batch))
             .option("checkpointLocation", (self.folder / "checkpoint").path)
             .trigger(**trigger)

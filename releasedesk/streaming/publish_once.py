@@ -7,12 +7,11 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from releasedesk.operators.skew import spread_join
-from releasedesk.operators.union import union_labelled
-from releasedesk.sources.calendars import CALENDAR_READERS
-from releasedesk.sources.catalogs import usable_entries
-from releasedesk.sources.site_pages import pages_of_kind
+from releasedesk.operators.skew import spread_lookup
+from releasedesk.sources.calendars import polled_events
+from releasedesk.sources.catalogs import entry_events
 from releasedesk.storage.daily import DailyTable
+from releasedesk.storage.scratch import pin_as_table
 from releasedesk.streaming.job import StreamJob
 
 
@@ -26,19 +25,14 @@ class PublishOnce(StreamJob):
         schema = "publisher STRING, log_day DATE, indicator STRING"
         return DailyTable(self.folder / "queue", schema, keys=["publisher", "indicator"])
 
+    def select(self, arrivals: DataFrame) -> DataFrame:
+        due = polled_events(arrivals).where("release_date = to_date(fetched_at)")
+        return due.selectExpr("publisher", "event", "release_date AS log_day")
+
     def absorb(self, batch: DataFrame) -> None:
-        days = [day for (day,) in batch.select(F.to_date("fetched_at")).distinct().collect()]
-        events = {
-            publisher: read(pages_of_kind(batch, f"{publisher}_calendar")) for publisher, read in CALENDAR_READERS.items()
-        }
-        due_events = (
-            union_labelled(events, "publisher")
-            .where("release_date = to_date(fetched_at)")
-            .selectExpr("publisher", "event", "release_date AS log_day")
-            .distinct()
-        )
-        catalogs = {name: usable_entries(self.landing, name).select("entry_id", "event", "indicator") for name in events}
-        due = spread_join(union_labelled(catalogs, "publisher"), due_events, ["publisher", "event"], "entry_id")
+        events = pin_as_table(batch.distinct())
+        days = [day for (day,) in events.select("log_day").distinct().collect()]
+        due = spread_lookup(entry_events(self.landing), events, ["publisher", "event"], spread_by="entry_id")
         logged = self.landing["publication_log"].where(F.col("log_day").isin(days)).select("log_day", "indicator")
         publications = due.select("publisher", "log_day", "indicator").distinct()
         self.queue.append_new(publications.join(logged.distinct(), ["log_day", "indicator"], "left_anti"), days)

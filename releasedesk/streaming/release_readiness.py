@@ -12,7 +12,7 @@ from releasedesk.operators.latest import restrict
 from releasedesk.operators.skew import spread_lookup
 from releasedesk.plans.schedule import entry_releases
 from releasedesk.sources.catalogs import distinct_codes, entry_codes
-from releasedesk.storage.scratch import pin
+from releasedesk.storage.scratch import pin, pin_as_table
 from releasedesk.storage.versioned import PartitionedTable
 from releasedesk.streaming.job import StreamJob
 
@@ -42,12 +42,15 @@ class ReleaseReadiness(StreamJob):
     def _awaited(self) -> DataFrame:
         """A row per scheduled release and code. The schedule is read once in the life of the job."""
         releases = entry_releases(self.landing, "bank").where("reference_date IS NOT NULL")
-        return pin(entry_codes(releases, "release_date", "reference_date", F.size(distinct_codes()).alias("codes")))
+        codes = F.size(distinct_codes()).alias("codes")
+        return pin_as_table(entry_codes(releases, "release_date", "reference_date", codes))
+
+    def select(self, arrivals: DataFrame) -> DataFrame:
+        valued = arrivals.where(finite(F.col("obs_value")).isNotNull())
+        return valued.selectExpr("series_code", "obs_date AS reference_date", "fetched_at AS delivered_at")
 
     def absorb(self, batch: DataFrame) -> None:
-        valued = batch.where(finite(F.col("obs_value")).isNotNull())
-        seen = _earliest(valued.selectExpr("series_code", "obs_date AS reference_date", "fetched_at AS delivered_at"))
-        delivered = restrict(seen, self._awaited, _AWAITED_POINT)
+        delivered = pin(restrict(_earliest(batch), self._awaited, _AWAITED_POINT))
         parts = self.deliveries.parts_of(delivered)
         self.deliveries.replace(_earliest(self.deliveries.read(parts).unionByName(delivered)), parts)
 

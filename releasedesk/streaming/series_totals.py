@@ -9,14 +9,15 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from releasedesk.functions.numbers import percent_change, snap_to_zero
-from releasedesk.functions.recent import ACCUMULATION_PERIODS, PERIODS_PER_YEAR
-from releasedesk.operators.latest import current_points, restrict, with_recency
-from releasedesk.operators.merge import merge_packed_points, pack_points
+from releasedesk.functions.frames import ACCUMULATION_PERIODS, accumulated_change, period_change, total
+from releasedesk.functions.numbers import snap_to_zero
+from releasedesk.operators.latest import current_points, restrict
+from releasedesk.operators.merge import merge_points
 from releasedesk.sources.catalogs import entry_codes
+from releasedesk.storage.scratch import pin
 from releasedesk.storage.versioned import PartitionedTable
 from releasedesk.streaming.job import StreamJob
 
@@ -43,20 +44,16 @@ class SeriesHeadlines(StreamJob):
         )
 
     def absorb(self, batch: DataFrame) -> None:
-        keys = ["series_code"]
         parts = self.headlines.parts_of(batch)
-        latest = with_recency(current_points(batch), keys).where(F.col("recency") <= ACCUMULATION_PERIODS)
-        merged = merge_packed_points(self.headlines.read(parts), pack_points(latest, keys), keys)
+        merged = merge_points(self.headlines.read(parts), current_points(batch), ["series_code"], ACCUMULATION_PERIODS)
         values = F.col("points.obs_value")
-        rows = merged.select(
-            *keys,
-            F.get("points.obs_date", 0).alias("last_date"),
-            F.get(values, 0).alias("last_value"),
-            snap_to_zero(percent_change(F.get(values, 0), F.get(values, 1))).alias("mom_pct"),
-            snap_to_zero(percent_change(_year_sum(values, 0), _year_sum(values, 1))).alias("yoy_pct"),
-            F.slice("points", 1, ACCUMULATION_PERIODS).alias("points"),
-        )
-        self.headlines.replace(rows, parts)
+        figures = {
+            "last_date": F.get("points.obs_date", 0),
+            "last_value": F.get(values, 0),
+            "mom_pct": snap_to_zero(period_change(values)),
+            "yoy_pct": snap_to_zero(accumulated_change(values)),
+        }
+        self.headlines.replace(merged.withColumns(figures), parts)
 
     def result(self) -> DataFrame:
         return self.headlines.read().drop("points")
@@ -73,24 +70,13 @@ class FlowMonthTotals(StreamJob):
         return PartitionedTable(self.folder / "month_totals", schema, part_by="year(month_end)")
 
     def absorb(self, batch: DataFrame) -> None:
-        keys = ["series_code", "month_end"]
         month_end = F.last_day("obs_date")
         codes = entry_codes(self.landing["bank_catalog"].where("text_report = 'flow'"))
-        days = restrict(current_points(batch), codes, ["series_code"]).withColumn("month_end", month_end)
-        parts = self.totals.parts_of(batch.withColumn("month_end", month_end))
-        merged = merge_packed_points(self.totals.read(parts), pack_points(days, keys), keys)
-        figures = {"month_total": _sum(F.array_compact("points.obs_value")), "through_date": F.get("points.obs_date", 0)}
+        days = pin(restrict(current_points(batch), codes, ["series_code"]).withColumn("month_end", month_end))
+        parts = self.totals.parts_of(days)
+        merged = merge_points(self.totals.read(parts), days, ["series_code", "month_end"])
+        figures = {"month_total": total(F.array_compact("points.obs_value")), "through_date": F.get("points.obs_date", 0)}
         self.totals.replace(merged.withColumns(figures), parts)
 
     def result(self) -> DataFrame:
         return self.totals.read().drop("points")
-
-
-def _sum(values: Column) -> Column:
-    """Sum of a list; null if it holds a null."""
-    return snap_to_zero(F.aggregate(values, F.lit(0.0), lambda total, value: total + value))
-
-
-def _year_sum(values: Column, years_back: int) -> Column:
-    year = F.slice(values, years_back * PERIODS_PER_YEAR + 1, PERIODS_PER_YEAR)
-    return F.when(F.size(year) == PERIODS_PER_YEAR, _sum(year))
