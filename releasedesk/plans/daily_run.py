@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from releasedesk.operators.union import union_labelled
 from releasedesk.plans.outputs import Outputs
 from releasedesk.plans.publishers.bank import Bank
-from releasedesk.plans.publishers.base import ALREADY, ERROR, NO_DATA, NOT_DUE, PUBLISHED, STALE
+from releasedesk.plans.publishers.base import ALREADY, ERROR, NO_DATA, NOT_DUE, PUBLISHED, STALE, Publisher
 from releasedesk.plans.publishers.fuel import Fuel
 from releasedesk.plans.publishers.stats import Stats
 from releasedesk.plans.publishers.survey import Survey
@@ -41,6 +42,24 @@ def run_daily(
     return run_publishers(publishers, Outputs(Folder(spark, output_dir)), deliver)
 
 
+def fetch_list(publishers: Sequence[Publisher], log: DataFrame) -> DataFrame:
+    """What to fetch before a run: each ``request`` once, with the number of ``indicators`` that wait for it.
+
+    ``log`` holds the rows that bar an indicator; nothing is fetched for those.
+    """
+    needs = {
+        each.name: each.scheduled().select("indicator", F.explode(each.requests()).alias("request"))
+        for each in publishers
+    }
+    return (
+        union_labelled(needs, "publisher")
+        .distinct()
+        .join(log.select("indicator").distinct(), "indicator", "left_anti")
+        .groupBy("publisher", "request")
+        .agg(F.count("*").alias("indicators"))
+    )
+
+
 def summarise(spark: SparkSession, result: RunResult) -> DataFrame:
     """A row per publisher with its indicators counted by status; one that could not run has one error."""
     statuses = {name: outcomes.select("status") for name, outcomes in result.outcomes.items()}

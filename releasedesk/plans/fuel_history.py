@@ -82,6 +82,22 @@ def merge_changes(table: KeyedTable, bulletins: DataFrame) -> None:
     table.merge(pin(bulletins.subtract(stored)))
 
 
+def contradicted_figures(history: DataFrame, pages: DataFrame, run_day: date) -> DataFrame:
+    """The stored figures that their bulletin's latest fetch states differently.
+
+    ``too_late`` marks the days before the window that a run reads again, which no run will ever correct.
+    """
+    stated = read_bulletins(latest_fetches(pages, BULLETIN_KEY)).select(*BULLETIN_KEY, F.struct(*FIGURES).alias("new"))
+    pairs = ", ".join(f"'{name}', {name}, new.{name}" for name in FIGURES)
+    return (
+        clean_history(history)
+        .join(stated, list(BULLETIN_KEY))
+        .selectExpr(*BULLETIN_KEY, f"stack({len(FIGURES)}, {pairs}) AS (figure, stored_value, bulletin_value)")
+        .where("stored_value != bulletin_value")
+        .withColumn("too_late", F.col("gap_date") < run_day - timedelta(days=CORRECTION_DAYS))
+    )
+
+
 def export_snapshot(history: DataFrame, folder: Folder) -> CsvSnapshot:
     """Replace the folder's snapshot; each area's days stand together in one file, in date order."""
     snapshot = CsvSnapshot(folder, SCHEMAS["fuel_gap"])

@@ -59,7 +59,7 @@ def gallery_table(folder: Folder) -> PartitionedTable:
 
 def _one_post_per_indicator(publisher: Publisher, with_frame: bool) -> DataFrame:
     """Of the entries that share a name, the first with a post speaks for it, as it would in a run."""
-    posts = publisher.posts(publisher.frames(pin_as_table(publisher.indicators())))
+    posts = publisher.posts(publisher.frames(publisher.indicators()))
     kept = [*POST_COLUMNS, *publisher.chart_columns, *FRAME_COLUMNS] if with_frame else POST_COLUMNS
     first = F.min_by(F.struct(*kept), F.when(F.isnotnull("body"), F.struct(*publisher.keys))).alias("post")
-    return pin_as_table(posts.groupBy("indicator").agg(first).select(F.inline(F.array_compact(F.array("post")))))
+    return pin_as_table(posts.groupBy("indicator").agg(first).where("post IS NOT NULL").select("post.*"))

@@ -14,6 +14,7 @@ from releasedesk.plans.charts import bars, lines
 from releasedesk.plans.publishers.base import ERROR, NO_DATA, STALE, CatalogPublisher
 from releasedesk.plans.reports.bank import REPORT_KINDS, ReportKinds, with_reports
 from releasedesk.sources.bank import bank_frames
+from releasedesk.sources.catalogs import distinct_codes
 
 # The values of ``chart_report``, with what turns the frames of such entries into chart points.
 CHART_KINDS: dict[tuple[str, ...], Callable[[DataFrame], DataFrame]] = {
@@ -43,6 +44,9 @@ class Bank(CatalogPublisher):
 
     report_kinds: ReportKinds = field(default_factory=lambda: REPORT_KINDS)
 
+    def requests(self) -> Column:
+        return distinct_codes()
+
     def frames(self, indicators: DataFrame) -> DataFrame:
         return bank_frames(indicators, self.landing["series_points"])
 

@@ -47,6 +47,10 @@ class Publisher(ABC):
         """The indicators that a run on the run day looks at."""
         return self.indicators()
 
+    @abstractmethod
+    def requests(self) -> Column:
+        """The list of what must be fetched for a scheduled indicator, as the landed table keys it."""
+
     @abstractmethod
     def frames(self, indicators: DataFrame) -> DataFrame:
         """Those of the indicators that have data, each with as much of its frame as post and chart show."""

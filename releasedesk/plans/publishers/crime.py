@@ -12,7 +12,7 @@ from releasedesk.plans.charts.bars import robbery_points
 from releasedesk.plans.publishers.base import NO_DATA, STALE, Publisher
 from releasedesk.plans.reports.crime import robbery_reports
 from releasedesk.plans.reports.posts import post
-from releasedesk.sources.crime import SCOPES, robbery_frames
+from releasedesk.sources.crime import FIRST_ROBBERY_YEAR, SCOPES, robbery_frames
 
 
 class Crime(Publisher):
@@ -26,6 +26,10 @@ class Crime(Publisher):
     def indicators(self) -> DataFrame:
         return self.landing["crime_payloads"].selectExpr("area", "area || '/roubos' AS indicator").distinct()
 
+    def requests(self) -> Column:
+        years = F.sequence(F.lit(FIRST_ROBBERY_YEAR), F.lit(self.run_day.year))
+        return F.transform(years, lambda year: F.concat_ws("/", "area", year))
+
     def frames(self, indicators: DataFrame) -> DataFrame:
         return indicators.join(robbery_frames(self.landing["crime_payloads"], depth=ACCUMULATION_PERIODS), "area")
 

@@ -7,9 +7,16 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from releasedesk.functions.dates import is_business_day
 from releasedesk.operators.latest import restrict
 from releasedesk.plans.charts.lines import gap_points
-from releasedesk.plans.fuel_history import combined_history, export_snapshot, merge_changes, recent_bulletins
+from releasedesk.plans.fuel_history import (
+    CORRECTION_DAYS,
+    combined_history,
+    export_snapshot,
+    merge_changes,
+    recent_bulletins,
+)
 from releasedesk.plans.outputs import Outputs
 from releasedesk.plans.publishers.base import NO_DATA, PUBLISHED, STALE, Publisher
 from releasedesk.plans.reports.fuel import gap_reports, gap_title
@@ -30,6 +37,11 @@ class Fuel(Publisher):
     def scheduled(self) -> DataFrame:
         return self._per_fuel(listing_dates(self.landing["site_pages"]).select("area", "listed_date"))
 
+    def requests(self) -> Column:
+        run_day = F.lit(self.run_day)
+        days = F.filter(F.sequence(F.date_sub(run_day, CORRECTION_DAYS), run_day), is_business_day)
+        return F.when(F.col("listed_date") == run_day, F.transform(days, lambda day: F.concat_ws("/", "area", day)))
+
     def frames(self, indicators: DataFrame) -> DataFrame:
         return indicators.join(gap_frames(self._combined_history(indicators)), list(self.keys))
 

@@ -19,6 +19,9 @@ class Stats(CatalogPublisher):
     name = "stats"
     outcome_columns = ("entry_id", "indicator", "reference_date", "last_date", "monthly_pct", "annual_pct")
 
+    def requests(self) -> Column:
+        return F.array("table_code")
+
     def frames(self, indicators: DataFrame) -> DataFrame:
         return stats_frames(indicators, self.landing["stats_payloads"], depth=BAR_MONTHS)
 

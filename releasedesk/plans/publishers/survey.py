@@ -9,6 +9,7 @@ from releasedesk.plans.charts.lines import INDEX_MONTHS, index_points
 from releasedesk.plans.publishers.base import NO_DATA, STALE, CatalogPublisher
 from releasedesk.plans.reports.posts import post
 from releasedesk.plans.reports.survey import confidence_reports
+from releasedesk.sources.catalogs import request_codes
 from releasedesk.sources.survey import survey_frames
 
 
@@ -18,6 +19,9 @@ class Survey(CatalogPublisher):
     name = "survey"
     outcome_columns = ("entry_id", "indicator", "reference_date", "last_date", "mom_pct", "yoy_pct")
 
+    def requests(self) -> Column:
+        return F.array(request_codes())
+
     def frames(self, indicators: DataFrame) -> DataFrame:
         return survey_frames(indicators, self.landing["survey_pages"], depth=INDEX_MONTHS)
 

@@ -32,6 +32,9 @@ class Vehicle(Publisher):
         pages = self.landing["site_pages"]
         return self._named(release_dates(pages).join(sheet_links(pages), "area", "left"))
 
+    def requests(self) -> Column:
+        return F.when(F.col("release_date") == self.run_day, F.array_compact(F.array("sheet_url")))
+
     def frames(self, indicators: DataFrame) -> DataFrame:
         return area_frames(indicators, self.landing["vehicle_sheets"], depth=ACCUMULATION_PERIODS)
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from releasedesk.operators.skew import spread_join, spread_lookup
 from releasedesk.operators.union import union_all, union_labelled
-from releasedesk.sources.calendars import release_days
+from releasedesk.sources.calendars import polled_events, release_days
 from releasedesk.sources.catalogs import CATALOG_PUBLISHERS, all_entries, entry_codes, entry_events, usable_entries
 from releasedesk.sources.landing import Landing
 
@@ -93,6 +93,26 @@ def unmatched_events(landing: Landing) -> DataFrame:
     )
 
 
+def moved_releases(site_pages: DataFrame) -> DataFrame:
+    """The releases whose day on the last calendar that lists them is not the one on the first.
+
+    A release is an event with the period that it covers. Of several days in one fetch the latest counts.
+    """
+    return (
+        polled_events(site_pages)
+        .where("reference_date IS NOT NULL")
+        .groupBy("publisher", "event", "reference_date", "fetched_at")
+        .agg(F.max("release_date").alias("release_date"))
+        .groupBy("publisher", "event", "reference_date")
+        .agg(
+            F.min_by("release_date", "fetched_at").alias("first_announced"),
+            F.max_by("release_date", "fetched_at").alias("last_announced"),
+        )
+        .where("first_announced != last_announced")
+        .withColumn("moved_days", F.datediff("last_announced", "first_announced"))
+    )
+
+
 def replay_bank_releases(landing: Landing, run_day: date) -> DataFrame:
     """Judge every past bank release by what had been fetched by the end of its day.
 

@@ -61,6 +61,11 @@ def calendar_catalog_mismatches(spark: SparkSession, data_dir: str) -> DataFrame
     return schedule.unmatched_events(Landing(spark, data_dir))
 
 
+def release_date_moves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The releases that a publisher has postponed or brought forward since it first announced them."""
+    return schedule.moved_releases(Landing(spark, data_dir)["site_pages"])
+
+
 def bank_release_backfill(spark: SparkSession, data_dir: str, run_day: date = DEFAULT_RUN_DAY) -> DataFrame:
     """Past bank releases judged by the data of their day; ``owed`` ones were fresh but never logged."""
     return schedule.replay_bank_releases(Landing(spark, data_dir), run_day)

@@ -57,6 +57,12 @@ def fuel_late_window_upsert(
     return table.read_with_actions()
 
 
+def fuel_history_corrections(spark: SparkSession, data_dir: str, run_day: date = DEFAULT_RUN_DAY) -> DataFrame:
+    """The stored figures that a bulletin has since corrected, and whether the correction came too late for a run."""
+    landing = Landing(spark, data_dir)
+    return fuel_history.contradicted_figures(landing["fuel_gap"], landing["fuel_pages"], run_day)
+
+
 def fuel_history_snapshot(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export the complete stored days as CSV to ``fuel_snapshot`` and return what the files hold."""
     history = complete_history(Landing(spark, data_dir)["fuel_gap"])

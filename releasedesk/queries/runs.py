@@ -6,8 +6,10 @@ from contextlib import suppress
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from releasedesk.plans.daily_run import run_daily, summarise
+from releasedesk.plans.daily_run import DAILY_PUBLISHERS, fetch_list, run_daily, summarise
+from releasedesk.plans.gallery import outbox
 from releasedesk.plans.outputs import Outputs
 from releasedesk.plans.publishers.bank import Bank
 from releasedesk.plans.publishers.base import Publisher
@@ -82,6 +84,22 @@ def daily_release_run(
     return summarise(spark, run_daily(spark, data_dir, output_folder(spark, output_dir).path, run_day))
 
 
+def daily_fetch_list(spark: SparkSession, data_dir: str, run_day: date = DEFAULT_RUN_DAY) -> DataFrame:
+    """The series, tables, bulletins and workbooks to fetch for the indicators that are due and not logged yet."""
+    landing = Landing(spark, data_dir)
+    log = landing["publication_log"].where(F.col("log_day") == run_day)
+    return fetch_list([publisher(landing, run_day) for publisher in DAILY_PUBLISHERS], log)
+
+
+def daily_outbox(
+    spark: SparkSession, data_dir: str, run_day: date = DEFAULT_RUN_DAY, output_dir: str | None = None
+) -> DataFrame:
+    """Do the daily run and return all that it has published that day, each post with its drawn chart."""
+    folder = output_folder(spark, output_dir)
+    run_daily(spark, data_dir, folder.path, run_day)
+    return outbox(Outputs(folder), run_day)
+
+
 def daily_run_restart(
     spark: SparkSession, data_dir: str, run_day: date = DEFAULT_RUN_DAY, output_dir: str | None = None
 ) -> DataFrame:

@@ -72,12 +72,12 @@ def read_csv_catalog(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def unified_catalog(bank: DataFrame, survey: DataFrame, stats: DataFrame) -> DataFrame:
-    """The three catalogs in one shape."""
+def load_catalog_files(spark: SparkSession, bank_path: str, survey_path: str, stats_path: str) -> DataFrame:
+    """The three hand-kept catalogs in one shape. Each path is a file or a folder of files."""
     catalogs = {
-        "bank": bank,
-        "survey": _named_by_event(survey),
-        "stats": stats.withColumn("series_ids", F.split("variable_codes", ",")),
+        "bank": read_json_catalog(spark, bank_path, "bank"),
+        "survey": _named_by_event(read_json_catalog(spark, survey_path, "survey")),
+        "stats": read_csv_catalog(spark, stats_path).withColumn("series_ids", F.split("variable_codes", ",")),
     }
     return union_labelled(catalogs, "publisher").select(
         "publisher",

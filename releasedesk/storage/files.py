@@ -7,9 +7,6 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 
-# A write of no rows then leaves a folder exactly as it was.
-_NO_SUCCESS_FILE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
-
 _CSV_DIALECT = {
     "header": "true",
     "escape": '"',
@@ -29,12 +26,12 @@ def read_parquet(spark: SparkSession, schema: str, paths: Sequence[str]) -> Data
 
 
 def parquet_writer(rows: DataFrame) -> DataFrameWriter:
-    return rows.write.format("parquet").options(**_NO_SUCCESS_FILE)
+    return rows.write.format("parquet").options(**_commit_options())
 
 
 def csv_writer(rows: DataFrame) -> DataFrameWriter:
     """Writes a header, a bare empty field for null and a quoted one for the empty string."""
-    return rows.write.format("csv").options(**_CSV_DIALECT, **_NO_SUCCESS_FILE)
+    return rows.write.format("csv").options(**_CSV_DIALECT, **_commit_options())
 
 
 def csv_reader(spark: SparkSession, schema: str) -> DataFrameReader:
@@ -46,3 +43,13 @@ def csv_reader(spark: SparkSession, schema: str) -> DataFrameReader:
         .schema(schema)
         .options(**_CSV_DIALECT, multiLine=True, enforceSchema=False, mode="FAILFAST", nullValue=uuid4().hex)
     )
+
+
+def _commit_options() -> dict[str, object]:
+    return {
+        # A write of no rows then leaves a folder exactly as it was.
+        "mapreduce.fileoutputcommitter.marksuccessfuljobs": False,
+        # Writes into one folder otherwise share a staging area, and the next one would commit the
+        # files that a killed one left there along with its own.
+        "mapreduce.job.application.attempt.id": uuid4().int % 2**31,
+    }

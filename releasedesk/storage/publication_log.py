@@ -36,9 +36,9 @@ class PublicationLog:
         """Start the log from earlier rows. It is built aside, so a stop leaves no half log behind."""
         spark = self.folder.spark
         draft = Folder(spark, f"{self.folder.path.rstrip('/')}.draft-{uuid4().hex}")
-        # Ranges keep a day in few files, and the hash splits a day that outgrows one task.
+        # Ranges keep a day in few files, and the input's own splits divide a day that outgrows one task.
         tasks = spark.sparkContext.defaultParallelism
-        _by_day(rows.repartitionByRange(tasks, "log_day", F.xxhash64("indicator"))).save(draft.path)
+        _by_day(rows.repartitionByRange(tasks, "log_day", F.spark_partition_id())).save(draft.path)
         draft.rename(self.folder)
 
     def create_missing_days(self, days: Sequence[date]) -> list[date]:

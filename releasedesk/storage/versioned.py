@@ -2,7 +2,8 @@
 
 Each write goes to a new ``version=N`` folder and counts only once its commit file exists. The commit
 file says which version holds each part of the table, so parts that a write did not touch are not
-copied. A table has one writer at a time.
+copied. A table has one writer at a time. Nothing is deleted, as a reader may still be on an earlier
+version; ``superseded`` lists what a retention job may take away.
 """
 
 from __future__ import annotations
@@ -33,6 +34,15 @@ class _Versioned:
         committed = (n for n in reversed(self._versions()) if (self._version_folder(n) / _COMMIT_FILE).exists())
         return next(committed, None)
 
+    def superseded(self) -> list[str]:
+        """The paths of the earlier versions that the current state no longer reads."""
+        current, used = self.current_version() or 0, set(self._holders().values())
+        return [self._version_folder(n).path for n in self._versions() if n < current and n not in used]
+
+    def _holders(self) -> dict[str, int]:
+        version = self.current_version()
+        return {} if version is None else json.loads(self._version_folder(version).read_text(_COMMIT_FILE))
+
     def _versions(self) -> list[int]:
         return sorted(map(int, self.folder.partition_values("version")))
 
@@ -98,11 +108,7 @@ class PartitionedTable(_Versioned):
         self._commit(version, kept | dict.fromkeys(written, version))
 
     def _part(self) -> Column:
-        return F.expr(self.part_by).cast("string")
-
-    def _holders(self) -> dict[str, int]:
-        version = self.current_version()
-        return {} if version is None else json.loads(self._version_folder(version).read_text(_COMMIT_FILE))
+        return F.expr(f"string({self.part_by})")
 
 
 @dataclass(frozen=True)

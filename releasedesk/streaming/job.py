@@ -7,12 +7,14 @@ from typing import ClassVar
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from releasedesk.sources.landing import SCHEMAS, Landing
 from releasedesk.storage.files import parquet_writer
 from releasedesk.storage.folder import Folder
 
+FILES_PER_BATCH = 10_000
+
 
 class StreamJob(ABC):
     """Folds each micro-batch into tables in ``folder``; ``landing`` supplies the tables that do not stream.
@@ -30,7 +32,7 @@ class StreamJob(ABC):
         self.folder = folder
 
     def prepare(self) -> None:
-        """Called at every start, before the first batch."""
+        """Called before a stream is started."""
 
     def select(self, arrivals: DataFrame) -> DataFrame:
         """The row-by-row part of the job, which runs in the stream and so reaches down to its file scan."""
@@ -44,34 +46,37 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """What the batches so far amount to."""
 
-    def start(self, inbox: str, interval: str | None = None, files_per_batch: int = 10_000) -> StreamingQuery:
+    def start(self, inbox: str, interval: str | None = None, files_per_batch: int = FILES_PER_BATCH) -> StreamingQuery:
         """Follow the Parquet files under ``inbox``: every ``interval``, or else until all present ones are done."""
-        self.prepare()
-        files = self.folder.spark.readStream.schema(SCHEMAS[self.source]).options(
-            maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True
-        )
-        trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        return (
-            self.select(files.parquet(inbox))
-            .writeStream.foreachBatch(lambda batch, _: self.absorb(batch))
-            .option("checkpointLocation", (self.folder / "checkpoint").path)
-            .trigger(**trigger)
-            .start()
-        )
+        return self._writer(inbox, interval, files_per_batch).start()
 
     def replay(self, deliveries: int = 3) -> DataFrame:
         """Stream the whole landed table into a new job folder and return the result.
 
-        The rows arrive in several deliveries, out of time order, and the stream stops after each and
-        resumes from its checkpoint, as it would under a scheduler.
+        The days' fetches arrive in several deliveries, out of time order, and the stream stops after each
+        and resumes from its checkpoint, as it would under a scheduler.
         """
         rows = self.landing[self.source]
         staged, inbox = self.folder / "staged", self.folder / "inbox"
-        delivery = F.pmod(F.xxhash64(*(name for name in rows.columns if name != "body")), F.lit(deliveries))
+        delivery = F.expr(f"pmod(unix_date(to_date(fetched_at)), {deliveries})")
         parquet_writer(rows.withColumn("delivery", delivery)).partitionBy("delivery").save(staged.path)
         inbox.create()
+        writer = self._writer(inbox.path, None, FILES_PER_BATCH)
         for name in (f"delivery={number}" for number in range(deliveries)):
             if (staged / name).exists():
                 (staged / name).rename(inbox / name)
-            self.start(inbox.path).awaitTermination()
+            writer.start().awaitTermination()
         return self.result()
+
+    def _writer(self, inbox: str, interval: str | None, files_per_batch: int) -> DataStreamWriter:
+        self.prepare()
+        files = self.folder.spark.readStream.schema(SCHEMAS[self.source]).options(
+            maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True
+        )
+        trigger = {"processingTime": interval} if interval else {"availableNow": True}
+        return (
+            self.select(files.parquet(inbox))
+            .writeStream.foreachBatch(lambda batch, _: self.absorb(batch))
+            .option("checkpointLocation", (self.folder / "checkpoint").path)
+            .trigger(**trigger)
+        )

@@ -25,6 +25,10 @@ class PublishOnce(StreamJob):
         schema = "publisher STRING, log_day DATE, indicator STRING"
         return DailyTable(self.folder / "queue", schema, keys=["publisher", "indicator"])
 
+    @cached_property
+    def _entries(self) -> DataFrame:
+        return entry_events(self.landing)
+
     def select(self, arrivals: DataFrame) -> DataFrame:
         due = polled_events(arrivals).where("release_date = to_date(fetched_at)")
         return due.selectExpr("publisher", "event", "release_date AS log_day")
@@ -32,7 +36,7 @@ class PublishOnce(StreamJob):
     def absorb(self, batch: DataFrame) -> None:
         events = pin_as_table(batch.distinct())
         days = [day for (day,) in events.select("log_day").distinct().collect()]
-        due = spread_lookup(entry_events(self.landing), events, ["publisher", "event"], spread_by="entry_id")
+        due = spread_lookup(self._entries, events, ["publisher", "event"], spread_by="entry_id")
         logged = self.landing["publication_log"].where(F.col("log_day").isin(days)).select("log_day", "indicator")
         publications = due.select("publisher", "log_day", "indicator").distinct()
         self.queue.append_new(publications.join(logged.distinct(), ["log_day", "indicator"], "left_anti"), days)
