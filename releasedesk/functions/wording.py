@@ -18,7 +18,8 @@ def fixed(value: Column, decimals: int, signed: bool = False) -> Column:
     """A number with a fixed count of decimals and no grouping; null stays null.
 
     It is rounded from the double's exact value with halves to even, so 2.675 gives ``2.67`` and 0.125
-    gives ``0.12``; ``format_string`` would round both up. Negative zero prints without a minus.
+    gives ``0.12``; ``format_string`` would round both up. Negative zero prints without a minus. From 7e13
+    on, where a double no longer resolves hundredths, digits that it does not need are printed as zeros.
     """
     digits = f"0.{'0' * decimals}".rstrip(".")
     return F.call_function("format_number", value + 0.0, F.lit(f"+{digits};-{digits}" if signed else digits))

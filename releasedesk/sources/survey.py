@@ -28,7 +28,7 @@ def survey_frames(entries: DataFrame, pages: DataFrame, depth: int | None = None
     The portal does not name its columns usefully, so the catalog's labels name them by position. An
     entry whose table is not exactly as wide as its labels gives nothing: every name could be off by one.
     """
-    requests = entries.withColumn("codes", request_codes())
+    requests = entries.where("size(series_labels) > 0").withColumn("codes", request_codes())
     tables = _result_tables(newest_documents(pages, ["codes"], wanted=requests), depth)
     named = spread_join(requests, tables, ["codes"], spread_by="entry_id").where(
         "header_cells = size(series_labels) + 1 AND size(table_rows) > 0"

@@ -8,6 +8,7 @@ from pyspark.sql import SparkSession
 
 from releasedesk.session import build_session
 from releasedesk.storage.folder import Folder
+from tests.odd_landing import write_odd_landing
 
 
 @pytest.fixture(scope="session")
@@ -23,6 +24,11 @@ def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def odd_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
+    return write_odd_landing(tmp_path_factory.mktemp("odd"))
+
+
 @pytest.fixture
 def folder(spark: SparkSession, tmp_path: Path) -> Folder:
     return Folder(spark, str(tmp_path / "output"))

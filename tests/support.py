@@ -1,15 +1,15 @@
-"""Comparing results with their SQL statements, and building small landing folders."""
+"""Comparing results with expected rows and with SQL statements."""
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from releasedesk.queries import sql
 from releasedesk.sources.landing import SCHEMAS
 
 # The columns whose wording the SQL statements leave out.
@@ -26,8 +26,21 @@ def run_sql(data_dir: Path | str, statement: str) -> tuple[list[str], list[tuple
 
 
 def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
-    """The rows as tuples in a fixed order, nulls first."""
-    return _in_order(map(tuple, (frame.select(*columns) if columns else frame).collect()))
+    """The rows as sorted tuples, nulls first."""
+    rows = map(tuple, (frame.select(*columns) if columns else frame).collect())
+    return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
+
+
+def evaluated(spark: SparkSession, expression: Callable[..., Column], schema: str, inputs: Sequence) -> list:
+    """The expression's result for each input, which is a tuple if the schema has several columns."""
+    rows = spark.createDataFrame([row if isinstance(row, tuple) else (row,) for row in inputs], schema)
+    return [value for (value,) in rows.select(expression(*map(F.col, rows.columns))).collect()]
+
+
+def files_in(folder: str) -> dict[str, bytes]:
+    """The content of every data file under a folder, by its path."""
+    paths = (path for path in Path(folder).rglob("*") if path.is_file() and not path.name.startswith("."))
+    return {str(path): path.read_bytes() for path in paths}
 
 
 def assert_same_rows(actual: Iterable[tuple], expected: Iterable[tuple]) -> None:
@@ -38,8 +51,8 @@ def assert_same_rows(actual: Iterable[tuple], expected: Iterable[tuple]) -> None
     assert len(actual) == len(expected)
 
 
-def assert_matches_sql(result: DataFrame, name: str, data_dir: Path | str) -> None:
-    columns, expected = run_sql(data_dir, sql.statement(name))
+def assert_matches_sql(result: DataFrame, statement: str, data_dir: Path | str) -> None:
+    columns, expected = run_sql(data_dir, statement)
     assert columns == [column for column in result.columns if column not in FREE_TEXT]
     assert_same_rows(map(tuple, result.select(*columns).collect()), expected)
 

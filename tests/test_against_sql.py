@@ -1,15 +1,33 @@
-"""Every query that SQL can state returns what its statement does."""
+"""Every query that SQL can state returns what its statement does, on generated and on hand-made odd tables."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from concurrent.futures import Future
+
 import pytest
 
+from releasedesk.plans.concurrent import JobPool
 from releasedesk.queries import sql
 from releasedesk.queries.index import all_queries
 from tests.support import assert_matches_sql
 
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark, data_root, odd_dir) -> Iterator[dict[tuple[str, str], Future]]:
+    """Start the selected comparisons side by side; on small tables a single one leaves most cores idle."""
+    folders = {"generated": str(data_root / "sf0.01"), "odd": odd_dir}
+
+    def compare(name: str, tables: str) -> None:
+        assert_matches_sql(all_queries()[name](spark, folders[tables]), sql.statement(name), folders[tables])
+
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = JobPool(spark, threads=4)
+    yield {(case["name"], case["tables"]): pool.submit(compare, **case) for case in selected}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("tables", ["generated", "odd"])
 @pytest.mark.parametrize("name", sql.stated_queries())
-def test_query_matches_its_statement(spark, data_root, name):
-    data_dir = str(data_root / "sf0.01")
-    assert_matches_sql(all_queries()[name](spark, data_dir), name, data_dir)
+def test_query_matches_its_statement(comparisons, name, tables):
+    comparisons[name, tables].result()
