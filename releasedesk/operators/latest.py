@@ -23,22 +23,9 @@ def latest_fetches(documents: DataFrame, keys: Sequence[str]) -> DataFrame:
     return documents.groupBy(*keys).agg(F.max(F.struct(*FETCH_ORDER, *rest)).alias("fetch")).select(*keys, "fetch.*")
 
 
-def newest_documents(documents: DataFrame, keys: Sequence[str], wanted: DataFrame | None = None) -> DataFrame:
-    """Each key's latest fetch that has a body, even an unreadable one.
-
-    With ``wanted``, only the keys that occur there remain, which spares parsing the others.
-    """
-    newest = latest_fetches(documents.where("body IS NOT NULL"), keys)
-    return newest if wanted is None else restrict(newest, wanted, keys)
-
-
-def restrict(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows whose key occurs in ``wanted``.
-
-    Applied after an aggregation, Spark moves this down to the scan when the keys are few enough to
-    broadcast, and otherwise leaves it on the reduced rows.
-    """
-    return rows.join(wanted.select(*keys).distinct(), list(keys), "left_semi")
+def newest_documents(documents: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each key's latest fetch that has a body, even an unreadable one."""
+    return latest_fetches(documents.where("body IS NOT NULL"), keys)
 
 
 def current_points(points: DataFrame) -> DataFrame:

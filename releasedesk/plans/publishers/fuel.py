@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from releasedesk.functions.dates import is_business_day
-from releasedesk.operators.latest import restrict
+from releasedesk.operators.wanted import prefilter, restrict
 from releasedesk.plans.charts.lines import gap_points
 from releasedesk.plans.fuel_history import (
     CORRECTION_DAYS,
@@ -43,7 +43,7 @@ class Fuel(Publisher):
         return F.when(F.col("listed_date") == run_day, F.transform(days, lambda day: F.concat_ws("/", "area", day)))
 
     def frames(self, indicators: DataFrame) -> DataFrame:
-        return indicators.join(gap_frames(self._combined_history(indicators)), list(self.keys))
+        return indicators.join(gap_frames(prefilter(self._combined, indicators, ["area"])), list(self.keys))
 
     def posts(self, frames: DataFrame) -> DataFrame:
         subtitle = F.lit("preço local sobre o de importação, em %")
@@ -66,12 +66,13 @@ class Fuel(Publisher):
         """Export the history behind the publications, and upsert the bulletins of the areas that were read."""
         publishing = outcomes.where(F.col("status") == PUBLISHED)
         if not publishing.isEmpty():
-            export_snapshot(self._combined_history(publishing), outputs.folder / "fuel_snapshot")
+            export_snapshot(restrict(self._combined, publishing, ["area"]), outputs.folder / "fuel_snapshot")
         crawled = outcomes.where(F.col("status").isin(PUBLISHED, STALE))
         merge_changes(outputs.fuel_history, restrict(self._bulletins, crawled, ["area"]))
 
-    def _combined_history(self, wanted: DataFrame) -> DataFrame:
-        return restrict(combined_history(self._history, self._bulletins, self.run_day), wanted, ["area"])
+    @cached_property
+    def _combined(self) -> DataFrame:
+        return combined_history(self._history, self._bulletins, self.run_day)
 
     @cached_property
     def _history(self) -> DataFrame:

@@ -1,8 +1,8 @@
 """A run publishes every due indicator of its publishers exactly once.
 
-It drafts all posts, settles which of them go out, and then writes in this order: chart points, reports, the
-log. The publishers' own state is saved before the log too. Every write adds only what is missing, and the
-log is fed from the stored reports. So a run that stopped anywhere is finished by simply starting it again.
+It drafts all posts, settles which of them go out, and then writes in this order: chart points, reports,
+the publishers' own state, the log. Every write adds only what is missing, and the log is fed from the
+stored reports. So a run that stopped anywhere is finished by simply starting it again.
 """
 
 from __future__ import annotations
@@ -56,13 +56,13 @@ def run_publishers(
     with JobPool(outputs.folder.spark, threads=len(publishers) + 1) as pool:
         logged = pool.submit(_logged_indicators, first, outputs)
         drafts = {each.name: pool.submit(_draft, each, outputs, None if read_logged else logged) for each in publishers}
-        log = logged.result()
-        failures = {name: error for name, draft in drafts.items() if (error := draft.exception())}
-        for name, error in failures.items():
-            _logger.error("Publisher %s is left out of the run", name, exc_info=error)
-        running = [each for each in publishers if each.name not in failures]
-        posts = {each.name: drafts[each.name].result() for each in running}
-        outcomes = _publish(running, posts, log, outputs, pool) if running else {}
+    log = logged.result()
+    failures = {name: error for name, draft in drafts.items() if (error := draft.exception())}
+    for name, error in failures.items():
+        _logger.error("Publisher %s is left out of the run", name, exc_info=error)
+    running = [each for each in publishers if each.name not in failures]
+    posts = {each.name: drafts[each.name].result() for each in running}
+    outcomes = _publish(running, posts, log, outputs) if running else {}
 
     reports = outputs.reports.read([first.run_day])
     if deliver:
@@ -129,7 +129,7 @@ def _draft(publisher: Publisher, outputs: Outputs, skipped: Future[DataFrame] |
 
 
 def _publish(
-    publishers: Sequence[Publisher], posts: Mapping[str, DataFrame], log: DataFrame, outputs: Outputs, pool: JobPool
+    publishers: Sequence[Publisher], posts: Mapping[str, DataFrame], log: DataFrame, outputs: Outputs
 ) -> dict[str, DataFrame]:
     """Settle the drafts, store what goes out and return each publisher's outcomes."""
     in_turn = {each.name: posts[each.name].withColumn("turn", F.lit(turn)) for turn, each in enumerate(publishers)}
@@ -138,12 +138,10 @@ def _publish(
         each.name: settled.where(F.col("publisher") == each.name).select(*each.outcome_columns, "status", "body")
         for each in publishers
     }
-    saving = [pool.submit(each.save_state, outputs, outcomes[each.name]) for each in publishers]
-
     published, day = settled.where(F.col("status") == PUBLISHED), publishers[0].run_day
     if not published.isEmpty():
         outputs.chart_points.append_day(day, chart_points(publishers, published))
         outputs.reports.append_day(day, published)
-    for state in saving:
-        state.result()
+    for each in publishers:
+        each.save_state(outputs, outcomes[each.name])
     return outcomes

@@ -9,8 +9,9 @@ from releasedesk.functions.frames import ANNUAL_LABEL, MONTHLY_LABEL, accumulate
 from releasedesk.functions.numbers import finite, snap_to_zero
 from releasedesk.functions.structs import struct_of
 from releasedesk.operators.frames import date_rows, latest_dates, latest_first
-from releasedesk.operators.latest import current_points, restrict
+from releasedesk.operators.latest import current_points
 from releasedesk.operators.skew import Lanes
+from releasedesk.operators.wanted import prefilter
 from releasedesk.sources.catalogs import multiplier
 
 # What an entry's frame replaces; its other columns stay beside the frame.
@@ -45,7 +46,7 @@ def bank_frames(entries: DataFrame, points: DataFrame, depth: int | None = None)
     codes = entries.selectExpr("explode(series_ids) AS series_code")
     lanes = Lanes(codes, ["series_code"])
     histories = (
-        lanes.copy(restrict(current_points(points), codes, ["series_code"]))
+        lanes.copy(current_points(prefilter(points, codes, ["series_code"])))
         .groupBy(*lanes.join_keys)
         .agg(latest_first(F.struct("obs_date", "obs_value"), depth).alias("points"))
         .selectExpr(*lanes.join_keys, "points.obs_date AS own_dates", "points.obs_value AS unscaled")
@@ -58,7 +59,7 @@ def bank_frames(entries: DataFrame, points: DataFrame, depth: int | None = None)
         .join(histories, lanes.join_keys)
         .groupBy("entry_id", "label_count")
         .agg(F.sort_array(F.collect_list(part)).alias("parts"), *(F.expr(f"any_value({n}) {n}") for n in described))
-        .where("size(parts) = label_count")
+        .where("size(parts) <=> label_count")
         .withColumn("dates", F.expr("sort_array(array_distinct(flatten(parts.own_dates)), false)"))
         .selectExpr("entry_id", *described, "dates", f"{_ALIGNED_SERIES} AS series")
     )

@@ -13,6 +13,7 @@ from releasedesk.functions.structs import struct_of
 from releasedesk.operators.frames import pack
 from releasedesk.operators.latest import newest_documents
 from releasedesk.operators.skew import spread_join
+from releasedesk.operators.wanted import prefilter
 
 # The service's fields for value, period and label.
 _RECORD_FIELDS = "V STRING, D3C STRING, D2N STRING"
@@ -22,7 +23,7 @@ _ANNUAL_WORDS = "(?iu)12 meses|ano anterior"
 _MONTHLY_WORDS = "(?iu)mês|mensal"
 
 
-def payload_records(payloads: DataFrame, wanted: DataFrame | None = None) -> DataFrame:
+def payload_records(payloads: DataFrame) -> DataFrame:
     """The readable records of each table's newest answer, numbered from the one after the header."""
     records = F.transform(
         json_records(F.col("body"), _RECORD_FIELDS),
@@ -33,7 +34,7 @@ def payload_records(payloads: DataFrame, wanted: DataFrame | None = None) -> Dat
             obs_value=parse_number(record["V"]),
         ),
     )
-    newest = newest_documents(payloads, ["table_code"], wanted)
+    newest = newest_documents(payloads, ["table_code"])
     return newest.select("table_code", F.inline(records)).where("record_no > 0").dropna()
 
 
@@ -63,6 +64,6 @@ def monthly_measures(records: DataFrame) -> DataFrame:
 
 def stats_frames(entries: DataFrame, payloads: DataFrame, depth: int | None = None) -> DataFrame:
     """Each entry with the frame of its table's two measures, or with that frame's ``depth`` latest dates."""
-    measures = monthly_measures(payload_records(payloads, wanted=entries))
+    measures = monthly_measures(payload_records(prefilter(payloads, entries, ["table_code"])))
     frames = pack(measures, ["table_code"], {MONTHLY_LABEL: "monthly_pct", ANNUAL_LABEL: "annual_pct"}, depth=depth)
     return spread_join(entries, frames, ["table_code"], spread_by="entry_id")

@@ -14,6 +14,7 @@ from releasedesk.operators.columns import computed_once
 from releasedesk.operators.frames import from_table
 from releasedesk.operators.latest import newest_documents
 from releasedesk.operators.skew import spread_join
+from releasedesk.operators.wanted import prefilter
 from releasedesk.sources.catalogs import request_codes
 from releasedesk.sources.site_pages import page_html
 
@@ -29,7 +30,7 @@ def survey_frames(entries: DataFrame, pages: DataFrame, depth: int | None = None
     entry whose table is not exactly as wide as its labels gives nothing: every name could be off by one.
     """
     requests = entries.where("size(series_labels) > 0").withColumn("codes", request_codes())
-    tables = _result_tables(newest_documents(pages, ["codes"], wanted=requests), depth)
+    tables = _result_tables(newest_documents(prefilter(pages, requests, ["codes"]), ["codes"]), depth)
     named = spread_join(requests, tables, ["codes"], spread_by="entry_id").where(
         "header_cells = size(series_labels) + 1 AND size(table_rows) > 0"
     )

@@ -11,8 +11,8 @@ from releasedesk.functions.numbers import parse_number
 from releasedesk.functions.structs import struct_of
 from releasedesk.operators.columns import computed_once
 from releasedesk.operators.frames import from_table, latest_first
-from releasedesk.operators.latest import restrict
 from releasedesk.operators.skew import spread_join
+from releasedesk.operators.wanted import prefilter
 from releasedesk.sources.site_pages import newest_pages, page_html
 
 HEADING = Element("h4")
@@ -59,8 +59,8 @@ def sheet_links(site_pages: DataFrame) -> DataFrame:
     )
 
 
-def workbook_frames(sheets: DataFrame, wanted: DataFrame | None = None, depth: int | None = None) -> DataFrame:
-    """The frame of every workbook's named columns, or of those workbooks whose ``sheet_url`` is ``wanted``.
+def workbook_frames(sheets: DataFrame, depth: int | None = None) -> DataFrame:
+    """The frame of every workbook's named columns, or that frame's ``depth`` latest dates.
 
     A month entered twice keeps its later row, and a name used twice its first column. Rows are aggregated
     before they are shuffled, so a workbook that landed many times leaves each task once.
@@ -77,8 +77,7 @@ def workbook_frames(sheets: DataFrame, wanted: DataFrame | None = None, depth: i
         .where("obs_date IS NOT NULL")
     )
     tables = (
-        (months if wanted is None else restrict(months, wanted, ["sheet_url"]))
-        .groupBy("sheet_url")
+        months.groupBy("sheet_url")
         .agg(latest_first(F.struct("obs_date", "numbers"), depth).alias("table_rows"))
         .join(headers.where("exists(labels, label -> label != '')"), "sheet_url")
     )
@@ -88,7 +87,8 @@ def workbook_frames(sheets: DataFrame, wanted: DataFrame | None = None, depth: i
 
 def area_frames(links: DataFrame, sheets: DataFrame, depth: int | None = None) -> DataFrame:
     """Each area with the frame of the workbook that it links to."""
-    return spread_join(links, workbook_frames(sheets, links, depth), ["sheet_url"], spread_by="area")
+    workbooks = workbook_frames(prefilter(sheets, links, ["sheet_url"]), depth)
+    return spread_join(links, workbooks, ["sheet_url"], spread_by="area")
 
 
 def _number_in_last_row(column: str) -> Column:

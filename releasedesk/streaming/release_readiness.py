@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from releasedesk.functions.numbers import finite
-from releasedesk.operators.latest import restrict
 from releasedesk.operators.skew import spread_lookup
+from releasedesk.operators.wanted import prefilter, restrict
 from releasedesk.plans.schedule import entry_releases
 from releasedesk.sources.catalogs import distinct_codes, entry_codes
 from releasedesk.storage.scratch import pin, pin_as_table
@@ -50,7 +50,8 @@ class ReleaseReadiness(StreamJob):
         return valued.selectExpr("series_code", "obs_date AS reference_date", "fetched_at AS delivered_at")
 
     def absorb(self, batch: DataFrame) -> None:
-        delivered = pin(restrict(_earliest(batch), self._awaited, _AWAITED_POINT))
+        seen = _earliest(prefilter(batch, self._awaited, _AWAITED_POINT))
+        delivered = pin(restrict(seen, self._awaited, _AWAITED_POINT))
         parts = self.deliveries.parts_of(delivered)
         self.deliveries.replace(_earliest(self.deliveries.read(parts).unionByName(delivered)), parts)
 

@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 
 from releasedesk.functions.frames import ACCUMULATION_PERIODS, accumulated_change, period_change, total
 from releasedesk.functions.numbers import snap_to_zero
-from releasedesk.operators.latest import current_points, restrict
+from releasedesk.operators.latest import current_points
 from releasedesk.operators.merge import merge_points
+from releasedesk.operators.wanted import prefilter, restrict
 from releasedesk.sources.catalogs import entry_codes
 from releasedesk.storage.scratch import pin
 from releasedesk.storage.versioned import PartitionedTable
@@ -70,12 +71,13 @@ class FlowMonthTotals(StreamJob):
         return PartitionedTable(self.folder / "month_totals", schema, part_by="year(month_end)")
 
     def absorb(self, batch: DataFrame) -> None:
-        month_end = F.last_day("obs_date")
         codes = entry_codes(self.landing["bank_catalog"].where("text_report = 'flow'"))
-        days = pin(restrict(current_points(batch), codes, ["series_code"]).withColumn("month_end", month_end))
+        current = current_points(prefilter(batch, codes, ["series_code"]))
+        days = pin(restrict(current, codes, ["series_code"]).withColumn("month_end", F.last_day("obs_date")))
         parts = self.totals.parts_of(days)
         merged = merge_points(self.totals.read(parts), days, ["series_code", "month_end"])
-        figures = {"month_total": total(F.array_compact("points.obs_value")), "through_date": F.get("points.obs_date", 0)}
+        month_total = total(F.array_compact("points.obs_value"))
+        figures = {"month_total": month_total, "through_date": F.get("points.obs_date", 0)}
         self.totals.replace(merged.withColumns(figures), parts)
 
     def result(self) -> DataFrame:

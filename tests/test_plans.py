@@ -30,8 +30,9 @@ def plan_of(spark, odd_dir):
 def test_no_step_is_quadratic_serial_or_outside_the_jvm(plan_of, name):
     plan = plan_of(name)
     assert not re.search("CartesianProduct|NestedLoopJoin|Exchange SinglePartition|EvalPython|InPandas", plan)
-    # The only forced broadcast is the list of crowded keys, which a limit bounds.
-    assert plan.count("BroadcastExchange") == len(re.findall(r"BroadcastExchange.*\n.*TakeOrderedAndProject", plan))
+    # Only a limited list of crowded keys or a set of hash buckets is ever broadcast by force.
+    bounded = r"BroadcastExchange.*\n(?:.*Filter isnotnull.*\n)?.*(?:TakeOrderedAndProject|keys=\[wanted_bucket)"
+    assert plan.count("BroadcastExchange") == len(re.findall(bounded, plan))
 
 
 @pytest.mark.parametrize(
@@ -51,6 +52,12 @@ def test_one_shuffle_serves_all_steps_on_the_same_key(plan_of, name, shuffles):
     assert plan_of(name).count("Exchange hashpartitioning") == shuffles
 
 
+def test_a_series_meets_its_entries_in_the_shuffle_that_packs_it(plan_of):
+    plan = plan_of("indicator_frames")
+    assert len(re.findall(r"Exchange hashpartitioning\(series_code#\d+, (?:obs_date|lane)", plan)) == 3
+    assert not re.search("SortMergeJoin.*LeftSemi", plan)
+
+
 @pytest.mark.parametrize("name", ["series_period_changes", "indicator_frames", "survey_table_series"])
 def test_fetches_are_reduced_before_they_are_shuffled(plan_of, name):
     assert re.search(r"Exchange hashpartitioning.*\n.*partial_max(_by)?\(", plan_of(name))

@@ -7,7 +7,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from releasedesk.operators import skew
+from releasedesk.operators import skew, wanted
 from releasedesk.operators.components import component_roots
 from releasedesk.operators.frames import cells
 from releasedesk.operators.skew import Lanes, spread_join
@@ -49,6 +49,15 @@ def test_keys_beyond_the_broadcast_bound_are_joined_whole(spark, monkeypatch):
     assert spread_join(users, spark.range(5).toDF("key"), ["key"], spread_by="id", lane_rows=4).count() == 200
 
 
+@pytest.mark.parametrize(("buckets", "passing"), [(wanted.HASH_BUCKETS, range(10, 12)), (64, range(12, 400))])
+def test_a_prefilter_keeps_every_wanted_row_however_few_buckets_it_has(spark, monkeypatch, buckets, passing):
+    monkeypatch.setattr(wanted, "HASH_BUCKETS", buckets)
+    rows, asked = spark.range(1000).selectExpr("string(id) AS key"), spark.range(10).selectExpr("string(id) AS key")
+    kept = rows_of(wanted.prefilter(rows, asked.union(asked), ["key"]))
+    assert set(rows_of(asked)) <= set(kept)
+    assert len(kept) in passing
+
+
 def test_every_user_of_a_popular_series_gets_all_of_it(spark):
     count = 3 * skew.FAN_OUT_LANE_ROWS + 1
     entries = [(n, "e", "i", "s", ["hot", f"own{n % 2}"], ["A", "B"], float(n), False, "c", "t") for n in range(count)]
