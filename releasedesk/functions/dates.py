@@ -14,18 +14,23 @@ MONTH_NAMES = (
     "Julho", "Agosto", "Setembro", "Outubro", "Novembro", "Dezembro",
 )
 
+_FIELD_DIGITS = {"dd": "[0-9]{2}", "MM": "[0-9]{2}", "M": "[0-9]{1,2}", "yyyy": "(?!0000)[0-9]{4}"}
 _FRIDAY = 4
 
 
 def parse_date(text: Column, pattern: str) -> Column:
-    """Read text that has exactly the shape of ``pattern`` (made of dd, M, MM and yyyy); else null.
+    """Read text that has exactly the shape of ``pattern`` (made of dd, MM, yyyy and a leading M); else null.
 
     The shape is checked first because Spark alone also takes signed years and the year zero, and pays for
-    every other text with an exception.
+    every other text with an exception. The fields are then put in ISO order and cast, which is several times
+    faster than parsing by pattern.
     """
-    digits = {"dd": "[0-9]{2}", "MM": "[0-9]{2}", "M": "[0-9]{1,2}", "yyyy": "(?!0000)[0-9]{4}"}
-    shape = re.sub("dd|MM?|yyyy", lambda field: digits[field[0]], pattern)
-    return F.when(text.rlike(rf"\A{shape}\z"), F.try_to_date(text, pattern))
+    shape = re.sub("dd|MM?|yyyy", lambda field: _FIELD_DIGITS[field[0]], pattern)
+    fits = text.rlike(rf"\A{shape}\z")
+    if "MM" not in pattern:
+        text, pattern = F.lpad(text, len(pattern) + 1, "0"), f"M{pattern}"
+    fields = (text.substr(pattern.index(field) + 1, len(field)) for field in ("yyyy", "MM", "dd") if field in pattern)
+    return F.when(fits, F.concat_ws("-", *fields).try_cast("date"))
 
 
 def parse_leading_date(text: Column) -> Column:

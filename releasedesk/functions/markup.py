@@ -15,9 +15,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _SPACE = r"[\h\v]"
-_REST_OF_TAG = r'(?:[^>"]++|"[^"]*+")*+>'
+# Any run of white space but the single plain one, which needs no replacing.
+_IRREGULAR_SPACE = rf"{_SPACE}(?:{_SPACE}+|(?<! ))"
+
+# Runs of characters are matched greedily inside atomic groups. Java scans those several times faster than
+# lazy or possessive runs, and neither backtracks into them nor recurses on a long page.
+_REST_OF_TAG = r'(?>[^>"]*(?:"[^"]*"[^>"]*)*+)>'
 _TAG = rf"<[A-Za-z/!]{_REST_OF_TAG}"
-_UP_TO_ATTRIBUTE = r'(?:[^>"]*+"[^"]*+")*?[^>"]*?\s'
+_UP_TO_ATTRIBUTE = r'(?>[^>"]*"[^"]*")*?[^>"]*?\s'
 _HIDDEN = r"(?s)<(?:!--.*?-->|script\b.*?</script>|style\b.*?</style>)"
 
 _NAMED_ENTITIES = json.dumps({f"&{name};": char for name, char in {"apos": "'", **entitydefs}.items()})
@@ -25,7 +30,7 @@ _NAMED_ENTITIES = json.dumps({f"&{name};": char for name, char in {"apos": "'",
 
 @dataclass(frozen=True)
 class Element:
-    """The elements of one tag (or of ``a|b``) that have at least the given classes and, if given, the id."""
+    """The elements of one tag (or of ``t[dh]``) that have at least the given classes and, if given, the id."""
 
     tag: str
     classes: tuple[str, ...] = ()
@@ -34,11 +39,12 @@ class Element:
     @property
     def pattern(self) -> str:
         """Matches a whole element; group 1 is its content."""
-        wanted = [rf'class="(?:[^"]*\s)?{re.escape(name)}[\s"]' for name in self.classes]
+        wanted = [rf'class="(?:(?>[^"\s]*)\s)*?{re.escape(name)}[\s"]' for name in self.classes]
         if self.element_id:
             wanted.append(f'id="{re.escape(self.element_id)}"')
         checks = "".join(f"(?={_UP_TO_ATTRIBUTE}{attribute})" for attribute in wanted)
-        return rf"(?s)<(?:{self.tag})(?=[\s>]){checks}{_REST_OF_TAG}(.*?)</(?:{self.tag})\s*>"
+        closing = rf"/{self.tag}\s*>"
+        return rf"<{self.tag}(?=[\s>]){checks}{_REST_OF_TAG}((?>[^<]*(?:<(?!{closing})[^<]*)*+))<{closing}"
 
     def occurs_in(self, html: Column) -> Column:
         return html.rlike(self.pattern)
@@ -67,7 +73,9 @@ def visible(html: Column) -> Column:
 
 def text_of(html: Column) -> Column:
     """Content without tags, entities decoded, white space and no-break spaces collapsed and trimmed."""
-    cleaned = F.trim(F.regexp_replace(decode_entities(F.regexp_replace(html, _TAG, "")), f"{_SPACE}+", " "))
+    untagged = F.regexp_replace(html, _TAG, "")
+    decoded = F.when(html.contains("&"), _decoded(untagged)).otherwise(untagged)
+    cleaned = F.trim(F.regexp_replace(decoded, _IRREGULAR_SPACE, " "))
     # Most table cells are a bare date or number, which one quick test lets through as they are.
     return F.when(html.rlike(rf"[<&{_SPACE}]"), cleaned).otherwise(html)
 
@@ -90,8 +98,12 @@ def strip(text: Column) -> Column:
 
 def decode_entities(text: Column) -> Column:
     """Decode named, decimal and hexadecimal entities in one pass, so ``&amp;lt;`` gives ``&lt;``."""
-    pieces = F.regexp_extract_all(text, F.lit(r"[^&]++|&#?\w++;|&"), 0)
-    return F.when(text.contains("&"), F.array_join(F.transform(pieces, _decode_piece), "")).otherwise(text)
+    return F.when(text.contains("&"), _decoded(text)).otherwise(text)
+
+
+def _decoded(text: Column) -> Column:
+    pieces = F.regexp_extract_all(text, F.lit(r"[^&]+|&#?\w++;|&"), 0)
+    return F.array_join(F.transform(pieces, _decode_piece), "")
 
 
 def _decode_piece(piece: Column) -> Column:

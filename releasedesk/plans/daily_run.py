@@ -8,6 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from releasedesk.operators.skew import spread_lookup
 from releasedesk.operators.union import union_labelled
 from releasedesk.plans.outputs import Outputs
 from releasedesk.plans.publishers.bank import Bank
@@ -51,10 +52,9 @@ def fetch_list(publishers: Sequence[Publisher], log: DataFrame) -> DataFrame:
         each.name: each.scheduled().select("indicator", F.explode(each.requests()).alias("request"))
         for each in publishers
     }
+    requests, logged = union_labelled(needs, "publisher").distinct(), log.select("indicator").distinct()
     return (
-        union_labelled(needs, "publisher")
-        .distinct()
-        .join(log.select("indicator").distinct(), "indicator", "left_anti")
+        spread_lookup(requests, logged, ["indicator"], spread_by="request", how="left_anti")
         .groupBy("publisher", "request")
         .agg(F.count("*").alias("indicators"))
     )

@@ -88,11 +88,10 @@ def settle(posts: DataFrame, log: DataFrame) -> DataFrame:
         .when(F.expr("owner.entry_id <=> entry_id"), PUBLISHED)
         .otherwise(ALREADY)
     )
-    is_published = F.col("status") == PUBLISHED
     return (
         spread_lookup(posts, owners, ["indicator"], spread_by="entry_id", how="left")
         .withColumn("status", status)
-        .withColumns({name: F.when(is_published, F.col(name)) for name in ("body", *FRAME_COLUMNS)})
+        .withColumns(_content_if(F.col("status") == PUBLISHED))
         .drop("owner", "hold")
     )
 
@@ -117,7 +116,10 @@ def _logged_indicators(publisher: Publisher, outputs: Outputs) -> DataFrame:
 
 
 def _draft(publisher: Publisher, outputs: Outputs, skipped: Future[DataFrame] | None) -> DataFrame:
-    """The post, ``hold`` and frame of every scheduled indicator. Later steps do not touch the input again."""
+    """The post and ``hold`` of every scheduled indicator, with its frame if it may go out.
+
+    Later steps do not touch the input again.
+    """
     publisher.load_state(outputs)
     indicators = pin_as_table(publisher.scheduled())
     wanted = indicators if skipped is None else indicators.join(skipped.result(), "indicator", "left_anti")
@@ -125,7 +127,13 @@ def _draft(publisher: Publisher, outputs: Outputs, skipped: Future[DataFrame] |
     posts = publisher.posts(indicators.join(frames, list(publisher.keys), "left"))
     columns = dict.fromkeys([*publisher.outcome_columns, *publisher.chart_columns, *POST_COLUMNS, *FRAME_COLUMNS])
     entry_id = [] if "entry_id" in columns else [F.expr("bigint(NULL) AS entry_id")]
-    return pin_as_table(posts.select(*columns, *entry_id, publisher.hold().alias("hold")))
+    drafts = posts.select(*columns, *entry_id, publisher.hold().alias("hold"))
+    return pin_as_table(drafts.withColumns(_content_if(F.isnull("hold"))))
+
+
+def _content_if(goes_out: Column) -> dict[str, Column]:
+    """The body and the frame, both null in a post that does not go out."""
+    return {name: F.when(goes_out, F.col(name)) for name in ("body", *FRAME_COLUMNS)}
 
 
 def _publish(

@@ -27,7 +27,7 @@ def stats_payload_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stats_series_frame(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly and the twelve-month measure of each statistics table, for its complete months."""
-    return stats.monthly_measures(stats_payload_records(spark, data_dir))
+    return stats.monthly_measures(Landing(spark, data_dir)["stats_payloads"])
 
 
 def survey_table_series(spark: SparkSession, data_dir: str) -> DataFrame:

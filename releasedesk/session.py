@@ -12,6 +12,12 @@ _SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a Python call site for every column operation dominates the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A megabyte of compressed pages is seconds of parsing, so idle cores get a share of much less than that.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
+    # A run has far more generated classes than the default of 100, and streams reuse theirs in every batch.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # With a class loader per session, every started stream would compile all its classes again.
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 

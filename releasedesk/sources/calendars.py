@@ -12,9 +12,12 @@ from releasedesk.functions.dates import MONTH_NAMES, add_business_days, named_mo
 from releasedesk.functions.markup import Element, text_of
 from releasedesk.functions.payloads import json_records
 from releasedesk.functions.structs import struct_of
+from releasedesk.operators.columns import computed_once
 from releasedesk.operators.union import union_labelled
 from releasedesk.sources.site_pages import newest_pages, page_html, pages_of_kind
 
+_EVENT_COLUMNS = ("fetched_at", "event", "release_date", "reference_date")
+
 # What the three calendars call their parts.
 _BANK_EVENT_FIELDS = "evento STRING, dataEvento STRING, descricao STRING"
 SURVEY_LIST = Element("ul", ("calendario",))
@@ -44,44 +47,38 @@ CURRENCY_FLOW_DELAY = 3
 
 def read_bank_calendars(pages: DataFrame) -> DataFrame:
     """Events of the bank's JSON calendars; ``reference_date`` is null if the description names no month."""
-    items = F.transform(
-        json_records(F.col("body"), _BANK_EVENT_FIELDS, ["conteudo"]),
-        lambda item: struct_of(
-            event=item["evento"],
-            release_date=parse_leading_date(item["dataEvento"]),
-            period=F.regexp_extract(text_of(item["descricao"]), _BANK_PERIOD, 0),
-        ),
+    items = computed_once(
+        pages.select("fetched_at", F.inline(json_records(F.col("body"), _BANK_EVENT_FIELDS, ["conteudo"]))),
+        release_date=parse_leading_date(F.col("dataEvento")),
     )
+    period = F.regexp_extract(text_of(F.col("descricao")), _BANK_PERIOD, 0)
     month = named_month(F.substring_index("period", " ", 1), F.substring("period", -4, 4), any_case=True)
     return (
-        pages.select("fetched_at", F.inline(items))
-        .where("event IS NOT NULL AND release_date IS NOT NULL")
-        .select("fetched_at", "event", "release_date", month.alias("reference_date"))
+        items.where("evento IS NOT NULL AND release_date IS NOT NULL")
+        .withColumn("period", period)
+        .select("fetched_at", F.col("evento").alias("event"), "release_date", month.alias("reference_date"))
     )
 
 
 def read_survey_calendars(pages: DataFrame) -> DataFrame:
     """Events of the survey institute's calendars, whose titles carry the month as in ``Março/2025``."""
     period = F.regexp_extract("title", _SURVEY_PERIOD, 0)
-    events = _list_items(pages, SURVEY_LIST, _SURVEY_ITEMS).select(
-        "fetched_at",
-        F.btrim(F.regexp_replace("title", _SURVEY_PERIOD, ""), F.lit(" -")).alias("event"),
-        parse_date(F.col("day"), "dd/MM/yyyy").alias("release_date"),
-        named_month(F.substring_index(period, "/", 1), F.substring(period, -4, 4)).alias("reference_date"),
-        "release_hour",
+    events = computed_once(
+        _dated_items(pages, SURVEY_LIST, _SURVEY_ITEMS),
+        event=F.btrim(F.regexp_replace("title", _SURVEY_PERIOD, ""), F.lit(" -")),
+        reference_date=named_month(F.substring_index(period, "/", 1), F.substring(period, -4, 4)),
     )
-    return events.dropna(subset=["release_date", "reference_date"])
+    return events.where("reference_date IS NOT NULL").select(*_EVENT_COLUMNS, "release_hour")
 
 
 def read_stats_calendars(pages: DataFrame) -> DataFrame:
     """Events of the statistics bureau's calendars."""
-    events = _list_items(pages, STATS_LIST, _STATS_ITEMS).select(
-        "fetched_at",
-        F.trim(F.substring_index("title", _STATS_PERIOD_CAPTION, 1)).alias("event"),
-        parse_date(F.col("day"), "dd/MM/yyyy").alias("release_date"),
-        parse_date(F.regexp_extract("period", _STATS_PERIOD, 1), "M/yyyy").alias("reference_date"),
+    events = computed_once(
+        _dated_items(pages, STATS_LIST, _STATS_ITEMS),
+        event=F.trim(F.substring_index("title", _STATS_PERIOD_CAPTION, 1)),
+        reference_date=parse_date(F.regexp_extract("period", _STATS_PERIOD, 1), "M/yyyy"),
     )
-    return events.dropna(subset=["release_date", "reference_date"])
+    return events.where("reference_date IS NOT NULL").select(*_EVENT_COLUMNS)
 
 
 CALENDAR_READERS = {"bank": read_bank_calendars, "survey": read_survey_calendars, "stats": read_stats_calendars}
@@ -123,8 +120,16 @@ def release_days(site_pages: DataFrame, publisher: str) -> DataFrame:
     return events.groupBy("event", "release_date").agg(F.max("reference_date").alias("reference_date"))
 
 
-def _list_items(pages: DataFrame, calendar: Element, parts: dict[str, Element]) -> DataFrame:
-    """Pair the texts of the parts inside the page's first calendar by position, up to the shortest list."""
+def _dated_items(pages: DataFrame, calendar: Element, parts: dict[str, Element]) -> DataFrame:
+    """Pair the texts of the parts inside the page's first calendar by position, up to the shortest list.
+
+    The part ``day`` becomes the ``release_date``. It is read first, so that a filter on one day drops the
+    other items before their texts are cleaned.
+    """
     lists = pages.select("fetched_at", calendar.first(page_html()).alias("list"))
-    texts = (element.texts(F.col("list")).alias(name) for name, element in parts.items())
-    return lists.select("fetched_at", F.inline(F.arrays_zip(*texts))).dropna(subset=list(parts))
+    contents = (element.contents(F.col("list")).alias(name) for name, element in parts.items())
+    items = lists.select("fetched_at", F.inline(F.arrays_zip(*contents))).dropna(subset=list(parts))
+    day = F.col("day")
+    dated = computed_once(items.withColumn("day", text_of(day)), release_date=parse_date(day, "dd/MM/yyyy"))
+    texts = {name: text_of(F.col(name)) for name in parts if name != "day"}
+    return dated.where("release_date IS NOT NULL").withColumns(texts)

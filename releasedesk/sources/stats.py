@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from releasedesk.functions.dates import parse_date
@@ -10,6 +10,7 @@ from releasedesk.functions.frames import ANNUAL_LABEL, MONTHLY_LABEL
 from releasedesk.functions.numbers import parse_number
 from releasedesk.functions.payloads import json_records
 from releasedesk.functions.structs import struct_of
+from releasedesk.operators.columns import computed_once
 from releasedesk.operators.frames import pack
 from releasedesk.operators.latest import newest_documents
 from releasedesk.operators.skew import spread_join
@@ -25,37 +26,38 @@ _MONTHLY_WORDS = "(?iu)mês|mensal"
 
 def payload_records(payloads: DataFrame) -> DataFrame:
     """The readable records of each table's newest answer, numbered from the one after the header."""
-    records = F.transform(
-        json_records(F.col("body"), _RECORD_FIELDS),
-        lambda record, place: struct_of(
-            record_no=place,
-            obs_date=parse_date(record["D3C"], "yyyyMM"),
-            label=record["D2N"],
-            obs_value=parse_number(record["V"]),
-        ),
-    )
-    newest = newest_documents(payloads, ["table_code"])
-    return newest.select("table_code", F.inline(records)).where("record_no > 0").dropna()
+    return _answers(payloads).select("table_code", F.inline("records"))
 
 
-def monthly_measures(records: DataFrame) -> DataFrame:
+def monthly_measures(payloads: DataFrame) -> DataFrame:
     """One row per table and month in which all its labels have a value, with the two measures.
 
     A period sent twice keeps its first record. Of several labels for a measure, the first in code point
-    order counts.
+    order counts. The labels are told apart once per answer, not once per record.
     """
-    label = F.col("label")
-    is_annual = label.rlike(_ANNUAL_WORDS)
-    is_monthly = ~is_annual & label.rlike(_MONTHLY_WORDS)
+
+    def is_annual(label: Column) -> Column:
+        return label.rlike(_ANNUAL_WORDS)
+
+    def is_monthly(label: Column) -> Column:
+        return ~is_annual(label) & label.rlike(_MONTHLY_WORDS)
+
     return (
-        records.groupBy("table_code", "obs_date", "label")
-        .agg(F.min_by("obs_value", "record_no").alias("obs_value"))
-        .withColumn("label_count", F.size(F.collect_set(label).over(Window.partitionBy("table_code"))))
+        _answers(payloads)
+        .withColumn("labels", F.array_distinct("records.label"))
+        .withColumns(
+            {
+                "label_count": F.size("labels"),
+                "monthly_label": F.array_min(F.filter("labels", is_monthly)),
+                "annual_label": F.array_min(F.filter("labels", is_annual)),
+            }
+        )
+        .select("*", F.inline("records"))
         .groupBy("table_code", "obs_date", "label_count")
         .agg(
-            F.min_by("obs_value", F.when(is_monthly, label)).alias("monthly_pct"),
-            F.min_by("obs_value", F.when(is_annual, label)).alias("annual_pct"),
-            F.count("*").alias("labels_found"),
+            F.expr("min_by(obs_value, record_no) FILTER (WHERE label = monthly_label) AS monthly_pct"),
+            F.expr("min_by(obs_value, record_no) FILTER (WHERE label = annual_label) AS annual_pct"),
+            F.count_distinct("label").alias("labels_found"),
         )
         .where("labels_found = label_count")
         .select("table_code", "obs_date", "monthly_pct", "annual_pct", "label_count")
@@ -64,6 +66,21 @@ def monthly_measures(records: DataFrame) -> DataFrame:
 
 def stats_frames(entries: DataFrame, payloads: DataFrame, depth: int | None = None) -> DataFrame:
     """Each entry with the frame of its table's two measures, or with that frame's ``depth`` latest dates."""
-    measures = monthly_measures(payload_records(prefilter(payloads, entries, ["table_code"])))
+    measures = monthly_measures(prefilter(payloads, entries, ["table_code"]))
     frames = pack(measures, ["table_code"], {MONTHLY_LABEL: "monthly_pct", ANNUAL_LABEL: "annual_pct"}, depth=depth)
     return spread_join(entries, frames, ["table_code"], spread_by="entry_id")
+
+
+def _answers(payloads: DataFrame) -> DataFrame:
+    """Each table's newest answer as the list of its readable ``records``."""
+
+    def typed(record: Column, place: Column) -> Column:
+        month, value = parse_date(record["D3C"], "yyyyMM"), parse_number(record["V"])
+        return struct_of(record_no=place, obs_date=month, label=record["D2N"], obs_value=value)
+
+    def is_readable(record: Column) -> Column:
+        has_month, has_label, has_value = (record[name].isNotNull() for name in ("obs_date", "label", "obs_value"))
+        return (record["record_no"] > 0) & has_month & has_label & has_value
+
+    records = F.filter(F.transform(json_records(F.col("body"), _RECORD_FIELDS), typed), is_readable)
+    return computed_once(newest_documents(payloads, ["table_code"]), records=records).select("table_code", "records")

@@ -20,7 +20,7 @@ from releasedesk.sources.site_pages import page_html
 
 RESULT_TABLE = Element("table", element_id="xgdvConsulta_DXMainTable")
 _ROW = Element("tr")
-_CELL = Element("td|th")
+_CELL = Element("t[dh]")
 
 
 def survey_frames(entries: DataFrame, pages: DataFrame, depth: int | None = None) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import inspect
 import re
+from functools import cache
 
 import pytest
 
@@ -19,11 +20,16 @@ LAZY_QUERIES = [
 
 
 @pytest.fixture(scope="module")
-def plan_of(spark, odd_dir):
+def execution_of(spark, odd_dir):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
     session.conf.set("spark.sql.maxMetadataStringLength", 1000)
-    return lambda name: all_queries()[name](session, odd_dir)._jdf.queryExecution().executedPlan().toString()
+    return cache(lambda name: all_queries()[name](session, odd_dir)._jdf.queryExecution())
+
+
+@pytest.fixture(scope="module")
+def plan_of(execution_of):
+    return lambda name: execution_of(name).executedPlan().toString()
 
 
 @pytest.mark.parametrize("name", LAZY_QUERIES)
@@ -78,7 +84,14 @@ def test_filters_reach_the_scan(plan_of, name, pushed):
 
 @pytest.mark.parametrize(
     ("name", "landmark"),
-    [("survey_table_series", "xgdvConsulta"), ("fuel_bulletin_figures", "blog"), ("vehicle_sheet_links", "et_pb_tab")],
+    [
+        ("survey_table_series", "xgdvConsulta"),
+        ("fuel_bulletin_figures", "blog"),
+        ("vehicle_sheet_links", "et_pb_tab"),
+        ("release_schedule", "metadados"),
+        ("release_schedule", "horario"),
+    ],
 )
-def test_a_page_is_searched_once(plan_of, name, landmark):
-    assert plan_of(name).count(landmark) == 1
+def test_a_page_is_searched_once(execution_of, name, landmark):
+    """The logical plan is read, as the physical one does not print what an aggregate computes from its result."""
+    assert execution_of(name).optimizedPlan().toString().count(landmark) == 1
