@@ -56,6 +56,11 @@ def month_number(day: Column) -> Column:
     return F.year(day) * 12 + F.month(day)
 
 
+def month_end(number: Column) -> Column:
+    """Last day of the month with this ``month_number``."""
+    return F.last_day(F.add_months(F.lit(date(2000, 1, 1)), number - (2000 * 12 + 1)))
+
+
 def month_label(day: Column) -> Column:
     """The English label of an axis, like ``Feb/24``."""
     return F.date_format(day, "MMM/yy")

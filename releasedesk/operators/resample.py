@@ -11,26 +11,27 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from releasedesk.functions.dates import month_end, month_number
 from releasedesk.functions.numbers import snap_to_zero
 from releasedesk.operators.changes import by_date
 
 
-def fill_gaps(rows: DataFrame, keys: Sequence[str], date: str, unit: str, through: Column | None = None) -> DataFrame:
-    """Add a row of nulls for each DAY, MONTH or YEAR that a key skips, up to its last row or ``through``.
+def fill_gaps(rows: DataFrame, keys: Sequence[str], period: str, through: Column | None = None) -> DataFrame:
+    """Add a row of nulls for each ``period`` that a key skips, up to its last row or ``through``.
 
-    Every row brings along the dates up to the next one, so no calendar has to be built and joined.
+    Periods are the numbers of days, months or years, as Spark counts through integers much faster than
+    through dates. Every row brings along the periods up to the next one, so no calendar has to be joined.
     """
-    step = F.expr(f"INTERVAL 1 {unit}")
-    own_date = F.col(date)
+    own = F.col(period)
     if through is not None:
-        rows = rows.where(own_date <= through)
-    until = F.coalesce(F.lead(date).over(by_date(keys, date)) - step, own_date if through is None else through)
-    dated = rows.withColumn("until", until).withColumn("filled", F.explode(F.sequence(own_date, "until", step)))
-    values = [name for name in rows.columns if name not in (*keys, date)]
-    return dated.select(
+        rows = rows.where(own <= through)
+    until = F.coalesce(F.lead(period).over(by_date(keys, period)) - 1, own if through is None else through)
+    spread = rows.withColumn("until", until).withColumn("filled", F.explode(F.sequence(own, "until")))
+    values = [name for name in rows.columns if name not in (*keys, period)]
+    return spread.select(
         *keys,
-        F.col("filled").alias(date),
-        *(F.when(F.col("filled") == own_date, F.col(name)).alias(name) for name in values),
+        F.col("filled").alias(period),
+        *(F.when(F.col("filled") == own, F.col(name)).alias(name) for name in values),
     )
 
 
@@ -38,12 +39,12 @@ def month_sums(points: DataFrame, keys: Sequence[str]) -> DataFrame:
     """``month_total`` and ``value_count`` per ``month_end``; a month without values sums to zero."""
     months = (
         points.repartition(*keys)
-        .groupBy(*keys, F.trunc("obs_date", "month").alias("month"))
+        .groupBy(*keys, month_number(F.col("obs_date")).alias("month"))
         .agg(F.sum("obs_value").alias("month_total"), F.count("obs_value").alias("value_count"))
     )
-    return fill_gaps(months, keys, "month", "MONTH").select(
+    return fill_gaps(months, keys, "month").select(
         *keys,
-        F.last_day("month").alias("month_end"),
+        month_end(F.col("month")).alias("month_end"),
         snap_to_zero(F.zeroifnull("month_total")).alias("month_total"),
         F.zeroifnull("value_count").alias("value_count"),
     )
@@ -54,9 +55,9 @@ def year_end_levels(points: DataFrame, keys: Sequence[str]) -> DataFrame:
     valued_date = F.expr("CASE WHEN obs_value IS NOT NULL THEN obs_date END")
     years = (
         points.repartition(*keys)
-        .groupBy(*keys, F.trunc("obs_date", "year").alias("year"))
+        .groupBy(*keys, F.year("obs_date").alias("year"))
         .agg(F.max_by("obs_value", valued_date).alias("year_level"), F.max(valued_date).alias("level_date"))
     )
-    return fill_gaps(years, keys, "year", "YEAR").select(
-        *keys, F.last_day(F.add_months("year", 11)).alias("year_end"), "year_level", "level_date"
+    return fill_gaps(years, keys, "year").selectExpr(
+        *keys, "make_date(year, 12, 31) AS year_end", "year_level", "level_date"
     )

@@ -10,15 +10,19 @@ from pyspark.sql import functions as F
 from releasedesk.functions.numbers import finite
 from releasedesk.operators.latest import POINT_KEY
 from releasedesk.operators.skew import LOOKUP_LANE_ROWS, crowded_keys
+from releasedesk.operators.wanted import prefilter
 
 
 def revised_points(points: DataFrame, busy_series_rows: int = LOOKUP_LANE_ROWS) -> DataFrame:
     """The points whose value ever differed from the fetch before; fetches without a value are ignored.
 
-    A point's fetches have to be put in order, and nothing bounds their number. So a series with more
-    than ``busy_series_rows`` rows is first rid of copies and condensed hour by hour.
+    Most points never change, which an aggregate shows, and their fetches end at the scan. Those of the
+    others have to be put in order, and nothing bounds their number. So a series with more than
+    ``busy_series_rows`` rows is first rid of copies and condensed hour by hour.
     """
-    fetches = points.where(finite(F.col("obs_value")).isNotNull()).selectExpr(
+    valued = points.where(finite(F.col("obs_value")).isNotNull())
+    changed = valued.groupBy(*POINT_KEY).agg(F.expr("min(obs_value) < max(obs_value) AS varies")).where("varies")
+    fetches = prefilter(valued, changed, POINT_KEY).selectExpr(
         *POINT_KEY,
         "fetched_at",
         "obs_value AS first_value",

@@ -156,9 +156,12 @@ def adjustment_spells(history: DataFrame) -> DataFrame:
 
 def missing_business_days(history: DataFrame, run_day: date) -> DataFrame:
     """The business days since an area's first row that are ``absent`` or ``incomplete``."""
-    stored = clean_history(history).select(*BULLETIN_KEY, has_all_figures().alias("complete"))
+    stored = clean_history(history).select(
+        "area", F.unix_date("gap_date").alias("day"), has_all_figures().alias("complete")
+    )
     return (
-        fill_gaps(stored, ["area"], "gap_date", "DAY", through=F.lit(run_day))
+        fill_gaps(stored, ["area"], "day", through=F.unix_date(F.lit(run_day)))
+        .withColumn("gap_date", F.date_from_unix_date("day"))
         .where(is_business_day(F.col("gap_date")) & F.expr("complete IS NOT TRUE"))
         .selectExpr(
             *BULLETIN_KEY,
