@@ -45,10 +45,10 @@ class Landing:
     path: str
 
     def __getitem__(self, table: str) -> DataFrame:
-        return self.spark.read.schema(SCHEMAS[table]).parquet(self._folder(table).path)
+        return self.spark.read.schema(SCHEMAS[table]).parquet(self.folder(table).path)
 
     def __contains__(self, table: str) -> bool:
-        return self._folder(table).exists()
+        return self.folder(table).exists()
 
-    def _folder(self, table: str) -> Folder:
+    def folder(self, table: str) -> Folder:
         return Folder(self.spark, self.path) / f"{table}.parquet"

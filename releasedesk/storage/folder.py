@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from uuid import uuid4
 
@@ -42,6 +44,13 @@ class Folder:
         if not file_system.rename(path, target._resolve()[1]):
             raise OSError(f"could not rename {self.path} to {target.path}")
 
+    @contextmanager
+    def built_aside(self) -> Iterator[Folder]:
+        """A new path to write to, which takes this one's name if the block ends well. A stop leaves no half of it."""
+        draft = Folder(self.spark, f"{self.path.rstrip('/')}.draft-{uuid4().hex}")
+        yield draft
+        draft.rename(self)
+
     def read_text(self, name: str) -> str:
         file_system, path = (self / name)._resolve()
         stream = file_system.open(path)

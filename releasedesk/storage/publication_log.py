@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
@@ -33,13 +32,11 @@ class PublicationLog:
         return self.folder.exists()
 
     def create(self, rows: DataFrame) -> None:
-        """Start the log from earlier rows. It is built aside, so a stop leaves no half log behind."""
-        spark = self.folder.spark
-        draft = Folder(spark, f"{self.folder.path.rstrip('/')}.draft-{uuid4().hex}")
+        """Start the log from earlier rows."""
         # Ranges keep a day in few files, and the input's own splits divide a day that outgrows one task.
-        tasks = spark.sparkContext.defaultParallelism
-        _by_day(rows.repartitionByRange(tasks, "log_day", F.spark_partition_id())).save(draft.path)
-        draft.rename(self.folder)
+        tasks = self.folder.spark.sparkContext.defaultParallelism
+        with self.folder.built_aside() as draft:
+            _by_day(rows.repartitionByRange(tasks, "log_day", F.spark_partition_id())).save(draft.path)
 
     def create_missing_days(self, days: Sequence[date]) -> list[date]:
         """Give each day without a file one that holds only the header, and return those days."""

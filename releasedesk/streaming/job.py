@@ -2,18 +2,20 @@
 
 from __future__ import annotations
 
+import math
 from abc import ABC, abstractmethod
 from typing import ClassVar
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from releasedesk.sources.landing import SCHEMAS, Landing
-from releasedesk.storage.files import parquet_writer
+from releasedesk.storage.files import parquet_writer, read_parquet
 from releasedesk.storage.folder import Folder
 
 FILES_PER_BATCH = 10_000
+# By default Spark silently skips a file that is a week older than the newest one, such as a late upload.
+_ANY_AGE = "36500d"
 
 
 class StreamJob(ABC):
@@ -47,31 +49,10 @@ class StreamJob(ABC):
         """What the batches so far amount to."""
 
     def start(self, inbox: str, interval: str | None = None, files_per_batch: int = FILES_PER_BATCH) -> StreamingQuery:
-        """Follow the Parquet files under ``inbox``: every ``interval``, or else until all present ones are done."""
-        return self._writer(inbox, interval, files_per_batch).start()
-
-    def replay(self, deliveries: int = 3) -> DataFrame:
-        """Stream the whole landed table into a new job folder and return the result.
-
-        The days' fetches arrive in several deliveries, out of time order, and the stream stops after each
-        and resumes from its checkpoint, as it would under a scheduler.
-        """
-        rows = self.landing[self.source]
-        staged, inbox = self.folder / "staged", self.folder / "inbox"
-        delivery = F.expr(f"pmod(unix_date(to_date(fetched_at)), {deliveries})")
-        parquet_writer(rows.withColumn("delivery", delivery)).partitionBy("delivery").save(staged.path)
-        inbox.create()
-        writer = self._writer(inbox.path, None, FILES_PER_BATCH)
-        for name in (f"delivery={number}" for number in range(deliveries)):
-            if (staged / name).exists():
-                (staged / name).rename(inbox / name)
-            writer.start().awaitTermination()
-        return self.result()
-
-    def _writer(self, inbox: str, interval: str | None, files_per_batch: int) -> DataStreamWriter:
+        """Follow the Parquet table in ``inbox``: every ``interval``, or else until its present files are done."""
         self.prepare()
         files = self.folder.spark.readStream.schema(SCHEMAS[self.source]).options(
-            maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True
+            maxFilesPerTrigger=files_per_batch, maxFileAge=_ANY_AGE
         )
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         return (
@@ -79,4 +60,25 @@ class StreamJob(ABC):
             .writeStream.foreachBatch(lambda batch, _: self.absorb(batch))
             .option("checkpointLocation", (self.folder / "checkpoint").path)
             .trigger(**trigger)
+            .start()
         )
+
+    def catch_up(self, batches: int = 3) -> DataFrame:
+        """Stream the landed table in about so many batches, or more if it is huge, and return the result.
+
+        A stop costs only the batch under way: called again, the job goes on from its checkpoint.
+        """
+        inbox = self._landed_files(batches)
+        file_count = len(read_parquet(inbox.spark, SCHEMAS[self.source], [inbox.path]).inputFiles())
+        self.start(inbox.path, files_per_batch=min(max(file_count // batches, 1), FILES_PER_BATCH)).awaitTermination()
+        return self.result()
+
+    def _landed_files(self, at_least: int) -> Folder:
+        """The landed table's own folder. A batch takes whole files, so a table of too few is split into a copy."""
+        rows, split = self.landing[self.source], self.folder / "split_source"
+        if not split.exists():
+            if len(rows.inputFiles()) >= at_least:
+                return self.landing.folder(self.source)
+            with split.built_aside() as draft:
+                parquet_writer(rows).option("maxRecordsPerFile", math.ceil(rows.count() / at_least)).save(draft.path)
+        return split

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import os
 import random
+import time
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -64,3 +67,28 @@ def test_a_running_stream_updates_its_table_and_ignores_an_older_fetch(spark, od
     finally:
         stream.stop()
     assert seen == [(4.0, None), (4.0, 100.0)]
+
+
+def committed_batches(folder):
+    return len(list(Path(folder.path, "checkpoint", "commits").glob("[0-9]*")))
+
+
+def test_a_table_of_one_file_is_streamed_in_several_batches_and_only_once(spark, odd_dir, folder):
+    first = rows_of(SeriesHeadlines(Landing(spark, odd_dir), folder).catch_up())
+    assert committed_batches(folder) == 3
+    assert rows_of(SeriesHeadlines(Landing(spark, odd_dir), folder).catch_up()) == first
+    assert committed_batches(folder) == 3
+
+
+def test_a_table_of_many_files_is_streamed_in_place_and_a_late_upload_counts(spark, folder, tmp_path):
+    table, landing = tmp_path / "series_points.parquet", Landing(spark, str(tmp_path))
+    for code in "abc":
+        write_table(table / f"{code}.parquet", "series_points", monthly_points(code, [1.0]))
+    assert SeriesHeadlines(landing, folder).catch_up().count() == 3
+    assert not (folder / "split_source").exists()
+
+    write_table(table / "late.parquet", "series_points", monthly_points("late", [1.0]))
+    a_year_ago = time.time() - 365 * 24 * 3600
+    os.utime(table / "late.parquet", (a_year_ago, a_year_ago))
+    assert SeriesHeadlines(landing, folder).catch_up().count() == 4
+    assert committed_batches(folder) == 4
