@@ -25,3 +25,11 @@ def even_ticks(first: Column, last: Column, count: int) -> Column:
 def value_ticks(lowest: Column, highest: Column, step: int) -> Column:
     """The shortest run of multiples of ``step`` that encloses both values."""
     return F.sequence(F.floor(lowest / step) * step, F.ceil(highest / step) * step, F.lit(step))
+
+
+def round_ticks(lowest: Column, highest: Column) -> Column:
+    """A handful of multiples of 1, 2 or 5 times a power of ten that enclose both values, whatever their scale."""
+    span = F.when(highest > lowest, highest - lowest).otherwise(F.greatest(F.abs(lowest), F.lit(1.0)))
+    magnitude = F.pow(10.0, F.floor(F.log10(span)))
+    step = magnitude * F.when(span > 4 * magnitude, 1.0).when(span > 1.6 * magnitude, 0.5).otherwise(0.2)
+    return F.transform(F.sequence(F.floor(lowest / step), F.ceil(highest / step)), lambda steps: steps * step)

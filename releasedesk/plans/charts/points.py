@@ -34,6 +34,9 @@ class Style(StrEnum):
     GAP_LINE = "gap_line"
 
 
+BAR_STYLES = (Style.GROUPED_BARS.value, Style.STACKED_BARS.value)
+
+
 @dataclass(frozen=True)
 class Mark:
     """What one series shows at one date, as expressions over a row of a shaped chart.
@@ -64,16 +67,18 @@ def sign_colour(value: Column) -> Column:
 def as_points(shaped: DataFrame, style: Style, marks: Sequence[Mark]) -> DataFrame:
     """A row of ``CHART_KEY`` and ``POINT_SCHEMA`` for each mark of each row.
 
-    ``shaped`` has the key and ``obs_date``, and may have its own ``tick_label`` and ``panel``.
+    ``shaped`` has the key and ``obs_date``, and may have its own ``tick_label`` and ``panel``. The points
+    of a line get no ``tick_label``, as its axis follows from its first and last date.
     """
     own = shaped.columns
+    tick_label = "date_format(obs_date, 'MMM/yy')" if style in BAR_STYLES else "string(NULL)"
     fields = F.array(*(_mark_fields(mark, number) for number, mark in enumerate(marks, start=1)))
     palette = f"elt(pmod(mark.series_no - 1, {len(_PALETTE)}) + 1, {', '.join(map(repr, _PALETTE))})"
     return shaped.withColumn("mark", F.explode(fields)).selectExpr(
         *CHART_KEY,
         f"'{style}' AS style",
         "obs_date",
-        "tick_label" if "tick_label" in own else "date_format(obs_date, 'MMM/yy') AS tick_label",
+        "tick_label" if "tick_label" in own else f"{tick_label} AS tick_label",
         "panel" if "panel" in own else "'' AS panel",
         "mark.series",
         "mark.series_no",

@@ -11,13 +11,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from releasedesk.functions.axes import month_ticks
+from releasedesk.functions.axes import month_ticks, round_ticks
 from releasedesk.functions.dates import month_label
 from releasedesk.functions.markup import escape_xml
 from releasedesk.functions.wording import choose, joined_in_order
 from releasedesk.plans.charts.lines import gap_grid, index_ticks, rate_ticks
-from releasedesk.plans.charts.points import Style
+from releasedesk.plans.charts.points import BAR_STYLES, Style
 from releasedesk.plans.fuel_history import ADJUSTMENT_PCT
+from releasedesk.plans.reports.fuel import gap_colour
 
 MEDIA_TYPE = "image/svg+xml"
 
@@ -28,6 +29,9 @@ _LEFT, _RIGHT, _TOP, _BOTTOM = 56, 948, 140, 730
 _HEADROOM, _FOOTROOM = 44, 56
 # The part of a date's slot that its bars fill.
 _BAR_SHARE = 0.84
+# The least distance between the labels at the ends of two lines.
+_END_LABEL_HEIGHT = 16
+_BAND_COLOUR = "mistyrose"
 
 
 def draw(points: DataFrame, headings: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -35,12 +39,12 @@ def draw(points: DataFrame, headings: DataFrame, keys: Sequence[str]) -> DataFra
 
     A chart without points gets its heading on an empty canvas.
     """
-    is_bars = F.col("style").isin(Style.GROUPED_BARS.value, Style.STACKED_BARS.value)
+    is_bars = F.col("style").isin(*BAR_STYLES)
     axes = F.when(is_bars, _bar_axis()).otherwise(_line_axes())
     backdrop = F.when(F.expr("series_place = 0"), _together(_panel_title(), axes))
     layer = _together(backdrop, F.when(is_bars, _bars()).otherwise(_line()), F.when(F.expr("panel_no = 0"), _legend()))
     drawings = (
-        _scaled_series(points, keys, is_bars)
+        _with_end_label_heights(_scaled_series(points, keys, is_bars), keys)
         .select(*keys, F.struct("panel_no", "series_place").alias("place"), layer.alias("layer"))
         .groupBy(*keys)
         .agg(joined_in_order(F.col("layer"), F.col("place")).alias("drawing"))
@@ -67,7 +71,9 @@ def _scaled_series(points: DataFrame, keys: Sequence[str], is_bars: Column) -> D
     panel = Window.partitionBy(*keys, "panel")
     reaches = (F.expr("base + obs_value"), F.col("label_y"), F.when(is_bars, 0.0))
     point = F.struct("obs_date", "tick_label", "obs_value", "base", "colour", "label", "label_y")
-    grid = F.when(F.col("style") == Style.GAP_LINE.value, gap_grid(F.col("lowest"), F.col("highest")))
+    lowest, highest = F.col("lowest"), F.col("highest")
+    down_to_band = gap_grid(F.least(lowest, F.lit(ADJUSTMENT_PCT)), highest)
+    grid = F.when(_is_gap_line(), down_to_band).when(~is_bars, round_ticks(lowest, highest))
     return (
         points.repartition(*keys)
         .groupBy(*keys, "style", "panel", "series_no", "series")
@@ -89,7 +95,7 @@ def _scaled_series(points: DataFrame, keys: Sequence[str], is_bars: Column) -> D
         .withColumn("grid", grid)
         .selectExpr(
             "*",
-            f"if(grid IS NULL, nvl(lowest, 0), least(array_min(grid), {ADJUSTMENT_PCT})) AS floor_value",
+            "coalesce(array_min(grid), lowest, 0) AS floor_value",
             "nvl(nullif(coalesce(array_max(grid), highest) - floor_value, 0), 1) AS value_span",
             f"{_TOP} + panel_no * panel_height AS panel_top",
             f"panel_top + panel_height - {_FOOTROOM} AS floor_y",
@@ -102,6 +108,21 @@ def _scaled_series(points: DataFrame, keys: Sequence[str], is_bars: Column) -> D
     )
 
 
+def _with_end_label_heights(series: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add ``end_label_y``: the height of a line's end, moved down just far enough to clear the labels above it."""
+    from_top = Window.partitionBy(*keys, "panel").orderBy(F.asc_nulls_last("end_y"), "series_place")
+    end_y, room = F.col("end_y"), F.col("room")
+    return (
+        series.withColumn("end_y", _y(F.element_at("points", -1)["label_y"]))
+        .withColumn("room", F.row_number().over(from_top) * _END_LABEL_HEIGHT)
+        .withColumn("end_label_y", F.max(end_y - room).over(from_top) + room)
+    )
+
+
+def _is_gap_line() -> Column:
+    return F.col("style") == Style.GAP_LINE.value
+
+
 def _bars() -> Column:
     grouped = F.col("style") == Style.GROUPED_BARS.value
     group_width = F.col("slot_width") * _BAR_SHARE
@@ -128,16 +149,21 @@ def _bar_axis() -> Column:
 
 
 def _line() -> Column:
+    """A path can have thousands of steps, so it is written in whole tenths of a pixel, which print faster."""
+
     def step(point: Column, place: Column) -> Column:
         pen = F.when(F.get("points", place - 1)["obs_value"].isNull(), "M").otherwise("L")
-        return F.concat(pen, _px(_day_x(point["obs_date"])), F.lit(" "), _px(_y(point["obs_value"])))
+        x, y = (F.floor(length * 10).cast("string") for length in (_day_x(point["obs_date"]), _y(point["obs_value"])))
+        return F.concat(pen, x, F.lit(" "), y)
 
     end = F.element_at("points", -1)
     path = F.array_join(F.transform("points", step), "")
-    beside_end = {"x": _RIGHT + 6, "y": _px(_y(end["label_y"]) + 5), "text_anchor": "start"}
+    stroke = {"stroke": end["colour"], "stroke_width": 25, "stroke_linejoin": "round"}
+    beside_end = {"x": _RIGHT + 6, "y": _px(F.col("end_label_y") + 5), "text_anchor": "start"}
+    label_colour = F.when(_is_gap_line(), gap_colour(end["obs_value"])).otherwise(end["colour"])
     return _together(
-        _element("path", d=path, fill="none", stroke=end["colour"], stroke_width=2.5, stroke_linejoin="round"),
-        _text(end["label"], **beside_end, fill=end["colour"], font_size=15, font_weight="bold"),
+        _element("path", d=path, transform="scale(0.1)", fill="none", **stroke),
+        _text(end["label"], **beside_end, fill=label_colour, font_size=15, font_weight="bold"),
     )
 
 
@@ -154,18 +180,24 @@ def _line_axes() -> Column:
         return _element("text", month_label(day), transform=place)
 
     def grid_line(value: Column) -> Column:
-        label = _element("text", value.cast("string"), x=_LEFT - 8, y=_px(_y(value) + 4), text_anchor="end")
+        figure = _together(F.call_function("format_number", value, F.lit("0.######")), F.when(_is_gap_line(), "%"))
+        label = _element("text", figure, x=_LEFT - 8, y=_px(_y(value) + 4), text_anchor="end")
         return _together(_rule(value, F.when(value == 0, "black").otherwise("gainsboro")), label)
 
-    band_top = F.greatest(_y(F.lit(ADJUSTMENT_PCT)), F.col("panel_top") + _HEADROOM)
-    band_box = {"x": _LEFT, "y": _px(band_top), "width": _RIGHT - _LEFT, "height": _px(F.col("floor_y") - band_top)}
     return _together(
-        F.when(F.isnotnull("grid"), _element("rect", **band_box, fill="mistyrose")),
+        F.when(_is_gap_line(), _adjustment_band()),
         F.transform("grid", grid_line),
         F.transform(F.array_distinct(choose(F.col("style"), ticks)), date_label),
     )
 
 
+def _adjustment_band() -> Column:
+    top = F.greatest(_y(F.lit(ADJUSTMENT_PCT)), F.col("panel_top") + _HEADROOM)
+    box = {"x": _LEFT, "y": _px(top), "width": _RIGHT - _LEFT, "height": _px(F.col("floor_y") - top)}
+    key = _legend_key(F.col("series_count"), F.lit("Zona de reajuste"), F.lit(_BAND_COLOUR))
+    return _together(_element("rect", **box, fill=_BAND_COLOUR), key)
+
+
 def _panel_title() -> Column:
     title = F.nullif(F.col("panel"), F.lit(""))
     return _text(title, x=(_LEFT + _RIGHT) // 2, y=_px(F.col("panel_top") + 16), font_size=18, font_weight="bold")
@@ -173,11 +205,15 @@ def _panel_title() -> Column:
 
 def _legend() -> Column:
     """A key for a series that has one visible colour; bars coloured by sign are just named."""
-    left = _LEFT + F.col("series_place") * (_RIGHT - _LEFT) / F.greatest("series_count", F.lit(4))
     colours = F.array_distinct("points.colour")
-    swatch = F.when(F.size(colours) == 1, _element("circle", cx=_px(left), cy=115, r=7, fill=colours[0]))
-    name = _text(F.col("series"), x=_px(left + 13), y=120, text_anchor="start", font_size=14)
-    return F.when(colours[0] != "none", _together(swatch, name))
+    key = _legend_key(F.col("series_place"), F.col("series"), F.when(F.size(colours) == 1, colours[0]))
+    return F.when(colours[0] != "none", key)
+
+
+def _legend_key(place: Column, name: Column, colour: Column) -> Column:
+    left = _LEFT + place * (_RIGHT - _LEFT) / F.greatest("series_count", F.lit(4))
+    swatch = _element("circle", cx=_px(left), cy=115, r=7, fill=colour)
+    return _together(swatch, _text(name, x=_px(left + 13), y=120, text_anchor="start", font_size=14))
 
 
 def _rule(value: Column, colour: Column | str) -> Column:

@@ -21,6 +21,10 @@ def gap_title() -> Column:
     return fill("Defasagem {fuel} em {area}", fuel=fuel_title())
 
 
+def gap_colour(gap: Column) -> Column:
+    return F.when(gap < 0, "red").otherwise("green")
+
+
 def gap_reports(frames: DataFrame) -> DataFrame:
     """Add the latest gap, its one-year mean and the ``body`` to the frames of ``gap_frames``."""
     gap = F.get(first_values(), 0)
@@ -29,7 +33,7 @@ def gap_reports(frames: DataFrame) -> DataFrame:
         "gap_pct": gap,
         "whole_pct": gap.try_cast("bigint"),
         "mean_252": snap_to_zero(full_sum(first_values(), BUSINESS_DAYS_PER_YEAR) / BUSINESS_DAYS_PER_YEAR),
-        "colour": F.when(gap < 0, "red").otherwise("green"),
+        "colour": gap_colour(gap),
     }
     light = choose(F.col("colour"), {"red": "🔴", "green": "🟢"})
     text = fill("• No dia: {whole_pct}%\n• Média de um ano: {mean_252:.2f%}")

@@ -33,19 +33,24 @@ def elements(row, tag):
     return ElementTree.fromstring(bytes(row.image)).findall(f"{{*}}{tag}")
 
 
-def test_every_indicator_with_a_report_has_one_post(odd_dir, posts):
-    names = {
-        "bank": "indicator FROM ({})".format(sql.statement("reports_table_build")),
-        "survey": "event FROM ({}) JOIN survey_catalog USING (entry_id)".format(sql.statement("report_survey_confidence")),
-        "stats": "indicator FROM ({}) JOIN stats_catalog USING (entry_id)".format(sql.statement("report_stats_percent")),
-        "fuel": "area || '/' || fuel FROM ({})".format(sql.statement("report_fuel_gap")),
-        "vehicle": "area || '/veiculos' FROM ({})".format(sql.statement("report_vehicle_sector")),
-        "crime": "area || '/roubos' FROM ({})".format(sql.statement("report_crime_robbery")),
-    }
-    expected = {
-        (publisher, name) for publisher, query in names.items() for (name,) in run_sql(odd_dir, f"SELECT {query}")[1] if name
-    }
-    assert posts.keys() == expected
+def end_labels(row):
+    return [label for label in elements(row, "text") if label.get("font-size") == "15"]
+
+
+@pytest.mark.parametrize(
+    ("publisher", "report", "names"),
+    [
+        ("bank", "reports_table_build", "SELECT indicator FROM ({})"),
+        ("survey", "report_survey_confidence", "SELECT event FROM ({}) JOIN survey_catalog USING (entry_id)"),
+        ("stats", "report_stats_percent", "SELECT indicator FROM ({}) JOIN stats_catalog USING (entry_id)"),
+        ("fuel", "report_fuel_gap", "SELECT area || '/' || fuel FROM ({})"),
+        ("vehicle", "report_vehicle_sector", "SELECT area || '/veiculos' FROM ({})"),
+        ("crime", "report_crime_robbery", "SELECT area || '/roubos' FROM ({})"),
+    ],
+)
+def test_every_indicator_with_a_report_has_one_post(odd_dir, posts, publisher, report, names):
+    expected = {name for (name,) in run_sql(odd_dir, names.format(sql.statement(report)))[1] if name}
+    assert {name for source, name in posts if source == publisher} == expected
 
 
 def test_every_post_has_a_heading_a_text_and_a_source(posts):
@@ -95,6 +100,28 @@ def test_a_line_has_a_step_per_value_and_breaks_at_a_null(gallery):
     assert (broken.count("M"), broken.count("L")) == (2, 57)
 
 
+def test_a_line_ends_at_its_last_value_on_the_value_axis(gallery):
+    chart = gallery["survey", CONTESTED]
+    ticks = [float(label.text) for label in elements(chart, "text") if label.get("text-anchor") == "end"]
+    heights = [float(rule.get("y1")) for rule in elements(chart, "line")]
+    end_y = int(elements(chart, "path")[0].get("d").split()[-1]) / 10
+    read_off = ticks[0] + (ticks[-1] - ticks[0]) * (end_y - heights[0]) / (heights[-1] - heights[0])
+    assert 4 <= len(ticks) == len(heights) <= 12
+    assert read_off == pytest.approx(float(end_labels(chart)[0].text), abs=0.1)
+
+
+def test_the_labels_of_lines_that_end_together_do_not_overlap(gallery):
+    upper, lower = end_labels(gallery["survey", CONTESTED])
+    assert upper.text == lower.text
+    assert float(lower.get("y")) - float(upper.get("y")) > float(upper.get("font-size"))
+
+
+def test_a_fuel_chart_names_its_band_and_colours_the_last_gap(gallery):
+    chart = gallery["fuel", "Curta/diesel_pct"]
+    assert {"Zona de reajuste", "-20%"} <= {label.text for label in elements(chart, "text")}
+    assert [label.get("fill") for label in end_labels(chart)] == ["red"]
+
+
 def test_a_title_is_escaped(gallery):
     assert elements(gallery["bank", "Externo <&>"], "text")[0].text == "Externo <&>"
 
