@@ -127,13 +127,14 @@ def signed_points(frames: DataFrame) -> DataFrame:
     return as_points(signed_bars(frames), Style.STACKED_BARS, [mark])
 
 
-def _credit_component(level: int) -> Column:
+def credit_component(level: int) -> Column:
+    """The label of a credit entry's lower (0) or upper (1) component."""
     return choose(F.col("chart_report"), {kind: labels[level] for kind, labels in CREDIT_COMPONENTS.items()})
 
 
 def credit_stack(frames: DataFrame) -> DataFrame:
     """Two stacked components labelled in their middles, and the total as the bank reports it."""
-    lower, upper, total = (values_of(label) for label in (_credit_component(0), _credit_component(1), TOTAL_LABEL))
+    lower, upper, total = (values_of(label) for label in (credit_component(0), credit_component(1), TOTAL_LABEL))
     return _month_rows(frames, BAR_MONTHS, lower_value=lower, upper_value=upper, total=total).selectExpr(
         "*", "lower_value / 2 AS lower_label_y", "lower_value + upper_value / 2 AS upper_label_y"
     )
@@ -142,8 +143,8 @@ def credit_stack(frames: DataFrame) -> DataFrame:
 def credit_points(frames: DataFrame) -> DataFrame:
     lower = F.col("lower_value")
     marks = [
-        bar(_credit_component(0), "lower_value", 1, colour="skyblue", label_y=F.col("lower_label_y")),
-        bar(_credit_component(1), "upper_value", 1, colour="salmon", label_y=F.col("upper_label_y"), base=lower),
+        bar(credit_component(0), "lower_value", 1, colour="skyblue", label_y=F.col("lower_label_y")),
+        bar(credit_component(1), "upper_value", 1, colour="salmon", label_y=F.col("upper_label_y"), base=lower),
         bar(TOTAL_LABEL, "total", 1, colour="none", label_y=lower + F.col("upper_value")),
     ]
     return as_points(credit_stack(frames), Style.STACKED_BARS, marks)

@@ -10,14 +10,20 @@ from pyspark.sql import functions as F
 from releasedesk.functions.payloads import is_json_document
 from releasedesk.functions.wording import choose
 from releasedesk.operators.union import union_all
-from releasedesk.sources import calendars, fuel, survey, vehicle
+from releasedesk.sources import calendars, crime, fuel, survey, vehicle
 from releasedesk.sources.landing import Landing
 from releasedesk.sources.site_pages import page_html
 from releasedesk.storage.folder import Folder
 from releasedesk.storage.versioned import PartitionedTable
 
 _SITE_FEEDS = ("bank_calendar", "survey_calendar", "stats_calendar", "vehicle_home", "vehicle_links", "fuel_listing")
-_TABLE_FEEDS = ("stats_payloads", "survey_pages", "fuel_pages", "crime_payloads")
+# The feeds with a table of their own, and the columns that name a document there.
+_TABLE_FEEDS = {
+    "stats_payloads": ("table_code",),
+    "survey_pages": ("codes",),
+    "fuel_pages": fuel.BULLETIN_KEY,
+    "crime_payloads": crime.PAYLOAD_KEY,
+}
 
 # The element that each HTML feed's reader looks for. The other feeds are JSON.
 _CONTENT = {
@@ -32,22 +38,45 @@ _CONTENT = {
 
 
 def quarantine_table(folder: Folder) -> PartitionedTable:
-    return PartitionedTable(
-        folder, "feed STRING, page_id BIGINT, fetched_at TIMESTAMP_NTZ, reason STRING, body STRING", part_by="feed"
-    )
+    schema = "feed STRING, document STRING, page_id BIGINT, fetched_at TIMESTAMP_NTZ, reason STRING, body STRING"
+    return PartitionedTable(folder, schema, part_by="feed")
 
 
 def bad_documents(landing: Landing) -> DataFrame:
     """Every fetch, old ones too, that ``failed`` or whose body is ``empty``, ``bad_json`` or has ``no_content``."""
+    return _judged_fetches(landing).where("reason IS NOT NULL")
+
+
+def outages(landing: Landing) -> DataFrame:
+    """The documents whose latest fetch is bad, with the ``last_good_at`` time at which one was readable.
+
+    A single bad fetch heals with the next. These have not healed, as happens when a site changes its template.
+    """
+    return (
+        _judged_fetches(landing)
+        .groupBy("feed", "document")
+        .agg(
+            F.expr("max(struct(fetched_at, page_id, reason)) AS latest"),
+            F.expr("max(fetched_at) FILTER (WHERE reason IS NULL) AS last_good_at"),
+            F.count("*").alias("fetches"),
+            F.count("reason").alias("bad_fetches"),
+        )
+        .where("latest.reason IS NOT NULL")
+        .select("feed", "document", "latest.*", "last_good_at", "fetches", "bad_fetches")
+    )
+
+
+def _judged_fetches(landing: Landing) -> DataFrame:
     site_pages = landing["site_pages"].withColumnRenamed("kind", "feed").where(F.col("feed").isin(*_SITE_FEEDS))
-    tables = (_judged(landing[feed].withColumn("feed", F.lit(feed)), [feed]) for feed in _TABLE_FEEDS)
-    return union_all([_judged(site_pages, _SITE_FEEDS), *tables]).where("reason IS NOT NULL")
+    tables = (_judged(landing[feed].withColumn("feed", F.lit(feed)), [feed], key) for feed, key in _TABLE_FEEDS.items())
+    return union_all([_judged(site_pages, _SITE_FEEDS, ["area"]), *tables])
 
 
-def _judged(documents: DataFrame, feeds: Sequence[str]) -> DataFrame:
+def _judged(fetches: DataFrame, feeds: Sequence[str], key: Sequence[str]) -> DataFrame:
     unreadable = choose(F.col("feed"), {feed: _why_unreadable(feed) for feed in feeds})
     reason = F.when(F.isnull("body"), "failed").when(F.col("body") == "", "empty").otherwise(unreadable)
-    return documents.select("feed", "page_id", "fetched_at", reason.alias("reason"), "body")
+    document = F.concat_ws("/", *key).alias("document")
+    return fetches.select("feed", document, "page_id", "fetched_at", reason.alias("reason"), "body")
 
 
 def _why_unreadable(feed: str) -> Column:

@@ -39,6 +39,14 @@ def logged_days(log: DataFrame) -> DataFrame:
 _IS_LOGGED = "nvl(array_contains(log_days, release_date), false)"
 
 
+def logged_releases(landing: Landing, publisher: str) -> DataFrame:
+    """``entry_releases`` with ``logged``, which tells whether the log holds the indicator on the release day."""
+    releases, log_days = entry_releases(landing, publisher), logged_days(landing["publication_log"])
+    entries = usable_entries(landing, publisher)
+    matched = spread_lookup(releases, log_days, ["indicator"], spread_by="entry_id", how="left", census=entries)
+    return matched.selectExpr("* EXCEPT (log_days)", f"{_IS_LOGGED} AS logged")
+
+
 def day_counts(releases: DataFrame, log: DataFrame) -> DataFrame:
     """Scheduled, logged and pending releases per publisher and day."""
     return (
@@ -132,10 +140,9 @@ def replay_bank_releases(landing: Landing, run_day: date) -> DataFrame:
         .groupBy("entry_id")
         .agg(F.flatten(F.collect_list("arrivals")).alias("arrivals"))
     )
-    releases = entry_releases(landing, "bank").where(F.col("release_date") <= run_day)
-    log_days = logged_days(landing["publication_log"])
     return (
-        spread_lookup(releases, log_days, ["indicator"], spread_by="entry_id", how="left", census=catalog)
+        logged_releases(landing, "bank")
+        .where(F.col("release_date") <= run_day)
         .join(entry_arrivals, "entry_id", "left")
         .selectExpr(
             "entry_id",
@@ -143,7 +150,7 @@ def replay_bank_releases(landing: Landing, run_day: date) -> DataFrame:
             "reference_date",
             "array_max(filter(arrivals, arrival -> arrival.fetch_day <= release_date).obs_date) AS known_date",
             "nvl(known_date = reference_date, false) AS fresh",
-            f"{_IS_LOGGED} AS logged",
+            "logged",
             "fresh AND NOT logged AS owed",
         )
     )

@@ -1,11 +1,12 @@
-"""Checks on the catalogs and the landed documents, to run before a release day."""
+"""Checks on the catalogs, the landed documents and the figures, to run around a release day."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from releasedesk.plans.catalog_checks import catalog_faults, shared_series_groups
-from releasedesk.plans.quarantine import bad_documents, quarantine_table
+from releasedesk.plans.figure_checks import overtaken_publications, totals_off_their_components
+from releasedesk.plans.quarantine import bad_documents, outages, quarantine_table
 from releasedesk.sources.landing import Landing
 from releasedesk.storage.scratch import output_folder
 
@@ -24,4 +25,19 @@ def landed_document_quarantine(spark: SparkSession, data_dir: str, output_dir: s
     """Store the unreadable documents with their bodies in ``quarantine``, and list them with the reason."""
     table = quarantine_table(output_folder(spark, output_dir) / "quarantine")
     table.replace(bad_documents(Landing(spark, data_dir)))
-    return table.read().drop("body")
+    return table.read().drop("document", "body")
+
+
+def landed_document_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pages and payloads whose latest fetch is unreadable, and when each was last readable."""
+    return outages(Landing(spark, data_dir))
+
+
+def unbalanced_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The credit balances and vehicle registrations whose components do not add up to their total."""
+    return totals_off_their_components(Landing(spark, data_dir))
+
+
+def bank_revised_publications(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The published bank figures that were revised or withdrawn after their release day and call for a correction."""
+    return overtaken_publications(Landing(spark, data_dir))

@@ -20,6 +20,7 @@ _IS_STATE = "group_type = 'ESTADO' AND group_no = 0"
 _IS_CAPITAL = "group_type = 'REGIÃO' AND group_no = 1"
 
 _GROUP = ("area", "group_type", "group_no")
+PAYLOAD_KEY = (*_GROUP, "ref_year")
 _MONTH_FIELDS = tuple(name.lower().replace("ç", "c") for name in MONTH_NAMES)
 _OFFENCE_FIELDS = ", ".join(["delito STRUCT<delito STRING>", *(f"{month} BIGINT" for month in _MONTH_FIELDS)])
 
@@ -65,7 +66,7 @@ def _released_months(payloads: DataFrame) -> DataFrame:
     records = json_records(F.col("body"), _OFFENCE_FIELDS, ["data", 0, "listaDados"])
     counts_by_month = F.expr(f"array({', '.join(f'records.{month}' for month in _MONTH_FIELDS)})")
     return (
-        computed_once(newest_documents(payloads, [*_GROUP, "ref_year"]), records=records)
+        computed_once(newest_documents(payloads, PAYLOAD_KEY), records=records)
         .select("*", F.posexplode(counts_by_month).alias("months_before", "counts"))
         .select(
             *_GROUP,

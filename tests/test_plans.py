@@ -37,7 +37,7 @@ def test_no_step_is_quadratic_serial_or_outside_the_jvm(plan_of, name):
     plan = plan_of(name)
     assert not re.search("CartesianProduct|NestedLoopJoin|Exchange SinglePartition|EvalPython|InPandas", plan)
     # Only a limited list of crowded keys or a set of hash buckets is ever broadcast by force.
-    bounded = r"BroadcastExchange.*\n(?:.*Filter isnotnull.*\n)?.*(?:TakeOrderedAndProject|keys=\[wanted_bucket)"
+    bounded = r"BroadcastExchange.*\n(?:.*Filter \(?isnotnull.*\n)?.*(?:TakeOrderedAndProject|keys=\[wanted_bucket)"
     assert plan.count("BroadcastExchange") == len(re.findall(bounded, plan))
 
 
