@@ -43,10 +43,9 @@ def from_table(tables: DataFrame) -> DataFrame:
 
 def latest_dates(frames: DataFrame, count: int) -> DataFrame:
     """The frames cut to their ``count`` latest dates."""
+    cut = f"struct(s.label_pos, s.label, slice(s.obs_values, 1, {count}) AS obs_values)"
     return frames.selectExpr(
-        "* EXCEPT (dates, series)",
-        f"slice(dates, 1, {count}) AS dates",
-        f"transform(series, s -> struct(s.label_pos, s.label, slice(s.obs_values, 1, {count}) AS obs_values)) AS series",
+        "* EXCEPT (dates, series)", f"slice(dates, 1, {count}) AS dates", f"transform(series, s -> {cut}) AS series"
     )
 
 

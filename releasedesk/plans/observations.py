@@ -31,7 +31,8 @@ def _survey(landing: Landing, run_day: date) -> DataFrame:
 
 def _stats(landing: Landing, run_day: date) -> DataFrame:
     values = _spread(stats.stats_frames(usable_entries(landing, "stats"), landing["stats_payloads"]), "indicator")
-    return values.withColumn("label", choose(F.col("label"), {MONTHLY_LABEL: "monthly_pct", ANNUAL_LABEL: "annual_pct"}))
+    names = {MONTHLY_LABEL: "monthly_pct", ANNUAL_LABEL: "annual_pct"}
+    return values.withColumn("label", choose(F.col("label"), names))
 
 
 def _fuel(landing: Landing, run_day: date) -> DataFrame:

@@ -18,7 +18,13 @@ MORNING = datetime(2025, 4, 16, 8)
 EARLIER = datetime(2025, 3, 20, 8)
 
 WORKBOOK_LINK = "Planilha (automóveis, comerciais leves, caminhões, ônibus, total)"
-WORKBOOK_HEADER = ("Licenciamento Total", "Licenciamento Nacionais", "Licenciamento Importados", "Produção", "Exportação")
+WORKBOOK_HEADER = (
+    "Licenciamento Total",
+    "Licenciamento Nacionais",
+    "Licenciamento Importados",
+    "Produção",
+    "Exportação",
+)
 ROBBERY = "TOTAL DE ROUBO - OUTROS (1)"
 
 _MONTH_FIELDS = "janeiro fevereiro marco abril maio junho julho agosto setembro outubro novembro dezembro".split()
@@ -69,7 +75,8 @@ def monthly_points(code: str, values: Sequence[float | None], last: date = LAST_
 
 
 def page(content: str) -> str:
-    return f'<!DOCTYPE html>\n<html><head><title>Teste</title></head><body><a href="/">Início</a>{content}</body></html>'
+    body = f'<body><a href="/">Início</a>{content}</body>'
+    return f"<!DOCTYPE html>\n<html><head><title>Teste</title></head>{body}</html>"
 
 
 def bank_calendar(*events: tuple[str | None, str | None, str | None]) -> str:

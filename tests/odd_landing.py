@@ -67,9 +67,10 @@ def _bank_entries() -> list[tuple]:
     def entry(name, codes, labels, chart, text, multiplier=1.0, raw=False, event="Nota"):
         return (event, name, "sub", codes, labels, multiplier, raw, chart, text)
 
+    fiscal = ["MoM_prim", "YoY_prim", "MoM_int", "YoY_int"]
     borrowers = ["Total", "Pessoa Jurídica", "Pessoa Física"]
     return [
-        entry("Fiscal", ["signs", "level", "holes", "long"], ["MoM_prim", "YoY_prim", "MoM_int", "YoY_int"], "stack", "fiscal", -1.0),
+        entry("Fiscal", ["signs", "level", "holes", "long"], fiscal, "stack", "fiscal", -1.0),
         entry("Fiscal parcial", ["level", "sparse"], ["YoY_int", "Outro"], "stack", "fiscal"),
         entry("Atividade", ["level", "level"], ["MoM", "YoY"], "paired", "percent", raw=True),
         entry("Atividade", ["signs", "holes"], ["MoM", "YoY"], "paired", "percent", None, None),
@@ -111,8 +112,12 @@ def _calendars() -> list[tuple]:
         ("Sem data", None, _MARCH),
     )
     surveys = [(f"{name} - Março/2025", "16/04/2025", "8h") for name in ("Confiança &amp; Cia", "Largura", "Atrasada")]
-    surveys += [("Diária Abril/2025 (prévia de Maio/2025) -", "16/04/2025", ""), ("Lida - março/2025", "16/04/2025", "9")]
-    surveys += [("Atrasada - Fevereiro/2025", "31/04/2025", "8h"), ("Só no calendário Maio/2025", "02/06/2025", "10:15")]
+    surveys += [
+        ("Diária Abril/2025 (prévia de Maio/2025) -", "16/04/2025", ""),
+        ("Lida - março/2025", "16/04/2025", "9"),
+        ("Atrasada - Fevereiro/2025", "31/04/2025", "8h"),
+        ("Só no calendário Maio/2025", "02/06/2025", "10:15"),
+    ]
     stats = [(name, "16/04/2025", "3/2025") for name in ("Preços", "Metade", "Velha", "Quebrada", " Confiança ")]
     stats += [("Preços", "14/03/2025", "02/2025"), ("Preços", "15/05/2025", "13/2025")]
     return [
@@ -133,8 +138,11 @@ def _calendars() -> list[tuple]:
 
 def _area_pages() -> list[tuple]:
     today = landed.vehicle_home("Protocolo 112/03/20251", "Balanço: <b>16/04/2025</b>, depois 31/02/2025")
-    links = {area: landed.vehicle_links((WORKBOOK_LINK, f"{area}.xlsm")) for area in ("Velha", "Estreita", "Feita", "Sem")}
-    links["Sul"] = landed.vehicle_links((WORKBOOK_LINK, "Velha.xlsm"), ("Tratores", "t"), (WORKBOOK_LINK, "a&amp;b.xlsm"))
+    linked = ("Velha", "Estreita", "Feita", "Sem")
+    links = {area: landed.vehicle_links((WORKBOOK_LINK, f"{area}.xlsm")) for area in linked}
+    links["Sul"] = landed.vehicle_links(
+        (WORKBOOK_LINK, "Velha.xlsm"), ("Tratores", "t"), (WORKBOOK_LINK, "a&amp;b.xlsm")
+    )
     links["Depois"] = links["Sul"]
     listed = dict.fromkeys(("Sul", "Curta", "Parada", "Metade", "Nova"), ["Paridade - x - 16/04/2025", "15/04/2025"])
     listed |= {"Ontem": ["15/04/2025", "16/04/2025"], "Errada": ["Paridade - 31/04/2025"], "Vazia": []}
@@ -165,7 +173,8 @@ def _survey_entries() -> list[tuple]:
 
 def _survey_pages() -> list[tuple]:
     def rows(count, last, columns):
-        return [[f"{month:%m/%Y}", *[str(value)] * columns] for month, value in zip(months(count, last), _wave(count, 90))]
+        values = zip(months(count, last), _wave(count, 90))
+        return [[f"{month:%m/%Y}", *[str(value)] * columns] for month, value in values]
 
     main = [["Data", "a", "b"], *rows(70, landed.LAST_MONTH, 2), ["02/2025", " <b>101.5</b>&nbsp;", "97,5"]]
     main += [["01/2015", "..."], ["Fonte: sondagem"], [], ["13/2024", "1", "2"]]
@@ -223,7 +232,8 @@ def _fuel_history() -> list[tuple]:
     yesterday = RUN_DAY - timedelta(days=1)
     history = rows("Sul", [day for day in weekdays(300, yesterday) if day.day != 7])
     history[5:8] = [(*row[:3], missing, *row[4:]) for row, missing in zip(history[5:8], (None, math.nan, -math.inf))]
-    short = [row for area in ("Curta", "Parada", "Metade", ' Vila, "Alta"') for row in rows(area, weekdays(6, yesterday))]
+    short_areas = ("Curta", "Parada", "Metade", ' Vila, "Alta"')
+    short = [row for area in short_areas for row in rows(area, weekdays(6, yesterday))]
     return history + short + rows("Futura", [date(2025, 5, 2)])
 
 
@@ -248,7 +258,10 @@ def _fuel_pages() -> list[tuple]:
 
 def _workbooks() -> list[tuple]:
     def rows(count, last=landed.LAST_MONTH):
-        return {f"{month} 00:00:00": [2000 + 37 * n, 1500, 500 + n, "-" if n == 20 else 900, 0] for n, month in enumerate(months(count, last))}
+        return {
+            f"{month} 00:00:00": [2000 + 37 * n, 1500, 500 + n, "-" if n == 20 else 900, 0]
+            for n, month in enumerate(months(count, last))
+        }
 
     main = landed.workbook("a&b.xlsm", rows(26) | {"2025-03-01": [3100, 1500, 1, 2, 3], "Fonte: x": [1] * 5})
     narrow_header = (" Produção ", "Produção", None, "", "Licenciamento Total")

@@ -41,7 +41,12 @@ def test_a_zero_base_gives_no_change(spark):
 @pytest.mark.parametrize(
     ("pattern", "valid", "day", "invalid"),
     [
-        ("dd/MM/yyyy", "29/02/2024", date(2024, 2, 29), ["29/02/2025", "1/02/2024", "01/02/24", "01/01/0000", "02/2024"]),
+        (
+            "dd/MM/yyyy",
+            "29/02/2024",
+            date(2024, 2, 29),
+            ["29/02/2025", "1/02/2024", "01/02/24", "01/01/0000", "02/2024"],
+        ),
         ("yyyyMM", "202403", date(2024, 3, 1), ["202413", "20243", "2024031", "+02403", "202403\n"]),
         ("M/yyyy", "3/2024", date(2024, 3, 1), ["0/2024", "13/2024", "003/2024"]),
     ],
@@ -137,6 +142,14 @@ def test_a_template_writes_na_for_each_null(spark):
     check(spark, sentence, "name STRING, day DATE, change DOUBLE", cases)
 
 
+def test_round_ticks_enclose_values_of_any_scale_in_a_handful_of_steps(spark):
+    spans = [(87.3, 121.0), (-0.004, 0.013), (3e12, 9.9e12), (7.3, 7.3), (-1.0, 1e9)]
+    *grids, unknown = evaluated(spark, axes.round_ticks, "low DOUBLE, high DOUBLE", [*spans, (None, None)])
+    assert grids[0] == list(range(85, 126, 5))
+    assert all(grid[0] <= low <= high <= grid[-1] and len(grid) <= 12 for grid, (low, high) in zip(grids, spans))
+    assert unknown is None
+
+
 def test_axis_ticks(spark):
     span = (date(2019, 2, 1), date(2020, 1, 15))
     every_four = [date(2019, 2, 1), date(2019, 6, 1), date(2019, 10, 1), date(2020, 1, 15)]

@@ -68,7 +68,8 @@ def test_a_name_that_several_publishers_want_goes_to_the_first(finished):
 
 def test_only_published_outcomes_have_a_body(finished):
     for outcomes in finished[1].outcomes.values():
-        assert all((body is not None) == (status == "published") for status, body in rows_of(outcomes, "status", "body"))
+        for status, body in rows_of(outcomes, "status", "body"):
+            assert (body is not None) == (status == "published")
 
 
 def test_chart_points_cover_each_kind_of_charts_own_stretch(finished):
@@ -104,7 +105,12 @@ def test_a_second_run_publishes_nothing_and_changes_no_file(spark, odd_dir, fini
 
 @pytest.mark.parametrize(
     ("table", "write", "earlier_writes"),
-    [(DailyTable, "append_day", 0), (DailyTable, "append_day", 1), (KeyedTable, "merge", 0), (PublicationLog, "record", 0)],
+    [
+        (DailyTable, "append_day", 0),
+        (DailyTable, "append_day", 1),
+        (KeyedTable, "merge", 0),
+        (PublicationLog, "record", 0),
+    ],
     ids=["before the chart points", "before the reports", "before the history", "before the log"],
 )
 def test_a_stopped_run_is_finished_by_starting_it_again(
@@ -124,9 +130,12 @@ def test_a_stopped_run_is_finished_by_starting_it_again(
         run_fuel()
     run_fuel()
 
-    for read in (lambda each: each.reports.read(), lambda each: each.chart_points.read(), lambda each: each.log.read_all()):
-        resumed, undisturbed = (read(each).where("publisher = 'fuel'") for each in (Outputs(folder), finished[0]))
-        assert_same_rows(rows_of(resumed), rows_of(undisturbed))
+    def fuel_rows(outputs):
+        tables = outputs.reports.read(), outputs.chart_points.read(), outputs.log.read_all()
+        return [rows_of(stored.where("publisher = 'fuel'")) for stored in tables]
+
+    for resumed, undisturbed in zip(fuel_rows(Outputs(folder)), fuel_rows(finished[0])):
+        assert_same_rows(resumed, undisturbed)
     assert_same_rows(rows_of(Outputs(folder).fuel_history.read()), rows_of(finished[0].fuel_history.read()))
 
 
@@ -135,7 +144,9 @@ def test_an_unreadable_table_stops_only_its_own_publisher(spark, odd_dir, finish
     # Made up and deliberately corrupt.
     Path(broken, "series_points.parquet").write_text("not Parquet")
     result = run_daily(spark, str(broken), str(tmp_path / "output"), RUN_DAY)
-    summary, undisturbed = ({row.publisher: row for row in summarise(spark, each).collect()} for each in (result, finished[1]))
+    summary, undisturbed = (
+        {row.publisher: row for row in summarise(spark, each).collect()} for each in (result, finished[1])
+    )
     assert list(result.failures) == ["bank"]
     assert (summary.pop("bank").errors, undisturbed.pop("bank").errors) == (1, 1)
     assert summary == undisturbed

@@ -76,7 +76,8 @@ def test_an_overlay_goes_by_cell_and_an_upsert_by_row(spark):
     schema = "day INT, a INT, b INT"
     stored = spark.createDataFrame([(1, 1, 2), (2, 3, 4)], schema)
     new = spark.createDataFrame([(2, None, 9), (3, 5, 6)], schema)
-    assert sorted(overlay(stored, new, ["day"]).collect()) == [(1, 1, 2, "stored"), (2, 3, 9, "mixed"), (3, 5, 6, "new")]
+    overlaid = overlay(stored, new, ["day"])
+    assert sorted(overlaid.collect()) == [(1, 1, 2, "stored"), (2, 3, 9, "mixed"), (3, 5, 6, "new")]
     merged = upsert(stored, new, ["day"])
     assert sorted(merged.collect()) == [(1, 1, 2, "kept"), (2, None, 9, "updated"), (3, 5, 6, "inserted")]
 

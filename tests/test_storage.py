@@ -48,7 +48,7 @@ class TestKeyedTable:
 
     def test_a_merge_writes_only_the_parts_that_it_touches(self, spark, table):
         table.merge(self.batch(spark, (11, None), (12, "c")))
-        assert sorted(table.read_with_actions().collect()) == [(1, "a", "kept"), (11, None, "updated"), (12, "c", "inserted")]
+        assert rows_of(table.read_with_actions()) == [(1, "a", "kept"), (11, None, "updated"), (12, "c", "inserted")]
         assert (table.folder / "version=2").partition_values("part") == ["1"]
 
     def test_a_stopped_merge_leaves_the_earlier_table_and_can_be_repeated(self, spark, table):
@@ -97,7 +97,8 @@ def test_quarantined_documents_are_stored_with_their_bodies(spark, folder, odd_d
 
 
 def test_a_snapshot_replaces_the_last_and_has_each_area_in_date_order(spark, folder):
-    rows = [(area, day, 0.1, -1e-7, 3.0, 1e22) for day in weekdays(5)[::-1] for area in AWKWARD_NAMES if area is not None]
+    areas = [name for name in AWKWARD_NAMES if name is not None]
+    rows = [(area, day, 0.1, -1e-7, 3.0, 1e22) for day in weekdays(5)[::-1] for area in areas]
     history = spark.createDataFrame(rows, SCHEMAS["fuel_gap"])
     export_snapshot(history.limit(1), folder)
     snapshot = export_snapshot(history, folder)
@@ -184,7 +185,9 @@ def test_hand_kept_catalog_files_may_be_ragged_and_have_lists_as_text(spark, tmp
     files = {
         "bank.json": '[{"entry_id": 1, "event": "Ação", "series_ids": [4649, null, "07"], "multiplier": -1}]',
         "survey.json": '[{"entry_id": 2, "event": "Clima", "series_ids": "[\\"a\\",\\"b\\"]", "series_labels": ["x"]}]',
-        "stats.csv": 'entry_id,event,table_code,variable_codes,request_path,indicator,subtitle\n3,"A ""b""",07,"1,2",\n',
+        "stats.csv": (
+            'entry_id,event,table_code,variable_codes,request_path,indicator,subtitle\n3,"A ""b""",07,"1,2",\n'
+        ),
     }
     for name, text in files.items():
         (tmp_path / name).write_text(text, encoding="utf-8")
