@@ -9,33 +9,27 @@ from pyspark.sql import functions as F
 
 from releasedesk.functions.numbers import finite
 from releasedesk.operators.latest import POINT_KEY
-from releasedesk.operators.skew import LOOKUP_LANE_ROWS, crowded_keys
 from releasedesk.operators.wanted import prefilter
 
+_POINT_HOUR = (*POINT_KEY, "hour")
 
-def revised_points(points: DataFrame, busy_series_rows: int = LOOKUP_LANE_ROWS) -> DataFrame:
+
+def revised_points(points: DataFrame) -> DataFrame:
     """The points whose value ever differed from the fetch before; fetches without a value are ignored.
 
-    Most points never change, which an aggregate shows, and their fetches end at the scan. Those of the
-    others have to be put in order, and nothing bounds their number. So a series with more than
-    ``busy_series_rows`` rows is first rid of copies and condensed hour by hour.
+    Fetches have to be put in order, and nothing bounds their number. So aggregates that combine before the
+    shuffle first rule out the points that never changed, and condense every hour in which a point held still.
+    Only the remaining hours are sorted fetch by fetch, each on its own and without copies.
     """
     valued = points.where(finite(F.col("obs_value")).isNotNull())
-    changed = valued.groupBy(*POINT_KEY).agg(F.expr("min(obs_value) < max(obs_value) AS varies")).where("varies")
-    fetches = prefilter(valued, changed, POINT_KEY).selectExpr(
-        *POINT_KEY,
-        "fetched_at",
-        "obs_value AS first_value",
-        "obs_value AS last_value",
-        "0L AS revisions",
-        "CAST(NULL AS TIMESTAMP_NTZ) AS revised_at",
-    )
-    busy = crowded_keys(points, ["series_code"], busy_series_rows)
-    polls = fetches.join(busy, "series_code", "left_semi").distinct()
-    hours = _chain(
-        polls.selectExpr("*", "to_date(fetched_at) AS day", "hour(fetched_at) AS hour"), [*POINT_KEY, "day", "hour"]
-    )
-    stretches = fetches.join(busy, "series_code", "left_anti").unionByName(hours.drop("day", "hour"))
+    changed = _value_ranges(valued, POINT_KEY).where("lowest < highest")
+    hour = F.expr("unix_date(to_date(fetched_at)) * 24L + hour(fetched_at)")
+    fetches = prefilter(valued, changed, POINT_KEY).withColumn("hour", hour)
+
+    hours = _value_ranges(fetches, _POINT_HOUR)
+    steady = _as_stretches(hours.where("lowest = highest"), "lowest")
+    moving = _as_stretches(prefilter(fetches, hours.where("lowest < highest"), _POINT_HOUR).distinct(), "obs_value")
+    stretches = steady.unionByName(_chain(moving, _POINT_HOUR).where("revisions > 0"))
     return (
         _chain(stretches, POINT_KEY)
         .where("revisions > 0")
@@ -45,6 +39,24 @@ def revised_points(points: DataFrame, busy_series_rows: int = LOOKUP_LANE_ROWS)
     )
 
 
+def _value_ranges(fetches: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return fetches.groupBy(*keys).agg(
+        F.min("fetched_at").alias("fetched_at"), F.min("obs_value").alias("lowest"), F.max("obs_value").alias("highest")
+    )
+
+
+def _as_stretches(rows: DataFrame, value: str) -> DataFrame:
+    """Each row as a stretch of fetches that all gave one value."""
+    return rows.selectExpr(
+        *_POINT_HOUR,
+        "fetched_at",
+        f"{value} AS first_value",
+        f"{value} AS last_value",
+        "0L AS revisions",
+        "CAST(NULL AS TIMESTAMP_NTZ) AS revised_at",
+    )
+
+
 def _chain(stretches: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Join each key's successive stretches of fetches into one; a jump between two is a revision."""
     value_before = F.lag("last_value").over(Window.partitionBy(*keys).orderBy("fetched_at"))

@@ -10,7 +10,7 @@ from datetime import date, datetime, timedelta
 import numpy as np
 import pytest
 
-from releasedesk.operators import changes
+from releasedesk.operators import changes, wanted
 from releasedesk.operators.latest import current_points
 from releasedesk.operators.merge import overlay, upsert
 from releasedesk.operators.revisions import revised_points
@@ -82,8 +82,9 @@ def test_an_overlay_goes_by_cell_and_an_upsert_by_row(spark):
     assert sorted(merged.collect()) == [(1, 1, 2, "kept"), (2, None, 9, "updated"), (3, 5, 6, "inserted")]
 
 
-@pytest.mark.parametrize("busy_series_rows", [5, 10_000])
-def test_revisions_equal_a_walk_through_the_fetches(spark, busy_series_rows):
+@pytest.mark.parametrize("buckets", [wanted.HASH_BUCKETS, 1], ids=["selective prefilter", "saturated prefilter"])
+def test_revisions_equal_a_walk_through_the_fetches(spark, monkeypatch, buckets):
+    monkeypatch.setattr(wanted, "HASH_BUCKETS", buckets)
     chance = random.Random(1)
     fetches = [
         (code, month, chance.choice([1.0, 1.0, 1.0, 2.0, None, math.nan]), EARLIER + timedelta(minutes=25 * poll))
@@ -101,7 +102,7 @@ def test_revisions_equal_a_walk_through_the_fetches(spark, busy_series_rows):
         if jumps := [at for (before, _), (value, at) in zip(history, history[1:]) if value != before]:
             expected.append((*point, len(jumps), first, last, last - first, jumps[-1]))
 
-    revised = revised_points(as_points(spark, fetches + fetches[::3]), busy_series_rows)
+    revised = revised_points(as_points(spark, fetches + fetches[::3]))
     assert_same_rows(rows_of(revised), expected)
 
 
