@@ -36,7 +36,8 @@ _STREAMS = {
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return the exit status, which is 1 if a publisher could not run."""
     arguments = _parser().parse_args(argv)
-    logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("releasedesk").setLevel(logging.INFO)
     if arguments.command == "list":
         for name, query in all_queries().items():
             print(f"{name}: {inspect.getdoc(query).splitlines()[0]}")

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
+from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+Result = TypeVar("Result")
+
 
 class JobPool(ThreadPoolExecutor):
     """A thread pool whose jobs keep the caller's job group, tags and scheduler pool."""
@@ -18,3 +21,10 @@ class JobPool(ThreadPoolExecutor):
 
     def submit(self, job: Callable, /, *args: object, **kwargs: object) -> Future:
         return super().submit(inheritable_thread_target(self._spark)(job), *args, **kwargs)
+
+
+def side_by_side(spark: SparkSession, jobs: Sequence[Callable[[], Result]]) -> list[Result]:
+    """The results of the jobs in their order. All have ended before the first failure is raised."""
+    with JobPool(spark, threads=max(len(jobs), 1)) as pool:
+        started = [pool.submit(job) for job in jobs]
+    return [job.result() for job in started]

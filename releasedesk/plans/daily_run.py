@@ -48,10 +48,12 @@ def fetch_list(publishers: Sequence[Publisher], log: DataFrame) -> DataFrame:
 
     ``log`` holds the rows that bar an indicator; nothing is fetched for those.
     """
-    needs = {
-        each.name: each.scheduled().select("indicator", F.explode(each.requests()).alias("request"))
-        for each in publishers
-    }
+
+    def needs_of(publisher: Publisher) -> DataFrame:
+        due = publisher.scheduled().where(publisher.is_due())
+        return due.select("indicator", F.explode(publisher.requests()).alias("request"))
+
+    needs = {each.name: needs_of(each) for each in publishers}
     requests, logged = union_labelled(needs, "publisher").distinct(), log.select("indicator").distinct()
     return (
         spread_lookup(requests, logged, ["indicator"], spread_by="request", how="left_anti")

@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from releasedesk.functions.frames import FRAME_COLUMNS
 from releasedesk.functions.wording import choose
+from releasedesk.jobs import JobPool
 from releasedesk.operators.union import union_labelled
 from releasedesk.plans.charts.points import CHART_KEY
 from releasedesk.plans.charts.svg import draw
-from releasedesk.plans.concurrent import JobPool
 from releasedesk.plans.daily_run import DAILY_PUBLISHERS
 from releasedesk.plans.outputs import Outputs
 from releasedesk.plans.publishers.base import Publisher

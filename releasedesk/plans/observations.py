@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +13,6 @@ from releasedesk.functions.frames import ANNUAL_LABEL, MONTHLY_LABEL
 from releasedesk.functions.numbers import finite
 from releasedesk.functions.wording import choose
 from releasedesk.operators.frames import cells
-from releasedesk.operators.union import union_labelled
 from releasedesk.plans.fuel_history import combined_history, recent_bulletins
 from releasedesk.sources import bank, crime, fuel, stats, survey, vehicle
 from releasedesk.sources.catalogs import usable_entries
@@ -66,9 +66,10 @@ def load_observations(
     landing: Landing, table: PartitionedTable, run_day: date, publishers: Sequence[str] = tuple(_READERS)
 ) -> None:
     """Replace the observations of the given publishers with all their known values; the others' stay."""
-    series = {
-        publisher: _READERS[publisher](landing, run_day).toDF("indicator", "obs_date", "series", "obs_value")
-        for publisher in publishers
-    }
-    rows = union_labelled(series, "publisher").withColumn("obs_value", F.col("obs_value").cast("double"))
-    table.replace(rows.where(finite(F.col("obs_value")).isNotNull()), parts=publishers)
+
+    def known_values(publisher: str) -> DataFrame:
+        rows = _READERS[publisher](landing, run_day).toDF("indicator", "obs_date", "series", "obs_value")
+        typed = rows.withColumns({"publisher": F.lit(publisher), "obs_value": F.col("obs_value").cast("double")})
+        return typed.where(finite(F.col("obs_value")).isNotNull())
+
+    table.replace_each({publisher: partial(known_values, publisher) for publisher in publishers})

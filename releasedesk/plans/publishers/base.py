@@ -47,9 +47,13 @@ class Publisher(ABC):
         """The indicators that a run on the run day looks at."""
         return self.indicators()
 
+    def is_due(self) -> Column:
+        """Whether a scheduled indicator could go out on the run day, as far as that shows without its data."""
+        return F.lit(True)
+
     @abstractmethod
     def requests(self) -> Column:
-        """The list of what must be fetched for a scheduled indicator, as the landed table keys it."""
+        """The list of what must be fetched for a due indicator, as the landed table keys it."""
 
     @abstractmethod
     def frames(self, indicators: DataFrame) -> DataFrame:

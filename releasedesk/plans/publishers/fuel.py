@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from releasedesk.functions.dates import is_business_day
+from releasedesk.jobs import side_by_side
 from releasedesk.operators.wanted import prefilter, restrict
 from releasedesk.plans.charts.lines import gap_points
 from releasedesk.plans.fuel_history import (
@@ -37,10 +38,13 @@ class Fuel(Publisher):
     def scheduled(self) -> DataFrame:
         return self._per_fuel(listing_dates(self.landing["site_pages"]).select("area", "listed_date"))
 
+    def is_due(self) -> Column:
+        return F.col("listed_date").eqNullSafe(self.run_day)
+
     def requests(self) -> Column:
         run_day = F.lit(self.run_day)
         days = F.filter(F.sequence(F.date_sub(run_day, CORRECTION_DAYS), run_day), is_business_day)
-        return F.when(F.col("listed_date") == run_day, F.transform(days, lambda day: F.concat_ws("/", "area", day)))
+        return F.transform(days, lambda day: F.concat_ws("/", "area", day))
 
     def frames(self, indicators: DataFrame) -> DataFrame:
         return indicators.join(gap_frames(prefilter(self._combined, indicators, ["area"])), list(self.keys))
@@ -50,8 +54,7 @@ class Fuel(Publisher):
         return gap_reports(frames).withColumns({"title": gap_title(), "subtitle": subtitle})
 
     def hold(self) -> Column:
-        listed, stored = (F.col(name).eqNullSafe(self.run_day) for name in ("listed_date", "last_date"))
-        return F.when(~listed, NO_DATA).when(~stored, STALE)
+        return F.when(~self.is_due(), NO_DATA).when(~F.col("last_date").eqNullSafe(self.run_day), STALE)
 
     def chart_points(self, frames: DataFrame) -> DataFrame:
         return gap_points(frames)
@@ -65,10 +68,16 @@ class Fuel(Publisher):
     def save_state(self, outputs: Outputs, outcomes: DataFrame) -> None:
         """Export the history behind the publications, and upsert the bulletins of the areas that were read."""
         publishing = outcomes.where(F.col("status") == PUBLISHED)
-        if not publishing.isEmpty():
-            export_snapshot(restrict(self._combined, publishing, ["area"]), outputs.folder / "fuel_snapshot")
         crawled = outcomes.where(F.col("status").isin(PUBLISHED, STALE))
-        merge_changes(outputs.fuel_history, restrict(self._bulletins, crawled, ["area"]))
+
+        def export() -> None:
+            if not publishing.isEmpty():
+                export_snapshot(restrict(self._combined, publishing, ["area"]), outputs.folder / "fuel_snapshot")
+
+        def upsert() -> None:
+            merge_changes(outputs.fuel_history, restrict(self._bulletins, crawled, ["area"]))
+
+        side_by_side(self.landing.spark, [export, upsert])
 
     @cached_property
     def _combined(self) -> DataFrame:

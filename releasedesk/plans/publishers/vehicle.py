@@ -32,8 +32,11 @@ class Vehicle(Publisher):
         pages = self.landing["site_pages"]
         return self._named(release_dates(pages).join(sheet_links(pages), "area", "left"))
 
+    def is_due(self) -> Column:
+        return F.col("release_date").eqNullSafe(self.run_day)
+
     def requests(self) -> Column:
-        return F.when(F.col("release_date") == self.run_day, F.array_compact(F.array("sheet_url")))
+        return F.array_compact(F.array("sheet_url"))
 
     def frames(self, indicators: DataFrame) -> DataFrame:
         return area_frames(indicators, self.landing["vehicle_sheets"], depth=ACCUMULATION_PERIODS)
@@ -52,7 +55,7 @@ class Vehicle(Publisher):
 
     def hold(self) -> Column:
         return (
-            F.when(~F.col("release_date").eqNullSafe(self.run_day), NOT_DUE)
+            F.when(~self.is_due(), NOT_DUE)
             .when(F.isnull("last_date"), ERROR)
             .when(F.trunc("last_date", "month") != previous_month(self.run_day), STALE)
             .when(F.size("lines") < len(SECTIONS), ERROR)

@@ -11,15 +11,18 @@ import logging
 from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import Future
 from dataclasses import dataclass
+from datetime import date
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from releasedesk.functions.frames import FRAME_COLUMNS
+from releasedesk.jobs import JobPool, side_by_side
 from releasedesk.operators.skew import spread_lookup
 from releasedesk.operators.union import union_all, union_labelled
+from releasedesk.operators.wanted import restrict
 from releasedesk.plans.charts.points import CHART_KEY
-from releasedesk.plans.concurrent import JobPool
 from releasedesk.plans.outputs import Outputs
 from releasedesk.plans.publishers.base import ALREADY, PUBLISHED, Publisher
 from releasedesk.storage.scratch import pin_as_table
@@ -28,7 +31,8 @@ _logger = logging.getLogger(__name__)
 
 POST_COLUMNS = ("indicator", "last_date", "title", "subtitle", "body")
 
-Deliver = Callable[[DataFrame], None]
+# Sends posts on. It returns None if all went out, or else the ``indicator`` of each that did.
+Deliver = Callable[[DataFrame], DataFrame | None]
 
 
 @dataclass(frozen=True)
@@ -40,14 +44,14 @@ class RunResult:
 
 
 def run_publishers(
-    publishers: Sequence[Publisher], outputs: Outputs, deliver: Deliver | None = None, read_logged: bool = False
+    publishers: Sequence[Publisher], outputs: Outputs, deliver: Deliver | None = None, all_figures: bool = False
 ) -> RunResult:
     """Run the publishers against one log; what an earlier one publishes counts as logged for the later ones.
 
-    The data of an indicator that is logged already is not loaded, so its outcome has no figures, unless
-    ``read_logged`` asks for them. A publisher whose input cannot be read is set aside in ``failures`` and
-    stops no other. ``deliver`` gets the stored reports that are not logged yet, to send them on. They are
-    logged only once it returns, so after a stop it gets them again.
+    The data of an indicator that is logged already or not due is not loaded, so its outcome has no figures,
+    unless ``all_figures`` asks for them. A publisher whose input cannot be read is set aside in ``failures``
+    and stops no other. ``deliver`` gets the day's stored reports that are not logged yet. Only those that it
+    has sent are logged, so the next run of that day offers it the others again.
     """
     first = publishers[0]
     if any((other.run_day, other.once_a_month) != (first.run_day, first.once_a_month) for other in publishers):
@@ -55,7 +59,7 @@ def run_publishers(
 
     with JobPool(outputs.folder.spark, threads=len(publishers) + 1) as pool:
         logged = pool.submit(_logged_indicators, first, outputs)
-        drafts = {each.name: pool.submit(_draft, each, outputs, None if read_logged else logged) for each in publishers}
+        drafts = {each.name: pool.submit(_draft, each, outputs, None if all_figures else logged) for each in publishers}
     log = logged.result()
     failures = {name: error for name, draft in drafts.items() if (error := draft.exception())}
     for name, error in failures.items():
@@ -63,11 +67,7 @@ def run_publishers(
     running = [each for each in publishers if each.name not in failures]
     posts = {each.name: drafts[each.name].result() for each in running}
     outcomes = _publish(running, posts, log, outputs) if running else {}
-
-    reports = outputs.reports.read([first.run_day])
-    if deliver:
-        deliver(outputs.log.not_logged(first.run_day, reports))
-    outputs.log.record(first.run_day, reports)
+    _deliver_and_log(outputs, first.run_day, deliver)
     return RunResult(outcomes, failures)
 
 
@@ -98,12 +98,12 @@ def settle(posts: DataFrame, log: DataFrame) -> DataFrame:
 
 def chart_points(publishers: Sequence[Publisher], posts: DataFrame) -> DataFrame:
     """The chart points of posts that carry their ``publisher`` and their frame."""
-    return union_all(
-        each.chart_points(
-            posts.where(F.col("publisher") == each.name).select(*CHART_KEY, *each.chart_columns, *FRAME_COLUMNS)
-        )
-        for each in publishers
-    )
+
+    def points_of(publisher: Publisher) -> DataFrame:
+        own = posts.where(F.col("publisher") == publisher.name)
+        return publisher.chart_points(own.select(*CHART_KEY, *publisher.chart_columns, *FRAME_COLUMNS))
+
+    return union_all(side_by_side(posts.sparkSession, [partial(points_of, each) for each in publishers]))
 
 
 def _logged_indicators(publisher: Publisher, outputs: Outputs) -> DataFrame:
@@ -115,19 +115,23 @@ def _logged_indicators(publisher: Publisher, outputs: Outputs) -> DataFrame:
     return pin_as_table(rows.select("indicator").distinct())
 
 
-def _draft(publisher: Publisher, outputs: Outputs, skipped: Future[DataFrame] | None) -> DataFrame:
+def _draft(publisher: Publisher, outputs: Outputs, logged: Future[DataFrame] | None) -> DataFrame:
     """The post and ``hold`` of every scheduled indicator, with its frame if it may go out.
 
-    Later steps do not touch the input again.
+    With the ``logged`` names, only the data of due indicators that are not among them is loaded. Later steps
+    do not touch the input again.
     """
     publisher.load_state(outputs)
     indicators = pin_as_table(publisher.scheduled())
-    wanted = indicators if skipped is None else indicators.join(skipped.result(), "indicator", "left_anti")
+    wanted = indicators
+    if logged is not None:
+        wanted = indicators.where(publisher.is_due()).join(logged.result(), "indicator", "left_anti")
     frames = publisher.frames(wanted).select(*publisher.keys, *FRAME_COLUMNS)
     posts = publisher.posts(indicators.join(frames, list(publisher.keys), "left"))
     columns = dict.fromkeys([*publisher.outcome_columns, *publisher.chart_columns, *POST_COLUMNS, *FRAME_COLUMNS])
     entry_id = [] if "entry_id" in columns else [F.expr("bigint(NULL) AS entry_id")]
     drafts = posts.select(*columns, *entry_id, publisher.hold().alias("hold"))
+    _logger.info("Drafting the posts of %s", publisher.name)
     return pin_as_table(drafts.withColumns(_content_if(F.isnull("hold"))))
 
 
@@ -148,8 +152,19 @@ def _publish(
     }
     published, day = settled.where(F.col("status") == PUBLISHED), publishers[0].run_day
     if not published.isEmpty():
+        _logger.info("Storing the chart points and reports of %s", day)
         outputs.chart_points.append_day(day, chart_points(publishers, published))
         outputs.reports.append_day(day, published)
     for each in publishers:
         each.save_state(outputs, outcomes[each.name])
     return outcomes
+
+
+def _deliver_and_log(outputs: Outputs, day: date, deliver: Deliver | None) -> None:
+    reports = outputs.reports.read([day])
+    receipts = deliver(outputs.log.not_logged(day, reports)) if deliver else None
+    if receipts is not None:
+        # Computing the receipts may be what sends the posts, so it must happen only once.
+        reports = restrict(reports, pin_as_table(receipts), ["indicator"])
+    _logger.info("Logging the publications of %s", day)
+    outputs.log.record(day, reports)

@@ -29,7 +29,7 @@ class DrillStop(Exception):
 
 
 def _run_alone(publisher: Publisher, output_dir: str | None) -> DataFrame:
-    result = run_publishers([publisher], Outputs(output_folder(publisher.landing.spark, output_dir)), read_logged=True)
+    result = run_publishers([publisher], Outputs(output_folder(publisher.landing.spark, output_dir)), all_figures=True)
     if result.failures:
         raise result.failures[publisher.name]
     return result.outcomes[publisher.name]

@@ -14,6 +14,8 @@ from releasedesk.storage.folder import Folder
 
 _FILE_COLUMNS = ("publisher", "indicator", "posted")
 _FILE_SCHEMA = "publisher STRING, indicator STRING, posted BOOLEAN"
+# A name may hold line breaks, so a file cannot be split between tasks and must stay small enough for one.
+_ROWS_PER_FILE = 2_000_000
 
 
 @dataclass(frozen=True)
@@ -85,4 +87,4 @@ class PublicationLog:
 
 def _by_day(rows: DataFrame) -> DataFrameWriter:
     dated = rows.select(*_FILE_COLUMNS, F.date_format("log_day", "yyyy-MM").alias("month"), "log_day")
-    return csv_writer(dated).partitionBy("month", "log_day")
+    return csv_writer(dated).option("maxRecordsPerFile", _ROWS_PER_FILE).partitionBy("month", "log_day")

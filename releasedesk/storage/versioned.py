@@ -9,12 +9,14 @@ version; ``superseded`` lists what a retention job may take away.
 from __future__ import annotations
 
 import json
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from releasedesk.jobs import side_by_side
 from releasedesk.operators.merge import upsert
 from releasedesk.storage.files import csv_reader, csv_writer, no_rows, parquet_writer, read_parquet
 from releasedesk.storage.folder import Folder
@@ -100,13 +102,30 @@ class PartitionedTable(_Versioned):
         kept = {} if parts is None else {part: held for part, held in self._holders().items() if part not in parts}
         version = self._next_version()
         target = self._version_folder(version)
-        stored = rows.select(*no_rows(self.folder.spark, self.schema).columns, self._part().alias("part"))
+        stored = rows.select(*self._columns(), self._part().alias("part"))
         parquet_writer(stored).partitionBy("part").save(target.path)
         written = target.partition_values("part")
         if strays := kept.keys() & written:
             raise ValueError(f"rows belong to parts that were not to be replaced: {sorted(strays)}")
         self._commit(version, kept | dict.fromkeys(written, version))
 
+    def replace_each(self, makers: Mapping[str, Callable[[], DataFrame]]) -> None:
+        """Replace each named part by the rows that its function makes, all in one commit.
+
+        Every part is a job of its own, so no row has to be sorted to find its folder.
+        """
+        version = self._next_version()
+
+        def write(part: str) -> None:
+            target = self._version_folder(version) / f"part={part}"
+            parquet_writer(makers[part]().select(*self._columns())).save(target.path)
+
+        side_by_side(self.folder.spark, [partial(write, part) for part in makers])
+        self._commit(version, self._holders() | dict.fromkeys(makers, version))
+
+    def _columns(self) -> list[str]:
+        return no_rows(self.folder.spark, self.schema).columns
+
     def _part(self) -> Column:
         return F.expr(f"string({self.part_by})")
 

@@ -27,7 +27,8 @@ class PublishOnce(StreamJob):
 
     @cached_property
     def _entries(self) -> DataFrame:
-        return entry_events(self.landing)
+        """The catalogs are read once in the life of the job."""
+        return pin_as_table(entry_events(self.landing))
 
     def select(self, arrivals: DataFrame) -> DataFrame:
         due = polled_events(arrivals).where("release_date = to_date(fetched_at)")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from releasedesk.functions.numbers import finite
 from releasedesk.operators.skew import spread_lookup
-from releasedesk.operators.wanted import prefilter, restrict
+from releasedesk.operators.wanted import restrict
 from releasedesk.plans.schedule import entry_releases
 from releasedesk.sources.catalogs import distinct_codes, entry_codes
 from releasedesk.storage.scratch import pin, pin_as_table
@@ -46,12 +46,13 @@ class ReleaseReadiness(StreamJob):
         return pin_as_table(entry_codes(releases, "release_date", "reference_date", codes))
 
     def select(self, arrivals: DataFrame) -> DataFrame:
-        valued = arrivals.where(finite(F.col("obs_value")).isNotNull())
+        """A fetch repeats years of history, of which only the few announced periods get past the scan."""
+        periods = [day for (day,) in self._awaited.select("reference_date").distinct().collect()]
+        valued = arrivals.where(F.col("obs_date").isin(periods) & finite(F.col("obs_value")).isNotNull())
         return valued.selectExpr("series_code", "obs_date AS reference_date", "fetched_at AS delivered_at")
 
     def absorb(self, batch: DataFrame) -> None:
-        seen = _earliest(prefilter(batch, self._awaited, _AWAITED_POINT))
-        delivered = pin(restrict(seen, self._awaited, _AWAITED_POINT))
+        delivered = pin(restrict(_earliest(batch), self._awaited, _AWAITED_POINT))
         parts = self.deliveries.parts_of(delivered)
         self.deliveries.replace(_earliest(self.deliveries.read(parts).unionByName(delivered)), parts)
 

@@ -7,7 +7,7 @@ from concurrent.futures import Future
 
 import pytest
 
-from releasedesk.plans.concurrent import JobPool
+from releasedesk.jobs import JobPool
 from releasedesk.queries import sql
 from releasedesk.queries.index import all_queries
 from tests.support import assert_matches_sql

@@ -139,6 +139,20 @@ def test_a_stopped_run_is_finished_by_starting_it_again(
     assert_same_rows(rows_of(Outputs(folder).fuel_history.read()), rows_of(finished[0].fuel_history.read()))
 
 
+def test_a_post_that_was_not_sent_stays_unlogged_and_is_offered_again(spark, odd_dir, finished, folder):
+    def run_fuel(deliver):
+        run_publishers([Fuel(Landing(spark, odd_dir), RUN_DAY)], outputs, deliver)
+        return rows_of(outputs.reconcile(RUN_DAY).where("report_rows > 0"))
+
+    outputs, refused, offered = Outputs(folder), "Curta/diesel_pct", []
+    names = [name for (name,) in rows_of(finished[0].reports.read().where("publisher = 'fuel'"), "indicator")]
+    first = run_fuel(lambda posts: posts.where(F.col("indicator") != refused))
+    second = run_fuel(lambda posts: offered.extend(rows_of(posts, "indicator")))
+    assert first == [(name, int(name != refused), 1) for name in names]
+    assert offered == [(refused,)]
+    assert second == [(name, 1, 1) for name in names]
+
+
 def test_an_unreadable_table_stops_only_its_own_publisher(spark, odd_dir, finished, tmp_path):
     broken = shutil.copytree(odd_dir, tmp_path / "broken")
     # Made up and deliberately corrupt.

@@ -24,7 +24,7 @@ from releasedesk.storage import scratch
 from releasedesk.storage.daily import DailyTable
 from releasedesk.storage.publication_log import PublicationLog
 from releasedesk.storage.versioned import KeyedTable
-from tests.landed import EARLIER, MORNING, RUN_DAY, monthly_points, weekdays
+from tests.landed import EARLIER, MORNING, RUN_DAY, monthly_points, weekdays, write_table
 from tests.support import assert_same_rows, files_in, rows_of
 
 AWKWARD_NAMES = ['a,"b"', " outer ", "two\nlines", "cr\r\nlf", "back\\slash", "#hash", "", None, "Açúcar 🧵"]
@@ -89,6 +89,18 @@ def test_one_publisher_of_the_observations_is_replaced_alone(spark, folder, odd_
     assert table.read(["stats"]).inputFiles() == stats_files
 
 
+def test_a_load_that_fails_for_one_publisher_changes_none(spark, folder, odd_dir, tmp_path):
+    table = observations_table(folder)
+    load_observations(Landing(spark, odd_dir), table, RUN_DAY, ["crime"])
+    before = rows_of(table.read())
+    write_table(tmp_path / "crime_payloads.parquet", "crime_payloads", [])
+    with pytest.raises(PySparkException, match="stats_catalog"):
+        load_observations(Landing(spark, str(tmp_path)), table, RUN_DAY, ["crime", "stats"])
+    assert rows_of(table.read()) == before != []
+    load_observations(Landing(spark, str(tmp_path)), table, RUN_DAY, ["crime"])
+    assert rows_of(table.read()) == []
+
+
 def test_quarantined_documents_are_stored_with_their_bodies(spark, folder, odd_dir):
     landed_document_quarantine(spark, odd_dir, folder.path)
     stored = quarantine_table(folder / "quarantine").read(["stats_calendar", "fuel_listing"])
