@@ -74,11 +74,16 @@ class StreamJob(ABC):
         return self.result()
 
     def _landed_files(self, at_least: int) -> Folder:
-        """The landed table's own folder. A batch takes whole files, so a table of too few is split into a copy."""
+        """The landed table's own folder. A batch takes whole files, so a table of too few is split into a copy.
+
+        If such a table has grown since, it is copied once more, as rows that arrive twice change nothing.
+        """
         rows, split = self.landing[self.source], self.folder / "split_source"
-        if not split.exists():
-            if len(rows.inputFiles()) >= at_least:
-                return self.landing.folder(self.source)
-            with split.built_aside() as draft:
-                parquet_writer(rows).option("maxRecordsPerFile", math.ceil(rows.count() / at_least)).save(draft.path)
+        if not split.exists() and len(rows.inputFiles()) >= at_least:
+            return self.landing.folder(self.source)
+        row_count = rows.count()
+        marker = f"_copied-{row_count}-rows"
+        if not (split / marker).exists():
+            parquet_writer(rows).save(split.path, mode="append", maxRecordsPerFile=math.ceil(row_count / at_least))
+            split.write_text(marker, "")
         return split

@@ -80,6 +80,14 @@ def test_a_table_of_one_file_is_streamed_in_several_batches_and_only_once(spark,
     assert committed_batches(folder) == 3
 
 
+def test_a_table_of_one_file_may_start_empty_and_grow(spark, folder, tmp_path):
+    for codes in ("", "a", "ab"):
+        points = [point for code in codes for point in monthly_points(code, [1.0])]
+        write_table(tmp_path / "series_points.parquet", "series_points", points)
+        headlines = SeriesHeadlines(Landing(spark, str(tmp_path)), folder).catch_up()
+        assert rows_of(headlines, "series_code") == [(code,) for code in codes]
+
+
 def test_a_table_of_many_files_is_streamed_in_place_and_a_late_upload_counts(spark, folder, tmp_path):
     table, landing = tmp_path / "series_points.parquet", Landing(spark, str(tmp_path))
     for code in "abc":
