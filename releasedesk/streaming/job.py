@@ -84,6 +84,8 @@ class StreamJob(ABC):
         row_count = rows.count()
         marker = f"_copied-{row_count}-rows"
         if not (split / marker).exists():
-            parquet_writer(rows).save(split.path, mode="append", maxRecordsPerFile=math.ceil(row_count / at_least))
+            # In order of arrival, a batch touches few parts of the stored tables.
+            writer = parquet_writer(rows.sortWithinPartitions("fetched_at"))
+            writer.save(split.path, mode="append", maxRecordsPerFile=math.ceil(row_count / at_least))
             split.write_text(marker, "")
         return split
