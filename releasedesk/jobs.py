@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -13,14 +14,14 @@ Result = TypeVar("Result")
 
 
 class JobPool(ThreadPoolExecutor):
-    """A thread pool whose jobs keep the caller's job group, tags and scheduler pool."""
+    """A thread pool whose jobs keep the caller's job group, tags, scheduler pool and scratch scope."""
 
     def __init__(self, spark: SparkSession, threads: int) -> None:
         super().__init__(threads)
         self._spark = spark
 
     def submit(self, job: Callable, /, *args: object, **kwargs: object) -> Future:
-        return super().submit(inheritable_thread_target(self._spark)(job), *args, **kwargs)
+        return super().submit(copy_context().run, inheritable_thread_target(self._spark)(job), *args, **kwargs)
 
 
 def side_by_side(spark: SparkSession, jobs: Sequence[Callable[[], Result]]) -> list[Result]:

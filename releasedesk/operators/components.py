@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from releasedesk.operators.skew import spread_lookup
-from releasedesk.storage.scratch import pin
+from releasedesk.operators.skew import fair_lane_rows, spread_join
+from releasedesk.storage.scratch import pin_as_table, scratch_scope
 
 
 def component_roots(links: DataFrame) -> DataFrame:
@@ -18,14 +18,16 @@ def component_roots(links: DataFrame) -> DataFrame:
 
     ``links`` has the columns ``node`` and ``neighbour``, in either direction and with any repeats.
     """
-    downward = pin(
-        links.where("node != neighbour")
-        .selectExpr("greatest(node, neighbour) AS node", "least(node, neighbour) AS neighbour")
-        .distinct()
-    )
-    while not _all_stars(downward):
-        downward = pin(_small_star(pin(_large_star(downward))))
-    return downward.withColumnRenamed("neighbour", "root")
+    with scratch_scope(links.sparkSession) as keep:
+        downward = pin_as_table(
+            links.where("node != neighbour")
+            .selectExpr("greatest(node, neighbour) AS node", "least(node, neighbour) AS neighbour")
+            .distinct()
+        )
+        lane_rows = fair_lane_rows(links.sparkSession, downward.count())
+        while not _all_stars(downward):
+            downward = pin_as_table(_small_star(pin_as_table(_large_star(downward, lane_rows)), lane_rows))
+        return keep(downward.withColumnRenamed("neighbour", "root"))
 
 
 def _both_ways(links: DataFrame) -> DataFrame:
@@ -35,21 +37,22 @@ def _both_ways(links: DataFrame) -> DataFrame:
 def _all_stars(downward: DataFrame) -> bool:
     """Whether each node with a lower neighbour has no other link."""
     nodes = _both_ways(downward).groupBy("node").agg(F.expr("count(*) > 1 AND min(neighbour) < node AS unsettled"))
-    return nodes.where("unsettled").isEmpty()
+    return nodes.where("unsettled").count() == 0
 
 
 def _lowest_neighbours(downward: DataFrame) -> DataFrame:
     return downward.groupBy("node").agg(F.min("neighbour").alias("lowest"))
 
 
-def _large_star(downward: DataFrame) -> DataFrame:
+def _large_star(downward: DataFrame, lane_rows: int) -> DataFrame:
     """Every node hands its higher neighbours on to its lowest one."""
     lowest = _lowest_neighbours(downward).withColumnRenamed("node", "neighbour")
-    handed_on = spread_lookup(downward, lowest, ["neighbour"], spread_by="node", how="left")
+    handed_on = spread_join(downward, lowest, ["neighbour"], spread_by="node", how="left", lane_rows=lane_rows)
     return handed_on.selectExpr("node", "nvl(lowest, neighbour) AS neighbour")
 
 
-def _small_star(downward: DataFrame) -> DataFrame:
+def _small_star(downward: DataFrame, lane_rows: int) -> DataFrame:
     """Every node ties itself and its other lower neighbours to its lowest one."""
-    tied = spread_lookup(downward.distinct(), _lowest_neighbours(downward), ["node"], "neighbour", census=downward)
+    lowest = _lowest_neighbours(downward)
+    tied = spread_join(downward.distinct(), lowest, ["node"], "neighbour", lane_rows=lane_rows, census=downward)
     return tied.selectExpr("if(neighbour = lowest, node, neighbour) AS node", "lowest AS neighbour").distinct()

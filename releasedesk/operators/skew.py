@@ -9,9 +9,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from releasedesk.storage.scratch import pin_as_table
+
 # Bounds the broadcast. A key that misses this cut holds under a thousandth of the rows, and is
 # processed whole in the ordinary way.
 MAX_CROWDED_KEYS = 1024
@@ -21,24 +23,37 @@ MAX_LANES = 4096
 # Rows of one key that a task takes on: few if each meets a whole history, many if each meets one row.
 FAN_OUT_LANE_ROWS = 200
 LOOKUP_LANE_ROWS = 200_000
+# Splitting a key of fewer rows than this gains nothing.
+MIN_LANE_ROWS = 128
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def fair_lane_rows(spark: SparkSession, total_rows: int) -> int:
+    """The rows of one key that a task may take on top of its even share of ``total_rows``: half as many again."""
+    return max(total_rows // (2 * shuffle_partitions(spark)), MIN_LANE_ROWS)
 
 
-def crowded_keys(rows: DataFrame, keys: Sequence[str], lane_rows: int) -> DataFrame:
-    """The keys with more than ``lane_rows`` rows and the ``lanes`` they fill, marked for broadcast."""
-    lanes = rows.groupBy(*keys).agg(F.expr(f"least(ceil(count(*) / {lane_rows}), {MAX_LANES}) AS lanes"))
+def crowded_keys(rows: DataFrame, keys: Sequence[str], lane_rows: int, tally: str = "count(*)") -> DataFrame:
+    """The keys whose ``tally`` of rows exceeds ``lane_rows`` and the ``lanes`` they fill, marked for broadcast."""
+    lanes = rows.groupBy(*keys).agg(F.expr(f"least(ceil({tally} / {lane_rows}), {MAX_LANES}) AS lanes"))
     return F.broadcast(lanes.where("lanes > 1").orderBy(F.desc("lanes"), *keys).limit(MAX_CROWDED_KEYS))
 
 
 class Lanes:
     """A salt for the crowded keys alone. Two sides that went through ``deal`` and ``copy`` join on ``join_keys``.
 
-    The users are counted in ``census``. That decides how the work is divided, never the result.
+    The users are counted in ``census`` by ``tally``. That decides how the work is divided, never the result.
     """
 
-    def __init__(self, census: DataFrame, keys: Sequence[str], lane_rows: int = FAN_OUT_LANE_ROWS) -> None:
+    def __init__(
+        self, census: DataFrame, keys: Sequence[str], lane_rows: int = FAN_OUT_LANE_ROWS, tally: str = "count(*)"
+    ) -> None:
         self.join_keys = [*keys, "lane"]
         self._keys = list(keys)
-        self._crowded = crowded_keys(census, keys, lane_rows)
+        self._crowded = crowded_keys(census, keys, lane_rows, tally)
 
     def deal(self, users: DataFrame, spread_by: str) -> DataFrame:
         """Put each user of a key in one of its lanes, by the hash of the column ``spread_by``."""
@@ -78,3 +93,19 @@ def spread_lookup(
 ) -> DataFrame:
     """``spread_join`` against a table with a few small rows per key."""
     return spread_join(rows, lookup, keys, spread_by, how, LOOKUP_LANE_ROWS, census)
+
+
+def join_groups(
+    rows: DataFrame, groups: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner"
+) -> DataFrame:
+    """Give each row the columns of its group, in an inner or left join that splits the large groups.
+
+    ``groups`` has one row per key with the number of its ``members`` among the rows. It is computed once.
+    """
+    groups = pin_as_table(groups)
+    total, largest = groups.selectExpr("nvl(sum(members), 0)", "nvl(max(members), 0)").first()
+    lane_rows = fair_lane_rows(rows.sparkSession, total)
+    if largest <= lane_rows:
+        return rows.join(groups, list(keys), how)
+    lanes = Lanes(groups.where(f"members > {lane_rows}"), keys, lane_rows, tally="sum(members)")
+    return lanes.deal(rows, spread_by).join(lanes.copy(groups), lanes.join_keys, how).drop("lane")

@@ -28,6 +28,18 @@ class Folder:
         file_system, path = self._resolve()
         file_system.mkdirs(path)
 
+    def create_until_exit(self) -> None:
+        """Make the folder if it is missing, and in that case have it removed when the JVM ends."""
+        file_system, path = self._resolve()
+        if not file_system.exists(path):
+            file_system.mkdirs(path)
+            file_system.deleteOnExit(path)
+
+    def remove(self) -> None:
+        """Delete the folder and its content. This is only for folders that the running job has made itself."""
+        file_system, path = self._resolve()
+        file_system.delete(path, True)
+
     def partition_values(self, column: str) -> list[str]:
         """The values of the ``column=value`` folders directly inside this one."""
         file_system, path = self._resolve()

@@ -1,8 +1,15 @@
-"""Working space in the shared folder that the cluster names in ``spark.checkpoint.dir``."""
+"""Working space in the shared folder that the cluster names in ``spark.checkpoint.dir``.
+
+Each Spark application makes one folder of its own there, which goes when the application ends. Nothing
+outside of that folder is ever removed.
+"""
 
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,10 +17,13 @@ from pyspark.sql import DataFrame, SparkSession
 from releasedesk.storage.files import parquet_writer
 from releasedesk.storage.folder import Folder
 
+_RUN_FOLDER = f"releasedesk-{uuid4().hex}"
+_scope: ContextVar[Folder | None] = ContextVar("scratch_scope", default=None)
+
 
 def pin(rows: DataFrame) -> DataFrame:
     """Compute the rows once and keep them on shared storage, where they outlive any executor."""
-    _shared_root(rows.sparkSession)
+    _run_folder(rows.sparkSession)
     return rows.checkpoint()
 
 
@@ -21,18 +31,40 @@ def pin_as_table(rows: DataFrame) -> DataFrame:
     """``pin`` by way of Parquet files, for rows that go on into joins or are read a few columns at a time.
 
     Spark then knows their true size when it decides what to broadcast, which a checkpoint does not tell it.
+    The table lasts until the enclosing ``scratch_scope`` ends or, without one, the application.
     """
-    path = output_folder(rows.sparkSession, None).path
+    return _stored(rows, _scope_folder(rows.sparkSession))
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Remove the tables pinned in the block when it ends. It yields a function that pins a result to outlive it."""
+    outer = _scope_folder(spark)
+    inner = outer / f"scope-{uuid4().hex}"
+    token = _scope.set(inner)
+    try:
+        yield lambda result: _stored(result, outer)
+    finally:
+        _scope.reset(token)
+        inner.remove()
+
+
+def output_folder(spark: SparkSession, path: str | None) -> Folder:
+    """The folder at ``path`` or, without one, a new folder that lasts as long as the application."""
+    return Folder(spark, path) if path else _run_folder(spark) / f"output-{uuid4().hex}"
+
+
+def _stored(rows: DataFrame, folder: Folder) -> DataFrame:
+    path = (folder / f"table-{uuid4().hex}").path
     parquet_writer(rows).save(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def output_folder(spark: SparkSession, path: str | None) -> Folder:
-    """The folder at ``path`` or, without one, a new folder in the working space."""
-    return Folder(spark, path) if path else _shared_root(spark) / f"releasedesk-{uuid4().hex}"
+def _scope_folder(spark: SparkSession) -> Folder:
+    return _scope.get() or _run_folder(spark)
 
 
-def _shared_root(spark: SparkSession) -> Folder:
+def _run_folder(spark: SparkSession) -> Folder:
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
@@ -41,4 +73,6 @@ def _shared_root(spark: SparkSession) -> Folder:
         root = tempfile.mkdtemp(prefix="releasedesk-")
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(root)
-    return Folder(spark, root)
+    folder = Folder(spark, root) / _RUN_FOLDER
+    folder.create_until_exit()
+    return folder
