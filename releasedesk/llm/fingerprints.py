@@ -28,6 +28,9 @@ from releasedesk.llm.linking import BLOCK_BYTES, Verifier, linked_classes
 _WALKED_BYTES = 24 * 2**20
 # Steps for which coins are drawn at once, and after which the texts that have ended leave the walk.
 _LEG = 128
+# A sampled bit hashes the character under the walk and the next three, by these weights. On a single character,
+# the walks of unrelated texts agree far too often.
+_SAMPLED_RUN = np.array([1, 1_000_003, 998_244_353, 1_000_000_007], np.int32)
 # Stands for a walk that has passed the end of its text. No code point has this value.
 _PAST_END = -1
 # A band is this many hexadecimal digits of one walk's bits, and overlaps the next band by half.
@@ -118,7 +121,7 @@ def edit_neighbours(
 def sampled_bits(texts: pa.Array, embedding: Embedding) -> np.ndarray:
     """Walk all texts in step with each other, and return for each the bits that its walks hold in the end."""
     lengths = pc.utf8_length(texts).to_numpy().astype(np.int64)
-    starts = offsets_of(lengths + _LEG + 1)
+    starts = offsets_of(lengths + _LEG + len(_SAMPLED_RUN))
     characters = np.full(starts[-1], _PAST_END, np.int32)
     for start, text in zip(starts.tolist(), texts):
         code_points = _code_points(text.as_py())
@@ -130,6 +133,7 @@ def sampled_bits(texts: pa.Array, embedding: Embedding) -> np.ndarray:
     bits = np.zeros((embedding.walks, embedding.bits_per_walk, len(texts)), bool)
     samples = _sampled_steps(embedding)
     coins = np.random.default_rng([embedding.seed, 1])
+    runs = np.lib.stride_tricks.sliding_window_view(characters, len(_SAMPLED_RUN))
     step = 0
     while len(walking := np.flatnonzero((heads < ends[: heads.shape[1]]).any(axis=0))):
         count = walking[-1] + 1
@@ -137,7 +141,8 @@ def sampled_bits(texts: pa.Array, embedding: Embedding) -> np.ndarray:
         for coin in _odd_factors(coins, (_LEG, embedding.walks, 1)):
             under = characters.take(heads)
             for walk, slot, factor in samples.get(step, ()):
-                np.copyto(bits[walk, slot, :count], under[walk] * factor < 0, where=under[walk] != _PAST_END)
+                drawn = runs[heads[walk]] @ (_SAMPLED_RUN * factor) < 0
+                np.copyto(bits[walk, slot, :count], drawn, where=under[walk] != _PAST_END)
             under *= coin
             heads += under < 0
             step += 1
