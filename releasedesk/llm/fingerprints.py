@@ -114,7 +114,12 @@ def edit_neighbours(
     ).withColumn(
         "bands", F.array(*(F.xxhash64(F.lit(at), F.substring("fingerprint", at, _BAND_DIGITS)) for at in band_starts))
     )
-    verifier = Verifier(lambda texts, classes: _connected(texts.to_pylist(), classes, max_edits, chars_per_edit))
+    verifier = Verifier(
+        connect=lambda texts, classes: _connected(texts.to_pylist(), classes, max_edits, chars_per_edit),
+        # An edit changes at most two adjacent words, and so three pairs of words.
+        shingle_words=2,
+        may_link=f"unshared <= {3 * max_edits}",
+    )
     return linked_classes(docs, sketches, verifier, block_bytes)
 
 

@@ -6,7 +6,10 @@ gets the texts of a circle, compares them exactly, and returns only a spanning f
 
 A circle that is too large for one task is dealt into blocks, and each block is compared within itself and
 with the leader. For a family of near copies that settles it, at linear cost. If the circle still holds
-several classes then, the nodes outside its main class are compared with all others, two blocks per task.
+several classes then, a count of shingles, linear too, rules out the nodes that have too much to themselves,
+such as those that only share a long passage. The rest of those outside its main class are compared with
+all others, two blocks per task.
+
 No pair that shares a band is left out unless it is in one class already or provably not linked.
 """
 
@@ -21,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from releasedesk.llm.documents import lowest_id_first, row_key, whole_text
+from releasedesk.llm.shingles import unshared_shingles
 from releasedesk.operators.components import component_roots
 from releasedesk.operators.skew import join_groups
 from releasedesk.operators.wanted import prefilter
@@ -36,12 +40,13 @@ class Verifier:
     """The exact test behind a sketch.
 
     ``connect`` takes texts and the classes that they are known to be in, and labels the texts so that those which
-    links connect share a label. It may skip pairs of one class. ``linkable`` takes rows of ``node``, ``class``
-    and ``text``, and may leave out nodes that cannot be linked with another class among them.
+    links connect share a label. It may skip pairs of one class. ``may_link`` is a SQL condition that every linked
+    text meets: on the number of its ``shingles`` of ``shingle_words``, and of those ``unshared`` with its partner.
     """
 
     connect: Callable[[pa.Array, np.ndarray], np.ndarray]
-    linkable: Callable[[DataFrame], DataFrame] = lambda nodes: nodes
+    shingle_words: int
+    may_link: str
 
 
 def linked_classes(docs: DataFrame, sketches: DataFrame, verifier: Verifier, block_bytes: int) -> DataFrame:
@@ -102,8 +107,9 @@ def _roots(seats: DataFrame, texts: DataFrame, verifier: Verifier, block_bytes:
     unsettled = pin_as_table(join_groups(divided, mixed.where("mixed"), ["leader"], "node").select(divided.columns))
     if unsettled.isEmpty():
         return roots
-    hopeful = verifier.linkable(pin_as_table(texts.join(unsettled.select("node", "class").distinct(), "node")))
-    unsettled = pin_as_table(unsettled.join(hopeful.select("node", "weight"), "node"))
+    classed = pin_as_table(texts.join(unsettled.select("node", "class").distinct(), "node"))
+    hopeful = unshared_shingles(classed, verifier.shingle_words, block_bytes).where(verifier.may_link)
+    unsettled = pin_as_table(unsettled.join(hopeful.join(classed, "node").select("node", "weight"), "node"))
     bridges = pin_as_table(_links(_tiles_across_blocks(unsettled, block_bytes), texts, verifier))
     return roots if bridges.isEmpty() else component_roots(bridges.union(roots))
 

@@ -18,21 +18,16 @@ from itertools import pairwise
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from releasedesk.llm.batches import offsets_of, split_words, text_slices
+from releasedesk.llm.batches import offsets_of, text_slices
 from releasedesk.llm.documents import ROW_KEY_TYPE, row_key, whole_text
 from releasedesk.llm.linking import BLOCK_BYTES, Verifier, linked_classes
+from releasedesk.llm.shingles import MULTIPLIER, shingle_sets
 
-# Combines a sequence of 64-bit hashes into one: 2**64 divided by the golden ratio, which is odd.
-_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 # Bytes of text whose shingles are permuted at once, few enough to stay in the processor's cache.
 _SLICE_BYTES = 2**19
-# Bytes of text whose shingles one task compares across classes.
-_SHARD_BYTES = 2**23
 # Cells of the matrix of texts by shingles that are multiplied at once.
 _MATRIX_CELLS = 2**22
 
@@ -90,26 +85,12 @@ def near_duplicates(docs: DataFrame, rule: Resemblance = Resemblance(), block_by
     sketches = docs.select(row_key(docs), whole_text()).mapInArrow(sketch, schema)
     verifier = Verifier(
         connect=lambda texts, _: _connected(shingle_sets(texts, rule.shingle_words), rule.percent),
-        linkable=lambda nodes: _with_enough_in_common(nodes, rule),
+        shingle_words=rule.shingle_words,
+        may_link=f"100 * (shingles - unshared) >= {rule.percent} * shingles",
     )
     return linked_classes(docs, sketches, verifier, block_bytes)
 
 
-def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
-    """The sorted, distinct hashes of each text's shingles of ``width`` words."""
-    words, counts = split_words(pc.ascii_lower(texts))
-    coded = words.cast(pa.binary()).dictionary_encode()
-    vocabulary = np.fromiter(map(xxhash.xxh3_64_intdigest, coded.dictionary.to_numpy(zero_copy_only=False)), np.uint64)
-    # Zeros after each text fill up its only shingle if it is short, and end it before the next text starts.
-    hashes = np.insert(vocabulary[coded.indices.to_numpy()], np.repeat(offsets_of(counts)[1:], width), 0)
-    shingles = np.zeros(len(hashes) - width + 1, np.uint64)
-    for place in range(width):
-        shingles = (shingles + hashes[place : place + len(shingles)]) * _MULTIPLIER
-    spans = np.maximum(counts - width + 1, counts > 0)
-    starts = offsets_of(counts + width)[:-1]
-    return [_distinct(shingles[start:end]) for start, end in zip(starts.tolist(), (starts + spans).tolist())]
-
-
 def min_max_signatures(sets: list[np.ndarray], permutations: int, seed: int) -> np.ndarray:
     """The least and the greatest element of each set under each permutation, by set, permutation and end."""
     sizes = np.fromiter(map(len, sets), np.int64)
@@ -128,16 +109,11 @@ def min_max_signatures(sets: list[np.ndarray], permutations: int, seed: int) ->
     return signatures
 
 
-def _distinct(values: np.ndarray) -> np.ndarray:
-    ordered = np.sort(values)
-    return np.concatenate([ordered[:1], ordered[1:][ordered[1:] != ordered[:-1]]])
-
-
 def _band_keys(signatures: np.ndarray, bands: int) -> np.ndarray:
     """One hash per set and band, of the band's number and values."""
-    keys = np.arange(bands, dtype=np.uint64) * _MULTIPLIER
+    keys = np.arange(bands, dtype=np.uint64) * MULTIPLIER
     for values in signatures.reshape(len(signatures), bands, -1).transpose(2, 0, 1):
-        keys = (keys ^ (keys >> np.uint64(29)) ^ values) * _MULTIPLIER
+        keys = (keys ^ (keys >> np.uint64(29)) ^ values) * MULTIPLIER
     return keys.view(np.int64)
 
 
@@ -169,37 +145,3 @@ def _intersection_sizes(sets: list[np.ndarray], sizes: np.ndarray) -> np.ndarray
         matrix[rows[inside], columns[inside] - start] = 1
         common += (matrix @ matrix.T).astype(np.int64)
     return common
-
-
-def _with_enough_in_common(nodes: DataFrame, rule: Resemblance) -> DataFrame:
-    """The nodes that share at least ``percent`` of their shingles with other classes, as a link with one requires.
-
-    It takes linear time, and spares the texts that only share a long passage from being compared with each other.
-    """
-    shards = math.ceil(nodes.agg(F.sum(F.octet_length("text"))).first()[0] / _SHARD_BYTES)
-
-    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, _SHARD_BYTES):
-            sets = shingle_sets(batch["text"], rule.shingle_words)
-            shingles = np.concatenate(sets).view(np.int64)
-            order = np.argsort(shingles % shards, kind="stable")
-            owners = batch.drop_columns("text").take(np.repeat(np.arange(len(sets)), list(map(len, sets)))[order])
-            used, counts = np.unique(shingles % shards, return_counts=True)
-            lists = {"shingles": shingles[order], "nodes": owners["node"], "classes": owners["class"]}
-            packed = {name: pa.ListArray.from_arrays(offsets_of(counts), values) for name, values in lists.items()}
-            yield pa.record_batch({"shard": used, **packed})
-
-    def count_shared(shard: pa.Table) -> pa.Table:
-        held = pa.table({name: pc.list_flatten(shard[name]) for name in ("shingles", "nodes", "classes")}).to_pandas()
-        holders = held.groupby("shingles", sort=False)["classes"]
-        counts = (holders.transform("min") < holders.transform("max")).groupby(held["nodes"]).agg(["sum", "size"])
-        return pa.table({"node": counts.index, "shared": counts["sum"], "shingles": counts["size"]})
-
-    counts = (
-        nodes.select("node", "class", "text")
-        .mapInArrow(deal, "shard BIGINT, shingles ARRAY<BIGINT>, nodes ARRAY<BIGINT>, classes ARRAY<BIGINT>")
-        .groupBy("shard")
-        .applyInArrow(count_shared, "node BIGINT, shared BIGINT, shingles BIGINT")
-    )
-    hopeful = counts.groupBy("node").agg(F.expr(f"100 * sum(shared) >= {rule.percent} * sum(shingles) AS hopeful"))
-    return nodes.join(hopeful.where("hopeful"), "node", "left_semi")
