@@ -160,13 +160,19 @@ class _Reader:
         self._in_link = self._in_link and self._open_tags["a"] > 0
 
     def finish(self) -> Page:
-        """A wrapper that is named like furniture, such as "with-sidebar", is none if the headline is inside it."""
+        """Drop the furniture.
+
+        A wrapper that is only named like it, such as "with-sidebar", is none if the headline is inside it, and of an
+        article's own header the headline stays.
+        """
         self._end_block()
         for element in reversed(self._elements[1:]):
             element.parent.holds_headline |= element.holds_headline
         for element in self._elements[1:]:
             is_wrapper = element.holds_headline and (element.tag == "form" or element.tag not in _FURNITURE_BLOCKS)
-            element.furniture = element.parent.furniture or element.furniture and not is_wrapper
+            heads_article = element.tag == "h1" and element.in_article and element.parent.tag == "header"
+            around = element.parent.parent if heads_article else element.parent
+            element.furniture = around.furniture or element.furniture and not is_wrapper
         self._page.blocks = [block for block in self._page.blocks if not block.element.furniture]
         return self._page
 

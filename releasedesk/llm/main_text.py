@@ -24,8 +24,9 @@ from releasedesk.llm.html_blocks import FLOW_TAGS, Block, Page, read_page
 # Marks that end or divide a sentence in Latin, CJK, Arabic and Indic scripts.
 _PUNCTUATION = re.compile("[.,;:!?…。，、；：！？،؛؟।]")
 # The part of a ratio that passes into or out of a mere container, such as a div. Running text passes all of it.
-_CONTAINER_WEIGHT = 0.35
-# What a path counts outside of the article or main element, on a page that has text inside one.
+_CONTAINER_WEIGHT = 0.2
+# What a path counts outside of the article or main element, on a page that has text inside one. If the headline
+# is in there too, the page has said where its article is, and nothing else counts.
 _OUTSIDE_WEIGHT = 0.1
 
 
@@ -58,10 +59,11 @@ def content_blocks(page: Page, threshold: float) -> list[str]:
     for block in page.blocks:
         by_path[block.element.path].append(block)
     prose = {path: blocks for path, blocks in by_path.items() if not _is_menu(blocks)}
-    has_article = any(blocks[0].element.in_article for blocks in prose.values())
+    article_tags = {blocks[0].element.tag for blocks in prose.values() if blocks[0].element.in_article}
+    outside_weight = 0 if "h1" in article_tags and len(article_tags) > 1 else _OUTSIDE_WEIGHT if article_tags else 1
     text_ratios, punctuation_ratios = [0.0] * len(page.paths), [0.0] * len(page.paths)
     for path, blocks in prose.items():
-        weight = _OUTSIDE_WEIGHT if has_article and not blocks[0].element.in_article else 1
+        weight = 1 if blocks[0].element.in_article else outside_weight
         # Paragraphs that share one parent count for more than teasers or comments in a wrapper each.
         nodes = math.sqrt(len(blocks) * len({block.element.parent for block in blocks}))
         text_ratios[path] = weight * sum(len(block.text) - block.link_chars for block in blocks) / nodes
@@ -70,7 +72,10 @@ def content_blocks(page: Page, threshold: float) -> list[str]:
     smoothed = zip(_smoothed(text_ratios, page.paths), _smoothed(punctuation_ratios, page.paths))
     scores = [math.sqrt(text * punctuation) for text, punctuation in smoothed]
     least = threshold * max(scores)
-    return [block.text for block in page.blocks if block.element.path in prose and scores[block.element.path] >= least]
+    # A headline may stand one container away from its text.
+    needed = [least * _CONTAINER_WEIGHT if tag == "h1" else least for _, tag in page.paths]
+    chosen = {path for path in prose if scores[path] >= needed[path]}
+    return [block.text for block in page.blocks if block.element.path in chosen]
 
 
 def _is_menu(blocks: Sequence[Block]) -> bool:
