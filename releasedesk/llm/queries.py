@@ -70,7 +70,7 @@ def archived_pages(spark: SparkSession, data_dir: str, output_dir: str | None =
     archives = warc.write_archives(records, output_folder(spark, output_dir).path)
     headers = pin_as_table(warc.read_archives(archives, warc.HEADER_COLUMNS))
     resolved = warc.resolve_revisits(headers).withColumn("refers_to", F.col("original.page_id"))
-    return resolved.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "record_id")
+    return resolved.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:

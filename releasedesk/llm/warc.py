@@ -140,8 +140,8 @@ def write_archives(records: DataFrame, folder: str, archive_bytes: int = 2**30)
 
 def list_archives(spark: SparkSession, folder: str) -> DataFrame:
     """The address of each ``archive`` under a folder."""
-    files = spark.read.format("binaryFile").options(pathGlobFilter="*.warc{,.gz}", recursiveFileLookup=True).load(folder)
-    return files.select(F.col("path").alias("archive"))
+    files = spark.read.format("binaryFile").options(pathGlobFilter="*.warc{,.gz}", recursiveFileLookup=True)
+    return files.load(folder).select(F.col("path").alias("archive"))
 
 
 def read_archives(archives: DataFrame, columns: Sequence[str] = tuple(_RECORD.names)) -> DataFrame:
