@@ -2,7 +2,8 @@
 
 ``from_json`` forgives too much for landed documents: it ignores whatever follows the first value and
 keeps what it read before a syntax error. So a body is put in an envelope whose last field is reached
-only if the body before it was one well-formed value.
+only if the body before it was well-formed. Text after the value could pass for further fields of that
+envelope, so the body must also make a list of exactly one element: no such text fits in both places.
 """
 
 from __future__ import annotations
@@ -17,19 +18,32 @@ _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false
 
 def is_json_document(body: Column) -> Column:
     """Whether the body is a well-formed JSON object or list."""
-    return body.rlike(r"\A\s*[\[{]") & _read_envelope(body, []).isNotNull()
+    return body.rlike(r"\A\s*[\[{]") & _is_one_value(body) & _read_envelope(body, []).isNotNull()
 
 
 def json_records(body: Column, record_fields: str, path: Sequence[str | int] = ()) -> Column:
     """The list of records that ``path`` (field names and list indexes) leads to; null if there is none.
 
-    An element that is no object keeps its place as a record of nulls. Only the lists that have such
-    an element pay for the second, element-by-element reading.
+    An element that is no object keeps its place as a record of nulls, and a list on the way may hold
+    anything beside the indexed element. Only such bodies pay for the second, element-by-element reading.
     """
-    return F.coalesce(
+    records = F.coalesce(
         _read_list(body, f"struct<{record_fields}>", path),
-        F.transform(_read_list(body, "string", path), lambda element: F.from_json(element, record_fields)),
+        F.transform(_element_texts(body, path), lambda element: F.from_json(element, record_fields)),
     )
+    return F.when(_is_one_value(body), records)
+
+
+def _is_one_value(body: Column) -> Column:
+    return F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))).eqNullSafe(1)
+
+
+def _element_texts(body: Column, path: Sequence[str | int]) -> Column:
+    """The JSON text of each element of the list; of a list on the way, only the indexed element is read further."""
+    for place, step in enumerate(path):
+        if isinstance(step, int):
+            return _element_texts(F.get(_read_list(body, "string", path[:place]), step), path[place + 1 :])
+    return _read_list(body, "string", path)
 
 
 def _read_list(body: Column, element_type: str, path: Sequence[str | int]) -> Column:
