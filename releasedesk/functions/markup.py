@@ -9,7 +9,8 @@ from __future__ import annotations
 import json
 import re
 from dataclasses import dataclass
-from html.entities import entitydefs
+from html import unescape
+from html.entities import entitydefs, html5
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -25,7 +26,12 @@ _TAG = rf"<[A-Za-z/!]{_REST_OF_TAG}"
 _UP_TO_ATTRIBUTE = r'(?>[^>"]*"[^"]*")*?[^>"]*?\s'
 _HIDDEN = r"(?s)<(?:!--.*?-->|script\b.*?</script>|style\b.*?</style>)"
 
-_NAMED_ENTITIES = json.dumps({f"&{name};": char for name, char in {"apos": "'", **entitydefs}.items()})
+# Spark searches a constant map from its start, so the long-established names come first.
+_NAMES = dict.fromkeys([*(f"{name};" for name in entitydefs), *(name for name in html5 if name.endswith(";"))])
+_NAMED_ENTITIES = json.dumps({f"&{name}": html5[name] for name in _NAMES}, ensure_ascii=False, separators=(",", ":"))
+# HTML reads the numbers 128 to 159 as Windows-1252 does, so 150 is the en dash.
+_CONTROLS = "".join(map(chr, range(128, 160)))
+_WINDOWS_CHARACTERS = "".join(unescape(f"&#{ord(control)};") for control in _CONTROLS)
 
 
 @dataclass(frozen=True)
@@ -111,7 +117,7 @@ def _decode_piece(piece: Column) -> Column:
     code_point = F.when(piece.rlike("^&#0*[0-9]{1,6};"), F.conv(digits, 10, 16)).when(
         piece.rlike("^&#[xX]0*[0-9a-fA-F]{1,5};"), F.conv(digits, 16, 16)
     )
-    numbered = F.decode(F.unhex(F.lpad(code_point, 8, "0")), "UTF-32")
+    numbered = F.translate(F.decode(F.unhex(F.lpad(code_point, 8, "0")), "UTF-32"), _CONTROLS, _WINDOWS_CHARACTERS)
     named = F.from_json(F.lit(_NAMED_ENTITIES), "map<string,string>")[piece]
     return F.when(piece.startswith("&"), F.coalesce(numbered, named, piece)).otherwise(piece)
 

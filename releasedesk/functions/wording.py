@@ -12,17 +12,26 @@ from pyspark.sql import functions as F
 MISSING = "N/A"
 
 _NUMBER_FORMAT = re.compile(r"(?P<sign>\+?)\.(?P<decimals>\d)f(?P<unit>.*)")
+# Java prints a large double by its shortest digits. Its multiples of 2**32, its remaining units and its fraction
+# each convert without loss, so their sum is the double ``number`` as an exact decimal.
+_EXACT_DECIMAL = """CAST(
+    CAST(bigint(number / 4294967296D) AS DECIMAL(18, 0)) * 4294967296BD + bigint(number % 4294967296D) AS DECIMAL(28, 0)
+) + CAST(number % 1 AS DECIMAL(9, 9))"""
 
 
 def fixed(value: Column, decimals: int, signed: bool = False) -> Column:
     """A number with a fixed count of decimals and no grouping; null stays null.
 
     It is rounded from the double's exact value with halves to even, so 2.675 gives ``2.67`` and 0.125
-    gives ``0.12``; ``format_string`` would round both up. Negative zero prints without a minus. From 7e13
-    on, where a double no longer resolves hundredths, digits that it does not need are printed as zeros.
+    gives ``0.12``; ``format_string`` would round both up. Negative zero prints without a minus. Beyond 1e27,
+    digits that the double does not need are printed as zeros.
     """
     digits = f"0.{'0' * decimals}".rstrip(".")
-    return F.call_function("format_number", value + 0.0, F.lit(f"+{digits};-{digits}" if signed else digits))
+    pattern = f"'+{digits};-{digits}'" if signed else f"'{digits}'"
+    large, other = f"format_number({_EXACT_DECIMAL}, {pattern})", f"format_number(number + 0D, {pattern})"
+    # As the element of a list the value is a variable, so its expression occurs in the plan only once.
+    printed = F.expr(f"number -> if(abs(number) >= 1e13 AND abs(number) <= 1e27, {large}, {other})")
+    return F.call_function("transform", F.array(value), printed)[0]
 
 
 def fill(template: str, **values: Column) -> Column:
@@ -52,6 +61,11 @@ def direction(value: Column, above_zero: str, otherwise: str) -> Column:
     return F.when(value > 0, above_zero).otherwise(otherwise)
 
 
+def worded_change(word: Column, change_pct: Column, decimals: int) -> Column:
+    """A change after its direction word, as in ``alta de +1.5%``."""
+    return fill(f"{{word}} de {{change:+.{decimals}f%}}", word=word, change=change_pct)
+
+
 def trend(value: Column, up: str = "up", down: str = "down", flat: str = "flat") -> Column:
     """One of three words; null is flat."""
     return F.when(value > 0, up).when(value < 0, down).otherwise(flat)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import html
 import math
 from datetime import date, timedelta
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
@@ -129,11 +130,39 @@ def test_figures_round_as_python_prints_them(spark):
     check(spark, lambda value: wording.fixed(value, 2), "value DOUBLE", [(value, f"{value:.2f}") for value in values])
 
 
-def test_figures_too_large_for_hundredths_still_read_back_unchanged(spark):
-    values = [1e15 + 0.25, -4.5672312988598483e17, 1e23]
+def test_large_figures_print_their_exact_digits(spark):
+    values = [1e15 + 0.125, 1e15 + 0.375, -1e14 - 0.984375, 2.0**52 - 0.5, -4.5672312988598483e17, 1e23, 1e27]
+    for decimals in (0, 1, 2):
+        cases = [(value, f"{value:.{decimals}f}") for value in values]
+        check(spark, partial(wording.fixed, decimals=decimals), "value DOUBLE", cases)
+
+
+def test_figures_too_large_for_exact_digits_still_read_back_unchanged(spark):
+    values = [3e27, -1.5e300]
     assert list(map(float, evaluated(spark, lambda value: wording.fixed(value, 2), "value DOUBLE", values))) == values
 
 
+def test_text_after_a_json_value_spoils_the_body(spark):
+    # Made up and deliberately malformed.
+    tails = [',"x":1', '},{"y":1', ",1", "]", '],"x":[1', ',"document":{}', ',"document_ended":true}]', " x"]
+    bodies = ['{"data": [{"n": 1}]}' + tail for tail in tails]
+    check(spark, payloads.is_json_document, "body STRING", [(body, False) for body in bodies])
+    records = partial(payloads.json_records, record_fields="n BIGINT", path=["data"])
+    check(spark, records, "body STRING", [(body, None) for body in bodies])
+
+
+def test_only_the_indexed_element_of_a_list_has_to_fit(spark):
+    others = ['"nota"', "7", "[1]", "null", '{"list": 3}', '{"list": [{"n": 2}]}']
+    cases = [(f'{{"data": [{{"list": [{{"n": 1}}]}}, {other}]}}', [1]) for other in others]
+    cases.append(('{"data": ["nota", {"list": [{"n": 1}]}]}', None))
+    check(spark, lambda body: payloads.json_records(body, "n BIGINT", ["data", 0, "list"])["n"], "body STRING", cases)
+
+
+def test_entities_are_those_of_html5(spark):
+    texts = ["5&percnt; R&dollar;&colon;", "&#150;3 &#x96; &#128;", "&star;&NotEqualTilde;&apos;"]
+    check(spark, markup.decode_entities, "text STRING", [(text, html.unescape(text)) for text in texts])
+
+
 def test_a_template_writes_na_for_each_null(spark):
     def sentence(*_):
         return wording.fill("100% {name} em {day:MM/yyyy}: {change:+.1f%}")
