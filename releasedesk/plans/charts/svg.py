@@ -31,6 +31,8 @@ _HEADROOM, _FOOTROOM = 44, 56
 _BAR_SHARE = 0.84
 # The least distance between the labels at the ends of two lines.
 _END_LABEL_HEIGHT = 16
+# Over more points than this, a gap chart's fixed grid would be too dense to read, and its step follows the span.
+_MAX_GAP_GRID_SPAN = 150
 _BAND_COLOUR = "mistyrose"
 
 
@@ -72,8 +74,9 @@ def _scaled_series(points: DataFrame, keys: Sequence[str], is_bars: Column) -> D
     reaches = (F.expr("base + obs_value"), F.col("label_y"), F.when(is_bars, 0.0))
     point = F.struct("obs_date", "tick_label", "obs_value", "base", "colour", "label", "label_y")
     lowest, highest = F.col("lowest"), F.col("highest")
-    down_to_band = gap_grid(F.least(lowest, F.lit(ADJUSTMENT_PCT)), highest)
-    grid = F.when(_is_gap_line(), down_to_band).when(~is_bars, round_ticks(lowest, highest))
+    bottom = F.when(_is_gap_line(), F.least(lowest, F.lit(ADJUSTMENT_PCT))).otherwise(lowest)
+    has_gap_grid = _is_gap_line() & (highest - bottom <= _MAX_GAP_GRID_SPAN) & (F.abs(bottom) <= _MAX_GAP_GRID_SPAN)
+    grid = F.when(has_gap_grid, gap_grid(bottom, highest)).when(~is_bars, round_ticks(bottom, highest))
     return (
         points.repartition(*keys)
         .groupBy(*keys, "style", "panel", "series_no", "series")
