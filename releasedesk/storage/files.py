@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSessio
 _CSV_DIALECT = {
     "header": "true",
     "escape": '"',
-    "lineSep": "\n",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
@@ -31,11 +30,11 @@ def parquet_writer(rows: DataFrame) -> DataFrameWriter:
 
 def csv_writer(rows: DataFrame) -> DataFrameWriter:
     """Writes a header, a bare empty field for null and a quoted one for the empty string."""
-    return rows.write.format("csv").options(**_CSV_DIALECT, **_commit_options())
+    return rows.write.format("csv").options(**_CSV_DIALECT, lineSep="\n", **_commit_options())
 
 
 def csv_reader(spark: SparkSession, schema: str) -> DataFrameReader:
-    """Reads what ``csv_writer`` wrote, and fails on a file with another header or a malformed row."""
+    """Reads what ``csv_writer`` wrote, with either line end, and fails on another header or a malformed row."""
     # Spark reads a bare empty field as null in any case. A null marker that no text equals keeps it
     # from doing the same to the quoted empty string.
     return (

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
+from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
@@ -12,6 +14,8 @@ from pyspark.sql import functions as F
 from releasedesk.storage.files import csv_reader, csv_writer, no_rows
 from releasedesk.storage.folder import Folder
 
+_logger = logging.getLogger(__name__)
+
 _FILE_COLUMNS = ("publisher", "indicator", "posted")
 _FILE_SCHEMA = "publisher STRING, indicator STRING, posted BOOLEAN"
 # A name may hold line breaks, so a file cannot be split between tasks and must stay small enough for one.
@@ -20,7 +24,11 @@ _ROWS_PER_FILE = 2_000_000
 
 @dataclass(frozen=True)
 class PublicationLog:
-    """An indicator counts as logged on a day if any row has its name, whatever the other columns say."""
+    """An indicator counts as logged on a day if any row has its name, whatever the other columns say.
+
+    A file is *unreadable* if it lacks the header or has a malformed row, as one that was cut off does. Readers
+    that skip such a file take no row from it and log a warning that names it.
+    """
 
     folder: Folder
 
@@ -47,10 +55,17 @@ class PublicationLog:
             self.day_folder(day).write_text("opened.csv", ",".join(_FILE_COLUMNS) + "\n")
         return missing
 
-    def open_days(self, days: Sequence[date]) -> DataFrame:
+    def open_days(self, days: Sequence[date], skip_unreadable: bool = False) -> DataFrame:
         """The rows of these days only; a day without a file is created and reads as empty."""
         self.create_missing_days(days)
-        return self._read([self.day_folder(day).path for day in days], skip_unreadable=False)
+        return self._read([self.day_folder(day).path for day in days], skip_unreadable)
+
+    def read_days(self, first: date, last: date) -> DataFrame:
+        """The rows from one day through the other, skipping unreadable files. It creates nothing."""
+        start, end = first.isoformat(), last.isoformat()
+        months = (self.folder / f"month={m}" for m in self.folder.partition_values("month") if start[:7] <= m <= end)
+        days = ((month, day) for month in months for day in month.partition_values("log_day") if start <= day <= end)
+        return self._read([(month / f"log_day={day}").path for month, day in days], skip_unreadable=True)
 
     def read_month(self, day: date) -> DataFrame:
         """The rows of the month that ``day`` lies in, skipping files that cannot be read."""
@@ -59,9 +74,15 @@ class PublicationLog:
     def read_all(self) -> DataFrame:
         return self._read_folder(self.folder, skip_unreadable=False)
 
+    def unreadable_files(self, day: date) -> list[str]:
+        """The files that ``read_month`` skips."""
+        month = self.month_folder(day)
+        return self._sound_and_unreadable([month.path])[1] if month.exists() else []
+
     def not_logged(self, day: date, publications: DataFrame) -> DataFrame:
         """The rows whose ``indicator`` the day does not hold."""
-        return publications.join(self.open_days([day]).select("indicator").distinct(), "indicator", "left_anti")
+        logged = self.open_days([day], skip_unreadable=True).select("indicator").distinct()
+        return publications.join(logged, "indicator", "left_anti")
 
     def record(self, day: date, publications: DataFrame) -> None:
         """Log each distinct ``publisher`` and ``indicator`` unless the day already holds the indicator.
@@ -76,14 +97,37 @@ class PublicationLog:
         return self._read([folder.path] if folder.exists() else [], skip_unreadable)
 
     def _read(self, paths: list[str], skip_unreadable: bool) -> DataFrame:
+        if paths and skip_unreadable:
+            sound, unreadable = self._sound_and_unreadable(paths)
+            for path in unreadable:
+                _logger.warning("Skipping the unreadable log file %s", path)
+            paths = sound if unreadable else paths
         if not paths:
             return no_rows(self.folder.spark, f"log_day DATE, {_FILE_SCHEMA}")
         # The day is taken from the path by hand, as partition discovery fails on one misplaced file.
-        reader = csv_reader(self.folder.spark, _FILE_SCHEMA)
-        files = reader.options(recursiveFileLookup=True, ignoreCorruptFiles=skip_unreadable).load(paths)
+        files = csv_reader(self.folder.spark, _FILE_SCHEMA).option("recursiveFileLookup", True).load(paths)
         day = F.regexp_extract("_metadata.file_path", r"/log_day=([^/]+)/[^/]+$", 1).try_cast("date")
         return files.select(day.alias("log_day"), *_FILE_COLUMNS).where("log_day IS NOT NULL")
 
+    def _sound_and_unreadable(self, folders: list[str]) -> tuple[list[str], list[str]]:
+        """Judge each file by all its lines, read as text. One that yields no line at all has no header either."""
+        reader = csv_reader(self.folder.spark, ", ".join(f"{name} STRING" for name in (*_FILE_COLUMNS, "malformed")))
+        lines = reader.options(
+            header=False,
+            mode="PERMISSIVE",
+            columnNameOfCorruptRecord="malformed",
+            ignoreCorruptFiles=True,
+            recursiveFileLookup=True,
+        ).load(folders)
+        # Spreadsheets put a byte order mark in front of the header.
+        is_header = F.concat_ws(",", *_FILE_COLUMNS).rlike(rf"(?i)\A\uFEFF?{','.join(_FILE_COLUMNS)}\z")
+        is_row = F.expr("nvl(lower(posted) IN ('true', 'false'), true)")
+        is_sound = F.bool_or(is_header) & F.bool_and(F.isnull("malformed") & (is_header | is_row))
+        judged = lines.groupBy("_metadata.file_path").agg(is_sound).collect()
+        sound = {urlsplit(address).path for address, passed in judged if passed}
+        files = {unquote(address): urlsplit(address).path in sound for address in sorted(lines.inputFiles())}
+        return [path for path in files if files[path]], [path for path in files if not files[path]]
+
 
 def _by_day(rows: DataFrame) -> DataFrameWriter:
     dated = rows.select(*_FILE_COLUMNS, F.date_format("log_day", "yyyy-MM").alias("month"), "log_day")
