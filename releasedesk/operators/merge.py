@@ -1,4 +1,4 @@
-"""Ways to bring new rows into stored ones. Both sides hold each key once."""
+"""Ways to bring new rows into stored ones. Where there are keys, both sides hold each once."""
 
 from __future__ import annotations
 
@@ -43,18 +43,33 @@ def overlay(stored: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame
     )
 
 
-def merge_points(stored: DataFrame, current: DataFrame, keys: Sequence[str], depth: int | None = None) -> DataFrame:
-    """Fold current points into each key's stored list of ``points``, which has the latest date first.
-
-    The latest fetch of a date wins, whichever side it is on. With ``depth`` only that many dates are kept.
-    """
+def point_lists(current: DataFrame, keys: Sequence[str], depth: int | None = None) -> DataFrame:
+    """Each key's current points as a list of ``points``, latest date first; with ``depth`` only that many."""
     point = F.struct("obs_date", "fetched_at", "obs_value")
-    new = current.groupBy(*keys).agg(latest_first(point, depth).alias("points"))
+    return current.groupBy(*keys).agg(latest_first(point, depth).alias("points"))
+
+
+def merge_points(stored: DataFrame, new: DataFrame, keys: Sequence[str], depth: int | None = None) -> DataFrame:
+    """Unite each key's stored and new ``point_lists``; the latest fetch of a date wins, whichever side it is on."""
     united = one_per_date(F.expr("flatten(array_compact(array(stored.points, new.points)))"))
     points = united if depth is None else F.slice(united, 1, depth)
     return _side_by_side(stored, new, keys).select(*keys, points.alias("points"))
 
 
+def row_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Each distinct row that one side has more often: its ``change``, added or removed, and by how many ``copies``.
+
+    Rows may repeat, and nulls equal nulls. It takes a single aggregation, which combines repeats before the shuffle.
+    """
+    signed = old.selectExpr("*", "-1 AS surplus").unionByName(new.selectExpr("*", "1 AS surplus"))
+    return (
+        signed.groupBy(*old.columns)
+        .agg(F.sum("surplus").alias("surplus"))
+        .where("surplus != 0")
+        .selectExpr(*old.columns, "if(surplus > 0, 'added', 'removed') AS change", "abs(surplus) AS copies")
+    )
+
+
 def _side_by_side(stored: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
     values = F.struct(*(name for name in new.columns if name not in keys))
     return stored.select(*keys, values.alias("stored")).join(new.select(*keys, values.alias("new")), list(keys), "full")

@@ -30,7 +30,7 @@ from releasedesk.sources.fuel import (
 )
 from releasedesk.sources.landing import SCHEMAS
 from releasedesk.storage.folder import Folder
-from releasedesk.storage.scratch import pin
+from releasedesk.storage.scratch import pin_as_table
 from releasedesk.storage.versioned import CsvSnapshot, KeyedTable
 
 _logger = logging.getLogger(__name__)
@@ -79,7 +79,7 @@ def combined_history(
 def merge_changes(table: KeyedTable, bulletins: DataFrame) -> None:
     """Upsert the bulletins that differ from what is stored; if none does, nothing is written."""
     stored = table.read(table.parts_of(bulletins)).select(*bulletins.columns)
-    table.merge(pin(bulletins.subtract(stored)))
+    table.merge(pin_as_table(bulletins.subtract(stored)))
 
 
 def contradicted_figures(history: DataFrame, pages: DataFrame, run_day: date) -> DataFrame:
@@ -119,7 +119,7 @@ def query_history(history: DataFrame, statement: str | None = None) -> DataFrame
         result = history.sparkSession.sql(
             f"WITH fuel_gap AS (SELECT * FROM {{history}}) SELECT * FROM (\n{query}\n)", history=result
         )
-        return pin(result.dropna())
+        return pin_as_table(result.dropna())
     except (PySparkException, Py4JJavaError) as error:
         _logger.error("The statement on the fuel history failed: %s", error)
         return result.limit(0)

@@ -12,7 +12,7 @@ from releasedesk.plans import fuel_history
 from releasedesk.queries import DEFAULT_RUN_DAY
 from releasedesk.sources.fuel import BULLETIN_KEY, clean_history, complete_history, listing_dates, read_bulletins
 from releasedesk.sources.landing import Landing
-from releasedesk.storage.scratch import output_folder, pin
+from releasedesk.storage.scratch import output_folder, pin_as_table
 
 MONTHLY_EXTREMES = """
     SELECT area, trunc(gap_date, 'month') AS month_start, count(*) AS stored_days,
@@ -53,7 +53,7 @@ def fuel_late_window_upsert(
     table = fuel_history.history_table(output_folder(spark, output_dir) / "fuel_history")
     if not table.exists():
         table.create(clean_history(landing["fuel_gap"]))
-    table.merge(pin(fuel_history.recent_bulletins(landing["fuel_pages"], run_day, window_days)))
+    table.merge(pin_as_table(fuel_history.recent_bulletins(landing["fuel_pages"], run_day, window_days)))
     return table.read_with_actions()
 
 

@@ -1,4 +1,7 @@
-"""The streaming jobs, each fed with its whole landed table. To follow a live folder, use a job's ``start``."""
+"""The streaming jobs, each fed with a replay of its whole landed table in several batches.
+
+To stream a table of many files without a copy, use a job's ``catch_up``, and to follow a live folder its ``start``.
+"""
 
 from __future__ import annotations
 
@@ -14,24 +17,24 @@ from releasedesk.streaming.series_totals import FlowMonthTotals, SeriesHeadlines
 
 def stream_publish_once(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The queue of publications that all calendar polls lead to, each once per day."""
-    return PublishOnce(Landing(spark, data_dir), output_folder(spark, output_dir)).catch_up()
+    return PublishOnce(Landing(spark, data_dir), output_folder(spark, output_dir)).replay()
 
 
 def stream_fuel_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The fuel history after all bulletins and their timely corrections, with the page behind each row."""
-    return FuelUpsert(Landing(spark, data_dir), output_folder(spark, output_dir)).catch_up()
+    return FuelUpsert(Landing(spark, data_dir), output_folder(spark, output_dir)).replay()
 
 
 def stream_series_headlines(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Each series' latest value and changes after all points and revisions."""
-    return SeriesHeadlines(Landing(spark, data_dir), output_folder(spark, output_dir)).catch_up()
+    return SeriesHeadlines(Landing(spark, data_dir), output_folder(spark, output_dir)).replay()
 
 
 def stream_flow_month_totals(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The flow series' monthly totals after all points and revisions."""
-    return FlowMonthTotals(Landing(spark, data_dir), output_folder(spark, output_dir)).catch_up()
+    return FlowMonthTotals(Landing(spark, data_dir), output_folder(spark, output_dir)).replay()
 
 
 def stream_release_readiness(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """When each scheduled bank release had the announced period in all its series."""
-    return ReleaseReadiness(Landing(spark, data_dir), output_folder(spark, output_dir)).catch_up()
+    return ReleaseReadiness(Landing(spark, data_dir), output_folder(spark, output_dir)).replay()

@@ -40,6 +40,11 @@ class Folder:
         file_system, path = self._resolve()
         file_system.delete(path, True)
 
+    def size(self) -> int:
+        """The bytes of all files under this path."""
+        file_system, path = self._resolve()
+        return file_system.getContentSummary(path).getLength()
+
     def partition_values(self, column: str) -> list[str]:
         """The values of the ``column=value`` folders directly inside this one."""
         file_system, path = self._resolve()

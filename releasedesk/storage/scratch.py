@@ -21,14 +21,8 @@ _RUN_FOLDER = f"releasedesk-{uuid4().hex}"
 _scope: ContextVar[Folder | None] = ContextVar("scratch_scope", default=None)
 
 
-def pin(rows: DataFrame) -> DataFrame:
-    """Compute the rows once and keep them on shared storage, where they outlive any executor."""
-    _run_folder(rows.sparkSession)
-    return rows.checkpoint()
-
-
 def pin_as_table(rows: DataFrame) -> DataFrame:
-    """``pin`` by way of Parquet files, for rows that go on into joins or are read a few columns at a time.
+    """Compute the rows once and keep them as Parquet on shared storage, where they outlive any executor.
 
     Spark then knows their true size when it decides what to broadcast, which a checkpoint does not tell it.
     The table lasts until the enclosing ``scratch_scope`` ends or, without one, the application.
@@ -70,9 +64,8 @@ def _run_folder(spark: SparkSession) -> Folder:
     if not root:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-        root = tempfile.mkdtemp(prefix="releasedesk-")
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(root)
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="releasedesk-"))
+        root = context.getCheckpointDir()
     folder = Folder(spark, root) / _RUN_FOLDER
     folder.create_until_exit()
     return folder

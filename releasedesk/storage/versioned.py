@@ -2,15 +2,15 @@
 
 Each write goes to a new ``version=N`` folder and counts only once its commit file exists. The commit
 file says which version holds each part of the table, so parts that a write did not touch are not
-copied. A table has one writer at a time. Nothing is deleted, as a reader may still be on an earlier
-version; ``superseded`` lists what a retention job may take away.
+copied. A table has one writer at a time. A write deletes nothing, as a reader may still be on an earlier
+version. A writer that runs for long calls ``expire``, and ``superseded`` lists what other runs have left.
 """
 
 from __future__ import annotations
 
 import json
 from collections.abc import Callable, Collection, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -18,16 +18,24 @@ from pyspark.sql import functions as F
 
 from releasedesk.jobs import side_by_side
 from releasedesk.operators.merge import upsert
+from releasedesk.operators.union import union_all
+from releasedesk.operators.wanted import prefilter, restrict
 from releasedesk.storage.files import csv_reader, csv_writer, no_rows, parquet_writer, read_parquet
 from releasedesk.storage.folder import Folder
 
 _COMMIT_FILE = "_commit.json"
+# A reader has this many further commits' time to finish before ``expire`` may take its files.
+RETAINED_COMMITS = 4
+# Merging fewer layers than this is not worth a job.
+_MIN_MERGED_LAYERS = 4
 
 
 @dataclass(frozen=True)
 class _Versioned:
     folder: Folder
     schema: str
+    # For each version that this object has committed and not removed, the versions that its state reads.
+    _own_commits: dict[int, set[int]] = field(default_factory=dict, init=False, compare=False, repr=False)
 
     def exists(self) -> bool:
         return self.current_version() is not None
@@ -41,6 +49,13 @@ class _Versioned:
         current, used = self.current_version() or 0, set(self._holders().values())
         return [self._version_folder(n).path for n in self._versions() if n < current and n not in used]
 
+    def expire(self) -> None:
+        """Remove the versions that this very object wrote and that none of its latest states reads."""
+        needed = set().union(*list(self._own_commits.values())[-RETAINED_COMMITS - 1 :])
+        for version in self._own_commits.keys() - needed:
+            self._version_folder(version).remove()
+            del self._own_commits[version]
+
     def _holders(self) -> dict[str, int]:
         version = self.current_version()
         return {} if version is None else json.loads(self._version_folder(version).read_text(_COMMIT_FILE))
@@ -56,6 +71,10 @@ class _Versioned:
 
     def _commit(self, version: int, holders: dict[str, int]) -> None:
         self._version_folder(version).write_text(_COMMIT_FILE, json.dumps(holders, sort_keys=True))
+        self._own_commits[version] = {version, *holders.values()}
+
+    def _columns(self) -> list[str]:
+        return no_rows(self.folder.spark, self.schema).columns
 
 
 class CsvSnapshot(_Versioned):
@@ -109,22 +128,25 @@ class PartitionedTable(_Versioned):
             raise ValueError(f"rows belong to parts that were not to be replaced: {sorted(strays)}")
         self._commit(version, kept | dict.fromkeys(written, version))
 
-    def replace_each(self, makers: Mapping[str, Callable[[], DataFrame]]) -> None:
+    def replace_each(
+        self, makers: Mapping[str, Callable[[], DataFrame]], approve: Callable[[DataFrame], bool] | None = None
+    ) -> None:
         """Replace each named part by the rows that its function makes, all in one commit.
 
-        Every part is a job of its own, so no row has to be sorted to find its folder.
+        Every part is a job of its own, so no row has to be sorted to find its folder. ``approve`` sees the written
+        rows before the commit; if it declines them, they are discarded.
         """
         version = self._next_version()
+        paths = {part: (self._version_folder(version) / f"part={part}").path for part in makers}
 
         def write(part: str) -> None:
-            target = self._version_folder(version) / f"part={part}"
-            parquet_writer(makers[part]().select(*self._columns())).save(target.path)
+            parquet_writer(makers[part]().select(*self._columns())).save(paths[part])
 
         side_by_side(self.folder.spark, [partial(write, part) for part in makers])
-        self._commit(version, self._holders() | dict.fromkeys(makers, version))
-
-    def _columns(self) -> list[str]:
-        return no_rows(self.folder.spark, self.schema).columns
+        if approve is None or approve(read_parquet(self.folder.spark, self.schema, list(paths.values()))):
+            self._commit(version, self._holders() | dict.fromkeys(makers, version))
+        else:
+            self._version_folder(version).remove()
 
     def _part(self) -> Column:
         return F.expr(f"string({self.part_by})")
@@ -154,3 +176,49 @@ class KeyedTable(PartitionedTable):
         latest = self.current_version()
         merged = [part for part, version in self._holders().items() if version == latest]
         return self.read().withColumn("action", F.when(self._part().isin(merged), F.col("action")).otherwise("kept"))
+
+
+@dataclass(frozen=True)
+class LayeredTable(_Versioned):
+    """A table with one row per key, for batches whose keys are scattered over all of it.
+
+    A batch is written as a layer of its own, and a key's newest layer counts. Layers are merged once they are about
+    as large as the one below them, so their number, and how often a row is rewritten, grow only logarithmically.
+    """
+
+    keys: Sequence[str]
+
+    def read(self, wanted: DataFrame | None = None) -> DataFrame:
+        """All rows, or those whose key occurs in ``wanted``; the others then end at the scan."""
+        rows = self._newest(self._layers(), wanted)
+        return rows if wanted is None else restrict(rows, wanted, self.keys)
+
+    def put(self, rows: DataFrame) -> None:
+        """Insert or replace these rows, which hold each key once."""
+        self._add_layer(rows, self._layers())
+        layers = self._layers()
+        sizes = [self._version_folder(layer).size() for layer in layers]
+        lowest = len(layers) - 1
+        while lowest > 0 and 2 * sum(sizes[lowest:]) >= sizes[lowest - 1]:
+            lowest -= 1
+        if len(layers) - lowest >= _MIN_MERGED_LAYERS:
+            self._add_layer(self._newest(layers[lowest:]), layers[:lowest])
+
+    def _layers(self) -> list[int]:
+        return sorted(self._holders().values())
+
+    def _add_layer(self, rows: DataFrame, below: list[int]) -> None:
+        version = self._next_version()
+        parquet_writer(rows.select(*self._columns())).save(self._version_folder(version).path)
+        self._commit(version, {str(layer): layer for layer in [*below, version]})
+
+    def _newest(self, layers: list[int], wanted: DataFrame | None = None) -> DataFrame:
+        def rows_of(*chosen: int) -> DataFrame:
+            rows = read_parquet(self.folder.spark, self.schema, [self._version_folder(n).path for n in chosen])
+            return rows if wanted is None else prefilter(rows, wanted, self.keys)
+
+        if len(layers) <= 1:
+            return rows_of(*layers)
+        stacked = union_all(rows_of(layer).selectExpr("*", f"{layer} AS layer") for layer in layers)
+        newest = F.max_by(F.struct(*self._columns()), "layer").alias("row")
+        return stacked.groupBy(*self.keys).agg(newest).select("row.*")

@@ -12,7 +12,7 @@ from releasedesk.operators.latest import FETCH_ORDER, latest_fetches
 from releasedesk.plans.fuel_history import CORRECTION_DAYS
 from releasedesk.sources.fuel import BULLETIN_KEY, FIGURES, clean_history, read_bulletins
 from releasedesk.sources.landing import SCHEMAS
-from releasedesk.storage.scratch import pin
+from releasedesk.storage.scratch import pin_as_table
 from releasedesk.storage.versioned import KeyedTable
 from releasedesk.streaming.job import StreamJob
 
@@ -43,7 +43,8 @@ class FuelUpsert(StreamJob):
         return bulletins.where("outcome != 'rejected'").drop("outcome")
 
     def absorb(self, batch: DataFrame) -> None:
-        self.history.merge(pin(latest_fetches(batch, BULLETIN_KEY)))
+        self.history.merge(pin_as_table(latest_fetches(batch, BULLETIN_KEY)))
+        self.history.expire()
 
     def result(self) -> DataFrame:
         return self.history.read().select(*BULLETIN_KEY, *FIGURES, "page_id")

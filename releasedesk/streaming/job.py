@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import re
 from abc import ABC, abstractmethod
 from typing import ClassVar
 
@@ -12,6 +13,8 @@ from pyspark.sql.streaming import StreamingQuery
 from releasedesk.sources.landing import SCHEMAS, Landing
 from releasedesk.storage.files import parquet_writer, read_parquet
 from releasedesk.storage.folder import Folder
+from releasedesk.storage.ledger import FileLedger, file_stamps
+from releasedesk.storage.scratch import scratch_scope
 
 FILES_PER_BATCH = 10_000
 # By default Spark silently skips a file that is a week older than the newest one, such as a late upload.
@@ -34,7 +37,7 @@ class StreamJob(ABC):
         self.folder = folder
 
     def prepare(self) -> None:
-        """Called before a stream is started."""
+        """Called before the first batch. What it pins lasts as long as the job; what a batch pins goes with it."""
 
     def select(self, arrivals: DataFrame) -> DataFrame:
         """The row-by-row part of the job, which runs in the stream and so reaches down to its file scan."""
@@ -49,7 +52,66 @@ class StreamJob(ABC):
         """What the batches so far amount to."""
 
     def start(self, inbox: str, interval: str | None = None, files_per_batch: int = FILES_PER_BATCH) -> StreamingQuery:
-        """Follow the Parquet table in ``inbox``: every ``interval``, or else until its present files are done."""
+        """Follow the Parquet table in ``inbox``: every ``interval``, or else until its present files are done.
+
+        Spark knows a file by its path alone, so a file must not change once it is there.
+        """
+        return self._stream(inbox, self.folder, interval, files_per_batch)
+
+    def catch_up(self, batches: int = 3) -> DataFrame:
+        """Stream the landed table where it lies, in about so many batches of whole files, and return the result.
+
+        A stop costs only the batch under way: called again, the job goes on from its checkpoint. A file that has
+        been replaced since the last call is folded in anew.
+        """
+        table, ledger = self.landing.folder(self.source), FileLedger(self.folder / "ledger")
+        known, stamps = ledger.read(), file_stamps(table)
+        changed = dict(stamps.items() - known.items())
+        if replaced := sorted(changed.keys() & known.keys()):
+            self.backfill(*replaced)
+        ledger.record(changed)
+        # Spark streams a table that is a single file only if its path is given as a pattern.
+        return self._drain(re.sub(r"(\w)$", r"[\1]", table.path), self.folder, len(changed) // batches)
+
+    def replay(self, batches: int = 3) -> DataFrame:
+        """Like ``catch_up``, but in so many batches even if the table has fewer files, at the price of a copy.
+
+        Only files that are new or have changed are copied, cut into pieces in the order in which their rows were
+        fetched. After a stop some may be copied twice, which changes nothing.
+        """
+        staging = self.folder / "replay"
+        inbox, ledger = staging / "inbox", FileLedger(staging / "ledger")
+        changed = dict(file_stamps(self.landing.folder(self.source)).items() - ledger.read().items())
+        inbox.create()
+        staged_before = len(self._rows(inbox.path).inputFiles())
+        rows = self._rows(*changed)
+        if row_count := rows.count():
+            writer = parquet_writer(rows.sortWithinPartitions("fetched_at"))
+            writer.save(inbox.path, mode="append", maxRecordsPerFile=math.ceil(row_count / batches))
+        ledger.record(changed)
+        return self._drain(inbox.path, staging, (len(self._rows(inbox.path).inputFiles()) - staged_before) // batches)
+
+    def backfill(self, *paths: str) -> None:
+        """Fold in these files or folders once more, as one batch, while no stream of this job runs.
+
+        A job drops the rows that its catalog or calendar does not ask for. After adding an entry there, backfill
+        the inbox in a new job to give the entry its past.
+        """
+        self.prepare()
+        self._fold(self.select(self._rows(*paths)))
+
+    def _fold(self, batch: DataFrame) -> None:
+        with scratch_scope(self.folder.spark):
+            self.absorb(batch)
+
+    def _rows(self, *paths: str) -> DataFrame:
+        return read_parquet(self.folder.spark, SCHEMAS[self.source], paths)
+
+    def _drain(self, inbox: str, home: Folder, files_per_batch: int) -> DataFrame:
+        self._stream(inbox, home, None, min(max(files_per_batch, 1), FILES_PER_BATCH)).awaitTermination()
+        return self.result()
+
+    def _stream(self, inbox: str, home: Folder, interval: str | None, files_per_batch: int) -> StreamingQuery:
         self.prepare()
         files = self.folder.spark.readStream.schema(SCHEMAS[self.source]).options(
             maxFilesPerTrigger=files_per_batch, maxFileAge=_ANY_AGE
@@ -57,35 +119,8 @@ class StreamJob(ABC):
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         return (
             self.select(files.parquet(inbox))
-            .writeStream.foreachBatch(lambda batch, _: self.absorb(batch))
-            .option("checkpointLocation", (self.folder / "checkpoint").path)
+            .writeStream.foreachBatch(lambda batch, _: self._fold(batch))
+            .option("checkpointLocation", (home / "checkpoint").path)
             .trigger(**trigger)
             .start()
         )
-
-    def catch_up(self, batches: int = 3) -> DataFrame:
-        """Stream the landed table in about so many batches, or more if it is huge, and return the result.
-
-        A stop costs only the batch under way: called again, the job goes on from its checkpoint.
-        """
-        inbox = self._landed_files(batches)
-        file_count = len(read_parquet(inbox.spark, SCHEMAS[self.source], [inbox.path]).inputFiles())
-        self.start(inbox.path, files_per_batch=min(max(file_count // batches, 1), FILES_PER_BATCH)).awaitTermination()
-        return self.result()
-
-    def _landed_files(self, at_least: int) -> Folder:
-        """The landed table's own folder. A batch takes whole files, so a table of too few is split into a copy.
-
-        If such a table has grown since, it is copied once more, as rows that arrive twice change nothing.
-        """
-        rows, split = self.landing[self.source], self.folder / "split_source"
-        if not split.exists() and len(rows.inputFiles()) >= at_least:
-            return self.landing.folder(self.source)
-        row_count = rows.count()
-        marker = f"_copied-{row_count}-rows"
-        if not (split / marker).exists():
-            # In order of arrival, a batch touches few parts of the stored tables.
-            writer = parquet_writer(rows.sortWithinPartitions("fetched_at"))
-            writer.save(split.path, mode="append", maxRecordsPerFile=math.ceil(row_count / at_least))
-            split.write_text(marker, "")
-        return split

@@ -25,10 +25,8 @@ class PublishOnce(StreamJob):
         schema = "publisher STRING, log_day DATE, indicator STRING"
         return DailyTable(self.folder / "queue", schema, keys=["publisher", "indicator"])
 
-    @cached_property
-    def _entries(self) -> DataFrame:
-        """The catalogs are read once in the life of the job."""
-        return pin_as_table(entry_events(self.landing))
+    def prepare(self) -> None:
+        self._entries = pin_as_table(entry_events(self.landing))
 
     def select(self, arrivals: DataFrame) -> DataFrame:
         due = polled_events(arrivals).where("release_date = to_date(fetched_at)")

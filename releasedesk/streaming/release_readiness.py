@@ -12,7 +12,7 @@ from releasedesk.operators.skew import spread_lookup
 from releasedesk.operators.wanted import restrict
 from releasedesk.plans.schedule import entry_releases
 from releasedesk.sources.catalogs import distinct_codes, entry_codes
-from releasedesk.storage.scratch import pin, pin_as_table
+from releasedesk.storage.scratch import pin_as_table
 from releasedesk.storage.versioned import PartitionedTable
 from releasedesk.streaming.job import StreamJob
 
@@ -38,12 +38,11 @@ class ReleaseReadiness(StreamJob):
         schema = "entry_id BIGINT, release_date DATE, reference_date DATE, ready_at TIMESTAMP_NTZ, delay_days INT"
         return PartitionedTable(self.folder / "ready", schema, part_by=_BY_PERIOD)
 
-    @cached_property
-    def _awaited(self) -> DataFrame:
-        """A row per scheduled release and code. The schedule is read once in the life of the job."""
+    def prepare(self) -> None:
+        """Read the schedule, as a row per release and code."""
         releases = entry_releases(self.landing, "bank").where("reference_date IS NOT NULL")
         codes = F.size(distinct_codes()).alias("codes")
-        return pin_as_table(entry_codes(releases, "release_date", "reference_date", codes))
+        self._awaited = pin_as_table(entry_codes(releases, "release_date", "reference_date", codes))
 
     def select(self, arrivals: DataFrame) -> DataFrame:
         """A fetch repeats years of history, of which only the few announced periods get past the scan."""
@@ -52,7 +51,7 @@ class ReleaseReadiness(StreamJob):
         return valued.selectExpr("series_code", "obs_date AS reference_date", "fetched_at AS delivered_at")
 
     def absorb(self, batch: DataFrame) -> None:
-        delivered = pin(restrict(_earliest(batch), self._awaited, _AWAITED_POINT))
+        delivered = pin_as_table(restrict(_earliest(batch), self._awaited, _AWAITED_POINT))
         parts = self.deliveries.parts_of(delivered)
         self.deliveries.replace(_earliest(self.deliveries.read(parts).unionByName(delivered)), parts)
 
@@ -64,6 +63,8 @@ class ReleaseReadiness(StreamJob):
             .withColumn("delay_days", F.datediff(F.to_date("ready_at"), "release_date"))
         )
         self.ready.replace(releases.drop("codes", "delivered"), parts)
+        self.deliveries.expire()
+        self.ready.expire()
 
     def result(self) -> DataFrame:
         return self.ready.read()

@@ -2,7 +2,8 @@
 
 A row of these tables carries the few current points that its figures come from. A revision replaces its
 point and the figures are worked out again, so nothing is counted twice and no history is re-read. Each
-batch is reduced to one row per key before it meets the table, however often a series was polled.
+batch is read once and reduced to one row per key, however often a series was polled, and only the rows
+of those keys are written.
 """
 
 from __future__ import annotations
@@ -15,18 +16,15 @@ from pyspark.sql import functions as F
 from releasedesk.functions.frames import ACCUMULATION_PERIODS, accumulated_change, period_change, total
 from releasedesk.functions.numbers import snap_to_zero
 from releasedesk.operators.latest import current_points
-from releasedesk.operators.merge import merge_points
+from releasedesk.operators.merge import merge_points, point_lists
 from releasedesk.operators.wanted import prefilter, restrict
 from releasedesk.sources.catalogs import entry_codes
-from releasedesk.storage.scratch import pin
-from releasedesk.storage.versioned import PartitionedTable
+from releasedesk.storage.scratch import pin_as_table
+from releasedesk.storage.versioned import LayeredTable
 from releasedesk.streaming.job import StreamJob
 
 _POINTS = "points ARRAY<STRUCT<obs_date DATE, fetched_at TIMESTAMP_NTZ, obs_value DOUBLE>>"
 
-# A batch that touches few series rewrites only their buckets. A bucket can have any number of files.
-_HEADLINE_BUCKETS = 16
-
 
 class SeriesHeadlines(StreamJob):
     """Each series' latest value with its change on the one before and its twelve-period accumulated change.
@@ -37,16 +35,14 @@ class SeriesHeadlines(StreamJob):
     source = "series_points"
 
     @cached_property
-    def headlines(self) -> PartitionedTable:
-        return PartitionedTable(
-            self.folder / "headlines",
-            f"series_code STRING, last_date DATE, last_value DOUBLE, mom_pct DOUBLE, yoy_pct DOUBLE, {_POINTS}",
-            part_by=f"pmod(hash(series_code), {_HEADLINE_BUCKETS})",
-        )
+    def headlines(self) -> LayeredTable:
+        schema = f"series_code STRING, last_date DATE, last_value DOUBLE, mom_pct DOUBLE, yoy_pct DOUBLE, {_POINTS}"
+        return LayeredTable(self.folder / "headlines", schema, keys=["series_code"])
 
     def absorb(self, batch: DataFrame) -> None:
-        parts = self.headlines.parts_of(batch)
-        merged = merge_points(self.headlines.read(parts), current_points(batch), ["series_code"], ACCUMULATION_PERIODS)
+        keys = self.headlines.keys
+        new = pin_as_table(point_lists(current_points(batch), keys, ACCUMULATION_PERIODS))
+        merged = merge_points(self.headlines.read(new), new, keys, ACCUMULATION_PERIODS)
         values = F.col("points.obs_value")
         figures = {
             "last_date": F.get("points.obs_date", 0),
@@ -54,7 +50,8 @@ class SeriesHeadlines(StreamJob):
             "mom_pct": snap_to_zero(period_change(values)),
             "yoy_pct": snap_to_zero(accumulated_change(values)),
         }
-        self.headlines.replace(merged.withColumns(figures), parts)
+        self.headlines.put(merged.withColumns(figures))
+        self.headlines.expire()
 
     def result(self) -> DataFrame:
         return self.headlines.read().drop("points")
@@ -66,19 +63,20 @@ class FlowMonthTotals(StreamJob):
     source = "series_points"
 
     @cached_property
-    def totals(self) -> PartitionedTable:
+    def totals(self) -> LayeredTable:
         schema = f"series_code STRING, month_end DATE, month_total DOUBLE, through_date DATE, {_POINTS}"
-        return PartitionedTable(self.folder / "month_totals", schema, part_by="year(month_end)")
+        return LayeredTable(self.folder / "month_totals", schema, keys=["series_code", "month_end"])
 
     def absorb(self, batch: DataFrame) -> None:
         codes = entry_codes(self.landing["bank_catalog"].where("text_report = 'flow'"))
         current = current_points(prefilter(batch, codes, ["series_code"]))
-        days = pin(restrict(current, codes, ["series_code"]).withColumn("month_end", F.last_day("obs_date")))
-        parts = self.totals.parts_of(days)
-        merged = merge_points(self.totals.read(parts), days, ["series_code", "month_end"])
+        days = restrict(current, codes, ["series_code"]).withColumn("month_end", F.last_day("obs_date"))
+        new = pin_as_table(point_lists(days, self.totals.keys))
+        merged = merge_points(self.totals.read(new), new, self.totals.keys)
         month_total = total(F.array_compact("points.obs_value"))
         figures = {"month_total": month_total, "through_date": F.get("points.obs_date", 0)}
-        self.totals.replace(merged.withColumns(figures), parts)
+        self.totals.put(merged.withColumns(figures))
+        self.totals.expire()
 
     def result(self) -> DataFrame:
         return self.totals.read().drop("points")

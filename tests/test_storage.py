@@ -7,6 +7,7 @@ import shutil
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlsplit
 
 import pytest
 from pyspark.errors import PySparkException
@@ -23,7 +24,7 @@ from releasedesk.sources.landing import SCHEMAS, Landing
 from releasedesk.storage import scratch
 from releasedesk.storage.daily import DailyTable
 from releasedesk.storage.publication_log import PublicationLog
-from releasedesk.storage.versioned import KeyedTable
+from releasedesk.storage.versioned import RETAINED_COMMITS, KeyedTable, PartitionedTable
 from tests.landed import EARLIER, MORNING, RUN_DAY, monthly_points, weekdays, write_table
 from tests.support import assert_same_rows, files_in, rows_of
 
@@ -192,6 +193,23 @@ class TestPublicationLog:
         with pytest.raises(Exception, match="FAILED_READ_FILE"):
             log.open_days([RUN_DAY]).collect()
 
+    def test_a_cut_off_file_adds_no_row_and_is_reported(self, log, caplog):
+        # Made up and deliberately cut off: in a name, in a quoted name, in the last field, and before the header.
+        start = "publisher,indicator,posted\nbank,lost,true\n"
+        texts = {"a.csv": f"{start}bank,na", "b c.csv": f'{start}bank,"na', "d.csv": f"{start}bank,x,tr", "e.csv": ""}
+        for name, text in texts.items():
+            log.day_folder(RUN_DAY).write_text(name, text)
+        assert_same_rows(rows_of(log.read_month(RUN_DAY)), [row for row in self.ROWS if row[0].month == 4])
+        assert [path.rpartition("/")[2] for path in log.unreadable_files(RUN_DAY)] == list(texts)
+        assert all(name in caplog.text for name in texts)
+
+    @pytest.mark.parametrize("mark", ["", "\ufeff"])
+    def test_a_file_saved_with_windows_line_ends_is_read(self, log, mark):
+        day = date(2025, 6, 2)
+        log.day_folder(day).write_text("edited.csv", f'{mark}publisher,indicator,posted\r\nbank,"a,b",true\r\n,c,\r\n')
+        expected = [(day, None, "c", None), (day, "bank", "a,b", True)]
+        assert rows_of(log.read_month(day)) == rows_of(log.open_days([day])) == expected
+
 
 def test_hand_kept_catalog_files_may_be_ragged_and_have_lists_as_text(spark, tmp_path):
     files = {
@@ -219,6 +237,22 @@ def test_working_files_go_to_the_folder_that_the_session_names(spark):
     assert pinned.collect() == [(MORNING,)]
 
 
+def test_a_scope_removes_its_working_tables_but_not_its_result(spark):
+    with scratch.scratch_scope(spark) as keep:
+        working = scratch.pin_as_table(spark.range(3))
+        result = keep(working.where("id > 0"))
+    assert not any(Path(urlsplit(address).path).exists() for address in working.inputFiles())
+    assert rows_of(result) == [(1,), (2,)]
+
+
+def test_a_table_expires_only_the_versions_that_it_wrote_itself(spark, folder):
+    earlier_run, this_run = (PartitionedTable(folder, "id BIGINT", part_by="0") for _ in range(2))
+    for table in [earlier_run] + [this_run] * (RETAINED_COMMITS + 3):
+        table.replace(spark.range(1))
+        table.expire()
+    assert folder.partition_values("version") == ["1", "4", "5", "6", "7", "8"]
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     cluster = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     session = SimpleNamespace(sparkContext=cluster, conf={})

@@ -7,17 +7,19 @@ import random
 import time
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from releasedesk.queries import sql
 from releasedesk.sources.landing import Landing
 from releasedesk.streaming.fuel_upsert import FuelUpsert
+from releasedesk.streaming.job import StreamJob
 from releasedesk.streaming.publish_once import PublishOnce
 from releasedesk.streaming.release_readiness import ReleaseReadiness
 from releasedesk.streaming.series_totals import FlowMonthTotals, SeriesHeadlines
-from tests.landed import EARLIER, monthly_points, write_table
-from tests.support import assert_matches_sql, rows_of, run_sql
+from tests.landed import EARLIER, MORNING, monthly_points, write_landing, write_table
+from tests.support import assert_matches_sql, files_in, rows_of, run_sql
 
 JOBS = {
     "stream_publish_once": PublishOnce,
@@ -74,17 +76,18 @@ def committed_batches(folder):
 
 
 def test_a_table_of_one_file_is_streamed_in_several_batches_and_only_once(spark, odd_dir, folder):
-    first = rows_of(SeriesHeadlines(Landing(spark, odd_dir), folder).catch_up())
-    assert committed_batches(folder) == 3
-    assert rows_of(SeriesHeadlines(Landing(spark, odd_dir), folder).catch_up()) == first
-    assert committed_batches(folder) == 3
+    first = rows_of(SeriesHeadlines(Landing(spark, odd_dir), folder).replay())
+    assert committed_batches(folder / "replay") == 3
+    assert rows_of(SeriesHeadlines(Landing(spark, odd_dir), folder).replay()) == first
+    assert committed_batches(folder / "replay") == 3
 
 
-def test_a_table_of_one_file_may_start_empty_and_grow(spark, folder, tmp_path):
+@pytest.mark.parametrize("feed", [StreamJob.catch_up, StreamJob.replay])
+def test_a_table_of_one_file_may_start_empty_and_grow(spark, folder, tmp_path, feed):
     for codes in ("", "a", "ab"):
         points = [point for code in codes for point in monthly_points(code, [1.0])]
         write_table(tmp_path / "series_points.parquet", "series_points", points)
-        headlines = SeriesHeadlines(Landing(spark, str(tmp_path)), folder).catch_up()
+        headlines = feed(SeriesHeadlines(Landing(spark, str(tmp_path)), folder))
         assert rows_of(headlines, "series_code") == [(code,) for code in codes]
 
 
@@ -93,10 +96,59 @@ def test_a_table_of_many_files_is_streamed_in_place_and_a_late_upload_counts(spa
     for code in "abc":
         write_table(table / f"{code}.parquet", "series_points", monthly_points(code, [1.0]))
     assert SeriesHeadlines(landing, folder).catch_up().count() == 3
-    assert not (folder / "split_source").exists()
+    assert not (folder / "replay").exists()
 
     write_table(table / "late.parquet", "series_points", monthly_points("late", [1.0]))
     a_year_ago = time.time() - 365 * 24 * 3600
     os.utime(table / "late.parquet", (a_year_ago, a_year_ago))
     assert SeriesHeadlines(landing, folder).catch_up().count() == 4
     assert committed_batches(folder) == 4
+
+
+def stored_rows(paths):
+    return sum(pq.read_metadata(path).num_rows for path in paths if path.endswith(".parquet"))
+
+
+@pytest.mark.parametrize("feed", [StreamJob.catch_up, StreamJob.replay])
+def test_a_file_that_is_replaced_by_one_of_as_many_rows_is_picked_up(spark, folder, tmp_path, feed):
+    for value, fetched_at in ((1.0, EARLIER), (9.0, MORNING)):
+        write_table(tmp_path / "series_points.parquet", "series_points", monthly_points("a", [value], at=fetched_at))
+        assert rows_of(feed(SeriesHeadlines(Landing(spark, str(tmp_path)), folder)), "last_value") == [(value,)]
+
+
+def test_a_replay_copies_only_the_files_that_a_table_has_gained(spark, folder, tmp_path):
+    for code, count in (("a", 30), ("b", 2)):
+        points = monthly_points(code, [1.0] * count)
+        write_table(tmp_path / "series_points.parquet" / f"{code}.parquet", "series_points", points)
+        SeriesHeadlines(Landing(spark, str(tmp_path)), folder).replay(batches=1)
+    assert stored_rows(files_in((folder / "replay/inbox").path)) == 32
+
+
+def test_a_small_batch_is_read_once_writes_only_its_series_and_leaves_nothing_behind(spark, odd_dir, folder, tmp_path):
+    job, inbox = SeriesHeadlines(Landing(spark, odd_dir), folder), tmp_path / "inbox"
+    everything = [point for code in range(5000) for point in monthly_points(str(code), [code / 7, 1.0], at=EARLIER)]
+    write_table(inbox / "all.parquet", "series_points", everything)
+    job.start(str(inbox)).awaitTermination()
+    before, scratch = files_in(job.headlines.folder.path), set(Path(spark.conf.get("spark.checkpoint.dir")).rglob("*"))
+
+    for code in range(9):
+        write_table(inbox / f"{code}.parquet", "series_points", monthly_points(str(code), [2.0]))
+    stream = job.start(str(inbox), files_per_batch=1)
+    stream.awaitTermination()
+
+    after = files_in(job.headlines.folder.path)
+    assert [progress.numInputRows for progress in stream.recentProgress] == [1] * 9
+    assert before.items() <= after.items() and stored_rows(after.keys() - before.keys()) < 30
+    assert job.headlines.current_version() > 10 and len(job.headlines.folder.partition_values("version")) < 10
+    assert set(Path(spark.conf.get("spark.checkpoint.dir")).rglob("*")) == scratch
+    assert rows_of(job.result().groupBy("last_value").count()) == [(1.0, 4991), (2.0, 9)]
+
+
+def test_a_backfill_gives_a_new_catalog_entry_its_past(spark, folder, tmp_path):
+    landing = Landing(spark, write_landing(tmp_path / "landed", series_points=monthly_points("a", [5.0])))
+    assert FlowMonthTotals(landing, folder).catch_up().isEmpty()
+    entry = (1, "e", "Fluxo", "s", ["a"], ["x"], 1.0, False, "flow", "flow")
+    write_table(tmp_path / "landed" / "bank_catalog.parquet", "bank_catalog", [entry])
+    job = FlowMonthTotals(landing, folder)
+    job.backfill(landing.folder("series_points").path)
+    assert rows_of(job.result(), "series_code", "month_total") == [("a", 5.0)]
