@@ -1,50 +1,104 @@
-"""How the value of a point changed from fetch to fetch."""
+"""How the value of a point changed from fetch to fetch.
+
+Fetches have to be put in order, and nothing bounds their number. So one scan first condenses every hour of a
+point with aggregates that combine before the shuffle. Only if a value moved within an hour are the fetches
+read again, for those hours alone, and each of them is sorted on its own and without copies.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from releasedesk.functions.numbers import finite
 from releasedesk.operators.latest import POINT_KEY
 from releasedesk.operators.wanted import prefilter
+from releasedesk.storage.scratch import pin_as_table
 
 _POINT_HOUR = (*POINT_KEY, "hour")
+_FETCH = (*POINT_KEY, "fetched_at", "obs_value")
 
 
 def revised_points(points: DataFrame) -> DataFrame:
-    """The points whose value ever differed from the fetch before; fetches without a value are ignored.
+    """The points whose value ever differed from the fetch before; fetches without a value are ignored."""
+    fetches = _with_hour(points.where(finite(F.col("obs_value")).isNotNull()))
+    point = Window.partitionBy(*POINT_KEY)
+    ever_moved = F.min("lowest").over(point) < F.max("highest").over(point)
+    hours = pin_as_table(_hours(fetches).withColumn("ever_moved", ever_moved).where("ever_moved"))
 
-    Fetches have to be put in order, and nothing bounds their number. So aggregates that combine before the
-    shuffle first rule out the points that never changed, and condense every hour in which a point held still.
-    Only the remaining hours are sorted fetch by fetch, each on its own and without copies.
-    """
-    valued = points.where(finite(F.col("obs_value")).isNotNull())
-    changed = _value_ranges(valued, POINT_KEY).where("lowest < highest")
-    hour = F.expr("unix_date(to_date(fetched_at)) * 24L + hour(fetched_at)")
-    fetches = prefilter(valued, changed, POINT_KEY).withColumn("hour", hour)
-
-    hours = _value_ranges(fetches, _POINT_HOUR)
-    steady = _as_stretches(hours.where("lowest = highest"), "lowest")
-    moving = _as_stretches(prefilter(fetches, hours.where("lowest < highest"), _POINT_HOUR).distinct(), "obs_value")
-    stretches = steady.unionByName(_chain(moving, _POINT_HOUR).where("revisions > 0"))
-    return (
-        _chain(stretches, POINT_KEY)
-        .where("revisions > 0")
-        .selectExpr(
-            *POINT_KEY, "revisions", "first_value", "last_value", "last_value - first_value AS correction", "revised_at"
-        )
+    stretches = _as_stretches(hours.where("lowest = highest"), "lowest")
+    moving = _fetches_in(fetches, hours.where("lowest < highest"))
+    if moving is not None:
+        chained = _chain(_as_stretches(moving, "obs_value"), _POINT_HOUR)
+        stretches = stretches.unionByName(chained.where("revisions > 0"))
+    return _chain(stretches, POINT_KEY).selectExpr(
+        *POINT_KEY, "revisions", "first_value", "last_value", "last_value - first_value AS correction", "revised_at"
     )
 
 
-def _value_ranges(fetches: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return fetches.groupBy(*keys).agg(
-        F.min("fetched_at").alias("fetched_at"), F.min("obs_value").alias("lowest"), F.max("obs_value").alias("highest")
+def point_versions(points: DataFrame) -> DataFrame:
+    """A row per run of fetches that gave a point one value; null is a value too.
+
+    A version has its ``version_no``, is ``valid_from`` its first fetch and was last ``confirmed_at`` its last, and is
+    ``valid_to`` the start of the next one, if there is any.
+    """
+    fetches = _with_hour(points.withColumn("obs_value", finite(F.col("obs_value"))))
+    has_null = F.expr("any(obs_value IS NULL) AS has_null")
+    hours = pin_as_table(_hours(fetches, F.max("fetched_at").alias("until"), has_null))
+    moved = F.expr("lowest IS NOT NULL AND (lowest < highest OR has_null)")
+
+    ends = hours.where(~moved).selectExpr(
+        *POINT_KEY, "explode(array_distinct(array(fetched_at, until))) AS fetched_at", "lowest AS obs_value"
+    )
+    moving = _fetches_in(fetches, hours.where(moved))
+    if moving is not None:
+        is_end = _differs_from(-1, _POINT_HOUR) | _differs_from(1, _POINT_HOUR)
+        ends = ends.union(moving.withColumn("is_end", is_end).where("is_end").select(*_FETCH))
+
+    in_order = Window.partitionBy(*POINT_KEY).orderBy("fetched_at")
+    starts = ends.select(
+        "*",
+        _differs_from(-1, POINT_KEY).alias("is_start"),
+        F.lag("fetched_at").over(in_order).alias("fetch_before"),
+        F.max("fetched_at").over(Window.partitionBy(*POINT_KEY)).alias("last_fetch"),
+    ).where("is_start")
+    return starts.select(
+        *POINT_KEY,
+        F.row_number().over(in_order).alias("version_no"),
+        "obs_value",
+        F.col("fetched_at").alias("valid_from"),
+        F.lead("fetched_at").over(in_order).alias("valid_to"),
+        F.coalesce(F.lead("fetch_before").over(in_order), "last_fetch").alias("confirmed_at"),
     )
 
 
+def _with_hour(points: DataFrame) -> DataFrame:
+    return points.withColumn("hour", F.expr("unix_date(to_date(fetched_at)) * 24L + hour(fetched_at)"))
+
+
+def _hours(fetches: DataFrame, *further: Column) -> DataFrame:
+    first_fetch = F.min("fetched_at").alias("fetched_at")
+    values = F.min("obs_value").alias("lowest"), F.max("obs_value").alias("highest")
+    return fetches.groupBy(*_POINT_HOUR).agg(first_fetch, *values, *further)
+
+
+def _fetches_in(fetches: DataFrame, hours: DataFrame) -> DataFrame | None:
+    """The distinct fetches of these hours and of few others, or None if there is no hour. Their span prunes files."""
+    first, last = hours.agg(F.min("hour"), F.max("hour")).first()
+    if first is None:
+        return None
+    start, end = (f"TIMESTAMP_NTZ '1970-01-01' + INTERVAL '{hour}' HOUR" for hour in (first, last + 1))
+    return prefilter(fetches.where(f"fetched_at >= {start} AND fetched_at < {end}"), hours, _POINT_HOUR).distinct()
+
+
+def _differs_from(offset: int, keys: Sequence[str]) -> Column:
+    """Whether the fetch so many places further on is missing or has another value."""
+    value = F.struct("obs_value")
+    return ~F.lead(value, offset).over(Window.partitionBy(*keys).orderBy("fetched_at")).eqNullSafe(value)
+
+
 def _as_stretches(rows: DataFrame, value: str) -> DataFrame:
     """Each row as a stretch of fetches that all gave one value."""
     return rows.selectExpr(

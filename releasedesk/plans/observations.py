@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 from functools import partial
 
@@ -13,11 +13,13 @@ from releasedesk.functions.frames import ANNUAL_LABEL, MONTHLY_LABEL
 from releasedesk.functions.numbers import finite
 from releasedesk.functions.wording import choose
 from releasedesk.operators.frames import cells
+from releasedesk.operators.merge import row_changes
 from releasedesk.plans.fuel_history import combined_history, recent_bulletins
 from releasedesk.sources import bank, crime, fuel, stats, survey, vehicle
 from releasedesk.sources.catalogs import usable_entries
 from releasedesk.sources.landing import Landing
 from releasedesk.storage.folder import Folder
+from releasedesk.storage.scratch import pin_as_table, scratch_scope
 from releasedesk.storage.versioned import PartitionedTable
 
 
@@ -56,14 +58,19 @@ def _spread(frames: DataFrame, name: str) -> DataFrame:
 # Each gives the indicator, the date, the series and the value, in this order.
 _READERS = {"bank": _bank, "survey": _survey, "stats": _stats, "fuel": _fuel, "vehicle": _vehicle, "crime": _crime}
 
+_OBSERVATION = "publisher STRING, indicator STRING, series STRING, obs_date DATE, obs_value DOUBLE"
+
 
 def observations_table(folder: Folder) -> PartitionedTable:
-    schema = "publisher STRING, indicator STRING, series STRING, obs_date DATE, obs_value DOUBLE"
-    return PartitionedTable(folder, schema, part_by="publisher")
+    return PartitionedTable(folder, _OBSERVATION, part_by="publisher")
 
 
 def load_observations(
-    landing: Landing, table: PartitionedTable, run_day: date, publishers: Sequence[str] = tuple(_READERS)
+    landing: Landing,
+    table: PartitionedTable,
+    run_day: date,
+    publishers: Sequence[str] = tuple(_READERS),
+    approve: Callable[[DataFrame], bool] | None = None,
 ) -> None:
     """Replace the observations of the given publishers with all their known values; the others' stay."""
 
@@ -72,4 +79,38 @@ def load_observations(
         typed = rows.withColumns({"publisher": F.lit(publisher), "obs_value": F.col("obs_value").cast("double")})
         return typed.where(finite(F.col("obs_value")).isNotNull())
 
-    table.replace_each({publisher: partial(known_values, publisher) for publisher in publishers})
+    table.replace_each({publisher: partial(known_values, publisher) for publisher in publishers}, approve)
+
+
+class ChangeFeed:
+    """The stored observations, and for each batch that altered them the rows that came or went.
+
+    A batch's changes are filed under the version of the observations that they apply to, and are written before
+    the new version is committed. They show only once that has happened, and a resumed batch overwrites them, so
+    wherever a batch stops, readers get every change exactly once.
+    """
+
+    def __init__(self, folder: Folder) -> None:
+        self.observations = observations_table(folder / "observations")
+        schema = f"{_OBSERVATION}, change STRING, copies BIGINT, run_day DATE, base_version INT"
+        self._changes = PartitionedTable(folder / "observation_changes", schema, part_by="base_version")
+
+    def take_in(self, landing: Landing, run_day: date) -> None:
+        """Bring the observations up to date with the landed tables. If they are already, neither table changes."""
+        base = self.observations.current_version() or 0
+
+        def record_changes(new: DataFrame) -> bool:
+            changes = pin_as_table(row_changes(self.observations.read(), new))
+            if changes.isEmpty():
+                return False
+            batch = {"run_day": F.lit(run_day), "base_version": F.lit(base)}
+            self._changes.replace(changes.withColumns(batch), [str(base)])
+            return True
+
+        with scratch_scope(landing.spark):
+            load_observations(landing, self.observations, run_day, approve=record_changes)
+
+    def changes(self, since_version: int = 0) -> DataFrame:
+        """The changes that lead from a version of the observations to the current one."""
+        applied = range(since_version, self.observations.current_version() or 0)
+        return self._changes.read(set(map(str, applied)))

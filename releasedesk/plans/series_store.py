@@ -1,13 +1,17 @@
-"""A stored table of current points, so that a new batch of fetches need not re-read all earlier ones."""
+"""Stored tables of current points and of their versions, so that a batch need not re-read all earlier fetches."""
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 
 from releasedesk.operators.latest import POINT_KEY, current_points
+from releasedesk.operators.revisions import point_versions
 from releasedesk.sources.landing import SCHEMAS
 from releasedesk.storage.folder import Folder
-from releasedesk.storage.versioned import KeyedTable
+from releasedesk.storage.scratch import scratch_scope
+from releasedesk.storage.versioned import KeyedTable, PartitionedTable
 
 
 def current_points_table(folder: Folder) -> KeyedTable:
@@ -19,3 +23,37 @@ def current_points_table(folder: Folder) -> KeyedTable:
 def merge_fetches(table: KeyedTable, points: DataFrame) -> None:
     """Merge fetched rows into the table. A repeated or older batch changes no value."""
     table.merge(current_points(points), table.parts_of(points))
+
+
+class Vintages:
+    """Every version of every point, with the time during which it was the current one."""
+
+    def __init__(self, folder: Folder) -> None:
+        times = "valid_from TIMESTAMP_NTZ, valid_to TIMESTAMP_NTZ, confirmed_at TIMESTAMP_NTZ"
+        schema = f"series_code STRING, obs_date DATE, version_no INT, obs_value DOUBLE, {times}"
+        self._table = PartitionedTable(folder, schema, part_by="year(obs_date)")
+
+    def exists(self) -> bool:
+        return self._table.exists()
+
+    def take_in(self, points: DataFrame) -> None:
+        """Close the versions that the fetched rows replace and add theirs; only the years that they touch are written.
+
+        A stored version stands for its first and its last fetch, so a repeated batch changes no row, and a fetch
+        that arrives late takes its place in the past instead of becoming current. If it falls inside a version of
+        another value, it counts until that version's last fetch, as those between are not kept.
+        """
+        parts = self._table.parts_of(points)
+        stored = self._table.read(parts).selectExpr(
+            *POINT_KEY, "obs_value", "explode(array_distinct(array(valid_from, confirmed_at))) AS fetched_at"
+        )
+        with scratch_scope(points.sparkSession):
+            self._table.replace(point_versions(stored.unionByName(points)), parts)
+
+    def read(self) -> DataFrame:
+        return self._table.read().drop("confirmed_at")
+
+    def as_of(self, moment: datetime) -> DataFrame:
+        """The version of each point that was current at a moment."""
+        then = f"TIMESTAMP_NTZ '{moment}'"
+        return self.read().where(f"valid_from <= {then} AND (valid_to IS NULL OR valid_to > {then})")

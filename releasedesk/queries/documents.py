@@ -12,11 +12,11 @@ from releasedesk.functions.frames import ACCUMULATION_PERIODS
 from releasedesk.operators.frames import cells
 from releasedesk.operators.latest import with_recency
 from releasedesk.plans.charts.points import BAR_MONTHS
-from releasedesk.plans.observations import load_observations, observations_table
+from releasedesk.plans.observations import ChangeFeed, load_observations, observations_table
 from releasedesk.queries import DEFAULT_RUN_DAY
 from releasedesk.sources import crime, stats, survey, vehicle
 from releasedesk.sources.catalogs import usable_entries
-from releasedesk.sources.landing import Landing
+from releasedesk.sources.landing import EarlierLanding, Landing
 from releasedesk.storage.scratch import output_folder
 
 
@@ -78,3 +78,17 @@ def observations_load(
     table = observations_table(output_folder(spark, output_dir) / "observations")
     load_observations(Landing(spark, data_dir), table, run_day)
     return table.read()
+
+
+def observations_change_feed(
+    spark: SparkSession, data_dir: str, run_day: date = DEFAULT_RUN_DAY, output_dir: str | None = None
+) -> DataFrame:
+    """Take the run day's fetches into ``observations`` and return the stored rows that came or went that day.
+
+    If the table does not exist yet, it is first built from what was fetched before the run day.
+    """
+    feed = ChangeFeed(output_folder(spark, output_dir))
+    if not feed.observations.exists():
+        load_observations(EarlierLanding(spark, data_dir, run_day), feed.observations, run_day)
+    feed.take_in(Landing(spark, data_dir), run_day)
+    return feed.changes().where(F.col("run_day") == run_day).drop("run_day", "base_version")

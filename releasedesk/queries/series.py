@@ -15,7 +15,7 @@ from releasedesk.operators.revisions import revised_points
 from releasedesk.operators.seasonal import latest_surprise
 from releasedesk.plans.charts.points import BAR_MONTHS
 from releasedesk.plans.series_health import fetch_coverage, freshness
-from releasedesk.plans.series_store import current_points_table, merge_fetches
+from releasedesk.plans.series_store import Vintages, current_points_table, merge_fetches
 from releasedesk.queries import DEFAULT_RUN_DAY
 from releasedesk.sources.bank import bank_frames, percent_rows
 from releasedesk.sources.landing import Landing
@@ -115,3 +115,19 @@ def series_incremental_merge(
         table.create(current_points(points.where(~is_new)))
     merge_fetches(table, points.where(is_new))
     return table.read_with_actions()
+
+
+def series_vintage_history(
+    spark: SparkSession, data_dir: str, run_day: date = DEFAULT_RUN_DAY, output_dir: str | None = None
+) -> DataFrame:
+    """Take the fetches since the first of the run day's month into ``vintages`` and return every point's versions.
+
+    If the table does not exist yet, it is first built from the earlier fetches.
+    """
+    points = Landing(spark, data_dir)["series_points"]
+    is_new = F.col("fetched_at") >= run_day.replace(day=1)
+    vintages = Vintages(output_folder(spark, output_dir) / "vintages")
+    if not vintages.exists():
+        vintages.take_in(points.where(~is_new))
+    vintages.take_in(points.where(is_new))
+    return vintages.read()

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -52,3 +53,14 @@ class Landing:
 
     def folder(self, table: str) -> Folder:
         return Folder(self.spark, self.path) / f"{table}.parquet"
+
+
+@dataclass(frozen=True)
+class EarlierLanding(Landing):
+    """The tables as they were before ``day`` began. Those that do not say when a row was fetched count whole."""
+
+    day: date
+
+    def __getitem__(self, table: str) -> DataFrame:
+        rows = super().__getitem__(table)
+        return rows.where(f"fetched_at < TIMESTAMP_NTZ '{self.day}'") if "fetched_at" in rows.columns else rows
