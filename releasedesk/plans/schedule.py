@@ -31,6 +31,20 @@ def _releases(entries: DataFrame, days: DataFrame, keys: list[str], on: date | N
     return spread_lookup(entries, wanted, keys, spread_by="entry_id")
 
 
+def latest_releases(releases: DataFrame, run_day: date) -> DataFrame:
+    """Each entry's last row of ``all_releases`` up to and including the run day; it supersedes the earlier ones."""
+    latest = F.max(F.struct("release_date", "indicator", "reference_date")).alias("latest")
+    past = releases.where(F.col("release_date") <= run_day)
+    return past.groupBy("publisher", "entry_id").agg(latest).select("publisher", "entry_id", "latest.*")
+
+
+def not_logged_since(releases: DataFrame, log: DataFrame) -> DataFrame:
+    """The releases whose indicator the log holds neither on their day nor on a later one."""
+    last_logged = log.groupBy("indicator").agg(F.max("log_day").alias("last_logged"))
+    matched = spread_lookup(releases, last_logged, ["indicator"], spread_by="entry_id", how="left")
+    return matched.where("last_logged IS NULL OR last_logged < release_date").drop("last_logged")
+
+
 def logged_days(log: DataFrame) -> DataFrame:
     """One row per indicator with the set of its ``log_days``, which the calendar bounds."""
     return log.where("indicator IS NOT NULL").groupBy("indicator").agg(F.collect_set("log_day").alias("log_days"))
@@ -102,21 +116,27 @@ def unmatched_events(landing: Landing) -> DataFrame:
 
 
 def moved_releases(site_pages: DataFrame) -> DataFrame:
-    """The releases whose day on the last calendar that lists them is not the one on the first.
+    """The days that an area's first calendar gave a release and its last one has replaced by others.
 
-    A release is an event with the period that it covers. Of several days in one fetch the latest counts.
+    A release is an event with the period that it covers, and only calendars that list it count. A day that was
+    only added or only dropped is no move. Several days that went and came are paired in their order.
     """
+    listing = ["publisher", "area", "event", "reference_date"]
+    gone, come = "array_sort(array_except(first_days, last_days))", "array_sort(array_except(last_days, first_days))"
     return (
         polled_events(site_pages)
         .where("reference_date IS NOT NULL")
-        .groupBy("publisher", "event", "reference_date", "fetched_at")
-        .agg(F.max("release_date").alias("release_date"))
-        .groupBy("publisher", "event", "reference_date")
-        .agg(
-            F.min_by("release_date", "fetched_at").alias("first_announced"),
-            F.max_by("release_date", "fetched_at").alias("last_announced"),
+        .groupBy(*listing, "release_date")
+        .agg(F.min("fetched_at").alias("since"), F.max("fetched_at").alias("until"))
+        .groupBy(*listing)
+        .agg(F.collect_list(F.struct("release_date", "since", "until")).alias("days"))
+        .selectExpr(
+            *listing,
+            "filter(days, day -> day.since = array_min(days.since)).release_date AS first_days",
+            "filter(days, day -> day.until = array_max(days.until)).release_date AS last_days",
         )
-        .where("first_announced != last_announced")
+        .selectExpr(*listing, f"inline(arrays_zip({gone}, {come})) AS (first_announced, last_announced)")
+        .dropna(subset=["first_announced", "last_announced"])
         .withColumn("moved_days", F.datediff("last_announced", "first_announced"))
     )
 

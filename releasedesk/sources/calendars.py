@@ -1,6 +1,6 @@
 """Release calendars: which event happens on which day, and which month it reports on.
 
-The ``read_*`` functions work page by page and keep ``fetched_at``, so streams can use them too.
+The ``read_*`` functions work page by page and keep ``area`` and ``fetched_at``, so streams can use them too.
 """
 
 from __future__ import annotations
@@ -16,7 +16,8 @@ from releasedesk.operators.columns import computed_once
 from releasedesk.operators.union import union_labelled
 from releasedesk.sources.site_pages import newest_pages, page_html, pages_of_kind
 
-_EVENT_COLUMNS = ("fetched_at", "event", "release_date", "reference_date")
+_PAGE = ("area", "fetched_at")
+_EVENT_COLUMNS = (*_PAGE, "event", "release_date", "reference_date")
 
 # What the three calendars call their parts.
 _BANK_EVENT_FIELDS = "evento STRING, dataEvento STRING, descricao STRING"
@@ -48,7 +49,7 @@ CURRENCY_FLOW_DELAY = 3
 def read_bank_calendars(pages: DataFrame) -> DataFrame:
     """Events of the bank's JSON calendars; ``reference_date`` is null if the description names no month."""
     items = computed_once(
-        pages.select("fetched_at", F.inline(json_records(F.col("body"), _BANK_EVENT_FIELDS, ["conteudo"]))),
+        pages.select(*_PAGE, F.inline(json_records(F.col("body"), _BANK_EVENT_FIELDS, ["conteudo"]))),
         release_date=parse_leading_date(F.col("dataEvento")),
     )
     period = F.regexp_extract(text_of(F.col("descricao")), _BANK_PERIOD, 0)
@@ -56,7 +57,7 @@ def read_bank_calendars(pages: DataFrame) -> DataFrame:
     return (
         items.where("evento IS NOT NULL AND release_date IS NOT NULL")
         .withColumn("period", period)
-        .select("fetched_at", F.col("evento").alias("event"), "release_date", month.alias("reference_date"))
+        .select(*_PAGE, F.col("evento").alias("event"), "release_date", month.alias("reference_date"))
     )
 
 
@@ -86,7 +87,7 @@ CALENDAR_READERS = {"bank": read_bank_calendars, "survey": read_survey_calendars
 
 def listed_events(site_pages: DataFrame, publisher: str) -> DataFrame:
     """The events on the newest calendar of every area; one that several lists show is repeated."""
-    return CALENDAR_READERS[publisher](newest_pages(site_pages, f"{publisher}_calendar")).drop("fetched_at")
+    return CALENDAR_READERS[publisher](newest_pages(site_pages, f"{publisher}_calendar")).drop(*_PAGE)
 
 
 def polled_events(site_pages: DataFrame) -> DataFrame:
@@ -126,9 +127,9 @@ def _dated_items(pages: DataFrame, calendar: Element, parts: dict[str, Element])
     The part ``day`` becomes the ``release_date``. It is read first, so that a filter on one day drops the
     other items before their texts are cleaned.
     """
-    lists = pages.select("fetched_at", calendar.first(page_html()).alias("list"))
+    lists = pages.select(*_PAGE, calendar.first(page_html()).alias("list"))
     contents = (element.contents(F.col("list")).alias(name) for name, element in parts.items())
-    items = lists.select("fetched_at", F.inline(F.arrays_zip(*contents))).dropna(subset=list(parts))
+    items = lists.select(*_PAGE, F.inline(F.arrays_zip(*contents))).dropna(subset=list(parts))
     day = F.col("day")
     dated = computed_once(items.withColumn("day", text_of(day)), release_date=parse_date(day, "dd/MM/yyyy"))
     texts = {name: text_of(F.col(name)) for name in parts if name != "day"}
