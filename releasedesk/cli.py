@@ -10,13 +10,15 @@ from datetime import date
 
 from pyspark.sql import SparkSession
 
-from releasedesk.plans.daily_run import run_daily, summarise, summary_lines
+from releasedesk.plans.catch_up import run_catch_up
+from releasedesk.plans.daily_run import run_daily, summary_lines
 from releasedesk.plans.gallery import outbox
 from releasedesk.plans.outputs import Outputs
 from releasedesk.plans.publishers.crime import Crime
 from releasedesk.plans.release_run import RunResult, run_publishers
 from releasedesk.queries.index import all_queries
 from releasedesk.session import build_session
+from releasedesk.sources.catalogs import open_landing
 from releasedesk.sources.landing import Landing
 from releasedesk.storage.folder import Folder
 from releasedesk.streaming.fuel_upsert import FuelUpsert
@@ -46,7 +48,14 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 
 def _daily(spark: SparkSession, arguments: Namespace) -> int:
-    return _finish_run(spark, run_daily(spark, arguments.input, arguments.output, arguments.day), arguments)
+    result = run_daily(spark, arguments.input, arguments.output, arguments.day, catalog_dir=arguments.catalogs)
+    return _finish_run(spark, result, arguments)
+
+
+def _catch_up(spark: SparkSession, arguments: Namespace) -> int:
+    landing = open_landing(spark, arguments.input, arguments.catalogs)
+    _, result = run_catch_up(landing, Outputs(Folder(spark, arguments.output)), arguments.day)
+    return _finish_run(spark, result, arguments)
 
 
 def _crime(spark: SparkSession, arguments: Namespace) -> int:
@@ -57,7 +66,8 @@ def _crime(spark: SparkSession, arguments: Namespace) -> int:
 def _finish_run(spark: SparkSession, result: RunResult, arguments: Namespace) -> int:
     if arguments.images:
         outbox(Outputs(Folder(spark, arguments.output)), arguments.day)
-    print("\n".join(summary_lines(summarise(spark, result))))
+    for line in summary_lines(spark, result):
+        print(line)
     return 1 if result.failures else 0
 
 
@@ -74,7 +84,10 @@ def _query(spark: SparkSession, arguments: Namespace) -> int:
 
 
 def _stream(spark: SparkSession, arguments: Namespace) -> int:
-    job = _STREAMS[arguments.name](Landing(spark, arguments.input), Folder(spark, arguments.output))
+    landing = open_landing(spark, arguments.input, arguments.catalogs)
+    job = _STREAMS[arguments.name](landing, Folder(spark, arguments.output))
+    if arguments.backfill:
+        job.backfill(arguments.inbox)
     job.start(arguments.inbox, arguments.interval).awaitTermination()
     return 0
 
@@ -93,13 +106,16 @@ def _parser() -> ArgumentParser:
         return options
 
     daily = command("daily", _daily, "publish what the five daily publishers have due")
+    catch_up = command("catch-up", _catch_up, "publish late the releases that were missed on their day")
     crime = command("crime", _crime, "publish the robbery reports that this month still lacks")
     query = command("query", _query, "run one query and show or save its rows", needs_output=False)
     stream = command("stream", _stream, "keep a table current while files arrive")
 
-    for options in (daily, crime, query):
+    for options in (daily, catch_up, crime, query):
         options.add_argument("--day", type=date.fromisoformat, default=date.today(), help="run day; default: today")
-    for options in (daily, crime):
+    for options in (daily, catch_up, stream):
+        options.add_argument("--catalogs", help="folder of the hand-kept catalog files, to use instead of landed ones")
+    for options in (daily, catch_up, crime):
         options.add_argument("--images", action="store_true", help="also draw the day's charts")
     query.add_argument("name", choices=all_queries(), metavar="NAME", help="see the list command")
     query.add_argument("--sql", help="the statement for fuel_history_user_sql")
@@ -107,4 +123,5 @@ def _parser() -> ArgumentParser:
     stream.add_argument("name", choices=_STREAMS)
     stream.add_argument("--inbox", required=True, help="folder in which the Parquet files arrive")
     stream.add_argument("--interval", help="like '1 minute'; without it the stream stops once it has caught up")
+    stream.add_argument("--backfill", action="store_true", help="first reread the inbox, for new catalog entries")
     return parser

@@ -41,11 +41,11 @@ def from_table(tables: DataFrame) -> DataFrame:
     )
 
 
-def latest_dates(frames: DataFrame, count: int) -> DataFrame:
+def latest_dates(frames: DataFrame, count: int | Column) -> DataFrame:
     """The frames cut to their ``count`` latest dates."""
-    cut = f"struct(s.label_pos, s.label, slice(s.obs_values, 1, {count}) AS obs_values)"
-    return frames.selectExpr(
-        "* EXCEPT (dates, series)", f"slice(dates, 1, {count}) AS dates", f"transform(series, s -> {cut}) AS series"
+    cut = "struct(s.label_pos, s.label, slice(s.obs_values, 1, depth) AS obs_values)"
+    return frames.withColumn("depth", F.lit(count)).selectExpr(
+        "* EXCEPT (dates, series, depth)", "slice(dates, 1, depth) AS dates", f"transform(series, s -> {cut}) AS series"
     )
 
 

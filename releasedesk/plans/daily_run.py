@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import logging
+from collections.abc import Iterator, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,9 +19,13 @@ from releasedesk.plans.publishers.stats import Stats
 from releasedesk.plans.publishers.survey import Survey
 from releasedesk.plans.publishers.vehicle import Vehicle
 from releasedesk.plans.release_run import Deliver, RunResult, run_publishers
-from releasedesk.sources.landing import Landing
+from releasedesk.sources.catalogs import open_landing
+from releasedesk.sources.landing import SCHEMAS
+from releasedesk.storage.files import no_rows
 from releasedesk.storage.folder import Folder
 
+_logger = logging.getLogger(__name__)
+
 # In the order in which they may claim an indicator. Crime is monthly and runs on its own.
 DAILY_PUBLISHERS = (Survey, Stats, Bank, Fuel, Vehicle)
 
@@ -35,18 +40,34 @@ _COUNTED = {
 
 
 def run_daily(
-    spark: SparkSession, input_dir: str, output_dir: str, run_day: date, deliver: Deliver | None = None
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str,
+    run_day: date,
+    deliver: Deliver | None = None,
+    catalog_dir: str | None = None,
 ) -> RunResult:
-    """Publish what is due on ``run_day``. It can be started any number of times a day, one at a time."""
-    landing = Landing(spark, input_dir)
+    """Publish what is due on ``run_day``. It can be started any number of times a day, one at a time.
+
+    With ``catalog_dir``, the hand-kept files there are read anew and take the place of the landed catalogs.
+    """
+    landing = open_landing(spark, input_dir, catalog_dir)
     publishers = [publisher(landing, run_day) for publisher in DAILY_PUBLISHERS]
     return run_publishers(publishers, Outputs(Folder(spark, output_dir)), deliver)
 
 
-def fetch_list(publishers: Sequence[Publisher], log: DataFrame) -> DataFrame:
+def daily_outcomes(spark: SparkSession, input_dir: str, catalog_dir: str, output_dir: str, run_day: date) -> DataFrame:
+    """Do the daily run from the hand-kept catalog files, log its summary, and return its outcomes as stored."""
+    result = run_daily(spark, input_dir, output_dir, run_day, catalog_dir=catalog_dir)
+    for line in summary_lines(spark, result):
+        _logger.info(line)
+    return result.recorded
+
+
+def fetch_list(publishers: Sequence[Publisher], outputs: Outputs) -> DataFrame:
     """What to fetch before a run: each ``request`` once, with the number of ``indicators`` that wait for it.
 
-    ``log`` holds the rows that bar an indicator; nothing is fetched for those.
+    Nothing is fetched for an indicator that a run into ``outputs`` would find in its log.
     """
 
     def needs_of(publisher: Publisher) -> DataFrame:
@@ -54,7 +75,8 @@ def fetch_list(publishers: Sequence[Publisher], log: DataFrame) -> DataFrame:
         return due.select("indicator", F.explode(publisher.requests()).alias("request"))
 
     needs = {each.name: needs_of(each) for each in publishers}
-    requests, logged = union_labelled(needs, "publisher").distinct(), log.select("indicator").distinct()
+    requests = union_labelled(needs, "publisher").distinct()
+    logged = _barring_rows(publishers[0], outputs).select("indicator").distinct()
     return (
         spread_lookup(requests, logged, ["indicator"], spread_by="request", how="left_anti")
         .groupBy("publisher", "request")
@@ -64,21 +86,29 @@ def fetch_list(publishers: Sequence[Publisher], log: DataFrame) -> DataFrame:
 
 def summarise(spark: SparkSession, result: RunResult) -> DataFrame:
     """A row per publisher with its indicators counted by status; one that could not run has one error."""
-    statuses = {name: outcomes.select("status") for name, outcomes in result.outcomes.items()}
-    statuses |= {name: spark.sql(f"SELECT '{ERROR}' AS status") for name in result.failures}
     # A row without a status keeps a publisher with nothing scheduled in the result.
-    present = spark.sql("SELECT CAST(NULL AS STRING) AS status")
+    names = F.lit([*result.outcomes, *result.failures])
+    present = spark.range(1, numPartitions=1).select(F.explode(names), F.lit(None))
     counts = (F.count_if(F.col("status") == status).alias(name) for name, status in _COUNTED.items())
-    return (
-        union_labelled({name: rows.union(present) for name, rows in statuses.items()}, "publisher")
-        .groupBy("publisher")
-        .agg(F.count("status").alias("total"), *counts)
-    )
-
-
-def summary_lines(summary: DataFrame) -> list[str]:
-    """The rows of ``summarise`` as lines for an operator."""
-    return [
-        f"{row.publisher}: {row.total} scheduled, " + ", ".join(f"{row[name]} {name}" for name in _COUNTED)
-        for row in sorted(summary.collect())
-    ]
+    statuses = result.recorded.select("publisher", "status").union(present)
+    return statuses.groupBy("publisher").agg(F.count("status").alias("total"), *counts)
+
+
+def summary_lines(spark: SparkSession, result: RunResult) -> Iterator[str]:
+    """For an operator: a line of counts per publisher, and then a line for each indicator in error with its reason."""
+    for row in sorted(summarise(spark, result).collect()):
+        yield f"{row.publisher}: {row.total} scheduled, " + ", ".join(f"{row[name]} {name}" for name in _COUNTED)
+    errors = result.recorded.where(F.col("status") == ERROR).orderBy("publisher", "indicator", "entry_id")
+    for row in errors.toLocalIterator():
+        yield f"error in {row.publisher}, {'all indicators' if row.indicator is None else row.indicator}: {row.reason}"
+
+
+def _barring_rows(publisher: Publisher, outputs: Outputs) -> DataFrame:
+    """The log of the run day or its month: the stored one once a run has started it, and else the landed one."""
+    landing, day = publisher.landing, publisher.run_day
+    if outputs.log.exists():
+        return outputs.log.read_month(day) if publisher.once_a_month else outputs.log.read_days(day, day)
+    if "publication_log" not in landing:
+        return no_rows(landing.spark, SCHEMAS["publication_log"])
+    first, last = (day.replace(day=1), F.last_day(F.lit(day))) if publisher.once_a_month else (day, day)
+    return landing["publication_log"].where(F.col("log_day").between(first, last))

@@ -10,11 +10,13 @@ from pyspark.sql import functions as F
 from releasedesk.operators.union import union_labelled
 from releasedesk.plans.charts.points import POINT_SCHEMA
 from releasedesk.plans.fuel_history import history_table
-from releasedesk.storage.daily import DailyTable
+from releasedesk.sources.landing import Landing
+from releasedesk.storage.daily import DailyTable, RunTable
 from releasedesk.storage.folder import Folder
 from releasedesk.storage.publication_log import PublicationLog
 
 _PUBLICATION = "log_day DATE, publisher STRING, indicator STRING"
+_OUTCOME = "publisher STRING, entry_id BIGINT, indicator STRING, status STRING, reason STRING, body STRING"
 
 
 class Outputs:
@@ -30,6 +32,13 @@ class Outputs:
         self.chart_points = by_indicator("chart_points", POINT_SCHEMA)
         self.images = by_indicator("images", "media_type STRING, image BINARY")
         self.fuel_history = history_table(folder / "fuel_history")
+        self.outcomes = RunTable(folder / "outcomes", _OUTCOME)
+
+    def started_log(self, landing: Landing) -> PublicationLog:
+        """The log. A folder's first run carries on from the landed one, if there is any."""
+        if not self.log.exists() and "publication_log" in landing:
+            self.log.create(landing["publication_log"])
+        return self.log
 
     def reconcile(self, day: date) -> DataFrame:
         """The day's ``log_rows`` and ``report_rows`` per indicator, which shows anything lost or repeated."""

@@ -8,23 +8,25 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from releasedesk.functions.frames import first_values
+from releasedesk.functions.frames import ACCUMULATION_PERIODS, FRAME_COLUMNS, first_values
+from releasedesk.functions.wording import choose
 from releasedesk.operators.union import union_all
 from releasedesk.plans.charts import bars, lines
-from releasedesk.plans.publishers.base import ERROR, NO_DATA, STALE, CatalogPublisher
-from releasedesk.plans.reports.bank import REPORT_KINDS, ReportKinds, with_reports
-from releasedesk.sources.bank import bank_frames
+from releasedesk.plans.charts.points import BAR_MONTHS
+from releasedesk.plans.publishers.base import ERROR, NO_DATA, CatalogPublisher, held
+from releasedesk.plans.reports.bank import REPORT_KINDS, ReportKinds, report_depth, with_reports
+from releasedesk.sources.bank import ALL_DATES, checked_bank_frames
 from releasedesk.sources.catalogs import distinct_codes
 
-# The values of ``chart_report``, with what turns the frames of such entries into chart points.
-CHART_KINDS: dict[tuple[str, ...], Callable[[DataFrame], DataFrame]] = {
-    ("stack",): bars.fiscal_points,
-    ("paired",): bars.paired_points,
-    ("signed",): bars.signed_points,
-    ("yearly",): bars.money_points,
-    tuple(bars.CREDIT_COMPONENTS): bars.credit_points,
-    ("lines",): lines.rate_points,
-    ("flow",): bars.flow_points,
+# The values of ``chart_report``, with what turns such entries' frames into chart points and how many dates it reads.
+CHART_KINDS: dict[tuple[str, ...], tuple[Callable[[DataFrame], DataFrame], int]] = {
+    ("stack",): (bars.fiscal_points, BAR_MONTHS),
+    ("paired",): (bars.paired_points, BAR_MONTHS + ACCUMULATION_PERIODS),
+    ("signed",): (bars.signed_points, bars.SIGNED_MONTHS),
+    ("yearly",): (bars.money_points, ALL_DATES),
+    tuple(bars.CREDIT_COMPONENTS): (bars.credit_points, BAR_MONTHS),
+    ("lines",): (lines.rate_points, lines.RATE_MONTHS),
+    ("flow",): (bars.flow_points, bars.FLOW_DAYS),
 }
 
 
@@ -48,7 +50,12 @@ class Bank(CatalogPublisher):
         return distinct_codes()
 
     def frames(self, indicators: DataFrame) -> DataFrame:
-        return bank_frames(indicators, self.landing["series_points"])
+        chart_depths = {kind: depth for kinds, (_, depth) in CHART_KINDS.items() for kind in kinds}
+        depth = F.greatest(report_depth(self.report_kinds), choose(F.col("chart_report"), chart_depths), F.lit(1))
+        return checked_bank_frames(indicators, self.landing["series_points"], depth)
+
+    def loaded(self, indicators: DataFrame) -> DataFrame:
+        return self.frames(indicators).select(*self.keys, *FRAME_COLUMNS, "has_values")
 
     def posts(self, frames: DataFrame) -> DataFrame:
         return with_reports(frames, self.report_kinds).withColumns(
@@ -56,12 +63,13 @@ class Bank(CatalogPublisher):
         )
 
     def hold(self) -> Column:
-        return (
-            F.when(F.expr("exists(flatten(series.obs_values), value -> value IS NOT NULL) IS NOT TRUE"), NO_DATA)
-            .when(self.misses_announced_period(), STALE)
-            .when(~has_known_kinds(self.report_kinds), ERROR)
+        return F.coalesce(
+            F.when(F.isnull("has_values"), held(NO_DATA, "no_series")),
+            F.when(~F.col("has_values"), held(NO_DATA, "all_null")),
+            self.held_unless_announced_period(),
+            F.when(~has_known_kinds(self.report_kinds), held(ERROR, "unknown_report")),
         )
 
     def chart_points(self, frames: DataFrame) -> DataFrame:
         kind = F.col("chart_report")
-        return union_all(shape(frames.where(kind.isin(*kinds))) for kinds, shape in CHART_KINDS.items())
+        return union_all(shape(frames.where(kind.isin(*kinds))) for kinds, (shape, _) in CHART_KINDS.items())

@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import date
 from typing import ClassVar
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from releasedesk.functions.frames import FRAME_COLUMNS
+from releasedesk.operators.skew import spread_lookup
+from releasedesk.operators.wanted import prefilter
 from releasedesk.plans.outputs import Outputs
 from releasedesk.plans.schedule import entry_releases
 from releasedesk.sources.catalogs import usable_entries
@@ -23,6 +26,20 @@ ERROR = "error"
 NOT_DUE = "not_due"
 
 
+def held(status: str, reason: str) -> Column:
+    return F.expr(f"struct('{status}' AS status, '{reason}' AS reason)")
+
+
+def held_unless_at(last_date: Column, expected: Column) -> Column:
+    """Stale unless the data ends where it is expected to; else null."""
+    return (
+        F.when(last_date.isNull(), held(STALE, "no_rows"))
+        .when(expected.isNull(), held(STALE, "no_reference"))
+        .when(last_date > expected, held(STALE, "ahead"))
+        .when(last_date < expected, held(STALE, "behind"))
+    )
+
+
 @dataclass
 class Publisher(ABC):
     """Every step takes and returns the rows of all its indicators at once, identified by ``keys``."""
@@ -53,19 +70,26 @@ class Publisher(ABC):
 
     @abstractmethod
     def requests(self) -> Column:
-        """The list of what must be fetched for a due indicator, as the landed table keys it."""
+        """The list of what must be fetched for a due indicator; each request starts with its landed key."""
 
     @abstractmethod
     def frames(self, indicators: DataFrame) -> DataFrame:
         """Those of the indicators that have data, each with as much of its frame as post and chart show."""
 
+    def loaded(self, indicators: DataFrame) -> DataFrame:
+        """What a run loads for the indicators: their ``keys``, their frames, and what else ``hold`` reads."""
+        return self.frames(indicators).select(*self.keys, *FRAME_COLUMNS)
+
     @abstractmethod
     def posts(self, frames: DataFrame) -> DataFrame:
         """Add ``last_date``, the figures, ``title``, ``subtitle`` and ``body``, which is null without a frame."""
 
     @abstractmethod
     def hold(self) -> Column:
-        """The status that keeps a scheduled post from going out; null if it may."""
+        """The ``status`` and ``reason`` that keep a scheduled post from going out; null if it may."""
+
+    def held_unless_today(self, status: str, day: Column) -> Column:
+        return F.when(day.isNull(), held(status, "no_date")).when(day != self.run_day, held(status, "other_day"))
 
     @abstractmethod
     def chart_points(self, frames: DataFrame) -> DataFrame:
@@ -78,17 +102,51 @@ class Publisher(ABC):
         """Called once the reports are stored and before they are logged; it must be safe to repeat."""
 
 
+@dataclass
 class CatalogPublisher(Publisher, ABC):
-    """A publisher whose indicators are catalog entries, released by the events of a calendar."""
+    """A publisher whose indicators are catalog entries, released by the events of a calendar.
+
+    ``releases`` takes the place of the calendar: it has one row of ``all_releases`` for each entry to treat as due.
+    """
 
     keys = ("entry_id",)
 
+    releases: DataFrame | None = field(default=None, kw_only=True)
+
     def indicators(self) -> DataFrame:
         return usable_entries(self.landing, self.name)
 
     def scheduled(self) -> DataFrame:
-        return entry_releases(self.landing, self.name, on=self.run_day)
+        if self.releases is None:
+            return entry_releases(self.landing, self.name, on=self.run_day)
+        own = self.releases.where(F.col("publisher") == self.name)
+        return self.indicators().join(own.select("entry_id", "release_date", "reference_date"), "entry_id")
 
     @staticmethod
-    def misses_announced_period() -> Column:
-        return F.expr("last_date IS DISTINCT FROM reference_date")
+    def held_unless_announced_period() -> Column:
+        return held_unless_at(F.col("last_date"), F.col("reference_date"))
+
+
+class DocumentPublisher(CatalogPublisher, ABC):
+    """A catalog publisher that reads each entry's data from one landed document."""
+
+    # The landed table of the documents, and its key column.
+    documents: ClassVar[tuple[str, str]]
+
+    @abstractmethod
+    def document_key(self) -> Column:
+        """The key of an entry's document."""
+
+    def loaded(self, indicators: DataFrame) -> DataFrame:
+        table, key = self.documents
+        asked = indicators.select("entry_id", self.document_key().alias(key))
+        fetched = prefilter(self.landing[table].where("body IS NOT NULL"), asked, [key]).select(key).distinct()
+        answered = spread_lookup(asked, fetched, [key], spread_by="entry_id").selectExpr("entry_id", "true AS fetched")
+        return answered.join(super().loaded(indicators), "entry_id", "left")
+
+    def hold(self) -> Column:
+        return (
+            F.when(F.isnull("fetched"), held(NO_DATA, "not_fetched"))
+            .when(F.isnull("last_date"), held(NO_DATA, "no_rows"))
+            .otherwise(self.held_unless_announced_period())
+        )

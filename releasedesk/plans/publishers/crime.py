@@ -9,7 +9,7 @@ from releasedesk.functions.dates import previous_month
 from releasedesk.functions.frames import ACCUMULATION_PERIODS
 from releasedesk.functions.wording import fill
 from releasedesk.plans.charts.bars import robbery_points
-from releasedesk.plans.publishers.base import NO_DATA, STALE, Publisher
+from releasedesk.plans.publishers.base import NO_DATA, Publisher, held, held_unless_at
 from releasedesk.plans.reports.crime import robbery_reports
 from releasedesk.plans.reports.posts import post
 from releasedesk.sources.crime import FIRST_ROBBERY_YEAR, SCOPES, robbery_frames
@@ -42,7 +42,8 @@ class Crime(Publisher):
         )
 
     def hold(self) -> Column:
-        return F.when(F.isnull("last_date"), NO_DATA).when(F.col("last_date") != previous_month(self.run_day), STALE)
+        stale = held_unless_at(F.col("last_date"), F.lit(previous_month(self.run_day)))
+        return F.when(F.isnull("last_date"), held(NO_DATA, "no_rows")).otherwise(stale)
 
     def chart_points(self, frames: DataFrame) -> DataFrame:
         return robbery_points(frames)

@@ -19,7 +19,7 @@ from releasedesk.plans.fuel_history import (
     recent_bulletins,
 )
 from releasedesk.plans.outputs import Outputs
-from releasedesk.plans.publishers.base import NO_DATA, PUBLISHED, STALE, Publisher
+from releasedesk.plans.publishers.base import NO_DATA, PUBLISHED, STALE, Publisher, held_unless_at
 from releasedesk.plans.reports.fuel import gap_reports, gap_title
 from releasedesk.sources.fuel import FUEL_TITLES, clean_history, gap_frames, listing_dates
 from releasedesk.storage.scratch import pin_as_table
@@ -54,7 +54,8 @@ class Fuel(Publisher):
         return gap_reports(frames).withColumns({"title": gap_title(), "subtitle": subtitle})
 
     def hold(self) -> Column:
-        return F.when(~self.is_due(), NO_DATA).when(~F.col("last_date").eqNullSafe(self.run_day), STALE)
+        not_listed = self.held_unless_today(NO_DATA, F.col("listed_date"))
+        return F.coalesce(not_listed, held_unless_at(F.col("last_date"), F.lit(self.run_day)))
 
     def chart_points(self, frames: DataFrame) -> DataFrame:
         return gap_points(frames)

@@ -7,20 +7,25 @@ from pyspark.sql import functions as F
 
 from releasedesk.plans.charts.bars import paired_points
 from releasedesk.plans.charts.points import BAR_MONTHS
-from releasedesk.plans.publishers.base import ERROR, NO_DATA, STALE, CatalogPublisher
+from releasedesk.plans.publishers.base import ERROR, DocumentPublisher, held
 from releasedesk.plans.reports.posts import change_sentences, post
 from releasedesk.plans.reports.stats import latest_measures
 from releasedesk.sources.stats import stats_frames
 
 
-class Stats(CatalogPublisher):
+class Stats(DocumentPublisher):
     """An indicator goes out once its table ends on the announced period and has both measures."""
 
     name = "stats"
     outcome_columns = ("entry_id", "indicator", "reference_date", "last_date", "monthly_pct", "annual_pct")
+    documents = ("stats_payloads", "table_code")
+
+    def document_key(self) -> Column:
+        return F.col("table_code")
 
     def requests(self) -> Column:
-        return F.array("table_code")
+        """The table, its variables and the rest of the service's path, between slashes."""
+        return F.array(F.concat_ws("/", "table_code", "variable_codes", "request_path"))
 
     def frames(self, indicators: DataFrame) -> DataFrame:
         return stats_frames(indicators, self.landing["stats_payloads"], depth=BAR_MONTHS)
@@ -31,11 +36,8 @@ class Stats(CatalogPublisher):
         return latest_measures(frames).withColumns({"title": title, "body": body})
 
     def hold(self) -> Column:
-        return (
-            F.when(F.isnull("last_date"), NO_DATA)
-            .when(self.misses_announced_period(), STALE)
-            .when(F.expr("monthly_pct IS NULL OR annual_pct IS NULL"), ERROR)
-        )
+        lacks_measure = F.expr("monthly_pct IS NULL OR annual_pct IS NULL")
+        return F.coalesce(super().hold(), F.when(lacks_measure, held(ERROR, "missing_measure")))
 
     def chart_points(self, frames: DataFrame) -> DataFrame:
         return paired_points(frames.withColumn("is_raw", F.lit(False)))

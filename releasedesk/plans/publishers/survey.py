@@ -6,18 +6,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from releasedesk.plans.charts.lines import INDEX_MONTHS, index_points
-from releasedesk.plans.publishers.base import NO_DATA, STALE, CatalogPublisher
+from releasedesk.plans.publishers.base import DocumentPublisher
 from releasedesk.plans.reports.posts import post
 from releasedesk.plans.reports.survey import confidence_reports
 from releasedesk.sources.catalogs import request_codes
 from releasedesk.sources.survey import survey_frames
 
 
-class Survey(CatalogPublisher):
+class Survey(DocumentPublisher):
     """A survey goes out once its result table ends on the period in the calendar's title."""
 
     name = "survey"
     outcome_columns = ("entry_id", "indicator", "reference_date", "last_date", "mom_pct", "yoy_pct")
+    documents = ("survey_pages", "codes")
+
+    def document_key(self) -> Column:
+        return request_codes()
 
     def requests(self) -> Column:
         return F.array(request_codes())
@@ -30,8 +34,5 @@ class Survey(CatalogPublisher):
         first_index = {name: F.get(f"lines.{name}", 0) for name in ("mom_pct", "yoy_pct")}
         return confidence_reports(frames).withColumns({**first_index, "title": F.col("chart_title"), "body": body})
 
-    def hold(self) -> Column:
-        return F.when(F.isnull("last_date"), NO_DATA).when(self.misses_announced_period(), STALE)
-
     def chart_points(self, frames: DataFrame) -> DataFrame:
         return index_points(frames)

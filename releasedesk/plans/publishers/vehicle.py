@@ -9,7 +9,7 @@ from releasedesk.functions.dates import previous_month
 from releasedesk.functions.frames import ACCUMULATION_PERIODS
 from releasedesk.functions.wording import fill
 from releasedesk.plans.charts.bars import vehicle_points
-from releasedesk.plans.publishers.base import ERROR, NOT_DUE, STALE, Publisher
+from releasedesk.plans.publishers.base import ERROR, NOT_DUE, Publisher, held, held_unless_at
 from releasedesk.plans.reports.figures import labelled
 from releasedesk.plans.reports.posts import post
 from releasedesk.plans.reports.vehicle import SECTIONS, sector_reports, sector_text
@@ -54,11 +54,12 @@ class Vehicle(Publisher):
         )
 
     def hold(self) -> Column:
-        return (
-            F.when(~self.is_due(), NOT_DUE)
-            .when(F.isnull("last_date"), ERROR)
-            .when(F.trunc("last_date", "month") != previous_month(self.run_day), STALE)
-            .when(F.size("lines") < len(SECTIONS), ERROR)
+        return F.coalesce(
+            self.held_unless_today(NOT_DUE, F.col("release_date")),
+            F.when(F.isnull("sheet_url"), held(ERROR, "no_link")),
+            F.when(F.isnull("last_date"), held(ERROR, "no_rows")),
+            held_unless_at(F.trunc("last_date", "month"), F.lit(previous_month(self.run_day))),
+            F.when(F.size("lines") < len(SECTIONS), held(ERROR, "missing_column")),
         )
 
     def chart_points(self, frames: DataFrame) -> DataFrame:

@@ -2,7 +2,8 @@
 
 It drafts all posts, settles which of them go out, and then writes in this order: chart points, reports,
 the publishers' own state, the log. Every write adds only what is missing, and the log is fed from the
-stored reports. So a run that stopped anywhere is finished by simply starting it again.
+stored reports. So a run that stopped anywhere is finished by simply starting it again. At its end, a run
+stores how each indicator fared and why.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from dataclasses import dataclass
 from datetime import date
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from releasedesk.functions.frames import FRAME_COLUMNS
@@ -24,23 +25,31 @@ from releasedesk.operators.union import union_all, union_labelled
 from releasedesk.operators.wanted import restrict
 from releasedesk.plans.charts.points import CHART_KEY
 from releasedesk.plans.outputs import Outputs
-from releasedesk.plans.publishers.base import ALREADY, PUBLISHED, Publisher
-from releasedesk.storage.scratch import pin_as_table
+from releasedesk.plans.publishers.base import ALREADY, ERROR, PUBLISHED, Publisher, held
+from releasedesk.storage.scratch import pin_as_table, scratch_scope
 
 _logger = logging.getLogger(__name__)
 
 POST_COLUMNS = ("indicator", "last_date", "title", "subtitle", "body")
 
+# The one outcome of a publisher that could not run.
+_FAILURE = f"""SELECT :publisher AS publisher, bigint(NULL) AS entry_id, string(NULL) AS indicator,
+    '{ERROR}' AS status, 'unreadable_input' AS reason, string(NULL) AS body"""
+
 # Sends posts on. It returns None if all went out, or else the ``indicator`` of each that did.
 Deliver = Callable[[DataFrame], DataFrame | None]
 
 
 @dataclass(frozen=True)
 class RunResult:
-    """By publisher: a row per scheduled indicator with ``status`` and ``body``, or what kept it from running."""
+    """By publisher: each scheduled indicator's figures, ``status`` and ``body``, or what kept it from running.
+
+    ``recorded`` is this run's part of the outcomes table, which gives every status but published its ``reason``.
+    """
 
     outcomes: dict[str, DataFrame]
     failures: dict[str, Exception]
+    recorded: DataFrame
 
 
 def run_publishers(
@@ -57,22 +66,29 @@ def run_publishers(
     if any((other.run_day, other.once_a_month) != (first.run_day, first.once_a_month) for other in publishers):
         raise ValueError("the publishers of one run must share their run day and how often they publish")
 
-    with JobPool(outputs.folder.spark, threads=len(publishers) + 1) as pool:
-        logged = pool.submit(_logged_indicators, first, outputs)
-        drafts = {each.name: pool.submit(_draft, each, outputs, None if all_figures else logged) for each in publishers}
-    log = logged.result()
-    failures = {name: error for name, draft in drafts.items() if (error := draft.exception())}
-    for name, error in failures.items():
-        _logger.error("Publisher %s is left out of the run", name, exc_info=error)
-    running = [each for each in publishers if each.name not in failures]
-    posts = {each.name: drafts[each.name].result() for each in running}
-    outcomes = _publish(running, posts, log, outputs) if running else {}
-    _deliver_and_log(outputs, first.run_day, deliver)
-    return RunResult(outcomes, failures)
+    spark = outputs.folder.spark
+    with scratch_scope(spark) as keep:
+        with JobPool(spark, threads=len(publishers) + 1) as pool:
+            logged = pool.submit(_logged_indicators, first, outputs)
+            barring = None if all_figures else logged
+            drafts = {each.name: pool.submit(_draft, each, outputs, barring) for each in publishers}
+        log = logged.result()
+        failures = {name: error for name, draft in drafts.items() if (error := draft.exception())}
+        for name, error in failures.items():
+            _logger.error("Publisher %s is left out of the run", name, exc_info=error)
+        records = [spark.sql(_FAILURE, {"publisher": name}) for name in failures]
+        outcomes = {}
+        if running := [each for each in publishers if each.name not in failures]:
+            posts = {each.name: drafts[each.name].result() for each in running}
+            settled = keep(settle(_in_turn(posts), log))
+            outcomes = _publish(running, posts, settled, outputs)
+            records.append(settled)
+        _deliver_and_log(outputs, first.run_day, deliver)
+    return RunResult(outcomes, failures, outputs.outcomes.append(first.run_day, union_all(records)))
 
 
 def settle(posts: DataFrame, log: DataFrame) -> DataFrame:
-    """Give each post its ``status``, and keep the body and frame of the published ones only.
+    """Give each post its ``status`` and ``reason``, and keep the body of the published ones only.
 
     An indicator belongs to its first claim. The log comes first, then the posts without a ``hold`` by
     their publisher's ``turn`` and their ``entry_id``. A claim from an earlier turn overrides a post's own
@@ -82,17 +98,21 @@ def settle(posts: DataFrame, log: DataFrame) -> DataFrame:
         [posts.where("hold IS NULL").select("indicator", "turn", "entry_id"), log.selectExpr("indicator", "-1 AS turn")]
     )
     owners = claims.groupBy("indicator").agg(F.expr("min(struct(turn, entry_id)) AS owner"))
-    status = (
-        F.when(F.expr("owner.turn < turn"), ALREADY)
+    verdict = (
+        F.when(F.expr("owner.turn < 0"), held(ALREADY, "logged"))
+        .when(F.expr("owner.turn < turn"), held(ALREADY, "duplicate"))
         .when(F.isnotnull("hold"), F.col("hold"))
-        .when(F.expr("owner.entry_id <=> entry_id"), PUBLISHED)
-        .otherwise(ALREADY)
+        .when(F.expr("NOT owner.entry_id <=> entry_id"), held(ALREADY, "duplicate"))
     )
     return (
         spread_lookup(posts, owners, ["indicator"], spread_by="entry_id", how="left")
-        .withColumn("status", status)
-        .withColumns(_content_if(F.col("status") == PUBLISHED))
-        .drop("owner", "hold")
+        .withColumn("hold", verdict)
+        .selectExpr(
+            "* EXCEPT (owner, hold, body)",
+            f"nvl(hold.status, '{PUBLISHED}') AS status",
+            "hold.reason",
+            "if(hold IS NULL, body, NULL) AS body",
+        )
     )
 
 
@@ -107,11 +127,9 @@ def chart_points(publishers: Sequence[Publisher], posts: DataFrame) -> DataFrame
 
 
 def _logged_indicators(publisher: Publisher, outputs: Outputs) -> DataFrame:
-    """The names that may not be published again. A folder's first run carries on from the landed log, if any."""
-    log, day = outputs.log, publisher.run_day
-    if not log.exists() and "publication_log" in publisher.landing:
-        log.create(publisher.landing["publication_log"])
-    rows = log.read_month(day) if publisher.once_a_month else log.open_days([day])
+    """The names that may not be published again."""
+    log, day = outputs.started_log(publisher.landing), publisher.run_day
+    rows = log.read_month(day) if publisher.once_a_month else log.open_days([day], skip_unreadable=True)
     return pin_as_table(rows.select("indicator").distinct())
 
 
@@ -126,26 +144,26 @@ def _draft(publisher: Publisher, outputs: Outputs, logged: Future[DataFrame] | N
     wanted = indicators
     if logged is not None:
         wanted = indicators.where(publisher.is_due()).join(logged.result(), "indicator", "left_anti")
-    frames = publisher.frames(wanted).select(*publisher.keys, *FRAME_COLUMNS)
-    posts = publisher.posts(indicators.join(frames, list(publisher.keys), "left"))
+    posts = publisher.posts(indicators.join(publisher.loaded(wanted), list(publisher.keys), "left"))
     columns = dict.fromkeys([*publisher.outcome_columns, *publisher.chart_columns, *POST_COLUMNS, *FRAME_COLUMNS])
     entry_id = [] if "entry_id" in columns else [F.expr("bigint(NULL) AS entry_id")]
     drafts = posts.select(*columns, *entry_id, publisher.hold().alias("hold"))
     _logger.info("Drafting the posts of %s", publisher.name)
-    return pin_as_table(drafts.withColumns(_content_if(F.isnull("hold"))))
+    content = {name: F.when(F.isnull("hold"), F.col(name)) for name in ("body", *FRAME_COLUMNS)}
+    return pin_as_table(drafts.withColumns(content))
 
 
-def _content_if(goes_out: Column) -> dict[str, Column]:
-    """The body and the frame, both null in a post that does not go out."""
-    return {name: F.when(goes_out, F.col(name)) for name in ("body", *FRAME_COLUMNS)}
+def _in_turn(posts: Mapping[str, DataFrame]) -> DataFrame:
+    """The drafts of all publishers without their frames, which stay where they were written."""
+    numbered = enumerate(posts.items())
+    narrow = {name: rows.drop(*FRAME_COLUMNS).withColumn("turn", F.lit(turn)) for turn, (name, rows) in numbered}
+    return union_labelled(narrow, "publisher")
 
 
 def _publish(
-    publishers: Sequence[Publisher], posts: Mapping[str, DataFrame], log: DataFrame, outputs: Outputs
+    publishers: Sequence[Publisher], posts: Mapping[str, DataFrame], settled: DataFrame, outputs: Outputs
 ) -> dict[str, DataFrame]:
-    """Settle the drafts, store what goes out and return each publisher's outcomes."""
-    in_turn = {each.name: posts[each.name].withColumn("turn", F.lit(turn)) for turn, each in enumerate(publishers)}
-    settled = pin_as_table(settle(union_labelled(in_turn, "publisher"), log))
+    """Store what goes out and return each publisher's outcomes."""
     outcomes = {
         each.name: settled.where(F.col("publisher") == each.name).select(*each.outcome_columns, "status", "body")
         for each in publishers
@@ -153,7 +171,10 @@ def _publish(
     published, day = settled.where(F.col("status") == PUBLISHED), publishers[0].run_day
     if not published.isEmpty():
         _logger.info("Storing the chart points and reports of %s", day)
-        outputs.chart_points.append_day(day, chart_points(publishers, published))
+        claim = "struct(publisher, indicator, entry_id) AS claim"
+        drafts = union_labelled(posts, "publisher").where("hold IS NULL").selectExpr("*", claim)
+        framed = drafts.join(published.selectExpr(claim), "claim", "left_semi")
+        outputs.chart_points.append_day(day, chart_points(publishers, framed))
         outputs.reports.append_day(day, published)
     for each in publishers:
         each.save_state(outputs, outcomes[each.name])

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,10 +22,10 @@ from releasedesk.functions.frames import (
 )
 from releasedesk.functions.numbers import percent_change
 from releasedesk.functions.structs import struct_of
-from releasedesk.functions.wording import MISSING, choose, direction, fill, fixed, trend
+from releasedesk.functions.wording import MISSING, choose, direction, fill, fixed, trend, worded_change
 from releasedesk.plans.reports.figures import labelled, with_figures
 from releasedesk.plans.reports.posts import change_sentences, post, rise_or_fall
-from releasedesk.sources.bank import bank_frames, percents
+from releasedesk.sources.bank import ALL_DATES, bank_frames, percents
 from releasedesk.storage.folder import Folder
 from releasedesk.storage.versioned import CsvSnapshot, PartitionedTable
 
@@ -97,16 +98,18 @@ def credit_report() -> Report:
     def component_line(figure: Column) -> Column:
         label, balance, mom = figure["label"], figure["value"], figure["change_pct"]
         yoy = percent_change(balance, figure["twelve_back"])
-        template = "• {label}: {balance:.2f bi} ({mom:+.2f%} no mês, {yoy:+.2f%} em 12 meses)"
+        mom_word, yoy_word = direction(mom, "Alta", "Baixa"), direction(yoy, "Alta", "Baixa")
+        moves = {"mom": worded_change(mom_word, mom, decimals=2), "yoy": worded_change(yoy_word, yoy, decimals=2)}
+        template = "• {label}: {balance:.2f bi} ({mom} no mês, {yoy} em 12 meses)"
         return struct_of(
             label=label,
             balance=balance,
             total=total,
             mom_pct=mom,
             yoy_pct=yoy,
-            mom_direction=direction(mom, "Alta", "Baixa"),
-            yoy_direction=direction(yoy, "Alta", "Baixa"),
-            line=fill(template, label=label, balance=balance, mom=mom, yoy=yoy),
+            mom_direction=mom_word,
+            yoy_direction=yoy_word,
+            line=fill(template, label=label, balance=balance, **moves),
         )
 
     lines = F.transform(F.filter("figures", lambda figure: figure["label"] != TOTAL_LABEL), component_line)
@@ -184,9 +187,20 @@ REPORT_KINDS: ReportKinds = {
 }
 
 
+@cache
+def _built(build: Callable[[], Report]) -> Report:
+    """A kind's expressions refer to no table, so they are built only once."""
+    return build()
+
+
+def report_depth(kinds: ReportKinds = REPORT_KINDS) -> Column:
+    """How many of its latest dates an entry's report reads; null for an unknown kind."""
+    return choose(F.col("text_report"), {name: _built(build).depth or ALL_DATES for name, build in kinds.items()})
+
+
 def detailed_report(catalog: DataFrame, points: DataFrame, kind: str, *alike_kinds: str) -> DataFrame:
     """The ``lines``, or else ``details`` and ``body``, of the entries of one kind and of any kinds like it."""
-    report = REPORT_KINDS[kind]()
+    report = _built(REPORT_KINDS[kind])
     entries = catalog.where(F.col("text_report").isin(kind, *alike_kinds))
     frames = with_figures(bank_frames(entries, points, report.depth))
     if report.lines is not None:
@@ -202,7 +216,7 @@ def with_reports(frames: DataFrame, kinds: ReportKinds = REPORT_KINDS) -> DataFr
     To add a kind, pass ``{**REPORT_KINDS, name: function}`` with a function that returns its ``Report``.
     """
     kind, indicator = F.col("text_report"), F.col("indicator")
-    reports = {name: build() for name, build in kinds.items()}
+    reports = {name: _built(build) for name, build in kinds.items()}
 
     def by_kind(part: str) -> Column:
         return choose(kind, {name: getattr(report, part) for name, report in reports.items()})

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from releasedesk.functions.structs import struct_of
-from releasedesk.functions.wording import choose, fill
+from releasedesk.functions.wording import choose, fill, worded_change
 from releasedesk.plans.reports.figures import labelled, with_figures
 
 # The reported workbook columns in the report's order, each with its section.
@@ -47,10 +47,14 @@ def _column_line(figure: Column, place: Column) -> Column:
         yoy_pct=yoy,
         mom_direction=_direction(mom),
         yoy_direction=_direction(yoy),
-        line=fill("• {caption}: {mom:+.1f%} no mês, {yoy:+.1f%} em 12 meses", caption=caption, mom=mom, yoy=yoy),
+        line=fill("• {caption}: {mom} no mês, {yoy} em 12 meses", caption=caption, mom=_move(mom), yoy=_move(yoy)),
     )
 
 
+def _move(change: Column) -> Column:
+    return worded_change(_direction(change), change, decimals=1)
+
+
 def _direction(change: Column) -> Column:
     """Unlike the other reports, this one calls no change a rise."""
     return F.when(change >= 0, "alta").otherwise("queda")

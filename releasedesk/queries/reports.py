@@ -80,7 +80,8 @@ def reports_table_build(
     landing, folder = Landing(spark, data_dir), output_folder(spark, output_dir)
     catalog = landing["bank_catalog"]
     table = bank.reports_table(folder / "bank_reports")
-    frames = bank_frames(catalog.where(F.col("text_report").isin(*kinds)), landing["series_points"])
+    entries = catalog.where(F.col("text_report").isin(*kinds))
+    frames = bank_frames(entries, landing["series_points"], bank.report_depth(kinds))
     table.replace(bank.with_reports(frames, kinds))
     bank.unknown_kinds_list(folder / "unknown_kinds").replace(bank.entries_of_unknown_kind(catalog, kinds))
     return table.read()

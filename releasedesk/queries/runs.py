@@ -8,6 +8,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from releasedesk.operators.union import union_labelled
+from releasedesk.plans.catch_up import run_catch_up
 from releasedesk.plans.daily_run import DAILY_PUBLISHERS, fetch_list, run_daily, summarise
 from releasedesk.plans.gallery import outbox
 from releasedesk.plans.outputs import Outputs
@@ -84,11 +86,40 @@ def daily_release_run(
     return summarise(spark, run_daily(spark, data_dir, output_folder(spark, output_dir).path, run_day))
 
 
-def daily_fetch_list(spark: SparkSession, data_dir: str, run_day: date = DEFAULT_RUN_DAY) -> DataFrame:
+def missed_release_catch_up(
+    spark: SparkSession, data_dir: str, run_day: date = DEFAULT_RUN_DAY, output_dir: str | None = None
+) -> DataFrame:
+    """Publish late the releases that were missed and that no newer one has superseded, and tell how each fared."""
+    missed, result = run_catch_up(Landing(spark, data_dir), Outputs(output_folder(spark, output_dir)), run_day)
+    if result.failures:
+        raise ExceptionGroup("some publishers could not catch up", list(result.failures.values()))
+    outcomes = union_labelled(result.outcomes, "publisher").drop("indicator", "reference_date")
+    return missed.join(outcomes, ["publisher", "entry_id"]).select(
+        "publisher",
+        "entry_id",
+        "indicator",
+        "release_date",
+        "reference_date",
+        F.datediff(F.lit(run_day), "release_date").alias("days_late"),
+        "last_date",
+        "status",
+        "body",
+    )
+
+
+def daily_fetch_list(
+    spark: SparkSession, data_dir: str, run_day: date = DEFAULT_RUN_DAY, output_dir: str | None = None
+) -> DataFrame:
     """The series, tables, bulletins and workbooks to fetch for the indicators that are due and not logged yet."""
-    landing = Landing(spark, data_dir)
-    log = landing["publication_log"].where(F.col("log_day") == run_day)
-    return fetch_list([publisher(landing, run_day) for publisher in DAILY_PUBLISHERS], log)
+    publishers = [publisher(Landing(spark, data_dir), run_day) for publisher in DAILY_PUBLISHERS]
+    return fetch_list(publishers, Outputs(output_folder(spark, output_dir)))
+
+
+def crime_fetch_list(
+    spark: SparkSession, data_dir: str, run_day: date = DEFAULT_RUN_DAY, output_dir: str | None = None
+) -> DataFrame:
+    """The years of crime counts to fetch for the areas that have not had their report this month."""
+    return fetch_list([Crime(Landing(spark, data_dir), run_day)], Outputs(output_folder(spark, output_dir)))
 
 
 def daily_outbox(

@@ -7,7 +7,8 @@ WITH due AS (
     SELECT publisher, indicator, coalesce(list_aggregate(series_ids, 'string_agg', ','), '')
     FROM due JOIN survey_catalog USING (entry_id) WHERE publisher = 'survey'
     UNION
-    SELECT publisher, due.indicator, table_code FROM due JOIN stats_catalog USING (entry_id) WHERE publisher = 'stats'
+    SELECT publisher, due.indicator, table_code || '/' || variable_codes || '/' || request_path
+    FROM due JOIN stats_catalog USING (entry_id) WHERE publisher = 'stats'
     UNION
     SELECT 'fuel', area || '/' || fuel, area || '/' || unnest(['2025-04-11', '2025-04-14', '2025-04-15', '2025-04-16'])
     FROM (SELECT area, unnest(['diesel_pct', 'gasolina_pct']) AS fuel FROM fuel_listing_dates WHERE is_today)

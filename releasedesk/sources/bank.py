@@ -14,6 +14,9 @@ from releasedesk.operators.skew import Lanes
 from releasedesk.operators.wanted import prefilter
 from releasedesk.sources.catalogs import multiplier
 
+# A depth that no frame reaches: the calendar has fewer days.
+ALL_DATES = 10_000_000
+
 # What an entry's frame replaces; its other columns stay beside the frame.
 _RECIPE = ("series_ids", "series_labels", "multiplier")
 
@@ -37,31 +40,41 @@ _ALIGNED_SERIES = """
 """
 
 
-def bank_frames(entries: DataFrame, points: DataFrame, depth: int | None = None) -> DataFrame:
+def bank_frames(entries: DataFrame, points: DataFrame, depth: int | Column | None = None) -> DataFrame:
     """The frame of every entry whose series all have points: their current values, aligned and scaled.
 
-    With ``depth`` a frame holds only that many latest dates. Each series is then cut before it is handed to
-    its entries, which loses nothing, as what is recent in a frame is recent in its own series.
+    With ``depth``, which may differ by entry, a frame holds only that many latest dates. Each series is then cut
+    as it is handed to its entries, which loses nothing, as what is recent in a frame is recent in its own series.
     """
+    return checked_bank_frames(entries, points, depth).drop("has_values")
+
+
+def checked_bank_frames(entries: DataFrame, points: DataFrame, depth: int | Column | None = None) -> DataFrame:
+    """``bank_frames`` with ``has_values``, which tells whether any value is not null, also beyond the depth."""
     codes = entries.selectExpr("explode(series_ids) AS series_code")
     lanes = Lanes(codes, ["series_code"])
+    recent = latest_first(F.struct("obs_date", "obs_value"), depth if isinstance(depth, int) else None)
     histories = (
         lanes.copy(current_points(prefilter(points, codes, ["series_code"])))
         .groupBy(*lanes.join_keys)
-        .agg(latest_first(F.struct("obs_date", "obs_value"), depth).alias("points"))
-        .selectExpr(*lanes.join_keys, "points.obs_date AS own_dates", "points.obs_value AS unscaled")
+        .agg(recent.alias("points"), F.min(F.abs("obs_value")).alias("smallest"))
     )
-    scaled = F.transform("unscaled", lambda value: finite(value * F.col("multiplier")))
-    part = F.struct("label_pos", "label", "own_dates", scaled.alias("obs_values"))
+    own = F.slice("points", F.lit(1), depth) if isinstance(depth, Column) else F.col("points")
+    scaled = F.transform(own["obs_value"], lambda value: finite(value * F.col("multiplier")))
+    part = F.struct("label_pos", "label", own["obs_date"].alias("own_dates"), scaled.alias("obs_values"))
     described = [name for name in entries.columns if name not in ("entry_id", *_RECIPE)]
     frames = (
         lanes.deal(_labelled_codes(entries), spread_by="entry_id")
         .join(histories, lanes.join_keys)
         .groupBy("entry_id", "label_count")
-        .agg(F.sort_array(F.collect_list(part)).alias("parts"), *(F.expr(f"any_value({n}) {n}") for n in described))
+        .agg(
+            F.sort_array(F.collect_list(part)).alias("parts"),
+            F.bool_or(finite(F.col("smallest") * F.col("multiplier")).isNotNull()).alias("has_values"),
+            *(F.expr(f"any_value({name}) {name}") for name in described),
+        )
         .where("size(parts) <=> label_count")
         .withColumn("dates", F.expr("sort_array(array_distinct(flatten(parts.own_dates)), false)"))
-        .selectExpr("entry_id", *described, "dates", f"{_ALIGNED_SERIES} AS series")
+        .selectExpr("entry_id", *described, "dates", f"{_ALIGNED_SERIES} AS series", "has_values")
     )
     return frames if depth is None else latest_dates(frames, depth)
 

@@ -2,18 +2,46 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from releasedesk.functions.numbers import finite
 from releasedesk.operators.union import union_labelled
 from releasedesk.sources.landing import SCHEMAS, Landing
+from releasedesk.storage.folder import Folder
 
 CATALOG_PUBLISHERS = ("bank", "survey", "stats")
 
+# What the hand-kept catalogs are called in their folder. Each may be a file or a folder of files.
+CATALOG_FILES = {"bank": "bank_catalog.json", "survey": "survey_catalog.json", "stats": "stats_catalog.csv"}
+
 _LISTS = ("series_ids", "series_labels")
 
 
+@dataclass(frozen=True)
+class _LandingWithCatalogFiles(Landing):
+    catalog_dir: str
+
+    def __getitem__(self, table: str) -> DataFrame:
+        publisher = table.removesuffix("_catalog")
+        if publisher not in CATALOG_FILES:
+            return super().__getitem__(table)
+        if publisher == "stats":
+            return read_csv_catalog(self.spark, self.folder(table).path)
+        return read_json_catalog(self.spark, self.folder(table).path, publisher)
+
+    def folder(self, table: str) -> Folder:
+        name = CATALOG_FILES.get(table.removesuffix("_catalog"))
+        return Folder(self.spark, self.catalog_dir) / name if name else super().folder(table)
+
+
+def open_landing(spark: SparkSession, path: str, catalog_dir: str | None = None) -> Landing:
+    """The landed tables, with the ``CATALOG_FILES`` of ``catalog_dir`` as their only catalogs if that is given."""
+    return _LandingWithCatalogFiles(spark, path, catalog_dir) if catalog_dir else Landing(spark, path)
+
+
 def is_complete(catalog: DataFrame) -> Column:
     """Whether none of the entry's fields is null or an empty string."""
     filled = (f"nvl({name}, '') != ''" if kind == "string" else f"{name} IS NOT NULL" for name, kind in catalog.dtypes)
@@ -58,11 +86,20 @@ def multiplier() -> Column:
 
 
 def read_json_catalog(spark: SparkSession, path: str, publisher: str) -> DataFrame:
-    """Read files that each hold a list of entries. Codes and labels may be lists or lists written as text."""
+    """Read files that each hold a list of entries. Codes and labels may be lists or lists written as text.
+
+    A file that is no JSON list fails the read. An entry with a value of the wrong type, such as a multiplier in
+    words, only loses its series: it is then reported instead of going out with a guess, and stops no other.
+    """
     # Read as a string, a real list gives its JSON text, so both spellings take the same way from there.
     schema = SCHEMAS[f"{publisher}_catalog"].replace("ARRAY<STRING>", "STRING")
-    entries = spark.read.json(path, schema=schema, multiLine=True, mode="FAILFAST")
-    return entries.withColumns({name: F.from_json(name, "array<string>") for name in _LISTS})
+    # Some editors put a byte order mark in front of a file.
+    texts = F.from_json(F.ltrim("value", F.lit("\ufeff")), "array<string>", {"mode": "FAILFAST"})
+    entry = F.from_json("text", f"{schema}, mistyped STRING", {"columnNameOfCorruptRecord": "mistyped"})
+    files = spark.read.text(path, wholetext=True)
+    entries = files.select(F.explode(texts).alias("text")).select(F.inline(F.array(entry)))
+    lists = {name: F.when(F.isnull("mistyped"), F.from_json(name, "array<string>")) for name in _LISTS}
+    return entries.withColumns(lists).drop("mistyped")
 
 
 def read_csv_catalog(spark: SparkSession, path: str) -> DataFrame:

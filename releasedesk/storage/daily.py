@@ -9,7 +9,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from releasedesk.storage.files import no_rows, parquet_writer
+from releasedesk.storage.files import no_rows, parquet_writer, read_parquet
 from releasedesk.storage.folder import Folder
 
 
@@ -45,3 +45,30 @@ class DailyTable:
     def append_day(self, day: date, rows: DataFrame) -> None:
         """``append_new`` for rows that all belong to one day."""
         self.append_new(rows.withColumn("log_day", F.lit(day)), [day])
+
+
+@dataclass(frozen=True)
+class RunTable:
+    """Keeps the rows of every run, under its ``log_day`` and its ``run_no`` within that day."""
+
+    folder: Folder
+    schema: str
+
+    def append(self, day: date, rows: DataFrame) -> DataFrame:
+        """Store the rows of a new run, all or none, and return them as stored."""
+        run = self.folder / f"log_day={day}" / f"run_no={max(self._runs(str(day)), default=0) + 1}"
+        with run.built_aside() as draft:
+            parquet_writer(rows.select(*no_rows(self.folder.spark, self.schema).columns)).save(draft.path)
+        return read_parquet(self.folder.spark, self.schema, [run.path])
+
+    def read(self, days: Collection[date] | None = None) -> DataFrame:
+        """The rows of all finished runs of the given days, or of all."""
+        wanted = self.folder.partition_values("log_day") if days is None else map(str, days)
+        paths = [(self.folder / f"log_day={day}/run_no={run}").path for day in wanted for run in self._runs(day)]
+        schema = f"{self.schema}, log_day DATE, run_no INT"
+        if not paths:
+            return no_rows(self.folder.spark, schema)
+        return self.folder.spark.read.schema(schema).option("basePath", self.folder.path).parquet(*paths)
+
+    def _runs(self, day: str) -> list[int]:
+        return [int(run) for run in (self.folder / f"log_day={day}").partition_values("run_no") if run.isdigit()]

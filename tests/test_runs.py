@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import re
 import shutil
 from collections import Counter
 from datetime import date, datetime, timedelta
 from pathlib import Path
+from xml.etree import ElementTree
 
 import pytest
 from pyspark.sql import functions as F
@@ -17,7 +19,7 @@ from releasedesk.plans.publishers.fuel import Fuel
 from releasedesk.plans.release_run import run_publishers
 from releasedesk.plans.reports import bank
 from releasedesk.plans.reports.figures import labelled
-from releasedesk.queries import reports, runs, sql
+from releasedesk.queries import charts, reports, runs, sql
 from releasedesk.sources.fuel import BULLETIN_KEY, FIGURES
 from releasedesk.sources.landing import SCHEMAS, Landing
 from releasedesk.storage.daily import DailyTable
@@ -95,12 +97,15 @@ def test_the_fuel_history_takes_the_bulletins_of_the_areas_that_were_read(odd_di
     assert_same_rows(rows_of(snapshot), run_sql(odd_dir, exported)[1])
 
 
-def test_a_second_run_publishes_nothing_and_changes_no_file(spark, odd_dir, finished):
+def test_a_second_run_publishes_nothing_and_only_adds_its_outcomes(spark, odd_dir, finished):
     folder = finished[0].folder
     before = files_in(folder.path)
     summary = summarise(spark, run_daily(spark, odd_dir, folder.path, RUN_DAY))
     assert {row.published for row in summary.collect()} == {0}
-    assert files_in(folder.path) == before
+    assert files_in(folder.path) == before | files_in((folder / f"outcomes/log_day={RUN_DAY}/run_no=2").path)
+    stored = finished[0].outcomes.read()
+    assert rows_of(stored.where("run_no = 1").drop("log_day", "run_no")) == rows_of(finished[1].recorded)
+    assert stored.count() == 2 * finished[1].recorded.count()
 
 
 @pytest.mark.parametrize(
@@ -196,6 +201,43 @@ def test_robberies_go_out_once_a_month_and_january_expects_december(spark, folde
     assert Outputs(folder).chart_points.read().count() == 24
 
 
+def test_a_damaged_log_file_stops_no_run_and_an_edited_one_still_bars_its_area(spark, odd_dir, folder):
+    log = Outputs(folder).log
+    log.day_folder(date(2025, 4, 2)).write_text("edited.csv", "publisher,indicator,posted\r\ncrime,Sul/roubos,true\r\n")
+    # Made up and deliberately cut off.
+    log.day_folder(RUN_DAY).write_text("cut.csv", "publisher,indicator,posted\ncrime,Nula/roubos,true\ncrime,Nor")
+    statuses = dict(rows_of(runs.crime_release_run(spark, odd_dir, RUN_DAY, folder.path), "area", "status"))
+    assert (statuses["Sul"], statuses["Nula"]) == ("already", "published")
+    areas = {row.request.split("/")[0] for row in runs.crime_fetch_list(spark, odd_dir, RUN_DAY, folder.path).collect()}
+    assert areas == {area for area, status in statuses.items() if status in ("no_data", "stale")}
+
+
+def test_nothing_is_fetched_for_what_a_run_has_published(spark, odd_dir, finished):
+    def bulletins(output_dir):
+        return rows_of(runs.daily_fetch_list(spark, odd_dir, RUN_DAY, output_dir).where("request LIKE 'Curta/%'"))
+
+    assert bulletins(None) == [("fuel", f"Curta/2025-04-{day}", 2) for day in (11, 14, 15, 16)]
+    assert bulletins(finished[0].folder.path) == []
+
+
+def test_vehicle_and_credit_posts_say_which_way_each_figure_went(finished):
+    bodies = dict(rows_of(finished[0].reports.read(), "indicator", "body"))
+    assert len(re.findall(r"alta de \+|queda de (?:-|N/A)", bodies["Sul/veiculos"])) == 10
+    assert len(re.findall(r"Alta de \+|Baixa de ", bodies["Crédito"])) == 4
+
+
+def test_one_absurd_figure_costs_no_chart_and_no_point(spark, folder, tmp_path):
+    # Made up and deliberately absurd.
+    gaps = {"Sul": "99999999999%", "Norte": "-3%"}
+    listings = [("fuel_listing", area, MORNING, landed.fuel_listing(f"{RUN_DAY:%d/%m/%Y}")) for area in gaps]
+    pages = [(area, RUN_DAY, MORNING, landed.bulletin(gap, "R$1", "2%", "R$1")) for area, gap in gaps.items()]
+    history = [(area, day, 1.0, 1.0, 1.0, 1.0) for area in gaps for day in landed.weekdays(3)[:2]]
+    data_dir = write_landing(tmp_path, site_pages=numbered(listings), fuel_pages=numbered(pages), fuel_gap=history)
+    for drawn in (runs.daily_outbox(spark, data_dir, RUN_DAY, folder.path), charts.chart_images(spark, data_dir)):
+        lines = [ElementTree.fromstring(row.image).find(".//{*}path") for row in drawn.collect()]
+        assert [len(re.findall("[ML]", line.get("d"))) for line in lines] == [3] * 4
+
+
 def test_monthly_and_daily_publishers_cannot_share_a_run(spark, odd_dir, folder):
     landing = Landing(spark, odd_dir)
     with pytest.raises(ValueError, match="how often"):
