@@ -13,21 +13,20 @@ from releasedesk.queries.index import all_queries
 from tests.support import assert_matches_sql
 
 
-@pytest.fixture(scope="module")
-def comparisons(request, spark, data_root, odd_dir) -> Iterator[dict[tuple[str, str], Future]]:
+@pytest.fixture(scope="module", params=["generated", "odd"])
+def comparisons(request, spark, odd_dir) -> Iterator[dict[str, Future]]:
     """Start the selected comparisons side by side; on small tables a single one leaves most cores idle."""
-    folders = {"generated": str(data_root / "sf0.01"), "odd": odd_dir}
+    folder = odd_dir if request.param == "odd" else str(request.getfixturevalue("data_root") / "sf0.01")
 
-    def compare(name: str, tables: str) -> None:
-        assert_matches_sql(all_queries()[name](spark, folders[tables]), sql.statement(name), folders[tables])
+    def compare(name: str) -> None:
+        assert_matches_sql(all_queries()[name](spark, folder), sql.statement(name), folder)
 
-    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
     pool = JobPool(spark, threads=4)
-    yield {(case["name"], case["tables"]): pool.submit(compare, **case) for case in selected}
+    yield {case["name"]: pool.submit(compare, case["name"]) for case in cases if case["comparisons"] == request.param}
     pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("tables", ["generated", "odd"])
 @pytest.mark.parametrize("name", sql.stated_queries())
-def test_query_matches_its_statement(comparisons, name, tables):
-    comparisons[name, tables].result()
+def test_query_matches_its_statement(comparisons, name):
+    comparisons[name].result()
