@@ -8,8 +8,6 @@ _SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
-    # Lets Spark drop a checkpoint's files once no DataFrame refers to them.
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a Python call site for every column operation dominates the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A megabyte of compressed pages is seconds of parsing, so idle cores get a share of much less than that.
