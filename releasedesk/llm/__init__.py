@@ -8,5 +8,5 @@ import sys
 
 from pyspark import cloudpickle
 
-# Task functions travel with their jobs, so executors need numpy, pandas and pyarrow but not this package.
+# Task functions travel with their jobs, so executors need numpy, pandas, pyarrow and xxhash but not this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

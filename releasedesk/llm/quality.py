@@ -25,11 +25,15 @@ class QualityRule:
     A quantile of trusted text, unlike one of the corpus, does not move with the amount of junk or with a large group
     of copies. The margin keeps the clean documents above that quantile. One trusted text in ``held_out_of`` is left
     out of training for this, because a model finds the texts that it was trained on too likely.
+
+    A document may exceed the limit by ``allowance`` nats over its whole length, which is what one long number or
+    foreign name costs. Without that, such a word alone would condemn a short text.
     """
 
     order: int = 5
     quantile: float = 0.9
     margin: float = 1.5
+    allowance: float = 40.0
     held_out_of: int = 5
 
     def __post_init__(self) -> None:
@@ -48,7 +52,7 @@ def classify_quality(docs: DataFrame, trusted: DataFrame, rule: QualityRule = Qu
     Returns a row for each input row: ``row_key``, ``doc_id``, ``language``, ``n_symbols``, ``perplexity``, its
     ``percentile`` among all documents of the language (0 to 1, higher is worse), ``perplexity_limit`` and ``kept``.
 
-    A null or blank text is rejected. Any other is kept if its perplexity is at most the limit, or if its language
+    A null or blank text is rejected. Any other is kept if it is within limit and allowance, or if its language
     has too little trusted text for a model and a limit; those are null then. Equal texts of a language and repeated
     rows are judged alike. A null id is never trusted.
     """
@@ -64,6 +68,7 @@ def classify_quality(docs: DataFrame, trusted: DataFrame, rule: QualityRule = Qu
         scores = scores.withColumn("bin", F.coalesce(F.ceil(F.log("perplexity") * _BINS_PER_NAT), F.lit(-1)))
         held_out = scores.where(is_held_out & (F.col("n_symbols") > 1)).join(ids, is_trusted, "left_semi")
         judged = join_groups(scores, _histogram(scores, held_out, rule), ["language", "bin"], spread_by="row_key")
+        is_within_limit = f"n_symbols * ln(perplexity / perplexity_limit) <= {rule.allowance}"
         return keep(
             judged.selectExpr(
                 "row_key",
@@ -73,7 +78,7 @@ def classify_quality(docs: DataFrame, trusted: DataFrame, rule: QualityRule = Qu
                 "perplexity",
                 "percentile",
                 "perplexity_limit",
-                "n_symbols > 1 AND nvl(perplexity <= perplexity_limit, true) AS kept",
+                f"n_symbols > 1 AND nvl({is_within_limit}, true) AS kept",
             )
         )
 

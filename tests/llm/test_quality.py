@@ -91,7 +91,7 @@ def test_sharded_perplexities_equal_the_textbook_ones(many_partitions, order):
 
 
 def test_clean_text_stays_and_junk_goes_even_if_junk_and_copies_are_most_of_the_corpus(spark):
-    clean = [prose(seed, 150) for seed in range(200)]
+    clean = [prose(seed, 150) for seed in range(199)] + ["kalo mine Zürich tura."]
     copies = [with_words_replaced(clean[0], 1, seed) for seed in range(300)]
     # Deliberately spoilt text: shouting, symbols, separators and stuttering.
     spoilers = [lambda w: f"{w.upper()}!!", lambda w: f"{w}###", lambda w: f"{w} |", lambda w: f"{w} {w} {w}"]
@@ -99,7 +99,7 @@ def test_clean_text_stays_and_junk_goes_even_if_junk_and_copies_are_most_of_the_
     trusted = spark.range(100).union(spark.range(200, 350)).toDF("doc_id")
     judged = rows_of(classify_quality(documents(spark, clean + copies + junk), trusted), "doc_id", "kept", "percentile")
     assert [kept for _, kept, _ in judged] == [True] * 500 + [False] * 400
-    assert max(percentile for *_, percentile in judged[:500]) == pytest.approx(5 / 9)
+    assert max(percentile for *_, percentile in judged[:199] + judged[200:500]) == pytest.approx(499 / 900)
 
 
 def test_without_trusted_text_only_blank_documents_go(spark):
