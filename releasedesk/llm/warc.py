@@ -26,6 +26,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from releasedesk.llm import warc_format
 from releasedesk.operators.skew import join_groups, shuffle_partitions
+from releasedesk.storage.folder import Folder
 from releasedesk.storage.scratch import pin_as_table, scratch_scope
 
 # The time of a capture whose time is unknown.
@@ -118,12 +119,13 @@ def write_archives(records: DataFrame, folder: str, archive_bytes: int = 2**30)
     Tasks write hidden drafts. Only those of the attempts that Spark commits get their name afterwards, so a lost
     or repeated task leaves no visible archive. Control characters in a url are percent-encoded.
     """
+    folder = Folder(records.sparkSession, folder).address()
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         slices = (batch[start : start + 256] for batch in batches for start in range(0, len(batch), 256))
         captures = chain.from_iterable(rows.to_pylist() for rows in slices)
         for first in captures:
-            archive = f"{folder.rstrip('/')}/{uuid4().hex}.warc.gz"
+            archive = f"{folder}/{uuid4().hex}.warc.gz"
             count, size = _write_draft(archive, chain([first], captures), archive_bytes)
             yield pa.record_batch({"archive": [archive], "records": [count], "bytes": [size]})
 
@@ -180,7 +182,7 @@ def _with_originals(captures: DataFrame, originals: DataFrame) -> DataFrame:
 
 
 def _located(address: str) -> tuple[fs.FileSystem, str]:
-    if address.startswith("file:") or "://" not in address:
+    if address.startswith(("file:", "/")):
         return fs.LocalFileSystem(), address.removeprefix("file://").removeprefix("file:")
     return fs.FileSystem.from_uri(address.replace("s3a://", "s3://", 1))
 
