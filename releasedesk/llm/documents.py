@@ -4,6 +4,7 @@ A document is a row with a ``doc_id`` and a ``text``, and for some operators a `
 
 - A null text is an empty text. A null language or source is a language or source of its own.
 - An id may be null or occur twice. Rows are told apart by ``row_key``, and rows with equal keys are *repeats*.
+  That is exact for rows with different ids, and rests on a 64-bit hash only among the rows of one id.
 - Operators select the columns that they read before they add any, so no other column can clash with theirs.
 - An empty table gives an empty result with the usual columns.
 """

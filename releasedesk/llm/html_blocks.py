@@ -22,6 +22,8 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"?|'[^']*+'?|\S*+))?""")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+# Classes such as "has-sidebar" or "tag-social" say what an element has or is about, not what it is.
+_DESCRIPTIVE_CLASS = re.compile(r"(?<!\S)(?:has|with|no|tag|category)[-_]\S*")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _LONG_REFERENCE = re.compile(r"&#0*([0-9]{8})[0-9]*")
 
@@ -162,7 +164,7 @@ class _Reader:
     def finish(self) -> Page:
         """Drop the furniture.
 
-        A wrapper that is only named like it, such as "with-sidebar", is none if the headline is inside it, and of an
+        A wrapper that is only named like it, such as "sidebar-layout", is none if the headline is inside it, and of an
         article's own header the headline stays.
         """
         self._end_block()
@@ -197,7 +199,7 @@ def _described(attributes: str) -> tuple[str, bool, bool]:
     """An element's first class without digits, whether its names mark it as furniture, and whether it is hidden."""
     values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
     classes = values.get("class", "")
-    words = _NAME_WORD.findall(f"{classes} {values.get('id', '')} {values.get('role', '')}")
+    words = _NAME_WORD.findall(f"{_DESCRIPTIVE_CLASS.sub('', classes)} {values.get('id', '')} {values.get('role', '')}")
     return (
         "".join(_NAME_WORD.findall(classes.lstrip().partition(" ")[0])),
         not _FURNITURE_WORDS.isdisjoint(map(str.lower, words)),

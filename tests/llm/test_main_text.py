@@ -29,7 +29,7 @@ LAYOUTS = {
         f"<footer>{prose(8, 400)}</footer>"
     ),
     "named divs": (
-        f'<div class="page with-sidebar"><div class=topNav>{MENU}</div><div class="post">{ARTICLE}'
+        f'<div class="sidebar-layout"><div class=topNav>{MENU}</div><div class="post">{ARTICLE}'
         f'<div class="ad-slot"><p>{prose(7, 200)}</p></div></div><div ID="Sidebar"><p>{prose(8, 300)}</div></div>'
     ),
     "nameless divs": (
@@ -60,6 +60,7 @@ def test_the_article_is_found_in_each_layout(layout):
         ("<P>in<B>line<br>break<p>next</b></i></div>", ["inline break", "next"]),
         ('<script>"</p><p>x"</script><style>p{}</style><!-- <p>y --><p title="a>b">z<svg><text>w</svg>', ["z"]),
         ("<p>see <a href=/x>this</a> page, too<span style='display: none'>not</span>", ["see this page, too"]),
+        ('<div class="post tag-social has-comments"><p>text</p></div>', ["text"]),
         ("<pre><span class=comment># kept</span></pre>", ["# kept"]),
         ("<article><h1>Oh</h1><p>Hi</p></article><div>A notice that is longer, and has commas.</div>", ["Oh", "Hi"]),
         (f"<div><p>{BLOCKS[1]}<p>{BLOCKS[4]}</div><article>Next</article>", [BLOCKS[1], BLOCKS[4]]),
