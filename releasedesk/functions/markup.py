@@ -6,7 +6,6 @@ close every element and never nest one in another of the same tag.
 
 from __future__ import annotations
 
-import json
 import re
 from dataclasses import dataclass
 from html import unescape
@@ -26,9 +25,11 @@ _TAG = rf"<[A-Za-z/!]{_REST_OF_TAG}"
 _UP_TO_ATTRIBUTE = r'(?>[^>"]*"[^"]*")*?[^>"]*?\s'
 _HIDDEN = r"(?s)<(?:!--.*?-->|script\b.*?</script>|style\b.*?</style>)"
 
-# Spark searches a constant map from its start, so the long-established names come first.
-_NAMES = dict.fromkeys([*(f"{name};" for name in entitydefs), *(name for name in html5 if name.endswith(";"))])
-_NAMED_ENTITIES = json.dumps({f"&{name}": html5[name] for name in _NAMES}, ensure_ascii=False, separators=(",", ":"))
+# Every named entity followed by its characters, in one text: a plan carries that far more cheaply than a map of two
+# thousand entries. It is searched from its end, so the long-established names come last.
+_BETWEEN_ENTITIES = "\x01"
+_NAMES = sorted((name for name in html5 if name.endswith(";")), key=lambda name: name[:-1] in entitydefs)
+_NAMED_ENTITIES = "".join(f"{_BETWEEN_ENTITIES}&{name}{html5[name]}" for name in _NAMES)
 # HTML reads the numbers 128 to 159 as Windows-1252 does, so 150 is the en dash.
 _CONTROLS = "".join(map(chr, range(128, 160)))
 _WINDOWS_CHARACTERS = "".join(unescape(f"&#{ord(control)};") for control in _CONTROLS)
@@ -118,7 +119,10 @@ def _decode_piece(piece: Column) -> Column:
         piece.rlike("^&#[xX]0*[0-9a-fA-F]{1,5};"), F.conv(digits, 16, 16)
     )
     numbered = F.translate(F.decode(F.unhex(F.lpad(code_point, 8, "0")), "UTF-32"), _CONTROLS, _WINDOWS_CHARACTERS)
-    named = F.from_json(F.lit(_NAMED_ENTITIES), "map<string,string>")[piece]
+    # After an unknown name comes the whole text, which starts with a separator and so matches nothing.
+    after_name = F.call_function("substring_index", F.lit(_NAMED_ENTITIES), piece, F.lit(-1))
+    characters = F.regexp_extract_all(F.left(after_name, F.lit(2)), F.lit(f"^[^{_BETWEEN_ENTITIES}]+"), 0)
+    named = F.when(piece.endswith(";"), F.get(characters, 0))
     return F.when(piece.startswith("&"), F.coalesce(numbered, named, piece)).otherwise(piece)
 
 
