@@ -67,8 +67,8 @@ def sign_colour(value: Column) -> Column:
 def as_points(shaped: DataFrame, style: Style, marks: Sequence[Mark]) -> DataFrame:
     """A row of ``CHART_KEY`` and ``POINT_SCHEMA`` for each mark of each row.
 
-    ``shaped`` has the key and ``obs_date``, and may have its own ``tick_label`` and ``panel``. The points
-    of a line get no ``tick_label``, as its axis follows from its first and last date.
+    ``shaped`` has the key and ``obs_date``, and may have its own ``tick_label`` and ``panel``, and an ``entry_id``
+    that the points keep. Those of a line get no ``tick_label``, as its axis follows from its first and last date.
     """
     own = shaped.columns
     tick_label = "date_format(obs_date, 'MMM/yy')" if style in BAR_STYLES else "string(NULL)"
@@ -76,6 +76,7 @@ def as_points(shaped: DataFrame, style: Style, marks: Sequence[Mark]) -> DataFra
     palette = f"elt(pmod(mark.series_no - 1, {len(_PALETTE)}) + 1, {', '.join(map(repr, _PALETTE))})"
     return shaped.withColumn("mark", F.explode(fields)).selectExpr(
         *CHART_KEY,
+        *({"entry_id"} & set(own)),
         f"'{style}' AS style",
         "obs_date",
         "tick_label" if "tick_label" in own else f"{tick_label} AS tick_label",

@@ -32,8 +32,8 @@ def all_posts(landing: Landing, run_day: date, with_images: bool = False) -> Dat
     publishers = [kind(landing, run_day) for kind in ALL_PUBLISHERS]
     with JobPool(landing.spark, threads=len(publishers)) as pool:
         drafts = {each.name: pool.submit(_one_post_per_indicator, each, with_images) for each in publishers}
-    posts = union_labelled({name: draft.result() for name, draft in drafts.items()}, "publisher")
-    texts = posts.select("publisher", *POST_COLUMNS)
+    posts = {name: draft.result() for name, draft in drafts.items()}
+    texts = union_labelled(posts, "publisher").select("publisher", *POST_COLUMNS)
     return illustrate(texts, chart_points(publishers, posts)) if with_images else texts
 
 

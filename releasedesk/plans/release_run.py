@@ -80,8 +80,9 @@ def run_publishers(
         outcomes = {}
         if running := [each for each in publishers if each.name not in failures]:
             posts = {each.name: drafts[each.name].result() for each in running}
-            settled = keep(settle(_in_turn(posts), log))
-            outcomes = _publish(running, posts, settled, outputs)
+            steps = [lambda: keep(settle(_in_turn(posts), log)), lambda: chart_points(running, posts)]
+            settled, points = side_by_side(spark, steps)
+            outcomes = _publish(running, settled, points, outputs)
             records.append(settled)
         _deliver_and_log(outputs, first.run_day, deliver)
     return RunResult(outcomes, failures, outputs.outcomes.append(first.run_day, union_all(records)))
@@ -116,14 +117,15 @@ def settle(posts: DataFrame, log: DataFrame) -> DataFrame:
     )
 
 
-def chart_points(publishers: Sequence[Publisher], posts: DataFrame) -> DataFrame:
-    """The chart points of posts that carry their ``publisher`` and their frame."""
+def chart_points(publishers: Sequence[Publisher], posts: Mapping[str, DataFrame]) -> DataFrame:
+    """The chart points of those of each publisher's posts that carry their frame."""
 
     def points_of(publisher: Publisher) -> DataFrame:
-        own = posts.where(F.col("publisher") == publisher.name)
-        return publisher.chart_points(own.select(*CHART_KEY, *publisher.chart_columns, *FRAME_COLUMNS))
+        own = posts[publisher.name].where("dates IS NOT NULL").withColumn("publisher", F.lit(publisher.name))
+        read = {*CHART_KEY, "entry_id", *publisher.chart_columns, *FRAME_COLUMNS}
+        return publisher.chart_points(own.select(*(name for name in own.columns if name in read)))
 
-    return union_all(side_by_side(posts.sparkSession, [partial(points_of, each) for each in publishers]))
+    return union_all(side_by_side(publishers[0].landing.spark, [partial(points_of, each) for each in publishers]))
 
 
 def _logged_indicators(publisher: Publisher, outputs: Outputs) -> DataFrame:
@@ -150,7 +152,9 @@ def _draft(publisher: Publisher, outputs: Outputs, logged: Future[DataFrame] | N
     drafts = posts.select(*columns, *entry_id, publisher.hold().alias("hold"))
     _logger.info("Drafting the posts of %s", publisher.name)
     content = {name: F.when(F.isnull("hold"), F.col(name)) for name in ("body", *FRAME_COLUMNS)}
-    return pin_as_table(drafts.withColumns(content))
+    drafts = drafts.withColumns(content)
+    # In this order, the scan for one kind of chart skips the pages of the others.
+    return pin_as_table(drafts.sortWithinPartitions(*publisher.chart_columns) if publisher.chart_columns else drafts)
 
 
 def _in_turn(posts: Mapping[str, DataFrame]) -> DataFrame:
@@ -161,7 +165,7 @@ def _in_turn(posts: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def _publish(
-    publishers: Sequence[Publisher], posts: Mapping[str, DataFrame], settled: DataFrame, outputs: Outputs
+    publishers: Sequence[Publisher], settled: DataFrame, points: DataFrame, outputs: Outputs
 ) -> dict[str, DataFrame]:
     """Store what goes out and return each publisher's outcomes."""
     outcomes = {
@@ -171,10 +175,8 @@ def _publish(
     published, day = settled.where(F.col("status") == PUBLISHED), publishers[0].run_day
     if not published.isEmpty():
         _logger.info("Storing the chart points and reports of %s", day)
-        claim = "struct(publisher, indicator, entry_id) AS claim"
-        drafts = union_labelled(posts, "publisher").where("hold IS NULL").selectExpr("*", claim)
-        framed = drafts.join(published.selectExpr(claim), "claim", "left_semi")
-        outputs.chart_points.append_day(day, chart_points(publishers, framed))
+        claim = F.struct(*CHART_KEY, "entry_id").alias("claim")
+        outputs.chart_points.append_day(day, points.select("*", claim).join(published.select(claim), "claim", "semi"))
         outputs.reports.append_day(day, published)
     for each in publishers:
         each.save_state(outputs, outcomes[each.name])
