@@ -50,10 +50,10 @@ def point_lists(current: DataFrame, keys: Sequence[str], depth: int | None = Non
 
 
 def merge_points(stored: DataFrame, new: DataFrame, keys: Sequence[str], depth: int | None = None) -> DataFrame:
-    """Unite each key's stored and new ``point_lists``; the latest fetch of a date wins, whichever side it is on."""
+    """Unite each new key's ``point_lists`` with its stored one; the latest fetch of a date wins, on either side."""
     united = one_per_date(F.expr("flatten(array_compact(array(stored.points, new.points)))"))
     points = united if depth is None else F.slice(united, 1, depth)
-    return _side_by_side(stored, new, keys).select(*keys, points.alias("points"))
+    return _side_by_side(stored, new, keys, "right").select(*keys, points.alias("points"))
 
 
 def row_changes(old: DataFrame, new: DataFrame) -> DataFrame:
@@ -70,6 +70,6 @@ def row_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     )
 
 
-def _side_by_side(stored: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _side_by_side(stored: DataFrame, new: DataFrame, keys: Sequence[str], how: str = "full") -> DataFrame:
     values = F.struct(*(name for name in new.columns if name not in keys))
-    return stored.select(*keys, values.alias("stored")).join(new.select(*keys, values.alias("new")), list(keys), "full")
+    return stored.select(*keys, values.alias("stored")).join(new.select(*keys, values.alias("new")), list(keys), how)

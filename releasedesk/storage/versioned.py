@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from releasedesk.jobs import side_by_side
 from releasedesk.operators.merge import upsert
 from releasedesk.operators.union import union_all
-from releasedesk.operators.wanted import prefilter, restrict
+from releasedesk.operators.wanted import prefilter
 from releasedesk.storage.files import csv_reader, csv_writer, no_rows, parquet_writer, read_parquet
 from releasedesk.storage.folder import Folder
 
@@ -189,9 +189,8 @@ class LayeredTable(_Versioned):
     keys: Sequence[str]
 
     def read(self, wanted: DataFrame | None = None) -> DataFrame:
-        """All rows, or those whose key occurs in ``wanted``; the others then end at the scan."""
-        rows = self._newest(self._layers(), wanted)
-        return rows if wanted is None else restrict(rows, wanted, self.keys)
+        """All rows, or those whose key occurs in ``wanted`` and few others, for a later join to drop."""
+        return self._newest(self._layers(), wanted)
 
     def put(self, rows: DataFrame) -> None:
         """Insert or replace these rows, which hold each key once."""
