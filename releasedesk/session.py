@@ -16,6 +16,14 @@ _SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     # With a class loader per session, every started stream would compile all its classes again.
     "spark.sql.artifact.isolation.enabled": "false",
+    # Spark describes a plan anew after every stage, even with its web page off.
+    "spark.sql.ui.explainMode": "simple",
+}
+_LOCAL_SETTINGS = {
+    # All tasks share one JVM, where throughput matters more than short pauses.
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
+    # A local file opens at no cost, so even a small one is worth dividing between the cores.
+    "spark.sql.files.openCostInBytes": "256k",
 }
 
 
@@ -27,4 +35,5 @@ def build_session(local_cores: int | None = None, settings: dict[str, str] | Non
     builder = SparkSession.builder.appName("releasedesk").config(map=_SETTINGS)
     if local_cores:
         builder = builder.master(f"local[{local_cores}]").config("spark.sql.shuffle.partitions", local_cores)
+        builder = builder.config(map=_LOCAL_SETTINGS)
     return builder.config(map=settings or {}).getOrCreate()
