@@ -15,7 +15,7 @@ from releasedesk.sources.landing import SCHEMAS, Landing
 from releasedesk.storage import scratch
 from releasedesk.storage.versioned import PartitionedTable
 from tests.landed import EARLIER, LAST_MONTH, MORNING, RUN_DAY, monthly_points, months, numbered, write_landing
-from tests.support import assert_matches_sql, files_in, rows_of
+from tests.support import assert_matches_sql, assert_same_rows, files_in, rows_of, run_sql
 
 
 def minute(number: int) -> datetime:
@@ -79,3 +79,14 @@ def test_a_batch_gives_its_changes_once_even_if_it_stops_or_repeats(spark, folde
     written = files_in(folder.path)
     assert rows_of(documents.observations_change_feed(spark, data_dir, RUN_DAY, folder.path)) == expected
     assert files_in(folder.path) == written
+
+
+def test_the_feed_is_the_difference_of_two_full_loads_for_all_publishers(spark, data_root):
+    data_dir, load = str(data_root / "sf0.01"), sql.statement("observations_load")
+    fetched = [table for table, schema in SCHEMAS.items() if "fetched_at" in schema]
+    earlier = ", ".join(f"{table} AS (FROM main.{table} WHERE fetched_at < DATE '{RUN_DAY}')" for table in fetched)
+    old, new = (Counter(run_sql(data_dir, statement)[1]) for statement in (f"WITH {earlier} FROM ({load})", load))
+    differences = {"added": new - old, "removed": old - new}
+    expected = [(*row, change, copies) for change, rows in differences.items() for row, copies in rows.items()]
+    assert len({row[0] for row in expected}) >= 4
+    assert_same_rows(rows_of(documents.observations_change_feed(spark, data_dir)), expected)
