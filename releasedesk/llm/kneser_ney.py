@@ -10,10 +10,10 @@ n-grams are joined with the table, which is sharded by n-gram, and the block get
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import reduce
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from releasedesk.llm.batches import offsets_of, text_slices
 from releasedesk.llm.byte_grams import (
     ALPHABET_SIZE,
+    END,
     MAX_ORDER,
     START,
     gram_windows,
@@ -38,6 +39,8 @@ from releasedesk.storage.scratch import pin_as_table, scratch_scope
 
 # Bytes of text that are spelt and compressed at once.
 _SLICE_BYTES = 2**22
+# What a row costs a block beside its text.
+_ROW_BYTES = 64
 # The discounts of counts of 1, 2 and more where the counts of counts give none, as with very little text.
 FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 
@@ -92,7 +95,8 @@ def perplexities(docs: DataFrame, model: LanguageModel, block_bytes: int = 2**26
     """Give every row its ``row_key``, ``language``, ``n_symbols`` and ``perplexity`` per symbol.
 
     A null or blank text has one symbol, its end. A language without a model has the perplexity null.
-    A task holds one block of about ``block_bytes`` of text, compressed, and the model rows for it.
+    A task holds one block of about ``block_bytes`` of text, compressed, and the model rows for it. Every block
+    asks for all common n-grams again, so smaller blocks make a larger join.
     """
     order = model.order
 
@@ -153,8 +157,10 @@ class _Scorer:
 def _top_counts(trusted: DataFrame, order: int) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for (name,), rows in _groups(batch, ["language"]):
-                streams = (symbol_stream(part["text"], order) for part in text_slices([rows], _SLICE_BYTES))
+            batch = batch.sort_by("language")
+            for start, end in pairwise(_run_bounds(batch["language"])):
+                name, parts = batch["language"][start], text_slices([batch[start:end]], _SLICE_BYTES)
+                streams = (symbol_stream(part["text"], order) for part in parts)
                 counts = _gram_counts(streams, order)
                 yield from counts.add_column(0, "language", pa.repeat(name, len(counts))).to_batches()
 
@@ -190,23 +196,24 @@ def _chunks(docs: DataFrame, order: int, block_bytes: int) -> DataFrame:
 
     def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, _SLICE_BYTES):
-            groups = list(_groups(batch, ["language", "block"]))
-            streams = [symbol_stream(rows["text"], order) for _, rows in groups]
-            row_keys = pa.concat_arrays([rows["row_key"] for _, rows in groups])
+            batch = batch.sort_by([("language", "ascending"), ("block", "ascending")])
+            bounds = _run_bounds(batch["language"], batch["block"])
+            stream = symbol_stream(batch["text"], order)
+            pieces = np.split(stream, np.flatnonzero(stream == END)[bounds[1:-1] - 1] + 1)
             yield pa.record_batch(
                 {
-                    "language": [name for (name, _), _ in groups],
-                    "block": [block for (_, block), _ in groups],
-                    "row_keys": pa.ListArray.from_arrays(offsets_of([len(rows) for _, rows in groups]), row_keys),
-                    "size": list(map(len, streams)),
-                    "stream": [pa.compress(stream, "zstd", asbytes=True) for stream in streams],
+                    "language": batch["language"].take(bounds[:-1]),
+                    "block": batch["block"].take(bounds[:-1]),
+                    "row_keys": pa.ListArray.from_arrays(bounds, batch["row_key"]),
+                    "size": list(map(len, pieces)),
+                    "stream": [pa.compress(piece, "zstd", asbytes=True) for piece in pieces],
                 }
             )
 
     texts = docs.select(row_key(docs), language(), whole_text())
-    mean_bytes = math.ceil(texts.agg(F.avg(F.octet_length("text") + 64)).first()[0] or 1)
-    languages = texts.groupBy("language").agg(F.count("*").alias("members"))
-    block = F.pmod(F.xxhash64("row_key"), F.ceil(F.col("members") * mean_bytes / block_bytes))
+    sizes = F.count("*").alias("members"), F.sum(F.octet_length("text") + _ROW_BYTES).alias("bytes")
+    languages = texts.groupBy("language").agg(*sizes)
+    block = F.pmod(F.xxhash64("row_key"), F.ceil(F.col("bytes") / block_bytes))
     return (
         join_groups(texts, languages, ["language"], spread_by="row_key")
         .select("row_key", "language", block.alias("block"), "text")
@@ -215,13 +222,21 @@ def _chunks(docs: DataFrame, order: int, block_bytes: int) -> DataFrame:
 
 
 def _streams(chunks: pa.Table) -> Iterator[np.ndarray]:
+    """The chunks' symbols in order. Small chunks are joined, so the work per byte does not depend on their size."""
+    parts, held = [], 0
     for stream, size in zip(chunks["stream"], chunks["size"].to_pylist()):
-        yield np.frombuffer(pa.decompress(stream.as_buffer(), size, "zstd"), np.uint8)
-
-
-def _groups(batch: pa.RecordBatch, keys: list[str]) -> Iterator[tuple[tuple, pa.RecordBatch]]:
-    for key, rows in batch.select(keys).to_pandas().groupby(keys, sort=False):
-        yield key, batch.take(rows.index.to_numpy())
+        if held >= _SLICE_BYTES:
+            yield np.frombuffer(b"".join(parts), np.uint8)
+            parts, held = [], 0
+        parts.append(pa.decompress(stream.as_buffer(), size, "zstd"))
+        held += size
+    yield np.frombuffer(b"".join(parts), np.uint8)
+
+
+def _run_bounds(*keys: pa.Array) -> np.ndarray:
+    """Where each run of rows with equal keys starts, and where the last one ends."""
+    changes = reduce(pc.or_, (pc.not_equal(key[1:], key[:-1]) for key in keys)).to_numpy(zero_copy_only=False)
+    return np.flatnonzero(np.concatenate([[True], changes, [True]]))
 
 
 def _gram_counts(streams: Iterable[np.ndarray], order: int) -> pa.Table:
