@@ -81,8 +81,9 @@ def _circles(nodes: DataFrame) -> DataFrame:
     """Each ``leader`` with every ``node`` of its circle, itself included."""
     banded = nodes.selectExpr("node", "explode(bands) AS band")
     buckets = banded.groupBy("band").agg(F.min("node").alias("leader"), F.count("*").alias("members"))
-    shared = join_groups(banded, buckets.where("members > 1"), ["band"], spread_by="node")
-    return pin_as_table(shared.select("leader", "node").distinct())
+    shared = pin_as_table(buckets.where("members > 1"))
+    seats = join_groups(prefilter(banded, shared, ["band"]), shared, ["band"], spread_by="node")
+    return pin_as_table(seats.select("leader", "node").distinct())
 
 
 def _roots(seats: DataFrame, texts: DataFrame, verifier: Verifier, block_bytes: int) -> DataFrame:
@@ -98,19 +99,21 @@ def _roots(seats: DataFrame, texts: DataFrame, verifier: Verifier, block_bytes:
         "leader", f"explode(if(node = leader, sequence(0, blocks - 1), {own_block})) AS tile", "node", "node AS class"
     )
     roots = component_roots(_links(tiles, texts, verifier))
-
     divided = seats.where("blocks > 1")
-    if divided.isEmpty():
-        return roots
-    divided = pin_as_table(divided.join(roots, "node", "left").selectExpr("leader", "node", "nvl(root, node) AS class"))
-    mixed = divided.groupBy("leader").agg(F.expr("count(*) AS members"), F.expr("min(class) < max(class) AS mixed"))
-    unsettled = pin_as_table(join_groups(divided, mixed.where("mixed"), ["leader"], "node").select(divided.columns))
-    if unsettled.isEmpty():
+    return roots if divided.isEmpty() else _bridged(roots, divided, texts, verifier, block_bytes)
+
+
+def _bridged(roots: DataFrame, seats: DataFrame, texts: DataFrame, verifier: Verifier, block_bytes: int) -> DataFrame:
+    """The roots once the links between different blocks of these seats' circles have been added."""
+    seats = pin_as_table(seats.join(roots, "node", "left").selectExpr("leader", "node", "nvl(root, node) AS class"))
+    mixed = seats.groupBy("leader").agg(F.expr("count(*) AS members"), F.expr("min(class) < max(class) AS mixed"))
+    seats = pin_as_table(join_groups(seats, mixed.where("mixed"), ["leader"], spread_by="node").select(seats.columns))
+    if seats.isEmpty():
         return roots
-    classed = pin_as_table(texts.join(unsettled.select("node", "class").distinct(), "node"))
-    hopeful = unshared_shingles(classed, verifier.shingle_words, block_bytes).where(verifier.may_link)
-    unsettled = pin_as_table(unsettled.join(hopeful.join(classed, "node").select("node", "weight"), "node"))
-    bridges = pin_as_table(_links(_tiles_across_blocks(unsettled, block_bytes), texts, verifier))
+    texts = pin_as_table(prefilter(texts, seats, ["node"]).join(seats.select("node", "class").distinct(), "node"))
+    hopeful = unshared_shingles(texts, verifier.shingle_words, block_bytes).where(verifier.may_link)
+    seats = pin_as_table(seats.join(hopeful.join(texts, "node").select("node", "weight"), "node"))
+    bridges = pin_as_table(_links(_tiles_across_blocks(seats, block_bytes), texts.drop("class"), verifier))
     return roots if bridges.isEmpty() else component_roots(bridges.union(roots))
 
 
