@@ -11,8 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from releasedesk.functions.frames import FRAME_COLUMNS
-from releasedesk.operators.skew import spread_lookup
-from releasedesk.operators.wanted import prefilter
+from releasedesk.operators.wanted import restrict
 from releasedesk.plans.outputs import Outputs
 from releasedesk.plans.schedule import entry_releases
 from releasedesk.sources.catalogs import usable_entries
@@ -140,8 +139,8 @@ class DocumentPublisher(CatalogPublisher, ABC):
     def loaded(self, indicators: DataFrame) -> DataFrame:
         table, key = self.documents
         asked = indicators.select("entry_id", self.document_key().alias(key))
-        fetched = prefilter(self.landing[table].where("body IS NOT NULL"), asked, [key]).select(key).distinct()
-        answered = spread_lookup(asked, fetched, [key], spread_by="entry_id").selectExpr("entry_id", "true AS fetched")
+        fetched = self.landing[table].where("body IS NOT NULL")
+        answered = restrict(asked, fetched, [key]).selectExpr("entry_id", "true AS fetched")
         return answered.join(super().loaded(indicators), "entry_id", "left")
 
     def hold(self) -> Column:

@@ -65,6 +65,9 @@ class Fuel(Publisher):
         if not outputs.fuel_history.exists():
             outputs.fuel_history.create(clean_history(self._history))
         self._history = outputs.fuel_history.read()
+        # What an earlier run of this object pinned has gone with that run.
+        for cached in ("_bulletins", "_combined"):
+            vars(self).pop(cached, None)
 
     def save_state(self, outputs: Outputs, outcomes: DataFrame) -> None:
         """Export the history behind the publications, and upsert the bulletins of the areas that were read."""

@@ -66,7 +66,11 @@ def test_every_post_has_a_heading_a_text_and_a_source(posts):
         ("bank", "Moeda bissexta", ["• Em um ano: +7.69%", "• Desde dezembro de 2019: N/A"]),
         ("stats", "Inflação", ["📉 Queda de -0.30% no mês.\n📈 Alta de"]),
         ("fuel", "Curta/diesel_pct", ["🔴 Defasagem DIESEL em Curta, referência 16/04/2025", "-21%", "ano: N/A"]),
-        ("vehicle", "Sul/veiculos", ["Licenciamento:\n• Total: alta de +7.3% no mês", "\n\nIndústria Nacional:\n• Produção:"]),
+        (
+            "vehicle",
+            "Sul/veiculos",
+            ["Licenciamento:\n• Total: alta de +7.3% no mês", "\n\nIndústria Nacional:\n• Produção:"],
+        ),
         ("crime", "Sul/roubos", ["Casos (estado): 104\n📈 Alta de 1.96% no mês.", "\n\nCasos (capital): 204"]),
     ],
 )

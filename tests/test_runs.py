@@ -146,9 +146,10 @@ def test_a_stopped_run_is_finished_by_starting_it_again(
 
 def test_a_post_that_was_not_sent_stays_unlogged_and_is_offered_again(spark, odd_dir, finished, folder):
     def run_fuel(deliver):
-        run_publishers([Fuel(Landing(spark, odd_dir), RUN_DAY)], outputs, deliver)
+        run_publishers([publisher], outputs, deliver)
         return rows_of(outputs.reconcile(RUN_DAY).where("report_rows > 0"))
 
+    publisher = Fuel(Landing(spark, odd_dir), RUN_DAY)
     outputs, refused, offered = Outputs(folder), "Curta/diesel_pct", []
     names = [name for (name,) in rows_of(finished[0].reports.read().where("publisher = 'fuel'"), "indicator")]
     first = run_fuel(lambda posts: posts.where(F.col("indicator") != refused))
