@@ -19,6 +19,9 @@ from releasedesk.storage.scratch import pin_as_table
 # What separates words: space, tab, line feed, vertical tab, form feed and carriage return.
 WHITE_SPACE = " \t\n\v\f\r"
 
+# So many narrow rows make a broadcast of about 100 MB.
+MAX_BROADCAST_ROWS = 1_000_000
+
 ROW_KEY_TYPE = "STRUCT<doc_id: BIGINT, variant: BIGINT>"
 _DESCRIBING_COLUMNS = ("text", "lang", "source")
 
@@ -47,6 +50,11 @@ def lowest_id_first() -> list[Column]:
     return [F.col("row_key.doc_id").isNull().alias("anonymous"), F.col("row_key")]
 
 
+def broadcast_if_few(narrow: DataFrame) -> DataFrame:
+    """Mark a pinned table of keys for broadcast if it is small enough, so that texts need no shuffle to meet it."""
+    return F.broadcast(narrow) if narrow.count() <= MAX_BROADCAST_ROWS else narrow
+
+
 def with_copies(docs: DataFrame, decisions: DataFrame) -> DataFrame:
     """Each document as often as ``decisions`` says, which has a ``row_key`` and its ``copies`` for each of their rows.
 
@@ -58,7 +66,7 @@ def with_copies(docs: DataFrame, decisions: DataFrame) -> DataFrame:
         .where("copies != repeats")
         .selectExpr("row_key", "copies DIV repeats AS each", "mod(copies, repeats) AS spare")
     )
-    copied = _repeated(_keyed(docs).join(changes, "row_key", "left"), F.coalesce("each", F.lit(1)))
+    copied = _repeated(_keyed(docs).join(broadcast_if_few(changes), "row_key", "left"), F.coalesce("each", F.lit(1)))
     uneven = changes.where("spare > 0")
     if uneven.isEmpty():
         return copied

@@ -8,12 +8,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from releasedesk.llm import kneser_ney
-from releasedesk.llm.documents import row_key
+from releasedesk.llm.documents import broadcast_if_few, row_key
 from releasedesk.operators.skew import join_groups
 from releasedesk.storage.scratch import pin_as_table, scratch_scope
 
-# Up to this many trusted ids are broadcast. Beyond it, the documents are shuffled to meet them.
-MAX_BROADCAST_IDS = 2_000_000
 # Quantiles come from an exact histogram of all log perplexities with this many bins per unit, under 100,000 in all.
 _BINS_PER_NAT = 500
 
@@ -60,8 +58,7 @@ def classify_quality(docs: DataFrame, trusted: DataFrame, rule: QualityRule = Qu
     is_held_out = F.pmod("row_key.variant", F.lit(rule.held_out_of)) == 0
     with scratch_scope(docs.sparkSession) as keep:
         ids = pin_as_table(trusted.select(F.col("doc_id").cast("long").alias("trusted_id")).dropna().distinct())
-        if ids.count() <= MAX_BROADCAST_IDS:
-            ids = F.broadcast(ids)
+        ids = broadcast_if_few(ids)
         is_trusted = F.col("row_key.doc_id") == F.col("trusted_id")
         training = docs.select(row_key(docs), "lang", "text").where(~is_held_out).join(ids, is_trusted, "left_semi")
         scores = pin_as_table(kneser_ney.perplexities(docs, kneser_ney.train(training, rule.order)))

@@ -8,7 +8,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from releasedesk.llm.documents import with_copies
+from releasedesk.llm.documents import row_key, with_copies
 from releasedesk.llm.mixing import cycled_weights, mix_sources, named_weights
 from tests.llm.corpus import ODD_ROWS, documents, words_of
 from tests.support import rows_of
@@ -77,3 +77,11 @@ def test_odd_rows_are_mixed_and_repeats_are_copied_by_their_own_draws(spark):
     assert 9 < wanted[9] < 18
     copied = with_copies(docs, mixed)
     assert copied.columns == docs.columns and Counter(row.doc_id for row in copied.collect()) == wanted
+
+
+def test_decisions_that_are_too_many_to_broadcast_are_applied_by_a_shuffle(many_partitions, monkeypatch):
+    monkeypatch.setattr("releasedesk.llm.documents.MAX_BROADCAST_ROWS", 1)
+    docs = documents(many_partitions, ["a", "b", "c"])
+    copied = with_copies(docs, docs.select(row_key(docs), F.col("doc_id").alias("copies")))
+    assert rows_of(copied, "text") == [("b",), ("c",), ("c",)]
+    assert "Broadcast" not in copied._jdf.queryExecution().executedPlan().toString()
