@@ -22,6 +22,8 @@ def text_slices(batches: Iterable[pa.RecordBatch], limit: int) -> Iterator[pa.Re
     for batch in batches:
         for start, end in text_ranges(batch["text"], limit):
             yield batch[start:end]
+        # A worker outlives its task, and Arrow would keep the memory of its busiest moment from the executor.
+        pa.default_memory_pool().release_unused()
 
 
 def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:

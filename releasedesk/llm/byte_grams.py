@@ -26,7 +26,7 @@ ALPHABET_SIZE = 255
 MAX_ORDER = 7
 
 # So many n-grams are held as integers at once, however long a text is.
-_WINDOW = 2**20
+_WINDOW = 2**19
 
 
 def symbol_stream(texts: pa.Array, order: int) -> np.ndarray:

@@ -37,8 +37,12 @@ from releasedesk.llm.documents import ROW_KEY_TYPE, row_key, whole_text
 from releasedesk.operators.skew import join_groups
 from releasedesk.storage.scratch import pin_as_table, scratch_scope
 
-# Bytes of text that are spelt and compressed at once.
-_SLICE_BYTES = 2**22
+# Bytes of text that are spelt or scored at once.
+_SLICE_BYTES = 2**21
+# Bytes of trusted text whose counts are combined before they leave Python.
+_COUNTED_BYTES = 2**24
+# Surprisals are summed as whole multiples of this many nats, so a text's sum does not depend on its neighbours.
+_NAT_UNIT = 2.0**-24
 # What a row costs a block beside its text.
 _ROW_BYTES = 64
 # The discounts of counts of 1, 2 and more where the counts of counts give none, as with very little text.
@@ -102,8 +106,8 @@ def perplexities(docs: DataFrame, model: LanguageModel, block_bytes: int = 2**26
 
     def wanted_grams(key: tuple[pa.Scalar, ...], chunks: pa.Table) -> pa.Table:
         grams = _gram_counts(_streams(chunks), order)["gram"].to_numpy()
-        needed = [suffixes(grams, n) for n in range(1, order + 1)] + [suffixes(grams >> 8, n) for n in range(order)]
-        wanted = pd.unique(np.concatenate([pd.unique(level) for level in needed]))
+        endings = [pd.unique(suffixes(grams, n)) for n in range(1, order + 1)]
+        wanted = pd.unique(np.concatenate([*endings, *(pd.unique(level >> 8) for level in endings)]))
         return pa.table([*(pa.repeat(part, len(wanted)) for part in key), wanted], names=["language", "block", "gram"])
 
     def score(key: tuple[pa.Scalar, ...], chunks: pa.Table, rows: pa.Table) -> pa.Table:
@@ -139,12 +143,13 @@ class _Scorer:
     def surprisal_by_text(self, stream: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The number of predicted symbols of each text, and the sum of their negative log probabilities."""
         counts = predicted_counts(stream, self._order)
-        nats = np.concatenate([self._surprisal(window) for window in gram_windows(stream, self._order)])
-        return counts, np.add.reduceat(nats, offsets_of(counts)[:-1])
-
-    def _surprisal(self, window: np.ndarray) -> np.ndarray:
-        codes, grams = pd.factorize(window)
-        return -np.log(self._probability(grams, self._order))[codes]
+        bounds, units = offsets_of(counts), np.zeros(len(counts), np.int64)
+        for window in gram_windows(stream, self._order):
+            codes, grams = pd.factorize(window)
+            surprisals = np.rint(-np.log(self._probability(grams, self._order)) / _NAT_UNIT).astype(np.int64)
+            units += np.diff(offsets_of(surprisals[codes])[bounds.clip(0, len(window))])
+            bounds -= len(window)
+        return counts, units * _NAT_UNIT
 
     def _probability(self, grams: np.ndarray, order: int) -> np.ndarray:
         if order == 0:
@@ -156,7 +161,7 @@ class _Scorer:
 
 def _top_counts(trusted: DataFrame, order: int) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in text_slices(batches, _COUNTED_BYTES):
             batch = batch.sort_by("language")
             for start, end in pairwise(_run_bounds(batch["language"])):
                 name, parts = batch["language"][start], text_slices([batch[start:end]], _SLICE_BYTES)
@@ -247,7 +252,7 @@ def _gram_counts(streams: Iterable[np.ndarray], order: int) -> pa.Table:
         for window in gram_windows(stream, order):
             parts.append(pa.table(pc.value_counts(window).flatten(), names=["gram", "count"]))
             pending += len(parts[-1])
-            if pending > max(len(parts[0]), 2**20):
+            if pending > max(len(parts[0]), 2**18):
                 parts, pending = [_merged(parts)], 0
     return _merged(parts)
 
