@@ -3,6 +3,7 @@
 A document is a row with a ``doc_id`` and a ``text``, and for some operators a ``lang`` or a ``source``.
 
 - A null text is an empty text. A null language or source is a language or source of its own.
+- Bytes that are not UTF-8 are read as the replacement character.
 - An id may be null or occur twice. Rows are told apart by ``row_key``, and rows with equal keys are *repeats*.
   That is exact for rows with different ids, and rests on a 64-bit hash only among the rows of one id.
 - Operators select the columns that they read before they add any, so no other column can clash with theirs.
@@ -31,7 +32,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def whole_text() -> Column:
-    return F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")
+    return F.coalesce(F.make_valid_utf8(F.col("text").cast("string")), F.lit("")).alias("text")
 
 
 def word_count(text: Column) -> Column:

@@ -50,7 +50,7 @@ def main_text(html: Column, threshold: float = 0.4) -> Column:
         texts = ("\n\n".join(content_blocks(read_page(page.as_py() or ""), threshold)) for page in pages)
         return pa.array(texts, pa.string())
 
-    return content(html)
+    return content(F.make_valid_utf8(html))
 
 
 def content_blocks(page: Page, threshold: float) -> list[str]:

@@ -102,6 +102,13 @@ def test_clean_text_stays_and_junk_goes_even_if_junk_and_copies_are_most_of_the_
     assert max(percentile for *_, percentile in judged[:199] + judged[200:500]) == pytest.approx(499 / 900)
 
 
+def test_bytes_that_are_not_utf8_cannot_pass_for_marks(spark):
+    # Deliberately corrupt: the bytes of the end mark and the start mark.
+    docs = spark.sql("VALUES (1, string(X'61FEFF62'), 'en'), (2, 'a\ufffd\ufffdb', 'en') AS rows(doc_id, text, lang)")
+    corrupt, replaced = rows_of(kneser_ney.perplexities(docs, kneser_ney.train(docs, 2)), "n_symbols", "perplexity")
+    assert corrupt == replaced
+
+
 def test_without_trusted_text_only_blank_documents_go(spark):
     judged = classify_quality(documents(spark, ODD_ROWS), spark.createDataFrame([(None,)], "doc_id BIGINT")).collect()
     assert Counter((row.doc_id, row.kept) for row in judged) == Counter((r[0], bool(words_of(r[1]))) for r in ODD_ROWS)
