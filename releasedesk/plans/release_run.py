@@ -99,7 +99,7 @@ def settle(posts: DataFrame, log: DataFrame) -> DataFrame:
         [posts.where("hold IS NULL").select("indicator", "turn", "entry_id"), log.selectExpr("indicator", "-1 AS turn")]
     )
     owners = claims.groupBy("indicator").agg(F.expr("min(struct(turn, entry_id)) AS owner"))
-    verdict = (
+    final_hold = (
         F.when(F.expr("owner.turn < 0"), held(ALREADY, "logged"))
         .when(F.expr("owner.turn < turn"), held(ALREADY, "duplicate"))
         .when(F.isnotnull("hold"), F.col("hold"))
@@ -107,7 +107,7 @@ def settle(posts: DataFrame, log: DataFrame) -> DataFrame:
     )
     return (
         spread_lookup(posts, owners, ["indicator"], spread_by="entry_id", how="left")
-        .withColumn("hold", verdict)
+        .withColumn("hold", final_hold)
         .selectExpr(
             "* EXCEPT (owner, hold, body)",
             f"nvl(hold.status, '{PUBLISHED}') AS status",
