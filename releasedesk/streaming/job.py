@@ -71,7 +71,7 @@ class StreamJob(ABC):
             self.backfill(*replaced)
         ledger.record(changed)
         # Spark streams a table that is a single file only if its path is given as a pattern.
-        return self._drain(re.sub(r"(\w)$", r"[\1]", table.path), self.folder, len(changed) // batches)
+        return self._drain(re.sub(r"(\w)$", r"[\1]", table.path), self.folder, len(changed) / batches)
 
     def replay(self, batches: int = 3) -> DataFrame:
         """Like ``catch_up``, but in so many batches even if the table has fewer files, at the price of a copy.
@@ -89,7 +89,7 @@ class StreamJob(ABC):
             writer = parquet_writer(rows.sortWithinPartitions("fetched_at"))
             writer.save(inbox.path, mode="append", maxRecordsPerFile=math.ceil(row_count / batches))
         ledger.record(changed)
-        return self._drain(inbox.path, staging, (len(self._rows(inbox.path).inputFiles()) - staged_before) // batches)
+        return self._drain(inbox.path, staging, (len(self._rows(inbox.path).inputFiles()) - staged_before) / batches)
 
     def backfill(self, *paths: str) -> None:
         """Fold in these files or folders once more, as one batch, while no stream of this job runs.
@@ -107,8 +107,8 @@ class StreamJob(ABC):
     def _rows(self, *paths: str) -> DataFrame:
         return read_parquet(self.folder.spark, SCHEMAS[self.source], paths)
 
-    def _drain(self, inbox: str, home: Folder, files_per_batch: int) -> DataFrame:
-        self._stream(inbox, home, None, min(max(files_per_batch, 1), FILES_PER_BATCH)).awaitTermination()
+    def _drain(self, inbox: str, home: Folder, files_per_batch: float) -> DataFrame:
+        self._stream(inbox, home, None, min(max(round(files_per_batch), 1), FILES_PER_BATCH)).awaitTermination()
         return self.result()
 
     def _stream(self, inbox: str, home: Folder, interval: str | None, files_per_batch: int) -> StreamingQuery:
