@@ -10,6 +10,7 @@ Zhang, KDD 2017).
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -25,13 +26,15 @@ from releasedesk.llm.documents import row_key, whole_text
 from releasedesk.llm.linking import BLOCK_BYTES, Verifier, linked_classes
 
 # Bytes of text that are walked in step with each other. The more texts, the less a step's fixed cost matters.
-_WALKED_BYTES = 24 * 2**20
+_WALKED_BYTES = 28 * 2**20
 # Steps for which coins are drawn at once, and after which the texts that have ended leave the walk.
 _LEG = 128
+# Up to this many walks are moved by a plain loop, which for so few is faster than calls to numpy.
+_FEW_HEADS = 24
 # A sampled bit hashes the character under the walk and the next three, by these weights. On a single character,
 # the walks of unrelated texts agree far too often.
 _SAMPLED_RUN = np.array([1, 1_000_003, 998_244_353, 1_000_000_007], np.int32)
-# Stands for a walk that has passed the end of its text. No code point has this value.
+# Follows each text, for the walks that pass its end. No code point has this value.
 _PAST_END = -1
 # A band is this many hexadecimal digits of one walk's bits, and overlaps the next band by half.
 _BAND_DIGITS = 8
@@ -59,7 +62,7 @@ def fingerprint(text: Column, embedding: Embedding = Embedding()) -> Column:
     @F.arrow_udf("string")
     def walked_bits(texts: pa.Array) -> pa.Array:
         digits = []
-        for start, end in text_ranges(texts, _WALKED_BYTES, row_cost=embedding.walks * embedding.bits_per_walk):
+        for start, end in text_ranges(texts, _WALKED_BYTES, row_cost=3 * embedding.walks * embedding.bits_per_walk):
             digits += [bits.tobytes().hex() for bits in np.packbits(sampled_bits(texts[start:end], embedding), axis=1)]
         return pa.array(digits, pa.string())
 
@@ -135,23 +138,28 @@ def sampled_bits(texts: pa.Array, embedding: Embedding) -> np.ndarray:
     longest_first = np.argsort(-lengths, kind="stable")
     ends = (starts[:-1] + lengths)[longest_first]
     heads = np.tile(starts[:-1][longest_first], (embedding.walks, 1))
-    bits = np.zeros((embedding.walks, embedding.bits_per_walk, len(texts)), bool)
+    # By walk, slot and text: where the walk stood when the slot was last drawn, and the hash of that draw.
+    places = np.zeros((embedding.walks, embedding.bits_per_walk, len(texts)), np.int64)
+    factors = np.zeros(places.shape, np.int32)
     samples = _sampled_steps(embedding)
-    coins = np.random.default_rng([embedding.seed, 1])
-    runs = np.lib.stride_tricks.sliding_window_view(characters, len(_SAMPLED_RUN))
+    sampled_steps = sorted(samples)
+    random = np.random.default_rng([embedding.seed, 1])
     step = 0
     while len(walking := np.flatnonzero((heads < ends[: heads.shape[1]]).any(axis=0))):
         count = walking[-1] + 1
         heads = np.minimum(heads[:, :count], ends[:count])
-        for coin in _odd_factors(coins, (_LEG, embedding.walks, 1)):
-            under = characters.take(heads)
-            for walk, slot, factor in samples.get(step, ()):
-                drawn = runs[heads[walk]] @ (_SAMPLED_RUN * factor) < 0
-                np.copyto(bits[walk, slot, :count], drawn, where=under[walk] != _PAST_END)
-            under *= coin
-            heads += under < 0
-            step += 1
-    return bits.reshape(-1, len(texts)).T[np.argsort(longest_first)]
+        coins = _odd_factors(random, (_LEG, embedding.walks, 1))
+        for stop in sampled_steps[bisect_left(sampled_steps, step) : bisect_left(sampled_steps, step + _LEG)]:
+            _walk(characters, heads, coins[: stop - step])
+            step, coins = stop, coins[stop - step :]
+            for walk, slot, factor in samples[step]:
+                inside = heads[walk] < ends[:count]
+                np.copyto(places[walk, slot, :count], heads[walk], where=inside)
+                np.copyto(factors[walk, slot, :count], factor, where=inside)
+        _walk(characters, heads, coins)
+        step += len(coins)
+    runs = sum(characters[ahead:].take(places) * weight for ahead, weight in enumerate(_SAMPLED_RUN))
+    return (runs * factors < 0).reshape(-1, len(texts)).T[np.argsort(longest_first)]
 
 
 def within_edits(first: np.ndarray, second: np.ndarray, limit: int) -> bool:
@@ -170,6 +178,21 @@ def within_edits(first: np.ndarray, second: np.ndarray, limit: int) -> bool:
     return False
 
 
+def _walk(characters: np.ndarray, heads: np.ndarray, coins: np.ndarray) -> None:
+    """Move the ``heads``, by walk and text, on by one step per coin."""
+    if heads.size > min(len(coins), _FEW_HEADS):
+        for coin in coins:
+            under = characters.take(heads)
+            under *= coin
+            heads += under < 0
+        return
+    for (walk, text), head in np.ndenumerate(heads):
+        ahead, moved = characters[head : head + len(coins)].tolist(), 0
+        for coin in coins[:, walk, 0].tolist():
+            moved += (ahead[moved] * coin >> 31) & 1
+        heads[walk, text] += moved
+
+
 def _code_points(text: str) -> np.ndarray:
     return np.frombuffer(text.encode("utf-32-le"), np.int32)
 
