@@ -5,7 +5,8 @@ depends on the step and on that character decides whether it moves on. All texts
 edit two walks drift until they stand on matching characters again, and agree from there on. Edit distance thus
 becomes Hamming distance (Chakraborty, Goldenberg and Koucký, STOC 2016). A fingerprint is a sample of bits from
 several walks. Bands of those bits propose near copies, and the true edit distance verifies them (Zhang and
-Zhang, KDD 2017).
+Zhang, KDD 2017). Walks need about the square of a shift to meet again, so their bands miss many copies with an
+inserted word or line. Those of ``edit_bands`` propose these too.
 """
 
 from __future__ import annotations
@@ -23,6 +24,7 @@ from pyspark.sql import functions as F
 
 from releasedesk.llm.batches import offsets_of, text_ranges
 from releasedesk.llm.documents import row_key, whole_text
+from releasedesk.llm.edit_bands import EditBands
 from releasedesk.llm.linking import BLOCK_BYTES, Verifier, linked_classes
 
 # Bytes of text that are walked in step with each other. The more texts, the less a step's fixed cost matters.
@@ -97,8 +99,8 @@ def edit_neighbours(
     """Group the documents that are a few character edits apart, directly or through others.
 
     Two texts are linked if they share a band and their edit distance is at most ``max_edits``, and at most one
-    per ``chars_per_edit`` of the longer one. Every link is thus true. Walks need about the square of a shift to
-    meet again, so recall is high for scattered edits and falls for a long insertion early in a short text.
+    per ``chars_per_edit`` of the longer one. Every link is thus true. A pair within that limit shares no band
+    about once in a million at worst, wherever its edits lie.
 
     Returns a row for each input row: ``row_key``, ``fingerprint``, ``doc_id``, ``component_id`` (the smallest id of
     the group, null last), ``component_size`` and ``kept``, which is true for exactly one row of each group.
@@ -110,13 +112,13 @@ def edit_neighbours(
         for walk in range(embedding.walks)
         for start in range(0, walk_digits - _BAND_DIGITS + 1, _BAND_DIGITS // 2)
     ]
+    walk_bands = F.array(*(F.xxhash64(F.lit(at), F.substring("fingerprint", at, _BAND_DIGITS)) for at in band_starts))
     sketches = docs.select(
         row_key(docs),
         fingerprint(whole_text(), embedding).alias("fingerprint"),
         F.when(whole_text() != "", F.unhex(F.sha2(whole_text(), 256))).alias("digest"),
-    ).withColumn(
-        "bands", F.array(*(F.xxhash64(F.lit(at), F.substring("fingerprint", at, _BAND_DIGITS)) for at in band_starts))
-    )
+        EditBands(chars_per_edit).of(whole_text()).alias("bands"),
+    ).withColumn("bands", F.concat(walk_bands, "bands"))
     verifier = Verifier(
         connect=lambda texts, classes: _connected(texts.to_pylist(), classes, max_edits, chars_per_edit),
         # An edit changes at most two adjacent words, and so three pairs of words.

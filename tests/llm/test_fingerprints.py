@@ -6,10 +6,12 @@ import random
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from releasedesk.llm.edit_bands import EditBands
 from releasedesk.llm.fingerprints import Embedding, edit_neighbours, fingerprint, likeness, sampled_bits, within_edits
 from tests.llm.corpus import ODD_ROWS, documents, prose
 from tests.support import rows_of
@@ -71,6 +73,24 @@ def test_planted_copies_are_found_and_those_with_too_many_edits_are_not(spark):
     assert sum(labels[place + 150] == place for place in range(150)) >= 147
 
 
+def test_copies_with_a_stamp_in_front_or_an_inserted_word_are_all_found(spark):
+    # The date stamp and the word are made up for the test.
+    originals = [prose(seed, 200)[:1000] for seed in range(60)]
+    stamped = [f"2025-04-16 0930 {text}" for text in originals]
+    worded = [f"{text[:100]} meanwhile{text[100:]}" for text in originals]
+    found = edit_neighbours(documents(spark, originals + stamped + worded))
+    assert rows_of(found, "doc_id", "component_id") == [(place, place % 60) for place in range(180)]
+
+
+@pytest.mark.parametrize("chars_per_edit", [2, 10, 50, 200])
+def test_texts_at_the_limit_share_a_band_even_if_every_edit_spoils_other_runs(chars_per_edit):
+    bands = EditBands(chars_per_edit)
+    for text in [prose(seed, 8 + 5 * seed) for seed in range(100)] + ["a" * 3000, "日本" * 700]:
+        # Deliberately corrupted at even distances.
+        edited = "".join(character if place % chars_per_edit else "#" for place, character in enumerate(text, 1))
+        assert (bands.keys(text) == bands.keys(edited)).any()
+
+
 def test_texts_that_share_a_long_start_are_told_apart_across_blocks(spark):
     texts = [f"{prose(0, 600)} {prose(1 + number // 2, 70)}{number % 2}" for number in range(60)]
     found = edit_neighbours(documents(spark, texts), block_bytes=30_000)
