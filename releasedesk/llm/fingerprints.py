@@ -40,6 +40,10 @@ _SAMPLED_RUN = np.array([1, 1_000_003, 998_244_353, 1_000_000_007], np.int32)
 _PAST_END = -1
 # A band is this many hexadecimal digits of one walk's bits, and overlaps the next band by half.
 _BAND_DIGITS = 8
+# Diagonals of all pairs that are verified together, and characters that are compared at once: on one, and on all.
+_BATCH_DIAGONALS = 2**15
+_MAX_STRIDE = 2**12
+_COMPARED_CHARS = 2**20
 
 
 @dataclass(frozen=True)
@@ -91,16 +95,15 @@ def likeness(first: Column, second: Column) -> Column:
 
 def edit_neighbours(
     docs: DataFrame,
-    max_edits: int = 16,
     chars_per_edit: int = 50,
     embedding: Embedding = Embedding(),
     block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
     """Group the documents that are a few character edits apart, directly or through others.
 
-    Two texts are linked if they share a band and their edit distance is at most ``max_edits``, and at most one
-    per ``chars_per_edit`` of the longer one. Every link is thus true. A pair within that limit shares no band
-    about once in a million at worst, wherever its edits lie.
+    Two texts are linked if they share a band and are at most one edit per ``chars_per_edit`` of the longer one apart,
+    however long that is. Every link is thus true. A pair within that limit shares no band about once in a million
+    at worst, wherever its edits lie.
 
     Returns a row for each input row: ``row_key``, ``fingerprint``, ``doc_id``, ``component_id`` (the smallest id of
     the group, null last), ``component_size`` and ``kept``, which is true for exactly one row of each group.
@@ -120,10 +123,11 @@ def edit_neighbours(
         EditBands(chars_per_edit).of(whole_text()).alias("bands"),
     ).withColumn("bands", F.concat(walk_bands, "bands"))
     verifier = Verifier(
-        connect=lambda texts, classes: _connected(texts.to_pylist(), classes, max_edits, chars_per_edit),
+        connect=lambda texts, classes: _connected(texts.to_pylist(), classes, chars_per_edit),
         # An edit changes at most two adjacent words, and so three pairs of words.
         shingle_words=2,
-        may_link=f"unshared <= {3 * max_edits}",
+        # The partner sets the limit if it is the longer text, which it is by one character per edit at most.
+        may_link=f"unshared <= 3 * (characters DIV {chars_per_edit - 1})",
     )
     return linked_classes(docs, sketches, verifier, block_bytes)
 
@@ -165,19 +169,54 @@ def sampled_bits(texts: pa.Array, embedding: Embedding) -> np.ndarray:
 
 
 def within_edits(first: np.ndarray, second: np.ndarray, limit: int) -> bool:
-    """Whether two sequences are at most ``limit`` edits apart, by Ukkonen's furthest-reaching diagonals."""
-    goal = len(second) - len(first)
-    reach = {0: -1}
-    for edits in range(limit + 1):
-        slack = limit - edits
-        before, reach = reach, {}
-        for diagonal in range(max(-edits, goal - slack, -len(first)), min(edits, goal + slack, len(second)) + 1):
-            row = max(before.get(diagonal, -2) + 1, before.get(diagonal + 1, -2) + 1, before.get(diagonal - 1, -1))
-            row = min(row, len(first), len(second) - diagonal)
-            reach[diagonal] = row + _common_prefix(first[row:], second[row + diagonal :])
-        if reach.get(goal) == len(first):
-            return True
-    return False
+    """Whether two sequences of code points are at most ``limit`` edits apart."""
+    return bool(_Aligner([first, second]).within(np.array([0]), np.array([1]), np.array([limit]))[0])
+
+
+class _Aligner:
+    """Ukkonen's furthest-reaching diagonals for many pairs of sequences at once, which share each call to numpy."""
+
+    def __init__(self, sequences: Sequence[np.ndarray]) -> None:
+        self._lengths = np.fromiter(map(len, sequences), np.int64)
+        self._starts = offsets_of(self._lengths + 1)
+        # Each sequence ends in a negative value of its own, where every match stops.
+        closed = [np.append(each, np.int32(-1 - place)) for place, each in enumerate(sequences)]
+        self._characters = np.concatenate([*closed, np.zeros(_MAX_STRIDE, np.int32)])
+        self._windows = np.lib.stride_tricks.sliding_window_view(self._characters, _MAX_STRIDE)
+
+    def within(self, firsts: np.ndarray, seconds: np.ndarray, limits: np.ndarray) -> np.ndarray:
+        """For each pair of different places, whether its sequences are at most its limit of edits apart."""
+        centre = int(limits.max()) + 1
+        diagonals = np.arange(-centre, centre + 1)
+        heights, widths = self._lengths[firsts, None], self._lengths[seconds, None]
+        # By pair and diagonal: from and up to how many edits it can lie on a path within the limit.
+        opens, closes = np.abs(diagonals), limits[:, None] - np.abs(diagonals - (widths - heights))
+        closes[(diagonals < -heights) | (diagonals > widths)] = -1
+        goals = np.arange(len(limits)) * len(diagonals) + centre + (widths - heights)[:, 0].clip(-centre, centre)
+        last_rows = np.minimum(heights, widths - diagonals).ravel()
+        lefts, rights = self._starts[firsts].repeat(len(diagonals)), (self._starts[seconds, None] + diagonals).ravel()
+        reach = np.tile(np.where(diagonals == 0, -1, -2), len(limits))
+        for edits in range(centre):
+            cells = ((opens <= edits) & (closes >= edits)).ravel().nonzero()[0]
+            if not len(cells):
+                break
+            rows = np.maximum(np.maximum(reach[cells], reach[cells + 1]) + 1, reach[cells - 1])
+            rows = np.minimum(rows, last_rows[cells])
+            reach[cells] = rows + self._common_prefixes(lefts[cells] + rows, rights[cells] + rows)
+            closes[reach[goals] == heights[:, 0]] = -1
+        return reach[goals] == heights[:, 0]
+
+    def _common_prefixes(self, lefts: np.ndarray, rights: np.ndarray) -> np.ndarray:
+        matched = np.zeros(len(lefts), np.int64)
+        sliding = (self._characters[lefts] == self._characters[rights]).nonzero()[0]
+        done = 1
+        while len(sliding):
+            stride = 1 + min(max(7 * done, _MAX_STRIDE // 8 // len(sliding)), _COMPARED_CHARS // len(sliding))
+            windows = self._windows[done:, :stride]
+            differing = windows[lefts[sliding]] != windows[rights[sliding]]
+            matched[sliding] = done + differing.argmax(axis=1)
+            sliding, done = sliding[~differing.any(axis=1)], done + windows.shape[1]
+        return matched
 
 
 def _walk(characters: np.ndarray, heads: np.ndarray, coins: np.ndarray) -> None:
@@ -222,16 +261,7 @@ def _sampled_steps(embedding: Embedding) -> dict[int, list[tuple[int, int, np.in
     return samples
 
 
-def _common_prefix(first: np.ndarray, second: np.ndarray) -> int:
-    end, start, stride = min(len(first), len(second)), 0, 64
-    while start < end and first[start] == second[start]:
-        stop = min(start + stride, end)
-        differing = np.flatnonzero(first[start:stop] != second[start:stop])
-        start, stride = start + int(differing[0]) if len(differing) else stop, stride * 4
-    return start
-
-
-def _connected(texts: Sequence[str], classes: np.ndarray, max_edits: int, chars_per_edit: int) -> np.ndarray:
+def _connected(texts: Sequence[str], classes: np.ndarray, chars_per_edit: int) -> np.ndarray:
     """Label the texts by the links between them.
 
     An edit changes the counts of character pairs by at most 4 in all, which rules out most pairs of texts.
@@ -240,12 +270,20 @@ def _connected(texts: Sequence[str], classes: np.ndarray, max_edits: int, chars_
     lengths = np.fromiter(map(len, sequences), np.int64)
     profiles = np.array([np.bincount((each[:-1] * 131 + each[1:]) % 1021, minlength=1021) for each in sequences])
     labels = np.unique(classes, return_inverse=True)[1]
+    found = [np.empty((4, 0), np.int64)]
     for late in range(1, len(texts)):
-        others = np.flatnonzero(labels[:late] != labels[late])
-        limits = np.minimum(np.maximum(lengths[others], lengths[late]) // chars_per_edit, max_edits)
+        limits = np.maximum(lengths[:late], lengths[late]) // chars_per_edit
+        others = np.flatnonzero((labels[:late] != labels[late]) & (np.abs(lengths[:late] - lengths[late]) <= limits))
         changes = np.abs(profiles[others] - profiles[late]).sum(axis=1)
-        possible = (np.abs(lengths[others] - lengths[late]) <= limits) & (changes <= 4 * limits)
-        for _, early, limit in sorted(zip(changes[possible], others[possible], limits[possible].tolist())):
-            if labels[early] != labels[late] and within_edits(sequences[early], sequences[late], limit):
-                labels[labels == labels[late]] = labels[early]
+        pairs = np.stack([others, np.full(len(others), late), limits[others], changes])
+        found.append(pairs[:, changes <= 4 * limits[others]])
+    pairs = np.concatenate(found, axis=1)
+    # The likeliest pairs go first, as their links make most of the others needless.
+    pairs, aligner = pairs[:3, np.argsort(pairs[3])], _Aligner(sequences)
+    while pairs.size:
+        count = max(_BATCH_DIAGONALS // (2 * pairs[2].max() + 3), 1)
+        batch, pairs = pairs[:, :count], pairs[:, count:]
+        for early, late in batch[:2, aligner.within(*batch)].T:
+            labels[labels == labels[late]] = labels[early]
+        pairs = pairs[:, labels[pairs[0]] != labels[pairs[1]]]
     return labels

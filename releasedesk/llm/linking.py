@@ -41,7 +41,8 @@ class Verifier:
 
     ``connect`` takes texts and the classes that they are known to be in, and labels the texts so that those which
     links connect share a label. It may skip pairs of one class. ``may_link`` is a SQL condition that every linked
-    text meets: on the number of its ``shingles`` of ``shingle_words``, and of those ``unshared`` with its partner.
+    text meets: on the number of its ``characters``, of its ``shingles`` of ``shingle_words``, and of those
+    ``unshared`` with its partner.
     """
 
     connect: Callable[[pa.Array, np.ndarray], np.ndarray]
@@ -111,8 +112,9 @@ def _bridged(roots: DataFrame, seats: DataFrame, texts: DataFrame, verifier: Ver
     if seats.isEmpty():
         return roots
     texts = pin_as_table(prefilter(texts, seats, ["node"]).join(seats.select("node", "class").distinct(), "node"))
-    hopeful = unshared_shingles(texts, verifier.shingle_words, block_bytes).where(verifier.may_link)
-    seats = pin_as_table(seats.join(hopeful.join(texts, "node").select("node", "weight"), "node"))
+    sizes = texts.select("node", "weight", F.length("text").alias("characters"))
+    hopeful = unshared_shingles(texts, verifier.shingle_words, block_bytes).join(sizes, "node").where(verifier.may_link)
+    seats = pin_as_table(seats.join(hopeful.select("node", "weight"), "node"))
     bridges = pin_as_table(_links(_tiles_across_blocks(seats, block_bytes), texts.drop("class"), verifier))
     return roots if bridges.isEmpty() else component_roots(bridges.union(roots))
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from releasedesk.llm.edit_bands import EditBands
 from releasedesk.llm.fingerprints import Embedding, edit_neighbours, fingerprint, likeness, sampled_bits, within_edits
-from tests.llm.corpus import ODD_ROWS, documents, prose
+from tests.llm.corpus import ODD_ROWS, components, documents, prose, with_words_replaced
 from tests.support import rows_of
 
 
@@ -67,10 +67,11 @@ def test_likeness_falls_with_the_edits_and_sees_the_whole_text(spark):
 def test_planted_copies_are_found_and_those_with_too_many_edits_are_not(spark):
     originals = [prose(seed, 300) for seed in range(150)]
     close = [with_edits(text, 1 + seed % 16, seed) for seed, text in enumerate(originals)]
-    too_far = [text[:-40] + "?" * 40 for text in originals]
+    # Exactly one edit more than the text's length allows.
+    too_far = [text[: -(len(text) // 50 + 1)].ljust(len(text), "?") for text in originals]
     labels = dict(rows_of(edit_neighbours(documents(spark, originals + close + too_far)), "doc_id", "component_id"))
     assert all(labels[place] == place and labels[place + 300] == place + 300 for place in range(150))
-    assert sum(labels[place + 150] == place for place in range(150)) >= 147
+    assert sum(labels[place + 150] == place for place in range(150)) == 150
 
 
 def test_copies_with_a_stamp_in_front_or_an_inserted_word_are_all_found(spark):
@@ -91,6 +92,34 @@ def test_texts_at_the_limit_share_a_band_even_if_every_edit_spoils_other_runs(ch
         assert (bands.keys(text) == bands.keys(edited)).any()
 
 
+def test_the_limit_grows_with_a_long_text(spark):
+    text = prose(0, 20_000)
+    # The licence line is made up for the test.
+    licensed = f"Free to copy and to change under the Example Licence, version 3.\n{text}"
+    texts = [text, with_words_replaced(text, 5, 1), licensed, with_words_replaced(text, 600, 2)]
+    found = edit_neighbours(documents(spark, texts))
+    assert rows_of(found, "doc_id", "component_id") == [(0, 0), (1, 0), (2, 0), (3, 3)]
+
+
+def test_copies_with_many_changed_words_are_linked_across_blocks(spark):
+    start, texts = prose(0, 3000), []
+    for seed in range(1, 13):
+        end = prose(seed, 150)
+        texts += [f"{start} {end}", f"{start} {with_edits(end, 100, seed)}"]
+    found = edit_neighbours(documents(spark, texts), block_bytes=50_000)
+    assert rows_of(found, "doc_id", "component_id") == [(number, number - number % 2) for number in range(24)]
+
+
+def test_a_family_around_the_limit_has_the_groups_of_brute_force(spark):
+    texts = [with_edits(prose(0, 20), 1 + seed % 8, seed) for seed in range(30)]
+
+    def linked(first: int, second: int) -> bool:
+        return levenshtein(texts[first], texts[second]) <= max(len(texts[first]), len(texts[second])) // 25
+
+    found = edit_neighbours(documents(spark, texts), chars_per_edit=25)
+    assert rows_of(found, "doc_id", "component_id") == list(enumerate(components(len(texts), linked)))
+
+
 def test_texts_that_share_a_long_start_are_told_apart_across_blocks(spark):
     texts = [f"{prose(0, 600)} {prose(1 + number // 2, 70)}{number % 2}" for number in range(60)]
     found = edit_neighbours(documents(spark, texts), block_bytes=30_000)
