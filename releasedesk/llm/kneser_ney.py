@@ -55,22 +55,23 @@ class LanguageModel:
 
     table: DataFrame
     order: int
+    pooled: bool = False
 
 
-def language() -> Column:
-    """The key of a document's model. A null ``lang`` counts as the empty one."""
-    return F.coalesce(F.col("lang").cast("string"), F.lit("")).alias("language")
+def language(pooled: bool = False) -> Column:
+    """The key of a document's model. A null ``lang`` counts as the empty one, and so do all if ``pooled``."""
+    return (F.lit("") if pooled else F.coalesce(F.col("lang").cast("string"), F.lit(""))).alias("language")
 
 
-def train(trusted: DataFrame, order: int = 5) -> LanguageModel:
-    """Count every n-gram of the whole ``text`` of all trusted rows, by ``lang``. Nothing is pruned.
+def train(trusted: DataFrame, order: int = 5, pooled: bool = False) -> LanguageModel:
+    """Count every n-gram of the whole ``text`` of all trusted rows, by ``lang`` or ``pooled``. Nothing is pruned.
 
     Repeated rows count as often as they occur, and a null or blank text is just an end mark.
     """
     if not 1 <= order <= MAX_ORDER:
         raise ValueError(f"order must be from 1 to {MAX_ORDER}")
     with scratch_scope(trusted.sparkSession) as keep:
-        levels = [pin_as_table(_top_counts(trusted, order))]
+        levels = [pin_as_table(_top_counts(trusted, order, pooled))]
         for lower in range(order - 1, 0, -1):
             levels.append(pin_as_table(_continuation_counts(levels[-1], lower)))
         counts = reduce(DataFrame.union, levels)
@@ -92,7 +93,7 @@ def train(trusted: DataFrame, order: int = 5) -> LanguageModel:
         table = roles.groupBy("language", "gram").agg(
             F.max("share").cast("float").alias("share"), F.min("backoff").cast("float").alias("backoff")
         )
-        return LanguageModel(keep(table), order)
+        return LanguageModel(keep(table), order, pooled)
 
 
 def perplexities(docs: DataFrame, model: LanguageModel, block_bytes: int = 2**26) -> DataFrame:
@@ -123,7 +124,8 @@ def perplexities(docs: DataFrame, model: LanguageModel, block_bytes: int = 2**26
         )
 
     # Both uses of the blocks read the same shuffle.
-    blocks = _chunks(docs, order, block_bytes).repartition("language", "block").groupBy("language", "block")
+    chunks = _chunks(docs, order, block_bytes, model.pooled)
+    blocks = chunks.repartition("language", "block").groupBy("language", "block")
     wanted = blocks.applyInArrow(wanted_grams, "language STRING, block BIGINT, gram BIGINT")
     found = wanted.join(model.table.hint("merge"), ["language", "gram"]).groupBy("language", "block")
     schema = f"row_key {ROW_KEY_TYPE}, language STRING, n_symbols BIGINT, perplexity DOUBLE"
@@ -159,7 +161,7 @@ class _Scorer:
         return self._shares[self._grams.get_indexer(grams)] + backoffs * self._probability(shorter, order - 1)[codes]
 
 
-def _top_counts(trusted: DataFrame, order: int) -> DataFrame:
+def _top_counts(trusted: DataFrame, order: int, pooled: bool) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, _COUNTED_BYTES):
             batch = batch.sort_by("language")
@@ -169,7 +171,8 @@ def _top_counts(trusted: DataFrame, order: int) -> DataFrame:
                 counts = _gram_counts(streams, order)
                 yield from counts.add_column(0, "language", pa.repeat(name, len(counts))).to_batches()
 
-    partial = trusted.select(language(), whole_text()).mapInArrow(count, "language STRING, gram BIGINT, count BIGINT")
+    texts = trusted.select(language(pooled), whole_text())
+    partial = texts.mapInArrow(count, "language STRING, gram BIGINT, count BIGINT")
     return partial.groupBy("language", "gram").agg(F.sum("count").alias("count"), F.lit(order).alias("n"))
 
 
@@ -196,7 +199,7 @@ def _discounts(counts: DataFrame) -> DataFrame:
     return seen.select("language", "n", "members", discounts.alias("discounts"))
 
 
-def _chunks(docs: DataFrame, order: int, block_bytes: int) -> DataFrame:
+def _chunks(docs: DataFrame, order: int, block_bytes: int, pooled: bool) -> DataFrame:
     """The texts as compressed symbol streams, by ``language`` and a ``block`` that the row's key decides."""
 
     def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -215,7 +218,7 @@ def _chunks(docs: DataFrame, order: int, block_bytes: int) -> DataFrame:
                 }
             )
 
-    texts = docs.select(row_key(docs), language(), whole_text())
+    texts = docs.select(row_key(docs), language(pooled), whole_text())
     sizes = F.count("*").alias("members"), F.sum(F.octet_length("text") + _ROW_BYTES).alias("bytes")
     languages = texts.groupBy("language").agg(*sizes)
     block = F.pmod(F.xxhash64("row_key"), F.ceil(F.col("bytes") / block_bytes))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from releasedesk.llm import kneser_ney
-from releasedesk.llm.documents import broadcast_if_few, row_key
+from releasedesk.llm.documents import WHITE_SPACE, broadcast_if_few, row_key, whole_text
 from releasedesk.operators.skew import join_groups
 from releasedesk.storage.scratch import pin_as_table, scratch_scope
 
@@ -50,21 +50,31 @@ def classify_quality(docs: DataFrame, trusted: DataFrame, rule: QualityRule = Qu
     Returns a row for each input row: ``row_key``, ``doc_id``, ``language``, ``n_symbols``, ``perplexity``, its
     ``percentile`` among all documents of the language (0 to 1, higher is worse), ``perplexity_limit`` and ``kept``.
 
-    A null or blank text is rejected. Any other is kept if it is within limit and allowance, or if its language
-    has too little trusted text for a model and a limit; those are null then. Equal texts of a language and repeated
-    rows are judged alike. A null id is never trusted.
+    A language with two different trusted texts that are not blank has a model and a limit of its own. Any other is
+    judged by those of all trusted texts together, so even its clean text goes if it resembles none of them.
+
+    A null or blank text is rejected. Any other is kept if it is within limit and allowance, or if the whole corpus has
+    fewer than two such trusted texts; the limit is null then. Equal texts of a language and repeated rows are judged
+    alike. A null id is never trusted.
     """
-    # The variant hashes the text, so a text that a source holds twice is never on both sides.
-    is_held_out = F.pmod("row_key.variant", F.lit(rule.held_out_of)) == 0
     with scratch_scope(docs.sparkSession) as keep:
-        ids = pin_as_table(trusted.select(F.col("doc_id").cast("long").alias("trusted_id")).dropna().distinct())
-        ids = broadcast_if_few(ids)
-        is_trusted = F.col("row_key.doc_id") == F.col("trusted_id")
-        training = docs.select(row_key(docs), "lang", "text").where(~is_held_out).join(ids, is_trusted, "left_semi")
-        scores = pin_as_table(kneser_ney.perplexities(docs, kneser_ney.train(training, rule.order)))
-        scores = scores.withColumn("bin", F.coalesce(F.ceil(F.log("perplexity") * _BINS_PER_NAT), F.lit(-1)))
-        held_out = scores.where(is_held_out & (F.col("n_symbols") > 1)).join(ids, is_trusted, "left_semi")
-        judged = join_groups(scores, _histogram(scores, held_out, rule), ["language", "bin"], spread_by="row_key")
+        ids = pin_as_table(trusted.select(F.col("doc_id").cast("long")).dropna().distinct())
+        is_filled = whole_text().rlike(f"[^{WHITE_SPACE}]").alias("filled")
+        keyed = docs.select(F.col("doc_id").cast("long"), row_key(docs), "lang", is_filled)
+        examples = pin_as_table(keyed.join(broadcast_if_few(ids), "doc_id", "left_semi").distinct())
+        scores, held_out = _scores(docs, examples, rule)
+        bins = pin_as_table(_histogram(scores, held_out, rule))
+        unjudged = bins.where("perplexity_limit IS NULL").select("language").distinct()
+        if not unjudged.isEmpty():
+            unjudged = broadcast_if_few(pin_as_table(unjudged))
+            rest = scores.join(unjudged, "language", "left_semi").select("row_key", "language").distinct()
+            pooled, pooled_held_out = _scores(docs, examples, rule, pooled_for=rest)
+            limit = _histogram(pooled_held_out, pooled_held_out, rule).agg(F.max("perplexity_limit")).first()[0]
+            rescored = pooled.drop("language").join(rest, "row_key")
+            scores = pin_as_table(scores.join(unjudged, "language", "left_anti").unionByName(rescored))
+            bins = _histogram(scores, held_out.join(unjudged, "language", "left_anti"), rule)
+            bins = bins.withColumn("perplexity_limit", F.coalesce("perplexity_limit", F.lit(limit)))
+        judged = join_groups(scores, bins, ["language", "bin"], spread_by="row_key")
         is_within_limit = f"n_symbols * ln(perplexity / perplexity_limit) <= {rule.allowance}"
         return keep(
             judged.selectExpr(
@@ -80,6 +90,41 @@ def classify_quality(docs: DataFrame, trusted: DataFrame, rule: QualityRule = Qu
         )
 
 
+def _scores(
+    docs: DataFrame, examples: DataFrame, rule: QualityRule, pooled_for: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """The perplexities with their ``bin``, and those of the held-out ``examples`` among them.
+
+    With ``pooled_for``, only its ``row_key`` and the held-out rows are scored, by one model of all languages.
+    """
+    pooled = pooled_for is not None
+    roles = pin_as_table(_roles(examples.select("row_key", "filled", kneser_ney.language(pooled)), rule))
+    held_out = roles.where("held_out").select("row_key")
+
+    def docs_of(keys: DataFrame) -> DataFrame:
+        keyed = docs.select(row_key(docs), F.struct("*").alias("row"))
+        return keyed.join(broadcast_if_few(keys), "row_key", "left_semi").select("row.*")
+
+    model = kneser_ney.train(docs_of(roles.where("NOT held_out")), rule.order, pooled)
+    wanted = docs_of(pin_as_table(pooled_for.select("row_key").union(held_out))) if pooled else docs
+    scores = pin_as_table(kneser_ney.perplexities(wanted, model))
+    scores = scores.withColumn("bin", F.coalesce(F.ceil(F.log("perplexity") * _BINS_PER_NAT), F.lit(-1)))
+    return scores, scores.where("n_symbols > 1").join(broadcast_if_few(held_out), "row_key", "left_semi")
+
+
+def _roles(examples: DataFrame, rule: QualityRule) -> DataFrame:
+    """Whether each ``row_key`` is ``held_out``. If all texts of a language hash to one side, the lowest moves."""
+    # The variant hashes the text, so a text that a source holds twice is never on both sides.
+    drawn = examples.withColumn("drawn", F.pmod("row_key.variant", F.lit(rule.held_out_of)) == 0)
+    side, variant = (F.when(F.col("filled"), F.col(name)) for name in ("drawn", "row_key.variant"))
+    is_one_sided = (F.min(side) == F.max(side)) & (F.min(variant) < F.max(variant))
+    languages = drawn.groupBy("language").agg(
+        F.count("*").alias("members"), F.when(is_one_sided, F.min(variant)).alias("changing")
+    )
+    dealt = join_groups(drawn, languages, ["language"], spread_by="row_key")
+    return dealt.selectExpr("row_key", "drawn != (row_key.variant <=> changing) AS held_out")
+
+
 def _histogram(scores: DataFrame, held_out: DataFrame, rule: QualityRule) -> DataFrame:
     """Per ``language`` and ``bin``: its ``members``, their ``percentile`` and the language's ``perplexity_limit``."""
     bins = (

@@ -102,6 +102,21 @@ def test_clean_text_stays_and_junk_goes_even_if_junk_and_copies_are_most_of_the_
     assert max(percentile for *_, percentile in judged[:199] + judged[200:500]) == pytest.approx(499 / 900)
 
 
+def test_junk_goes_in_languages_with_few_or_no_trusted_documents(spark):
+    rows = [(seed, prose(seed, 150), "en", "web") for seed in range(40)]
+    small = {f"small{number}": "ü ß 日 本 ж".split() for number in range(6)}
+    rows += [(40 + seed, prose(seed, 150, parts), lang, "web") for lang, parts in small.items() for seed in (0, 1)]
+    rows.append((42, prose(42, 150), "single", "web"))
+    clean = {lang: prose(99, 150, parts) for lang, parts in small.items()}
+    clean |= dict.fromkeys(["single", "unlabelled", None], prose(99, 150))
+    for lang, text in clean.items():
+        # The second text is deliberately spoilt.
+        rows += [(100, text, lang, "web"), *[(101, text.upper().replace(" ", "### "), lang, "web")] * 2]
+    judged = classify_quality(documents(spark, rows), spark.range(43).toDF("doc_id")).where("doc_id >= 100")
+    expected = [(lang or "", doc_id, doc_id == 100) for lang in clean for doc_id in (100, 101, 101)]
+    assert Counter(rows_of(judged, "language", "doc_id", "kept")) == Counter(expected)
+
+
 def test_bytes_that_are_not_utf8_cannot_pass_for_marks(spark):
     # Deliberately corrupt: the bytes of the end mark and the start mark.
     docs = spark.sql("VALUES (1, string(X'61FEFF62'), 'en'), (2, 'a\ufffd\ufffdb', 'en') AS rows(doc_id, text, lang)")
