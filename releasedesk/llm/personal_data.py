@@ -11,7 +11,7 @@ ones, and those in turn can vouch for "fax:".
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -29,7 +29,8 @@ _TOKEN = re.compile(r"[+(]{0,2}[0-9]++(?:[ ()./-]{1,2}[0-9]++){1,7}(?![\w@])|\w+
 _TELLTALE = re.compile(r"[0-9@]")
 _LETTER = re.compile(r"[^\W\d_]")
 _CONTEXT_WORD = re.compile(r"[^\W\d_]+")
-# A token of fewer characters identifies nobody, and one of more is not an identifier.
+_WORD = re.compile(r"\w+")
+# Unless a seed shows otherwise, a token of fewer characters identifies nobody, and one of more is not an identifier.
 _TOKEN_LENGTHS = range(6, 129)
 # How many characters on either side of an instance its patterns are taken from.
 _CONTEXT_CHARS = 40
@@ -65,13 +66,15 @@ def find_personal_data(docs: DataFrame, seeds: DataFrame | None = None, rule: Bo
 
     A span has a ``start`` and an exclusive ``end`` in code points, a ``kind``, a ``confidence``, and is ``learned``
     unless its form alone gave it away. ``seeds`` may name further known identifiers by ``kind`` and ``instance``,
-    also of new kinds. An accepted instance is marked wherever it occurs, whatever its case.
+    also of new kinds. An accepted instance is marked wherever it occurs, whatever its case. A seed that does not
+    look like an identifier, such as a name, makes a candidate of everything with its shape in all texts: as many
+    words, with the same characters around and between them.
 
     Each instance counts once per pattern, so copies of a document and repeated rows add no evidence; they all get
     the same spans. A null or empty text has none. If two kinds are equally likely, the later name wins.
     """
     with scratch_scope(docs.sparkSession) as keep:
-        scanned = pin_as_table(_scanned(docs))
+        scanned = pin_as_table(_scanned(docs, [] if seeds is None else _further_shapes(seeds)))
         mentions = scanned.selectExpr("row_key", "inline(mentions)")
         known = mentions.where("kind IS NOT NULL").select("kind", "instance")
         if seeds is not None:
@@ -136,16 +139,43 @@ def redacted(text: Column, spans: Column) -> Column:
     return without_spans(text, spans)
 
 
-def mentions_in(text: str) -> list[tuple[int, int, str | None, str, list[str]]]:
+def mentions_in(text: str, shapes: Sequence[str] = ()) -> list[tuple[int, int, str | None, str, list[str]]]:
     """The start, end, kind, instance and patterns of each seed, and of each other candidate with the kind ``None``."""
-    if not _TELLTALE.search(text):
+    if not shapes and not _TELLTALE.search(text):
         return []
     spans: list[tuple[int, int, str | None]] = formal_spans(text)
     covered = bytearray(len(text))
     for start, end, _ in spans:
         covered[start:end] = b"\x01" * (end - start)
     spans += [(start, end, None) for start, end in _candidates(text) if covered.find(1, start, end) < 0]
-    return [(start, end, kind, text[start:end].lower(), _patterns(text, start, end)) for start, end, kind in spans]
+    found = [(start, end, kind, text[start:end].lower(), _patterns(text, start, end)) for start, end, kind in spans]
+    return found + [
+        (start, end, None, text[start:end].lower(), _patterns(text, start, end, f"<{shape}>"))
+        for shape in shapes
+        for start, end in _shaped(text, shape)
+        if covered.find(0, start, end) >= 0
+    ]
+
+
+def _further_shapes(seeds: DataFrame) -> list[str]:
+    """The shapes, with ``w`` for each word, of the seeds that would not be mentions as they stand."""
+
+    def shape(instance: str) -> str | None:
+        is_mention = any(mention[:2] == (0, len(instance)) for mention in mentions_in(instance))
+        return None if is_mention else _WORD.sub("w", instance)
+
+    @F.arrow_udf("string")
+    def shapes(instances: pa.Array) -> pa.Array:
+        return pa.array(map(shape, instances.to_pylist()), pa.string())
+
+    found = seeds.dropna(subset=["kind", "instance"]).select(shapes(F.col("instance").cast("string"))).distinct()
+    return sorted(each for (each,) in found.collect() if each)
+
+
+def _shaped(text: str, shape: str) -> Iterator[tuple[int, int]]:
+    """Every run of whole words with this shape, overlapping ones too."""
+    run = r"\b\w++".join(map(re.escape, shape.split("w")))
+    return (match.span(1) for match in re.finditer(f"(?=({run}))", text))
 
 
 def _candidates(text: str) -> Iterator[tuple[int, int]]:
@@ -161,10 +191,10 @@ def _candidates(text: str) -> Iterator[tuple[int, int]]:
         done = token.end()
 
 
-def _patterns(text: str, start: int, end: int) -> list[str]:
-    """The instance's rough type after one word, after two, between two, and before two."""
+def _patterns(text: str, start: int, end: int, slot: str | None = None) -> list[str]:
+    """The instance's rough type, or else the given ``slot``, after one word, after two, between two, and before two."""
     instance = text[start:end]
-    slot = "<address>" if "@" in instance else "<code>" if _LETTER.search(instance) else "<number>"
+    slot = slot or ("<address>" if "@" in instance else "<code>" if _LETTER.search(instance) else "<number>")
     before = _CONTEXT_WORD.findall(text[max(start - _CONTEXT_CHARS, 0) : start].lower())[-2:]
     after = _CONTEXT_WORD.findall(text[end : end + _CONTEXT_CHARS].lower())[:2]
     return [
@@ -174,10 +204,12 @@ def _patterns(text: str, start: int, end: int) -> list[str]:
     ]
 
 
-def _scanned(docs: DataFrame) -> DataFrame:
+def _scanned(docs: DataFrame, shapes: Sequence[str]) -> DataFrame:
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, 2**22):
-            mentions = pa.array(map(mentions_in, batch["text"].to_pylist()), pa.list_(pa.struct(_MENTION_FIELDS)))
+        # A shape can make a mention of every word.
+        for batch in text_slices(batches, 2**22 // (1 + 8 * len(shapes)) or 1):
+            found = (mentions_in(text, shapes) for text in batch["text"].to_pylist())
+            mentions = pa.array(found, pa.list_(pa.struct(_MENTION_FIELDS)))
             yield pa.record_batch({"row_key": batch["row_key"], "mentions": mentions})
 
     texts = docs.select(row_key(docs), whole_text())

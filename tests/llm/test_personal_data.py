@@ -83,6 +83,16 @@ def test_given_seeds_teach_a_new_kind_and_copies_add_no_evidence(many_partitions
     assert learned_in(many_partitions, texts, seeds=seeds) == dict.fromkeys(expected, "patient")
 
 
+def test_seeds_without_digits_are_marked_everywhere_and_teach_patterns(spark):
+    # All names and handles are made up for the test.
+    users = [f"kalo{letter}" for letter in "abcdefghijkl"]
+    texts = [*(f"Signed in as {user} today" for user in users), "Ask KALOL, dear Mine Tura or @jo, not Mine Turasi."]
+    known = [*(("user", user) for user in users[:11]), ("name", "mine tura"), ("handle", "@jo")]
+    seeds = spark.createDataFrame(known, "kind STRING, instance STRING")
+    expected = dict.fromkeys([*users, "KALOL"], "user") | {"Mine Tura": "name", "@jo": "handle"}
+    assert learned_in(spark, texts, seeds=seeds) == expected
+
+
 def test_odd_rows_keep_their_row_and_the_end_of_a_long_text_is_read(spark):
     long_text = f"{ODD_ROWS[-1][1]} jo@example.org"
     rows = [*ODD_ROWS, *[(None, long_text, None, None)] * 2]
