@@ -9,6 +9,7 @@ similarity sketching (Dahlgaard, Knudsen and Thorup, FOCS 2017).
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -65,6 +66,16 @@ class EditBands:
         return placed.reshape(-1, self.rows).sum(axis=1).view(np.int64)
 
 
+def run_parities(texts: Sequence[str], width: int) -> np.ndarray:
+    """A row of 64-bit words per text, in which each of its runs flips one bit.
+
+    Two rows thus differ in no more bits than there are runs that only one of their texts has.
+    """
+    bits = 64 * (sum(map(len, texts)) // (16 * len(texts)) + 2)
+    flipped = (((_numbered_runs(text, width) >> 32) * bits >> 32).view(np.int64) for text in texts)
+    return np.array([np.packbits(np.bincount(each, minlength=bits).astype("u1") & 1) for each in flipped]).view("u8")
+
+
 def _numbered_runs(text: str, width: int) -> np.ndarray:
     """A hash of the run at each character and at the end. Repeats are numbered, so that each of them counts."""
     padded = np.frombuffer((text + "\0" * width).encode("utf-32-le"), np.uint32).astype(np.uint64)

@@ -19,12 +19,13 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from releasedesk.llm.batches import offsets_of, text_ranges
 from releasedesk.llm.documents import row_key, whole_text
-from releasedesk.llm.edit_bands import EditBands
+from releasedesk.llm.edit_bands import EditBands, run_parities
 from releasedesk.llm.linking import BLOCK_BYTES, Verifier, linked_classes
 
 # Bytes of text that are walked in step with each other. The more texts, the less a step's fixed cost matters.
@@ -44,6 +45,11 @@ _BAND_DIGITS = 8
 _BATCH_DIAGONALS = 2**15
 _MAX_STRIDE = 2**12
 _COMPARED_CHARS = 2**20
+# A match is followed for so many single characters, and then in strides that grow from this length.
+_SINGLE_STEPS = 4
+_FIRST_STRIDE = 128
+# Characters per run in the profiles that are compared before two texts are aligned.
+_PROFILE_WIDTH = 4
 
 
 @dataclass(frozen=True)
@@ -123,7 +129,7 @@ def edit_neighbours(
         EditBands(chars_per_edit).of(whole_text()).alias("bands"),
     ).withColumn("bands", F.concat(walk_bands, "bands"))
     verifier = Verifier(
-        connect=lambda texts, classes: _connected(texts.to_pylist(), classes, chars_per_edit),
+        connect=lambda texts, classes, sides: _connected(texts.to_pylist(), classes, sides, chars_per_edit),
         # An edit changes at most two adjacent words, and so three pairs of words.
         shingle_words=2,
         # The partner sets the limit if it is the longer text, which it is by one character per edit at most.
@@ -179,44 +185,72 @@ class _Aligner:
     def __init__(self, sequences: Sequence[np.ndarray]) -> None:
         self._lengths = np.fromiter(map(len, sequences), np.int64)
         self._starts = offsets_of(self._lengths + 1)
-        # Each sequence ends in a negative value of its own, where every match stops.
-        closed = [np.append(each, np.int32(-1 - place)) for place, each in enumerate(sequences)]
-        self._characters = np.concatenate([*closed, np.zeros(_MAX_STRIDE, np.int32)])
-        self._windows = np.lib.stride_tricks.sliding_window_view(self._characters, _MAX_STRIDE)
+        end = int(max(each.max(initial=0) for each in sequences)) + 1
+        self._left = np.full(self._starts[-1] + _MAX_STRIDE, end, np.min_scalar_type(end + 1))
+        for start, each in zip(self._starts.tolist(), sequences):
+            self._left[start : start + len(each)] = each
+        # The two sides of a pair end in different values that no sequence has, where every match stops.
+        self._right = self._left + (self._left == end)
+        self._windows = [sliding_window_view(side, _MAX_STRIDE) for side in (self._left, self._right)]
 
     def within(self, firsts: np.ndarray, seconds: np.ndarray, limits: np.ndarray) -> np.ndarray:
-        """For each pair of different places, whether its sequences are at most its limit of edits apart."""
+        """For each pair of places, whether its sequences are at most its limit of edits apart."""
+        gaps = self._lengths[seconds] - self._lengths[firsts]
+        shorter, longer, gaps = np.where(gaps < 0, seconds, firsts), np.where(gaps < 0, firsts, seconds), np.abs(gaps)
+        found = np.zeros(len(limits), bool)
+        # Pairs with about the same limit and difference in length need the same diagonals.
+        scales = np.where(gaps <= limits, np.frexp(limits)[1], -1)
+        for scale in set(scales.tolist()) - {-1}:
+            alike = np.flatnonzero(scales == scale)
+            alike, count = alike[np.argsort(gaps[alike], kind="stable")], max(_BATCH_DIAGONALS >> scale, 1)
+            for start in range(0, len(alike), count):
+                batch = alike[start : start + count]
+                found[batch] = self._aligned(shorter[batch], longer[batch], limits[batch])
+        return found
+
+    def _aligned(self, shorter: np.ndarray, longer: np.ndarray, limits: np.ndarray) -> np.ndarray:
         centre = int(limits.max()) + 1
-        diagonals = np.arange(-centre, centre + 1)
-        heights, widths = self._lengths[firsts, None], self._lengths[seconds, None]
-        # By pair and diagonal: from and up to how many edits it can lie on a path within the limit.
-        opens, closes = np.abs(diagonals), limits[:, None] - np.abs(diagonals - (widths - heights))
-        closes[(diagonals < -heights) | (diagonals > widths)] = -1
-        goals = np.arange(len(limits)) * len(diagonals) + centre + (widths - heights)[:, 0].clip(-centre, centre)
-        last_rows = np.minimum(heights, widths - diagonals).ravel()
-        lefts, rights = self._starts[firsts].repeat(len(diagonals)), (self._starts[seconds, None] + diagonals).ravel()
-        reach = np.tile(np.where(diagonals == 0, -1, -2), len(limits))
+        diagonals = np.arange(-centre, centre + 1)[:, None]
+        starts, heights, widths = self._starts[shorter], self._lengths[shorter], self._lengths[longer]
+        ends, gaps = starts + heights, widths - heights
+        # By diagonal and pair: the place reached on the left side, the last one there is, and the way to the right.
+        reach = starts - 1 - (diagonals != 0)
+        last = starts + np.minimum(heights, widths - diagonals)
+        shifts = self._starts[longer] - starts + diagonals
+        goals = (centre + gaps) * len(limits) + np.arange(len(limits))
+        lowest, highest = int((gaps - limits).min()), int((gaps + limits).max())
+        needed = np.zeros(len(limits), np.int64)
         for edits in range(centre):
-            cells = ((opens <= edits) & (closes >= edits)).ravel().nonzero()[0]
-            if not len(cells):
+            # Only these diagonals can lie on a path within the limit.
+            low, high = centre + max(-edits, lowest + edits), centre + min(edits, highest - edits) + 1
+            places = np.maximum(reach[low:high], reach[low + 1 : high + 1])
+            places += 1
+            np.maximum(places, reach[low - 1 : high - 1], out=places)
+            np.minimum(places, last[low:high], out=reach[low:high])
+            self._slide(reach[low:high].reshape(-1), shifts[low:high].reshape(-1))
+            unfinished = reach.take(goals) < ends
+            if not unfinished.any():
                 break
-            rows = np.maximum(np.maximum(reach[cells], reach[cells + 1]) + 1, reach[cells - 1])
-            rows = np.minimum(rows, last_rows[cells])
-            reach[cells] = rows + self._common_prefixes(lefts[cells] + rows, rights[cells] + rows)
-            closes[reach[goals] == heights[:, 0]] = -1
-        return reach[goals] == heights[:, 0]
-
-    def _common_prefixes(self, lefts: np.ndarray, rights: np.ndarray) -> np.ndarray:
-        matched = np.zeros(len(lefts), np.int64)
-        sliding = (self._characters[lefts] == self._characters[rights]).nonzero()[0]
-        done = 1
+            needed += unfinished
+        return needed <= limits
+
+    def _slide(self, places: np.ndarray, shifts: np.ndarray) -> None:
+        """Move each of the ``places`` on for as long as both sides agree. Most stop within a character or two."""
+        sliding = (self._left.take(places, mode="clip") == self._right.take(places + shifts, mode="clip")).nonzero()[0]
+        lefts, shifts = places.take(sliding) + 1, shifts.take(sliding)
+        for _ in range(_SINGLE_STEPS if len(sliding) > _FEW_HEADS else 0):
+            places[sliding] = lefts
+            agreeing = (self._left.take(lefts) == self._right.take(lefts + shifts)).nonzero()[0]
+            sliding, lefts, shifts = sliding.take(agreeing), lefts.take(agreeing) + 1, shifts.take(agreeing)
+        stride = _FIRST_STRIDE
         while len(sliding):
-            stride = 1 + min(max(7 * done, _MAX_STRIDE // 8 // len(sliding)), _COMPARED_CHARS // len(sliding))
-            windows = self._windows[done:, :stride]
-            differing = windows[lefts[sliding]] != windows[rights[sliding]]
-            matched[sliding] = done + differing.argmax(axis=1)
-            sliding, done = sliding[~differing.any(axis=1)], done + windows.shape[1]
-        return matched
+            differing = self._windows[0][lefts, :stride] != self._windows[1][lefts + shifts, :stride]
+            differing[:, -1] = True
+            matched = differing.argmax(axis=1)
+            places[sliding] = lefts = lefts + matched
+            agreeing = (matched == stride - 1).nonzero()[0]
+            sliding, lefts, shifts = sliding.take(agreeing), lefts.take(agreeing), shifts.take(agreeing)
+            stride = min(4 * stride, _MAX_STRIDE, _FIRST_STRIDE + _COMPARED_CHARS // (len(sliding) + 1))
 
 
 def _walk(characters: np.ndarray, heads: np.ndarray, coins: np.ndarray) -> None:
@@ -261,28 +295,30 @@ def _sampled_steps(embedding: Embedding) -> dict[int, list[tuple[int, int, np.in
     return samples
 
 
-def _connected(texts: Sequence[str], classes: np.ndarray, chars_per_edit: int) -> np.ndarray:
-    """Label the texts by the links between them.
+def _connected(texts: Sequence[str], classes: np.ndarray, sides: np.ndarray, chars_per_edit: int) -> np.ndarray:
+    """Label the texts by the links between those of different sides.
 
-    An edit changes the counts of character pairs by at most 4 in all, which rules out most pairs of texts.
+    An edit flips at most ``2 * _PROFILE_WIDTH`` bits of a text's profile, which rules out most pairs of texts.
     """
-    sequences = [_code_points(text) for text in texts]
-    lengths = np.fromiter(map(len, sequences), np.int64)
-    profiles = np.array([np.bincount((each[:-1] * 131 + each[1:]) % 1021, minlength=1021) for each in sequences])
+    lengths = np.fromiter(map(len, texts), np.int64)
+    profiles = run_parities(texts, _PROFILE_WIDTH)
     labels = np.unique(classes, return_inverse=True)[1]
     found = [np.empty((4, 0), np.int64)]
     for late in range(1, len(texts)):
         limits = np.maximum(lengths[:late], lengths[late]) // chars_per_edit
-        others = np.flatnonzero((labels[:late] != labels[late]) & (np.abs(lengths[:late] - lengths[late]) <= limits))
-        changes = np.abs(profiles[others] - profiles[late]).sum(axis=1)
+        is_open = (labels[:late] != labels[late]) & (sides[:late] != sides[late])
+        others = np.flatnonzero(is_open & (np.abs(lengths[:late] - lengths[late]) <= limits))
+        changes = np.bitwise_count(profiles[others] ^ profiles[late]).sum(axis=1, dtype=np.int64)
         pairs = np.stack([others, np.full(len(others), late), limits[others], changes])
-        found.append(pairs[:, changes <= 4 * limits[others]])
+        found.append(pairs[:, changes <= 2 * _PROFILE_WIDTH * limits[others]])
     pairs = np.concatenate(found, axis=1)
+    if not pairs.size:
+        return labels
     # The likeliest pairs go first, as their links make most of the others needless.
-    pairs, aligner = pairs[:3, np.argsort(pairs[3])], _Aligner(sequences)
+    pairs, aligner = pairs[:3, np.argsort(pairs[3])], _Aligner([_code_points(text) for text in texts])
+    count = len(texts)
     while pairs.size:
-        count = max(_BATCH_DIAGONALS // (2 * pairs[2].max() + 3), 1)
-        batch, pairs = pairs[:, :count], pairs[:, count:]
+        batch, pairs, count = pairs[:, :count], pairs[:, count:], 2 * count
         for early, late in batch[:2, aligner.within(*batch)].T:
             labels[labels == labels[late]] = labels[early]
         pairs = pairs[:, labels[pairs[0]] != labels[pairs[1]]]

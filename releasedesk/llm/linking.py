@@ -2,13 +2,14 @@
 
 Documents with the same digest are one *node*. The lowest node of a band bucket is its *leader*, and all
 buckets of a leader together are its *circle*, so every two nodes that share a band meet in a circle. A task
-gets the texts of a circle, compares them exactly, and returns only a spanning forest of their links.
+gets the texts of a circle, compares them exactly, and returns only a spanning forest of their links. A family of
+near copies fills many circles with the same nodes, so a circle that lies almost within a larger one is merged into it.
 
 A circle that is too large for one task is dealt into blocks, and each block is compared within itself and
 with the leader. For a family of near copies that settles it, at linear cost. If the circle still holds
 several classes then, a count of shingles, linear too, rules out the nodes that have too much to themselves,
 such as those that only share a long passage. The rest of those outside its main class are compared with
-all others, two blocks per task.
+all others, one block against another per task.
 
 No pair that shares a band is left out unless it is in one class already or provably not linked.
 """
@@ -20,32 +21,33 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from releasedesk.llm.documents import lowest_id_first, row_key, whole_text
 from releasedesk.llm.shingles import unshared_shingles
 from releasedesk.operators.components import component_roots
-from releasedesk.operators.skew import join_groups
+from releasedesk.operators.skew import join_groups, shuffle_partitions
 from releasedesk.operators.wanted import prefilter
 from releasedesk.storage.scratch import pin_as_table, scratch_scope
 
 # A block holds about this many bytes of text or this many nodes, whichever comes first.
 BLOCK_BYTES = 2**21
 _BLOCK_NODES = 256
+_TILE = ("leader", "tile")
 
 
 @dataclass(frozen=True)
 class Verifier:
     """The exact test behind a sketch.
 
-    ``connect`` takes texts and the classes that they are known to be in, and labels the texts so that those which
-    links connect share a label. It may skip pairs of one class. ``may_link`` is a SQL condition that every linked
-    text meets: on the number of its ``characters``, of its ``shingles`` of ``shingle_words``, and of those
-    ``unshared`` with its partner.
+    ``connect`` takes texts, the classes that they are known to be in and their sides, and labels the texts so that
+    those which links connect share a label. It may skip pairs of one class or of one side. ``may_link`` is a SQL
+    condition that every linked text meets: on the number of its ``characters``, of its ``shingles`` of
+    ``shingle_words``, and of those ``unshared`` with its partner.
     """
 
-    connect: Callable[[pa.Array, np.ndarray], np.ndarray]
+    connect: Callable[[pa.Array, np.ndarray, np.ndarray], np.ndarray]
     shingle_words: int
     may_link: str
 
@@ -65,7 +67,7 @@ def linked_classes(docs: DataFrame, sketches: DataFrame, verifier: Verifier, blo
             .sortWithinPartitions("digest")
             .withColumn("node", F.monotonically_increasing_id())
         )
-        seats = _circles(nodes)
+        seats = _merged(_circles(nodes))
         seated = pin_as_table(nodes.join(seats.select("node").distinct(), "node").select("node", "row_key", "digest"))
         texts = pin_as_table(
             prefilter(docs.select(row_key(docs), whole_text()), seated, ["row_key"])
@@ -87,6 +89,27 @@ def _circles(nodes: DataFrame) -> DataFrame:
     return pin_as_table(seats.select("leader", "node").distinct())
 
 
+def _merged(seats: DataFrame) -> DataFrame:
+    """The seats once each circle has moved as a whole into a larger one, where that saves most of its pairs.
+
+    A node's ``home`` is the largest circle that it sits in. A circle may move to the home of most of its nodes.
+    """
+    sizes = seats.groupBy("leader").agg(F.count("*").alias("members"))
+    largest = F.max(F.struct("members", "leader")).over(Window.partitionBy("node"))
+    moves = (
+        join_groups(seats, sizes, ["leader"], spread_by="node")
+        .withColumn("home", largest)
+        .groupBy("leader", "members", "home")
+        .agg(F.count("*").alias("shared"))
+        .groupBy("leader", "members")
+        .agg(F.max(F.struct("shared", "home")).alias("best"))
+        .withColumn("added_pairs", F.expr("(members - best.shared) * best.home.members"))
+        .selectExpr("leader", "members", "if(8 * added_pairs <= members * members, best.home.leader, leader) AS host")
+    )
+    moved = join_groups(seats, moves, ["leader"], spread_by="node")
+    return pin_as_table(moved.selectExpr("host AS leader", "node").distinct())
+
+
 def _roots(seats: DataFrame, texts: DataFrame, verifier: Verifier, block_bytes: int) -> DataFrame:
     """The lowest node of its class for every other linked node."""
     circles = (
@@ -99,7 +122,7 @@ def _roots(seats: DataFrame, texts: DataFrame, verifier: Verifier, block_bytes:
     tiles = seats.selectExpr(
         "leader", f"explode(if(node = leader, sequence(0, blocks - 1), {own_block})) AS tile", "node", "node AS class"
     )
-    roots = component_roots(_links(tiles, texts, verifier))
+    roots = component_roots(_links(tiles.withColumn("side", F.col("node")).join(texts, "node"), verifier))
     divided = seats.where("blocks > 1")
     return roots if divided.isEmpty() else _bridged(roots, divided, texts, verifier, block_bytes)
 
@@ -115,7 +138,9 @@ def _bridged(roots: DataFrame, seats: DataFrame, texts: DataFrame, verifier: Ver
     sizes = texts.select("node", "weight", F.length("text").alias("characters"))
     hopeful = unshared_shingles(texts, verifier.shingle_words, block_bytes).join(sizes, "node").where(verifier.may_link)
     seats = pin_as_table(seats.join(hopeful.select("node", "weight"), "node"))
-    bridges = pin_as_table(_links(_tiles_across_blocks(seats, block_bytes), texts.drop("class"), verifier))
+    tiles = _tiles_across_blocks(seats, block_bytes).join(texts.select("node", "text"), "node")
+    # Near copies compress so well that Spark, going by their bytes, would give all tiles to a few tasks.
+    bridges = pin_as_table(_links(tiles.repartition(shuffle_partitions(tiles.sparkSession), *_TILE), verifier))
     return roots if bridges.isEmpty() else component_roots(bridges.union(roots))
 
 
@@ -145,27 +170,28 @@ def _tiles_across_blocks(seats: DataFrame, block_bytes: int) -> DataFrame:
     )
     paired = dealt.selectExpr("*", "explode(sequence(0, stray_blocks + if(stray, main_blocks, 0) - 1)) AS other")
     tile = "least(block, other) * (stray_blocks + main_blocks) + greatest(block, other) AS tile"
-    return paired.selectExpr("leader", tile, "node", "class")
+    # The pairs within a block belong to its tile with itself alone.
+    return paired.selectExpr("leader", tile, "node", "class", "if(block = other, node, block) AS side")
 
 
 def _blocks_for(nodes: str, weight: str, block_bytes: int) -> str:
     return f"least({nodes}, ceil(({weight}) / {block_bytes}))"
 
 
-def _links(tiles: DataFrame, texts: DataFrame, verifier: Verifier) -> DataFrame:
+def _links(tiles: DataFrame, verifier: Verifier) -> DataFrame:
     """Verify each tile in a task, and tie each of its classes to the lowest one that it is connected with."""
     connect = verifier.connect
 
     def spanning_links(tile: pa.Table) -> pa.Table:
         classes = tile["class"].to_numpy()
-        labels = connect(tile["text"].combine_chunks(), classes)
+        labels = connect(tile["text"].combine_chunks(), classes, tile["side"].to_numpy())
         lowest = np.full(len(classes), classes.max())
         np.minimum.at(lowest, labels, classes)
         linked = lowest[labels] != classes
         return pa.table({"node": classes[linked], "neighbour": lowest[labels][linked]})
 
-    filled = tiles.join(texts.drop("weight"), "node")
-    return filled.groupBy("leader", "tile").applyInArrow(spanning_links, "node BIGINT, neighbour BIGINT")
+    filled = tiles.select(*_TILE, "class", "side", "text")
+    return filled.groupBy(*_TILE).applyInArrow(spanning_links, "node BIGINT, neighbour BIGINT")
 
 
 def _memberships(sketches: DataFrame, classes: DataFrame) -> DataFrame:

@@ -84,7 +84,7 @@ def near_duplicates(docs: DataFrame, rule: Resemblance = Resemblance(), block_by
     schema = f"row_key {ROW_KEY_TYPE}, n_shingles BIGINT, digest BINARY, bands ARRAY<BIGINT>"
     sketches = docs.select(row_key(docs), whole_text()).mapInArrow(sketch, schema)
     verifier = Verifier(
-        connect=lambda texts, _: _connected(shingle_sets(texts, rule.shingle_words), rule.percent),
+        connect=lambda texts, *_: _connected(shingle_sets(texts, rule.shingle_words), rule.percent),
         shingle_words=rule.shingle_words,
         may_link=f"100 * (shingles - unshared) >= {rule.percent} * shingles",
     )

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -11,7 +12,8 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from releasedesk.llm.edit_bands import EditBands
+from releasedesk.llm import fingerprints
+from releasedesk.llm.edit_bands import EditBands, run_parities
 from releasedesk.llm.fingerprints import Embedding, edit_neighbours, fingerprint, likeness, sampled_bits, within_edits
 from tests.llm.corpus import ODD_ROWS, components, documents, prose, with_words_replaced
 from tests.support import rows_of
@@ -41,6 +43,18 @@ def test_verification_agrees_with_the_full_table(first, second, limit):
     assert within_edits(np.array(first), np.array(second), limit) == (levenshtein(first, second) <= limit)
 
 
+@given(st.lists(st.text("ab\x00ýþÿ😀", max_size=14), min_size=2, max_size=12), st.sampled_from([0, 126, 700]))
+def test_pairs_that_are_verified_together_agree_with_the_full_table(ends, common):
+    pairs = list(combinations(range(len(ends)), 2))
+    distances = np.array([levenshtein(ends[first], ends[second]) for first, second in pairs])
+    texts, (firsts, seconds) = ["a" * common + end for end in ends], np.array(pairs).T
+    aligner = fingerprints._Aligner([np.fromiter(map(ord, text), np.int32) for text in texts])
+    assert aligner.within(firsts, seconds, distances).all()
+    assert not aligner.within(firsts, seconds, distances - 1).any()
+    profiles = run_parities(texts, 4)
+    assert (np.bitwise_count(profiles[firsts] ^ profiles[seconds]).sum(axis=1) <= 8 * distances).all()
+
+
 def test_a_text_has_the_same_bits_whatever_it_is_walked_with():
     texts = [prose(1, 300), "", "😀", prose(2, 5), "\x00" * 300, prose(3, 40)]
     together = sampled_bits(pa.array(texts), Embedding())
