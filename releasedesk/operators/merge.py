@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from releasedesk.functions.frames import one_per_date
 from releasedesk.operators.frames import latest_first
+from releasedesk.operators.skew import tasks_for
 
 
 def upsert(stored: DataFrame, new: DataFrame, keys: Sequence[str], order: Sequence[str] = ()) -> DataFrame:
@@ -56,14 +57,18 @@ def merge_points(stored: DataFrame, new: DataFrame, keys: Sequence[str], depth:
     return _side_by_side(stored, new, keys, "right").select(*keys, points.alias("points"))
 
 
-def row_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+def row_changes(old: DataFrame, new: DataFrame, spread_by: Sequence[str] = ()) -> DataFrame:
     """Each distinct row that one side has more often: its ``change``, added or removed, and by how many ``copies``.
 
-    Rows may repeat, and nulls equal nulls. It takes a single aggregation, which combines repeats before the shuffle.
+    Rows may repeat, and nulls equal nulls. A row meets its match only after the shuffle, so none is held before it.
+    Rows are dealt to tasks by all their columns or by the expressions ``spread_by``; the shuffle is much smaller if
+    those keep neighbouring rows together.
     """
     signed = old.selectExpr("*", "-1 AS surplus").unionByName(new.selectExpr("*", "1 AS surplus"))
     return (
-        signed.groupBy(*old.columns)
+        signed.withColumn("lane", F.hash(*(map(F.expr, spread_by) if spread_by else old.columns)))
+        .repartition(tasks_for(signed), "lane")
+        .groupBy("lane", *old.columns)
         .agg(F.sum("surplus").alias("surplus"))
         .where("surplus != 0")
         .selectExpr(*old.columns, "if(surplus > 0, 'added', 'removed') AS change", "abs(surplus) AS copies")

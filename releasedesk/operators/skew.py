@@ -7,6 +7,7 @@ was just aggregated by the same key.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,11 +27,27 @@ LOOKUP_LANE_ROWS = 200_000
 # Splitting a key of fewer rows than this gains nothing.
 MIN_LANE_ROWS = 128
 
+# Narrow rows that a task should group or sort, and the most that it gets on average.
+TASK_ROWS = 1_000_000
+MAX_TASK_ROWS = 4_000_000
+# Into this many partitions Spark writes a shuffle without first holding its rows in memory.
+_STREAMED_PARTITIONS = 200
+
 
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def tasks_for(rows: DataFrame) -> int:
+    """The partitions that keep every core busy and bound a task's share of these rows, which must be cheap to count.
+
+    Adaptive execution goes by compressed bytes, and so hands a task many millions of rows that compress well.
+    """
+    count = rows.count()
+    streamed = min(math.ceil(count / TASK_ROWS), _STREAMED_PARTITIONS)
+    return max(streamed, math.ceil(count / MAX_TASK_ROWS), rows.sparkSession.sparkContext.defaultParallelism)
+
+
 def fair_lane_rows(spark: SparkSession, total_rows: int) -> int:
     """The rows of one key that a task may take on top of its even share of ``total_rows``: half as many again."""
     return max(total_rows // (2 * shuffle_partitions(spark)), MIN_LANE_ROWS)

@@ -14,6 +14,7 @@ from releasedesk.functions.numbers import finite
 from releasedesk.functions.wording import choose
 from releasedesk.operators.frames import cells
 from releasedesk.operators.merge import row_changes
+from releasedesk.operators.union import union_all
 from releasedesk.plans.fuel_history import combined_history, recent_bulletins
 from releasedesk.sources import bank, crime, fuel, stats, survey, vehicle
 from releasedesk.sources.catalogs import usable_entries
@@ -59,6 +60,8 @@ def _spread(frames: DataFrame, name: str) -> DataFrame:
 _READERS = {"bank": _bank, "survey": _survey, "stats": _stats, "fuel": _fuel, "vehicle": _vehicle, "crime": _crime}
 
 _OBSERVATION = "publisher STRING, indicator STRING, series STRING, obs_date DATE, obs_value DOUBLE"
+# The observations that are compared in one task: a year of one series.
+_STRETCH = ("indicator", "series", "year(obs_date)")
 
 
 def observations_table(folder: Folder) -> PartitionedTable:
@@ -99,8 +102,11 @@ class ChangeFeed:
         """Bring the observations up to date with the landed tables. If they are already, neither table changes."""
         base = self.observations.current_version() or 0
 
+        def changes_of(publisher: str, new: DataFrame) -> DataFrame:
+            return row_changes(self.observations.read([publisher]), new.where(new["publisher"] == publisher), _STRETCH)
+
         def record_changes(new: DataFrame) -> bool:
-            changes = pin_as_table(row_changes(self.observations.read(), new))
+            changes = pin_as_table(union_all(changes_of(publisher, new) for publisher in _READERS))
             if changes.isEmpty():
                 return False
             batch = {"run_day": F.lit(run_day), "base_version": F.lit(base)}
