@@ -14,9 +14,13 @@ from pyspark.sql import functions as F
 
 from releasedesk.functions.numbers import finite
 from releasedesk.operators.latest import POINT_KEY
+from releasedesk.operators.skew import crowded_keys, tasks_for
 from releasedesk.operators.wanted import prefilter
 from releasedesk.storage.scratch import pin_as_table
 
+# The rows of a series that has no more than this are sorted as they are.
+POLLED_SERIES_ROWS = 200_000
+
 _POINT_HOUR = (*POINT_KEY, "hour")
 _FETCH = (*POINT_KEY, "fetched_at", "obs_value")
 
@@ -43,22 +47,18 @@ def point_versions(points: DataFrame) -> DataFrame:
 
     A version has its ``version_no``, is ``valid_from`` its first fetch and was last ``confirmed_at`` its last, and is
     ``valid_to`` the start of the next one, if there is any.
-    """
-    fetches = _with_hour(points.withColumn("obs_value", finite(F.col("obs_value"))))
-    has_null = F.expr("any(obs_value IS NULL) AS has_null")
-    hours = pin_as_table(_hours(fetches, F.max("fetched_at").alias("until"), has_null))
-    moved = F.expr("lowest IS NOT NULL AND (lowest < highest OR has_null)")
 
-    ends = hours.where(~moved).selectExpr(
-        *POINT_KEY, "explode(array_distinct(array(fetched_at, until))) AS fetched_at", "lowest AS obs_value"
-    )
-    moving = _fetches_in(fetches, hours.where(moved))
-    if moving is not None:
-        is_end = _differs_from(-1, _POINT_HOUR) | _differs_from(1, _POINT_HOUR)
-        ends = ends.union(moving.withColumn("is_end", is_end).where("is_end").select(*_FETCH))
+    Most points have a few fetches that lie days apart, and those are sorted in a single shuffle. Only the series that
+    are polled all the time have their hours condensed first.
+    """
+    fetches = points.withColumn("obs_value", finite(F.col("obs_value"))).select(*_FETCH)
+    polled = F.broadcast(pin_as_table(crowded_keys(points, ["series_code"], POLLED_SERIES_ROWS)))
+    if not polled.isEmpty():
+        condensed = _run_ends(_with_hour(fetches.join(polled, "series_code", "left_semi")))
+        fetches = fetches.join(polled, "series_code", "left_anti").unionByName(condensed)
 
     in_order = Window.partitionBy(*POINT_KEY).orderBy("fetched_at")
-    starts = ends.select(
+    starts = fetches.repartition(tasks_for(points), *POINT_KEY).select(
         "*",
         _differs_from(-1, POINT_KEY).alias("is_start"),
         F.lag("fetched_at").over(in_order).alias("fetch_before"),
@@ -74,6 +74,22 @@ def point_versions(points: DataFrame) -> DataFrame:
     )
 
 
+def _run_ends(fetches: DataFrame) -> DataFrame:
+    """The first and the last fetch of each run of one value within a point's hour."""
+    has_null = F.expr("any(obs_value IS NULL) AS has_null")
+    hours = pin_as_table(_hours(fetches, F.max("fetched_at").alias("until"), has_null))
+    moved = F.expr("lowest IS NOT NULL AND (lowest < highest OR has_null)")
+
+    ends = hours.where(~moved).selectExpr(
+        *POINT_KEY, "explode(array_distinct(array(fetched_at, until))) AS fetched_at", "lowest AS obs_value"
+    )
+    moving = _fetches_in(fetches, hours.where(moved))
+    if moving is not None:
+        is_end = _differs_from(-1, _POINT_HOUR) | _differs_from(1, _POINT_HOUR)
+        ends = ends.union(moving.withColumn("is_end", is_end).where("is_end").select(*_FETCH))
+    return ends
+
+
 def _with_hour(points: DataFrame) -> DataFrame:
     return points.withColumn("hour", F.expr("unix_date(to_date(fetched_at)) * 24L + hour(fetched_at)"))
 

@@ -7,6 +7,7 @@ from datetime import date, datetime, timedelta
 
 import pytest
 
+from releasedesk.operators import revisions
 from releasedesk.operators.revisions import revised_points
 from releasedesk.plans.observations import ChangeFeed
 from releasedesk.plans.series_store import Vintages
@@ -41,6 +42,26 @@ def test_versions_open_and_close_within_and_across_hours_and_batches(spark, fold
     assert take_in({200: 7.0})[3:] == [(4, 7.0, minute(200), minute(300)), (5, 5.0, minute(300), None)]
 
 
+def test_only_polled_series_are_condensed_on_the_way_to_their_versions(spark, monkeypatch):
+    def recorded(rows, folder):
+        pinned.append(stored(rows, folder))
+        return pinned[-1]
+
+    pinned, stored = [], scratch._stored
+    monkeypatch.setattr(scratch, "_stored", recorded)
+    monkeypatch.setattr(revisions, "POLLED_SERIES_ROWS", 20)
+    polled = fetches({0: 5.0, 70: 5.0, 80: 5.0, 90: None, 100: float("nan"), 110: 5.0, 300: 5.0, 305: 5.0, 310: 5.0})
+    quiet = [("b", *fetch[1:]) for fetch in polled]
+    versions = revisions.point_versions(spark.createDataFrame(polled * 3 + quiet * 2, SCHEMAS["series_points"]))
+    expected = [
+        (1, 5.0, minute(0), minute(90), minute(80)),
+        (2, None, minute(90), minute(110), minute(100)),
+        (3, 5.0, minute(110), None, minute(310)),
+    ]
+    assert rows_of(versions) == [(code, LAST_MONTH, *version) for code in "ab" for version in expected]
+    assert {code for table in pinned for (code,) in rows_of(table, "series_code")} == {"a"}
+
+
 @pytest.mark.parametrize("values, scans", [({0: 1.0, 5: 1.0, 60: 2.0}, 1), ({0: 1.0, 5: 2.0, 60: 2.0}, 2)])
 def test_revisions_scan_again_only_if_a_value_moved_within_an_hour(spark, tmp_path, monkeypatch, values, scans):
     def recorded(rows, folder):
