@@ -1,7 +1,7 @@
 """Series put on a regular calendar without gaps.
 
 The input has one row per key and ``obs_date``. It is shuffled by key once, which serves both the
-aggregation and the gap filling.
+aggregation and the gap filling. ``tasks`` fixes the partitions of that shuffle, which are otherwise left to Spark.
 """
 
 from __future__ import annotations
@@ -35,10 +35,10 @@ def fill_gaps(rows: DataFrame, keys: Sequence[str], period: str, through: Column
     )
 
 
-def month_sums(points: DataFrame, keys: Sequence[str]) -> DataFrame:
+def month_sums(points: DataFrame, keys: Sequence[str], tasks: int | None = None) -> DataFrame:
     """``month_total`` and ``value_count`` per ``month_end``; a month without values sums to zero."""
     months = (
-        points.repartition(*keys)
+        _by_key(points, keys, tasks)
         .groupBy(*keys, month_number(F.col("obs_date")).alias("month"))
         .agg(F.sum("obs_value").alias("month_total"), F.count("obs_value").alias("value_count"))
     )
@@ -50,14 +50,18 @@ def month_sums(points: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def year_end_levels(points: DataFrame, keys: Sequence[str]) -> DataFrame:
+def year_end_levels(points: DataFrame, keys: Sequence[str], tasks: int | None = None) -> DataFrame:
     """Per ``year_end``, the year's latest non-null value and its date; nothing carries over."""
     valued_date = F.expr("CASE WHEN obs_value IS NOT NULL THEN obs_date END")
     years = (
-        points.repartition(*keys)
+        _by_key(points, keys, tasks)
         .groupBy(*keys, F.year("obs_date").alias("year"))
         .agg(F.max_by("obs_value", valued_date).alias("year_level"), F.max(valued_date).alias("level_date"))
     )
     return fill_gaps(years, keys, "year").selectExpr(
         *keys, "make_date(year, 12, 31) AS year_end", "year_level", "level_date"
     )
+
+
+def _by_key(points: DataFrame, keys: Sequence[str], tasks: int | None) -> DataFrame:
+    return points.repartition(*keys) if tasks is None else points.repartition(tasks, *keys)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +14,7 @@ from releasedesk.operators.frames import cells
 from releasedesk.operators.latest import POINT_KEY, current_points, with_recency
 from releasedesk.operators.revisions import revised_points
 from releasedesk.operators.seasonal import latest_surprise
+from releasedesk.operators.skew import tasks_for
 from releasedesk.plans.charts.points import BAR_MONTHS
 from releasedesk.plans.series_health import fetch_coverage, freshness
 from releasedesk.plans.series_store import Vintages, current_points_table, merge_fetches
@@ -28,6 +30,13 @@ def _current(spark: SparkSession, data_dir: str) -> DataFrame:
     return current_points(Landing(spark, data_dir)["series_points"]).drop("fetched_at")
 
 
+def _resampled(spark: SparkSession, data_dir: str, by_period: Callable[..., DataFrame]) -> DataFrame:
+    """Resample the current points in tasks of bounded size. A polled series is spread over them by its dates."""
+    points = Landing(spark, data_dir)["series_points"]
+    tasks = tasks_for(points)
+    return by_period(current_points(points.repartition(tasks, *POINT_KEY)).drop("fetched_at"), _SERIES, tasks)
+
+
 def indicator_frames(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each bank entry's series under their labels, aligned on date and scaled by its multiplier."""
     landing = Landing(spark, data_dir)
@@ -67,12 +76,12 @@ def series_year_ago_change(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def series_month_sums(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every series summed by calendar month, without gaps."""
-    return resample.month_sums(_current(spark, data_dir), _SERIES)
+    return _resampled(spark, data_dir, resample.month_sums)
 
 
 def series_year_end_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every series' last known value of each year, without gaps."""
-    return resample.year_end_levels(_current(spark, data_dir), _SERIES)
+    return _resampled(spark, data_dir, resample.year_end_levels)
 
 
 def series_latest_points(spark: SparkSession, data_dir: str, count: int = BAR_MONTHS) -> DataFrame:

@@ -8,7 +8,9 @@ import pytest
 
 from releasedesk.operators import skew
 from releasedesk.operators.merge import row_changes
-from tests.support import rows_of
+from releasedesk.queries import series, sql
+from tests.landed import EARLIER, MORNING, monthly_points, write_landing
+from tests.support import assert_matches_sql, rows_of
 
 
 @pytest.fixture(autouse=True)
@@ -17,6 +19,14 @@ def small_tasks(monkeypatch):
     monkeypatch.setattr(skew, "MAX_TASK_ROWS", 40)
 
 
+@pytest.fixture
+def data_dir(tmp_path):
+    """300 rows: 50 series whose three points are fetched twice."""
+    fetched = {EARLIER: [1.0, 2.0, 3.0], MORNING: [1.0, None, 4.0]}
+    points = [row for code in range(50) for at in fetched for row in monthly_points(str(code), fetched[at], at=at)]
+    return write_landing(tmp_path, series_points=points)
+
+
 def plan_of(rows) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
@@ -40,3 +50,10 @@ def test_changes_are_found_in_tasks_of_bounded_size(spark, spread_by):
     changes = row_changes(old, new, spread_by)
     assert shuffle_widths(plan_of(changes)) == [30] and not groups_in_the_scan(plan_of(changes))
     assert rows_of(changes) == [(0, None, "removed", 1), (150, None, "added", 1)]
+
+
+@pytest.mark.parametrize("query", [series.series_month_sums, series.series_year_end_levels])
+def test_series_are_resampled_in_tasks_of_bounded_size(spark, data_dir, query):
+    resampled = query(spark, data_dir)
+    assert shuffle_widths(plan_of(resampled)) == [30, 30] and not groups_in_the_scan(plan_of(resampled))
+    assert_matches_sql(resampled, sql.statement(query.__name__), data_dir)
