@@ -1,7 +1,7 @@
 """How the value of a point changed from fetch to fetch.
 
 Fetches have to be put in order, and nothing bounds their number. So one scan first condenses every hour of a
-point with aggregates that combine before the shuffle. Only if a value moved within an hour are the fetches
+point with aggregates, which hold one row per hour. Only if a value moved within an hour are the fetches
 read again, for those hours alone, and each of them is sorted on its own and without copies.
 """
 
@@ -30,14 +30,17 @@ def revised_points(points: DataFrame) -> DataFrame:
     fetches = _with_hour(points.where(finite(F.col("obs_value")).isNotNull()))
     point = Window.partitionBy(*POINT_KEY)
     ever_moved = F.min("lowest").over(point) < F.max("highest").over(point)
-    hours = pin_as_table(_hours(fetches).withColumn("ever_moved", ever_moved).where("ever_moved"))
+    # Most hours have a single fetch, so condensing them in the scan would hold nearly all that it reads.
+    tasks = tasks_for(points)
+    hours = _hours(fetches.repartition(tasks, *POINT_KEY))
+    hours = pin_as_table(hours.withColumn("ever_moved", ever_moved).where("ever_moved"))
 
     stretches = _as_stretches(hours.where("lowest = highest"), "lowest")
     moving = _fetches_in(fetches, hours.where("lowest < highest"))
     if moving is not None:
         chained = _chain(_as_stretches(moving, "obs_value"), _POINT_HOUR)
         stretches = stretches.unionByName(chained.where("revisions > 0"))
-    return _chain(stretches, POINT_KEY).selectExpr(
+    return _chain(stretches.repartition(tasks, *POINT_KEY), POINT_KEY).selectExpr(
         *POINT_KEY, "revisions", "first_value", "last_value", "last_value - first_value AS correction", "revised_at"
     )
 

@@ -9,6 +9,7 @@ import pytest
 from releasedesk.operators import skew
 from releasedesk.operators.merge import row_changes
 from releasedesk.queries import series, sql
+from releasedesk.storage import scratch
 from tests.landed import EARLIER, MORNING, monthly_points, write_landing
 from tests.support import assert_matches_sql, rows_of
 
@@ -57,3 +58,16 @@ def test_series_are_resampled_in_tasks_of_bounded_size(spark, data_dir, query):
     resampled = query(spark, data_dir)
     assert shuffle_widths(plan_of(resampled)) == [30, 30] and not groups_in_the_scan(plan_of(resampled))
     assert_matches_sql(resampled, sql.statement(query.__name__), data_dir)
+
+
+def test_revisions_are_found_in_tasks_of_bounded_size(spark, data_dir, monkeypatch):
+    def recorded(rows, folder):
+        plans.append(plan_of(rows))
+        return stored(rows, folder)
+
+    plans, stored = [], scratch._stored
+    monkeypatch.setattr(scratch, "_stored", recorded)
+    revised = series.series_revisions(spark, data_dir)
+    plans.append(plan_of(revised))
+    assert list(map(shuffle_widths, plans)) == [[30], [30]] and not any(map(groups_in_the_scan, plans))
+    assert_matches_sql(revised, sql.statement("series_revisions"), data_dir)
