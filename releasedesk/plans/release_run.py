@@ -57,10 +57,10 @@ def run_publishers(
 ) -> RunResult:
     """Run the publishers against one log; what an earlier one publishes counts as logged for the later ones.
 
-    The data of an indicator that is logged already or not due is not loaded, so its outcome has no figures,
-    unless ``all_figures`` asks for them. A publisher whose input cannot be read is set aside in ``failures``
-    and stops no other. ``deliver`` gets the day's stored reports that are not logged yet. Only those that it
-    has sent are logged, so the next run of that day offers it the others again.
+    The data of an indicator that is not due, is logged already or goes out with the report that an earlier run stored
+    is not loaded, so its outcome has no figures, unless ``all_figures`` asks for them. A publisher whose input cannot
+    be read is set aside in ``failures`` and stops no other. ``deliver`` gets the day's stored reports that are not
+    logged yet. Only those that it has sent are logged, so the next run of that day offers it the others again.
     """
     first = publishers[0]
     if any((other.run_day, other.once_a_month) != (first.run_day, first.once_a_month) for other in publishers):
@@ -138,14 +138,18 @@ def _logged_indicators(publisher: Publisher, outputs: Outputs) -> DataFrame:
 def _draft(publisher: Publisher, outputs: Outputs, logged: Future[DataFrame] | None) -> DataFrame:
     """The post and ``hold`` of every scheduled indicator, with its frame if it may go out.
 
-    With the ``logged`` names, only the data of due indicators that are not among them is loaded. Later steps
-    do not touch the input again.
+    With the ``logged`` names, only the data of due indicators that are not among them is loaded, and a post that
+    waits in the stored reports is taken from there. Later steps do not touch the input again.
     """
     publisher.load_state(outputs)
     indicators = pin_as_table(publisher.scheduled())
-    wanted = indicators
+    wanted, waiting = indicators, None
     if logged is not None:
         wanted = indicators.where(publisher.is_due()).join(logged.result(), "indicator", "left_anti")
+        waiting = _waiting_posts(publisher, outputs, wanted)
+    if waiting is not None:
+        indicators, wanted = (rows.join(waiting, "indicator", "left_anti") for rows in (indicators, wanted))
+        wanted = pin_as_table(wanted)
     posts = publisher.posts(indicators.join(publisher.loaded(wanted), list(publisher.keys), "left"))
     columns = dict.fromkeys([*publisher.outcome_columns, *publisher.chart_columns, *POST_COLUMNS, *FRAME_COLUMNS])
     entry_id = [] if "entry_id" in columns else [F.expr("bigint(NULL) AS entry_id")]
@@ -153,10 +157,29 @@ def _draft(publisher: Publisher, outputs: Outputs, logged: Future[DataFrame] | N
     _logger.info("Drafting the posts of %s", publisher.name)
     content = {name: F.when(F.isnull("hold"), F.col(name)) for name in ("body", *FRAME_COLUMNS)}
     drafts = drafts.withColumns(content)
+    if waiting is not None:
+        drafts = union_all([drafts, waiting]).select(drafts.columns)
     # In this order, the scan for one kind of chart skips the pages of the others.
     return pin_as_table(drafts.sortWithinPartitions(*publisher.chart_columns) if publisher.chart_columns else drafts)
 
 
+def _waiting_posts(publisher: Publisher, outputs: Outputs, wanted: DataFrame) -> DataFrame | None:
+    """The wanted indicators with the report that is stored for them, or None if there is none.
+
+    Their chart points were stored first, so they need no frame. A report does not name its entry, which leaves out
+    the indicators that several entries want.
+    """
+    stored = outputs.reports.read([publisher.run_day])
+    if not stored.inputFiles():
+        return None
+    reports = stored.where(F.col("publisher") == publisher.name).select(*POST_COLUMNS)
+    entry = F.struct(*(name for name in wanted.columns if name not in POST_COLUMNS))
+    entries = wanted.select("indicator", entry.alias("entry"))
+    sole = entries.groupBy("indicator").agg(F.count("*").alias("entries"), F.first("entry").alias("entry"))
+    waiting = pin_as_table(reports.join(sole.where("entries = 1"), "indicator").select(*POST_COLUMNS, "entry.*"))
+    return None if waiting.isEmpty() else waiting
+
+
 def _in_turn(posts: Mapping[str, DataFrame]) -> DataFrame:
     """The drafts of all publishers without their frames, which stay where they were written."""
     numbered = enumerate(posts.items())

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from releasedesk.plans.daily_run import run_daily, summarise
 from releasedesk.plans.outputs import Outputs
+from releasedesk.plans.publishers.bank import Bank
 from releasedesk.plans.publishers.crime import Crime
 from releasedesk.plans.publishers.fuel import Fuel
 from releasedesk.plans.release_run import run_publishers
@@ -144,6 +145,28 @@ def test_a_stopped_run_is_finished_by_starting_it_again(
     assert_same_rows(rows_of(Outputs(folder).fuel_history.read()), rows_of(finished[0].fuel_history.read()))
 
 
+def test_a_resumed_run_loads_no_data_for_a_stored_report(spark, odd_dir, finished, folder, monkeypatch):
+    def stop(reports):
+        raise Stop
+
+    def recorded(publisher, indicators):
+        asked.append({name for (name,) in rows_of(indicators, "indicator")})
+        return loaded(publisher, indicators)
+
+    asked, loaded = [], Bank.loaded
+    monkeypatch.setattr(Bank, "loaded", recorded)
+    with pytest.raises(Stop):
+        run_daily(spark, odd_dir, folder.path, RUN_DAY, stop)
+    resumed = run_daily(spark, odd_dir, folder.path, RUN_DAY)
+    assert {"Moeda", "Juros"} <= asked[0] - asked[1]
+
+    outputs, undisturbed, _ = finished
+    assert rows_of(resumed.recorded) == rows_of(undisturbed.recorded)
+    assert rows_of(Outputs(folder).reports.read()) == rows_of(outputs.reports.read())
+    assert rows_of(Outputs(folder).log.read_all()) == rows_of(outputs.log.read_all())
+    assert_same_rows(rows_of(Outputs(folder).chart_points.read()), rows_of(outputs.chart_points.read()))
+
+
 def test_a_post_that_was_not_sent_stays_unlogged_and_is_offered_again(spark, odd_dir, finished, folder):
     def run_fuel(deliver):
         run_publishers([publisher], outputs, deliver)
