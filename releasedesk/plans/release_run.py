@@ -52,6 +52,14 @@ class RunResult:
     recorded: DataFrame
 
 
+@dataclass(frozen=True)
+class _Progress:
+    """What earlier runs have left: the ``logged`` names, and the day's stored ``reports`` unless all are logged."""
+
+    logged: DataFrame
+    reports: DataFrame | None
+
+
 def run_publishers(
     publishers: Sequence[Publisher], outputs: Outputs, deliver: Deliver | None = None, all_figures: bool = False
 ) -> RunResult:
@@ -68,10 +76,10 @@ def run_publishers(
 
     spark = outputs.folder.spark
     with scratch_scope(spark) as keep:
-        with JobPool(spark, threads=len(publishers) + 1) as pool:
+        with JobPool(spark, threads=len(publishers) + 2) as pool:
             logged = pool.submit(_logged_indicators, first, outputs)
-            barring = None if all_figures else logged
-            drafts = {each.name: pool.submit(_draft, each, outputs, barring) for each in publishers}
+            progress = None if all_figures else pool.submit(_progress, outputs, first.run_day, logged)
+            drafts = {each.name: pool.submit(_draft, each, outputs, progress) for each in publishers}
         log = logged.result()
         failures = {name: error for name, draft in drafts.items() if (error := draft.exception())}
         for name, error in failures.items():
@@ -80,9 +88,8 @@ def run_publishers(
         outcomes = {}
         if running := [each for each in publishers if each.name not in failures]:
             posts = {each.name: drafts[each.name].result() for each in running}
-            steps = [lambda: keep(settle(_in_turn(posts), log)), lambda: chart_points(running, posts)]
-            settled, points = side_by_side(spark, steps)
-            outcomes = _publish(running, settled, points, outputs)
+            settled = keep(settle(_in_turn(posts), log))
+            outcomes = _publish(running, posts, settled, outputs, progress.result().reports if progress else None)
             records.append(settled)
         _deliver_and_log(outputs, first.run_day, deliver)
     return RunResult(outcomes, failures, outputs.outcomes.append(first.run_day, union_all(records)))
@@ -135,21 +142,34 @@ def _logged_indicators(publisher: Publisher, outputs: Outputs) -> DataFrame:
     return pin_as_table(rows.select("indicator").distinct())
 
 
-def _draft(publisher: Publisher, outputs: Outputs, logged: Future[DataFrame] | None) -> DataFrame:
+def _progress(outputs: Outputs, day: date, logged: Future[DataFrame]) -> _Progress:
+    """Hold the day's stored reports against the log, once for all publishers."""
+    names, stored = logged.result(), outputs.reports.read([day])
+    if not stored.inputFiles():
+        return _Progress(names, None)
+    unlogged = stored.select("indicator").join(names, "indicator", "left_anti")
+    return _Progress(names, None if unlogged.isEmpty() else stored)
+
+
+def _draft(publisher: Publisher, outputs: Outputs, progress: Future[_Progress] | None) -> DataFrame:
     """The post and ``hold`` of every scheduled indicator, with its frame if it may go out.
 
-    With the ``logged`` names, only the data of due indicators that are not among them is loaded, and a post that
-    waits in the stored reports is taken from there. Later steps do not touch the input again.
+    With the ``progress`` of earlier runs, only the data of due indicators that are not logged is loaded, and a post
+    that waits in the stored reports is taken from there. Later steps do not touch the input again.
     """
     publisher.load_state(outputs)
-    indicators = pin_as_table(publisher.scheduled())
-    wanted, waiting = indicators, None
-    if logged is not None:
-        wanted = indicators.where(publisher.is_due()).join(logged.result(), "indicator", "left_anti")
-        waiting = _waiting_posts(publisher, outputs, wanted)
-    if waiting is not None:
-        indicators, wanted = (rows.join(waiting, "indicator", "left_anti") for rows in (indicators, wanted))
-        wanted = pin_as_table(wanted)
+    scheduled, waiting = publisher.scheduled(), None
+    if progress is None:
+        indicators = wanted = pin_as_table(scheduled)
+    else:
+        so_far = progress.result()
+        # Loading reads the wanted indicators several times, so they meet the log before they are pinned.
+        indicators = pin_as_table(_with_is_wanted(publisher, scheduled, so_far.logged))
+        if so_far.reports is not None:
+            waiting = _waiting_posts(publisher, so_far.reports, _wanted(indicators))
+        if waiting is not None:
+            indicators = pin_as_table(indicators.join(waiting, "indicator", "left_anti"))
+        wanted = _wanted(indicators)
     posts = publisher.posts(indicators.join(publisher.loaded(wanted), list(publisher.keys), "left"))
     columns = dict.fromkeys([*publisher.outcome_columns, *publisher.chart_columns, *POST_COLUMNS, *FRAME_COLUMNS])
     entry_id = [] if "entry_id" in columns else [F.expr("bigint(NULL) AS entry_id")]
@@ -163,15 +183,22 @@ def _draft(publisher: Publisher, outputs: Outputs, logged: Future[DataFrame] | N
     return pin_as_table(drafts.sortWithinPartitions(*publisher.chart_columns) if publisher.chart_columns else drafts)
 
 
-def _waiting_posts(publisher: Publisher, outputs: Outputs, wanted: DataFrame) -> DataFrame | None:
-    """The wanted indicators with the report that is stored for them, or None if there is none.
+def _with_is_wanted(publisher: Publisher, scheduled: DataFrame, logged: DataFrame) -> DataFrame:
+    """Add ``is_wanted``, which tells whether an indicator is due and not among the ``logged`` names."""
+    matched = scheduled.join(logged.withColumn("is_logged", F.lit(True)), "indicator", "left")
+    return matched.withColumn("is_wanted", publisher.is_due() & F.isnull("is_logged")).drop("is_logged")
+
+
+def _wanted(indicators: DataFrame) -> DataFrame:
+    return indicators.where("is_wanted").drop("is_wanted")
+
+
+def _waiting_posts(publisher: Publisher, stored: DataFrame, wanted: DataFrame) -> DataFrame | None:
+    """The wanted indicators with the report that is ``stored`` for them, or None if there is none.
 
     Their chart points were stored first, so they need no frame. A report does not name its entry, which leaves out
     the indicators that several entries want.
     """
-    stored = outputs.reports.read([publisher.run_day])
-    if not stored.inputFiles():
-        return None
     reports = stored.where(F.col("publisher") == publisher.name).select(*POST_COLUMNS)
     entry = F.struct(*(name for name in wanted.columns if name not in POST_COLUMNS))
     entries = wanted.select("indicator", entry.alias("entry"))
@@ -188,16 +215,25 @@ def _in_turn(posts: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def _publish(
-    publishers: Sequence[Publisher], settled: DataFrame, points: DataFrame, outputs: Outputs
+    publishers: Sequence[Publisher],
+    posts: Mapping[str, DataFrame],
+    settled: DataFrame,
+    outputs: Outputs,
+    stored: DataFrame | None,
 ) -> dict[str, DataFrame]:
-    """Store what goes out and return each publisher's outcomes."""
+    """Store what goes out and return each publisher's outcomes.
+
+    Chart points are written before their report, so neither is missing if all that goes out has a ``stored`` report.
+    """
     outcomes = {
         each.name: settled.where(F.col("publisher") == each.name).select(*each.outcome_columns, "status", "body")
         for each in publishers
     }
     published, day = settled.where(F.col("status") == PUBLISHED), publishers[0].run_day
-    if not published.isEmpty():
+    new = published if stored is None else published.join(stored.select("indicator"), "indicator", "left_anti")
+    if not new.isEmpty():
         _logger.info("Storing the chart points and reports of %s", day)
+        points = chart_points(publishers, posts)
         claim = F.struct(*CHART_KEY, "entry_id").alias("claim")
         outputs.chart_points.append_day(day, points.select("*", claim).join(published.select(claim), "claim", "semi"))
         outputs.reports.append_day(day, published)

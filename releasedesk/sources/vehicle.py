@@ -63,23 +63,28 @@ def workbook_frames(sheets: DataFrame, depth: int | None = None) -> DataFrame:
     """The frame of every workbook's named columns, or that frame's ``depth`` latest dates.
 
     A month entered twice keeps its later row, and a name used twice its first column. Rows are aggregated
-    before they are shuffled, so a workbook that landed many times leaves each task once.
+    before they are shuffled, so a workbook that landed many times leaves each task once. Its header travels with
+    its months, so one scan serves both.
     """
-    headers = (
-        sheets.where(F.col("row_no") == _HEADER_ROW)
-        .select("sheet_url", F.transform(F.array(*_VALUE_COLUMNS), strip).alias("labels"))
-        .distinct()
-    )
-    months = (
-        sheets.where(F.col("row_no") > _HEADER_ROW)
-        .groupBy("sheet_url", parse_leading_date(F.col("col_a")).alias("obs_date"))
+    is_header = F.col("row_no") == _HEADER_ROW
+    labels = F.when(is_header, F.array(*(strip(F.col(name)) for name in _VALUE_COLUMNS)))
+    obs_date = F.when(~is_header, parse_leading_date(F.col("col_a")))
+    rows = (
+        sheets.where(F.isnotnull("sheet_url") & (F.col("row_no") >= _HEADER_ROW))
+        .groupBy("sheet_url", labels.alias("labels"), obs_date.alias("obs_date"))
         .agg(F.array(*map(_number_in_last_row, _VALUE_COLUMNS)).alias("numbers"))
-        .where("obs_date IS NOT NULL")
     )
+    month = F.when(F.isnotnull("obs_date"), F.struct("obs_date", "numbers"))
     tables = (
-        months.groupBy("sheet_url")
-        .agg(latest_first(F.struct("obs_date", "numbers"), depth).alias("table_rows"))
-        .join(headers.where("exists(labels, label -> label != '')"), "sheet_url")
+        rows.groupBy("sheet_url")
+        .agg(
+            latest_first(month, depth).alias("table_rows"),
+            F.collect_list("labels").alias("headers"),
+            F.count("obs_date").alias("months"),
+        )
+        .where("months > 0")
+        .select("sheet_url", "table_rows", F.explode("headers").alias("labels"))
+        .where("exists(labels, label -> label != '')")
     )
     named = "filter(series, s -> s.label != '' AND array_position(series.label, s.label) = s.label_pos)"
     return from_table(tables).withColumn("series", F.expr(named))
