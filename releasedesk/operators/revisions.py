series_vintage_history: scan the fetches four times instead of ten

Symptom: Building the versions and taking in one batch read 95,390,808 rows for a table of 7,663,982.
Evidence: The event log shows ten full scans of series_points, because each batch was read anew for its years, its polled series, its row count, its condensed hours and the sort.
Fix: One scan now gives both the polled series and the row count, a later batch and the rows of polled series are written once to scratch and reused, and the first build no longer lists its years.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1462 -> 1246 s, shuffle 2.94 -> 2.96 GB, spill 0.00 -> 0.00 GB, read 9.00 -> 5.12 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 5568 -> 4965 s, shuffle 18.94 -> 18.98 GB, spill 0.00 -> 0.00 GB, read 53.76 -> 27.99 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 1412 -> 1312 s, shuffle 2.94 -> 2.96 GB, spill 0.00 -> 0.00 GB, read 9.00 -> 5.12 GB, longest task 9 -> 11 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -55,13 +55,15 @@ def point_versions(points: DataFrame) -> DataFrame:
     are polled all the time have their hours condensed first.
     """
     fetches = points.withColumn("obs_value", finite(F.col("obs_value"))).select(*_FETCH)
-    polled = F.broadcast(pin_as_table(crowded_keys(points, ["series_code"], POLLED_SERIES_ROWS)))
-    if not polled.isEmpty():
-        condensed = _run_ends(_with_hour(fetches.join(polled, "series_code", "left_semi")))
-        fetches = fetches.join(polled, "series_code", "left_anti").unionByName(condensed)
+    polled, row_count = _polled_series_and_row_count(points)
+    if polled:
+        is_polled = F.col("series_code").isin(polled)
+        # Hours in which a value moved are read again, which should not scan the other series too.
+        condensed = _run_ends(_with_hour(pin_as_table(fetches.where(is_polled))))
+        fetches = fetches.where(~is_polled | F.isnull("series_code")).unionByName(condensed)
 
     in_order = Window.partitionBy(*POINT_KEY).orderBy("fetched_at")
-    starts = fetches.repartition(tasks_for(points), *POINT_KEY).select(
+    starts = fetches.repartition(tasks_for(points, row_count), *POINT_KEY).select(
         "*",
         _differs_from(-1, POINT_KEY).alias("is_start"),
         F.lag("fetched_at").over(in_order).alias("fetch_before"),
@@ -77,6 +79,17 @@ def point_versions(points: DataFrame) -> DataFrame:
     )
 
 
+def _polled_series_and_row_count(points: DataFrame) -> tuple[list[str], int]:
+    """The codes of the series that are polled all the time, and the number of all rows, from one scan.
+
+    That number is the rollup's row without a code. Fewer rows than make a polled series count as that many.
+    """
+    counts = points.rollup("series_code").count()
+    crowded = crowded_keys(counts, ["series_code", "count"], POLLED_SERIES_ROWS, tally="max(count)").collect()
+    codes = [row["series_code"] for row in crowded if row["series_code"] is not None]
+    return codes, max((row["count"] for row in crowded), default=POLLED_SERIES_ROWS)
+
+
 def _run_ends(fetches: DataFrame) -> DataFrame:
     """The first and the last fetch of each run of one value within a point's hour."""
     has_null = F.expr("any(obs_value IS NULL) AS has_null")

@@ -38,12 +38,13 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def tasks_for(rows: DataFrame) -> int:
+def tasks_for(rows: DataFrame, count: int | None = None) -> int:
     """The partitions that keep every core busy and bound a task's share of these rows, which must be cheap to count.
 
     Adaptive execution goes by compressed bytes, and so hands a task many millions of rows that compress well.
+    A caller that has counted the rows already passes that ``count``.
     """
-    count = rows.count()
+    count = rows.count() if count is None else count
     streamed = min(math.ceil(count / TASK_ROWS), _STREAMED_PARTITIONS)
     return max(streamed, math.ceil(count / MAX_TASK_ROWS), rows.sparkSession.sparkContext.defaultParallelism)
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -10,7 +11,7 @@ from releasedesk.operators.latest import POINT_KEY, current_points
 from releasedesk.operators.revisions import point_versions
 from releasedesk.sources.landing import SCHEMAS
 from releasedesk.storage.folder import Folder
-from releasedesk.storage.scratch import scratch_scope
+from releasedesk.storage.scratch import pin_as_table, scratch_scope
 from releasedesk.storage.versioned import KeyedTable, PartitionedTable
 
 
@@ -43,12 +44,13 @@ class Vintages:
         that arrives late takes its place in the past instead of becoming current. If it falls inside a version of
         another value, it counts until that version's last fetch, as those between are not kept.
         """
-        parts = self._table.parts_of(points)
-        stored = self._table.read(parts).selectExpr(
-            *POINT_KEY, "obs_value", "explode(array_distinct(array(valid_from, confirmed_at))) AS fetched_at"
-        )
         with scratch_scope(points.sparkSession):
-            self._table.replace(point_versions(stored.unionByName(points)), parts)
+            if self.exists():
+                # A batch may be a small cut of a large table, which is then scanned only once.
+                batch = pin_as_table(points)
+                self._rewrite(batch, self._table.parts_of(batch))
+            elif not points.isEmpty():
+                self._rewrite(points)
 
     def read(self) -> DataFrame:
         return self._table.read().drop("confirmed_at")
@@ -57,3 +59,10 @@ class Vintages:
         """The version of each point that was current at a moment."""
         then = f"TIMESTAMP_NTZ '{moment}'"
         return self.read().where(f"valid_from <= {then} AND (valid_to IS NULL OR valid_to > {then})")
+
+    def _rewrite(self, points: DataFrame, parts: Collection[str] | None = None) -> None:
+        """Replace these years, or the whole table, by the versions of what they hold together with the points."""
+        stored = self._table.read(parts).selectExpr(
+            *POINT_KEY, "obs_value", "explode(array_distinct(array(valid_from, confirmed_at))) AS fetched_at"
+        )
+        self._table.replace(point_versions(stored.unionByName(points)), parts)

@@ -14,6 +14,7 @@ from releasedesk.plans.series_store import Vintages
 from releasedesk.queries import documents, sql
 from releasedesk.sources.landing import SCHEMAS, Landing
 from releasedesk.storage import scratch
+from releasedesk.storage.files import no_rows
 from releasedesk.storage.versioned import PartitionedTable
 from tests.landed import EARLIER, LAST_MONTH, MORNING, RUN_DAY, monthly_points, months, numbered, write_landing
 from tests.support import assert_matches_sql, assert_same_rows, files_in, rows_of, run_sql
@@ -62,6 +63,45 @@ def test_only_polled_series_are_condensed_on_the_way_to_their_versions(spark, mo
     assert {code for table in pinned for (code,) in rows_of(table, "series_code")} == {"a"}
 
 
+@pytest.mark.parametrize(("polled_rows", "first_scans"), [(3, 3), (1000, 2)])
+def test_a_batch_is_read_once_and_the_first_at_most_three_times(spark, folder, monkeypatch, polled_rows, first_scans):
+    def scans_to_take_in(values: dict[int, float]) -> int:
+        def counted(row):
+            scans.add(int(row == rows[-1]))
+            return row
+
+        scans, rows = spark.sparkContext.accumulator(0), fetches(values)
+        vintages.take_in(spark.sparkContext.parallelize(rows).map(counted).toDF(SCHEMAS["series_points"]))
+        return scans.value
+
+    monkeypatch.setattr(revisions, "POLLED_SERIES_ROWS", polled_rows)
+    vintages = Vintages(folder)
+    assert scans_to_take_in({number: float(number // 8) for number in range(16)}) == first_scans
+    assert scans_to_take_in({20: 1.0, 21: 2.0}) == 1
+    expected = [(0.0, minute(0)), (1.0, minute(8)), (2.0, minute(21))]
+    assert rows_of(vintages.read(), "obs_value", "valid_from") == expected
+
+
+@pytest.mark.parametrize("polled_rows", [3, 1000])
+def test_vintages_take_empty_batches_copies_and_rows_without_a_code(spark, folder, monkeypatch, polled_rows):
+    def take_in(values: dict[int, float | None]) -> None:
+        rows = [(code, *fetch[1:]) for code in (None, "a") for fetch in fetches(values)]
+        vintages.take_in(spark.createDataFrame(rows * 2, SCHEMAS["series_points"]))
+
+    monkeypatch.setattr(revisions, "POLLED_SERIES_ROWS", polled_rows)
+    vintages = Vintages(folder)
+    take_in({})
+    assert not vintages.exists()
+    take_in({0: 5.0, 1: None})
+    take_in({2: float("inf"), 3: 6.0})
+    written = files_in(folder.path)
+    take_in({})
+    assert files_in(folder.path) == written
+    expected = [(code, *version) for code in (None, "a") for version in ((1, 5.0), (2, None), (3, 6.0))]
+    assert rows_of(vintages.read(), "series_code", "version_no", "obs_value") == expected
+    assert revisions.point_versions(no_rows(spark, SCHEMAS["series_points"])).isEmpty()
+
+
 @pytest.mark.parametrize("values, scans", [({0: 1.0, 5: 1.0, 60: 2.0}, 1), ({0: 1.0, 5: 2.0, 60: 2.0}, 2)])
 def test_revisions_scan_again_only_if_a_value_moved_within_an_hour(spark, tmp_path, monkeypatch, values, scans):
     def recorded(rows, folder):
