reports_table_build: shuffle a year of points in one row

Symptom: Building the bank reports shuffled 175 MB for about 0.05 GB of input.
Evidence: Every point crossed two shuffles with its own date, first as one of 6,118,124 rows to find its current value (95 MB) and then to reach its series (64 MB).
Fix: For bank frames, current_points pivots the months of a year into one row, carries that row through both shuffles and unpivots it in the series' task, with no new scan or broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 619 -> 556 s, shuffle 2.24 -> 1.28 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.51 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 698 -> 396 MB; at 6 GB of input CPU 2275 -> 1653 s, shuffle 15.18 -> 7.92 GB, spill 0.00 -> 0.00 GB, read 3.03 -> 3.03 GB, longest task 20 -> 18 s, peak JVM execution memory of a task 751 -> 738 MB; with hot keys, at 1 GB of input CPU 609 -> 528 s, shuffle 2.24 -> 1.28 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.51 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 698 -> 396 MB.

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from releasedesk.functions.numbers import finite
+from releasedesk.operators.skew import Lanes, shuffle_partitions
 
 POINT_KEY = ("series_code", "obs_date")
 FETCH_ORDER = ("fetched_at", "page_id")
@@ -28,14 +29,57 @@ def newest_documents(documents: DataFrame, keys: Sequence[str]) -> DataFrame:
     return latest_fetches(documents.where("body IS NOT NULL"), keys)
 
 
-def current_points(points: DataFrame) -> DataFrame:
-    """The latest fetched value of every series and date, even if it is null."""
-    return points.groupBy(*POINT_KEY).agg(
-        finite(F.max_by("obs_value", "fetched_at")).alias("obs_value"),
-        F.max("fetched_at").alias("fetched_at"),
-    )
+def current_points(points: DataFrame, lanes: Lanes | None = None) -> DataFrame:
+    """The latest fetched value of every series and date, even if it is null.
+
+    With ``lanes``, the points are copied into their series' lanes and partitioned by those. That takes a second
+    shuffle, so they cross both with the months of a year in one row, which names its series and date only once.
+    This suits monthly and daily histories; a point that shares its row with no other costs more than a plain one.
+    """
+    if lanes is None:
+        return points.groupBy(*POINT_KEY).agg(
+            _latest_value(F.col("fetched_at")).alias("obs_value"),
+            F.max("fetched_at").alias("fetched_at"),
+        )
+    # Adaptive execution goes by bytes, and would hand a task too many points once they are this compact.
+    tasks = shuffle_partitions(points.sparkSession)
+    return _unpivot_months(lanes.copy(_pivot_months(points)).repartition(tasks, *lanes.join_keys))
 
 
 def with_recency(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add ``recency`` to one row per key and ``obs_date``: 1 on each key's latest date, 2 on the one before."""
     return rows.withColumn("recency", F.row_number().over(Window.partitionBy(*keys).orderBy(F.desc("obs_date"))))
+
+
+def _latest_value(fetched_at: Column) -> Column:
+    return finite(F.max_by("obs_value", fetched_at))
+
+
+def _pivot_months(points: DataFrame) -> DataFrame:
+    """The current points whose dates differ only in the month as lists of twelve, under that date in January.
+
+    January has every day of the month, so any date moves there and back unchanged.
+    """
+    in_month = [F.col("month") == month for month in range(12)]
+    fetch_times = [F.when(matches, F.col("fetched_at")) for matches in in_month]
+    return (
+        points.withColumn("month", F.expr("nvl(month(obs_date) - 1, 0)"))
+        .withColumn("obs_date", F.expr("add_months(obs_date, -month)"))
+        .groupBy(*POINT_KEY)
+        .agg(
+            F.array(*map(F.bool_or, in_month)).alias("has_points"),
+            F.array(*map(_latest_value, fetch_times)).alias("obs_values"),
+            F.array(*map(F.max, fetch_times)).alias("fetch_times"),
+        )
+    )
+
+
+def _unpivot_months(years: DataFrame) -> DataFrame:
+    months = years.select("*", F.posexplode("has_points").alias("month", "has_point")).where("has_point")
+    return months.selectExpr(
+        "series_code",
+        "add_months(obs_date, month) AS obs_date",
+        "obs_values[month] AS obs_value",
+        "fetch_times[month] AS fetched_at",
+        "lane",
+    )

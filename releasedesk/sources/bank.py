@@ -55,7 +55,7 @@ def checked_bank_frames(entries: DataFrame, points: DataFrame, depth: int | Colu
     lanes = Lanes(codes, ["series_code"])
     recent = latest_first(F.struct("obs_date", "obs_value"), depth if isinstance(depth, int) else None)
     histories = (
-        lanes.copy(current_points(prefilter(points, codes, ["series_code"])))
+        current_points(prefilter(points, codes, ["series_code"]), lanes)
         .groupBy(*lanes.join_keys)
         .agg(recent.alias("points"), F.min(F.abs("obs_value")).alias("smallest"))
     )
